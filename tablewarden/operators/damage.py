@@ -1,0 +1,99 @@
+"""Measuring and reversing what one bad writer did. Every entry counts here, usable or not."""
+
+from datetime import datetime
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewarden.functions.times import clock_time
+from tablewarden.operators.combine import lookup
+from tablewarden.operators.ordered import number_rows
+from tablewarden.operators.statements import log_end, stamp_batch
+from tablewarden.schema.change_log import DELETE, INSERT, ROW, UPDATE
+from tablewarden.workspace import materialize
+
+CONFLICT = "conflict"
+
+# The write that carries out each remedy.
+_REVERSING_OPERATION = {"delete": DELETE, "reinsert": INSERT, "revert": UPDATE}
+
+
+def plan_undo(log: DataFrame, writer: str) -> DataFrame:
+    """How to put back each row that ``writer`` touched, without losing anyone else's later work.
+
+    ``restore_image`` is the row before the writer's first entry, at ``first_seq``, and ``bad_image``
+    the row after the last. A row with ``later_writes`` by others is a ``conflict``. Otherwise the
+    ``remedy`` is ``delete``, ``reinsert``, ``revert``, or ``none`` for a row that came and went.
+    """
+    by_writer = F.col("changed_by") == writer
+    first, last = F.col("first"), F.col("last")
+    damaged = (
+        log.where(by_writer)
+        .groupBy(*ROW)
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.min_by(F.struct("operation", "old_data"), "seq").alias("first"),
+            F.max_by(F.struct("operation", "new_data"), "seq").alias("last"),
+        )
+    )
+    later = (
+        lookup(log.where(~by_writer), damaged.select(*ROW, "first_seq"), ROW, "inner")
+        .where(F.col("seq") > F.col("first_seq"))
+        .groupBy(*ROW)
+        .agg(F.count_distinct("seq").alias("later_writes"))
+    )
+    inserted, deleted = first["operation"] == INSERT, last["operation"] == DELETE
+    remedy = (
+        F.when(F.col("later_writes") > 0, CONFLICT)
+        .when(inserted & deleted, "none")
+        .when(inserted, "delete")
+        .when(deleted, "reinsert")
+        .otherwise("revert")
+    )
+    return damaged.join(later, list(ROW), "left").select(
+        "table_name",
+        "row_id",
+        "first_seq",
+        F.coalesce("later_writes", F.lit(0)).alias("later_writes"),
+        remedy.alias("remedy"),
+        first["old_data"].alias("restore_image"),
+        last["new_data"].alias("bad_image"),
+    )
+
+
+def reversing_batch(plan: DataFrame, log: DataFrame, writer: str, at: datetime) -> DataFrame:
+    """The remedies of :func:`plan_undo` as one new batch after the end of ``log``.
+
+    Rows are undone in reverse order, so parents come back before their children.
+    """
+    operation = F.coalesce(*(F.when(F.col("remedy") == remedy, op) for remedy, op in _REVERSING_OPERATION.items()))
+    changes = plan.where(F.col("remedy").isin(*_REVERSING_OPERATION)).select(
+        *ROW,
+        operation.alias("operation"),
+        F.when(operation != INSERT, F.col("bad_image")).alias("old_data"),
+        F.when(operation != DELETE, F.col("restore_image")).alias("new_data"),
+        (-F.col("first_seq")).alias("turn"),
+    )
+    last_seq, last_batch = log_end(log)
+    return stamp_batch(number_rows(changes, ["turn"], "seq", last_seq + 1), last_batch + 1, writer, clock_time(at))
+
+
+def trace_taint(log: DataFrame, writer: str) -> DataFrame:
+    """The ``batch_id`` of every batch that built on a row of ``writer``, and the fewest ``hops`` to one.
+
+    A batch depends on all batches that wrote one of its rows earlier. Listing those pairs would be
+    quadratic for a busy row, so the search goes by levels and keeps only each row's earliest tainted
+    write. Every level is stored, which bounds both the plan and the work lost with an executor.
+    """
+    writes = log.select("batch_id", *ROW, "seq")
+    sources = log.where(F.col("changed_by") == writer).select("batch_id").distinct()
+    tainted = materialize(sources.withColumn("hops", F.lit(0)))
+    for hops in count():
+        frontier = tainted.where(F.col("hops") == hops)
+        if frontier.isEmpty():
+            return tainted
+        spoiled = lookup(writes, frontier, ["batch_id"], "left_semi").groupBy(*ROW).agg(F.min("seq").alias("since"))
+        later = lookup(writes, materialize(spoiled), ROW, "inner").where(F.col("seq") > F.col("since"))
+        found = later.select("batch_id", F.lit(hops + 1).alias("hops"))
+        tainted = materialize(tainted.unionByName(found).groupBy("batch_id").agg(F.min("hops").alias("hops")))
