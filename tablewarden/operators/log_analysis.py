@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewarden.concurrency import run_together
 from tablewarden.functions.images import is_object
 from tablewarden.functions.logic import is_true
-from tablewarden.functions.members import member_name, member_text, members
+from tablewarden.functions.members import member_name, member_value, members, value_text
 from tablewarden.operators.combine import union_all
 from tablewarden.operators.ordered import Following, Preceding, RunningSum, scan
 from tablewarden.operators.replay import distinct_entries, entries_for, is_delete, is_usable, new_rows
@@ -81,7 +81,7 @@ def column_changes(log: DataFrame) -> DataFrame:
 
     def only_in(ours: str, theirs: str) -> Column:
         differing = F.array_except(ours, theirs)
-        return F.map_from_entries(F.transform(differing, lambda raw: F.struct(member_name(raw), member_text(raw))))
+        return F.map_from_entries(F.transform(differing, lambda raw: F.struct(member_name(raw), member_value(raw))))
 
     old, new = F.col("old_data"), F.col("new_data")
     updates = log.where((F.col("operation") == UPDATE) & (old != new) & is_object(old) & is_object(new))
@@ -90,15 +90,10 @@ def column_changes(log: DataFrame) -> DataFrame:
         .withColumns({"before": only_in("old_members", "new_members"), "after": only_in("new_members", "old_members")})
         .withColumn("column_name", F.explode(F.array_union(F.map_keys("before"), F.map_keys("after"))))
     )
-    changes = fields.select(
-        "seq",
-        "column_name",
-        "table_name",
-        "row_id",
-        F.try_element_at("before", "column_name").alias("old_value"),
-        F.try_element_at("after", "column_name").alias("new_value"),
-        "changed_by",
-    )
+    texts = (value_text(F.try_element_at(side, "column_name")) for side in ("before", "after"))
+    # Unpacking a one-item array keeps Spark from decoding both values again for the filter below.
+    decoded = F.inline(F.array(F.struct(*texts))).alias("old_value", "new_value")
+    changes = fields.select("seq", "column_name", "table_name", "row_id", decoded, "changed_by")
     return changes.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).distinct()
 
 

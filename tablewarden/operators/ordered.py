@@ -12,16 +12,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewarden.functions.logic import all_of
+from tablewarden.schema import Table
 from tablewarden.session import task_count
 
 SLICES_PER_TASK = 8
 MAX_CUTS = 2**16 - 1
+EXPECTED_MOST_COPIES = 8
 
 _SLICE = "_slice"
+_SPLIT = "_split"
 
 
 @dataclass(frozen=True)
@@ -102,12 +106,13 @@ def scan(
     that is cheaper to read than ``rows``. They affect the balance of tasks, never the result.
     """
     position = F.struct(*group, *order)
-    cuts = _Cuts((rows if like is None else like).select(position.alias("position")))
+    cuts = _sample_cuts((rows if like is None else like).select(position.alias("position")))
+    sliced = _assign_slices(rows, cuts, group, order)
 
     summaries = (
-        cuts.assign_slices(cuts.of_split_groups(rows, group), position)
+        sliced.where(_SPLIT)
         .groupBy(_SLICE, *group)
-        .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
+        .agg(*(measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items()))
     )
     across = Window.partitionBy(*group).orderBy(_SLICE)
     carries = summaries.select(
@@ -117,11 +122,10 @@ def scan(
 
     inside = Window.partitionBy(_SLICE, *group).orderBy(*order)
     return (
-        cuts.assign_slices(rows, position)
-        .withColumns({name: measure.within(inside) for name, measure in measures.items()})
+        sliced.withColumns({name: measure.within(inside) for name, measure in measures.items()})
         .join(F.broadcast(carries), _agrees_with("_for", [_SLICE, *group]), "left")
         .withColumns({name: measure.merge(F.col(name), F.col("_in")[name]) for name, measure in measures.items()})
-        .drop(_SLICE, "_for", "_in")
+        .drop(_SLICE, _SPLIT, "_for", "_in")
     )
 
 
@@ -143,38 +147,48 @@ def page(rows: DataFrame, order: Sequence[Column], size: int, skip: int = 0) ->
     return placed.where(F.col("place") > skip)
 
 
-class _Cuts:
-    """At most ``MAX_CUTS`` sorted positions. Slice ``n`` runs from cut ``n - 1`` up to cut ``n``.
+def top_distinct(table: Table, order: Sequence[Column], size: int) -> DataFrame:
+    """The first :func:`page` of the table's distinct rows.
 
-    They are fixed once, so a task that is run again puts every row into the same slice.
+    The first few raw rows nearly always hold enough distinct ones, which saves shuffling the table.
+    Only if copies crowd them out is the whole table made distinct first.
     """
+    head = table.with_rows(table.rows.orderBy(*order).limit(size * EXPECTED_MOST_COPIES)).distinct()
+    return page((head if head.rows.count() >= size else table.distinct()).rows, order, size)
 
-    def __init__(self, positions: DataFrame):
-        spark = positions.sparkSession
-        wanted = min(SLICES_PER_TASK * task_count(spark) - 1, MAX_CUTS)
-        # Thinning to about twice the wanted number first keeps the top-k below small in every task.
-        stride = max(1, positions.count() // (2 * wanted))
-        lot = F.xxhash64("position")
-        sample = positions.where(F.pmod(lot, F.lit(stride)) == 0).distinct().orderBy(lot).limit(wanted)
-        fixed = sample.agg(F.sort_array(F.collect_list("position")).alias("cuts")).toArrow()
-        self._count = len(fixed["cuts"][0])
-        self._sorted = spark.createDataFrame(fixed)
-
-    def assign_slices(self, rows: DataFrame, position: Column) -> DataFrame:
-        """Count the cuts at or below each row's position, by an unrolled binary search."""
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range(self._count.bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            passed = F.get(self._sorted.scalar(), further - 1) <= position
-            rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        return rows
-
-    def of_split_groups(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        """The rows of the groups that a cut falls into."""
-        if not group:
-            return rows
-        cuts = self._sorted.select(F.explode("cuts").alias("_cut"))
-        return rows.join(F.broadcast(cuts), _agrees_with("_cut", group), "left_semi")
+
+def _sample_cuts(positions: DataFrame) -> pa.Table:
+    """One row with a sorted array of at most ``MAX_CUTS`` positions.
+
+    The cuts are fixed once, so a task that is run again puts every row into the same slice.
+    """
+    wanted = min(SLICES_PER_TASK * task_count(positions.sparkSession) - 1, MAX_CUTS)
+    # Thinning to about twice the wanted number first keeps the top-k below small in every task.
+    stride = max(1, positions.count() // (2 * wanted))
+    lot = F.xxhash64("position")
+    sample = positions.where(F.pmod(lot, F.lit(stride)) == 0).distinct().orderBy(lot).limit(wanted)
+    return sample.agg(F.sort_array(F.collect_list("position")).alias("cuts")).toArrow()
+
+
+def _assign_slices(rows: DataFrame, cuts: pa.Table, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Mark the rows of the groups that a cut falls into, and number their slices. Other groups stay whole.
+
+    A slice's number is the count of cuts at or below its rows, found by an unrolled binary search.
+    """
+    listed = rows.sparkSession.createDataFrame(cuts)
+    if group:
+        groups = F.array_distinct(F.transform("cuts", lambda cut: cut.dropFields(*order)))
+        split = listed.select(F.explode(groups).alias("_cut"), F.lit(True).alias(_SPLIT))
+        rows = rows.join(F.broadcast(split), _agrees_with("_cut", group), "left").drop("_cut")
+    else:
+        rows = rows.withColumn(_SPLIT, F.lit(True))
+
+    sorted_cuts, number, position = listed.scalar(), F.col(_SLICE), F.col("_position")
+    rows = rows.withColumns({_SLICE: F.lit(0), "_position": F.when(F.col(_SPLIT), F.struct(*group, *order))})
+    for bit in reversed(range(len(cuts["cuts"][0]).bit_length())):
+        further = number + 2**bit
+        rows = rows.withColumn(_SLICE, F.when(position >= F.get(sorted_cuts, further - 1), further).otherwise(number))
+    return rows.drop("_position")
 
 
 def _agrees_with(struct: str, names: Sequence[str]) -> Column:

@@ -12,12 +12,11 @@ from tablewarden.errors import MissingData, RecoveryRefused, WriteRefused
 from tablewarden.functions.times import naive_utc
 from tablewarden.operators.census import require_counts, row_counts
 from tablewarden.operators.replay import (
-    entries_for,
     entries_through,
     last_position,
     positions_at,
     replay,
-    unusable_entries,
+    replay_and_report,
     whole_batches_through,
 )
 from tablewarden.schema import Database
@@ -39,13 +38,10 @@ def recover_with(
     The unusable entries are published beside them, and the note ``last_seq`` records the position
     reached. Nothing is published if the tables do not have the ``expected_counts``.
     """
-    db = base.database(*names)
-    tables, skipped, last_seq = run_together(
-        store.spark,
-        lambda: store.stage_all(replay(db, entries)),
-        lambda: store.stage(unusable_entries(entries_for(entries, *db.names))),
-        lambda: last_position(entries),
+    replayed, last_seq = run_together(
+        store.spark, lambda: replay_and_report(base.database(*names), entries), lambda: last_position(entries)
     )
+    *tables, skipped = store.stage_all([*replayed.db, replayed.unusable])
     if expected_counts is not None:
         require_counts(expected_counts, store.open_all(tables))
     return store.commit([*tables, skipped], restored_from=base.backup_id, last_seq=last_seq)

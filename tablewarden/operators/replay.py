@@ -6,6 +6,7 @@ entries matter, and a row written millions of times is reduced before the shuffl
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -64,19 +65,41 @@ def apply_changes(table: Table, changes: DataFrame, *, track_seq: bool = False)
     own = entries_for(changes, table.name)
     changed_keys = own.select(F.col("row_id").alias(table.key))
     untouched = table.distinct().rows.join(changed_keys, table.key, "left_anti")
-    written = new_rows(own.where(~is_delete()), table.spec, *([F.col("seq").alias(LAST_SEQ.name)] * track_seq))
-    spec = table.spec.extended(LAST_SEQ) if track_seq else table.spec
-    return Table(spec, untouched.unionByName(written, allowMissingColumns=True))
+    if not track_seq:
+        return Table(table.spec, untouched.unionByName(new_rows(own.where(~is_delete()), table.spec)))
+    written = new_rows(own.where(~is_delete()), table.spec, F.col("seq").alias(LAST_SEQ.name))
+    return Table(table.spec.extended(LAST_SEQ), untouched.unionByName(written, allowMissingColumns=True))
 
 
-def replay(db: Database, log: DataFrame) -> Database:
-    """The tables after all of ``log``.
+@dataclass(frozen=True)
+class Replayed:
+    """The tables after a replay, and the distinct entries for them that it had to skip."""
+
+    db: Database
+    unusable: Table
+
+
+def replay_and_report(db: Database, log: DataFrame) -> Replayed:
+    """Replay all of ``log`` onto the tables.
 
-    The log is read and reduced once, now. Each table then reads only its own changes, and where
-    their measured size allows a broadcast, its untouched rows are not shuffled for the merge.
+    The log is read, checked and reduced once, now. Each table then reads only its own changes, and
+    where their measured size allows a broadcast, its untouched rows are not shuffled for the merge.
     """
-    changes = materialize(latest_changes(entries_for(log, *db.names)), partition_by="table_name")
-    return Database(apply_changes(table, changes) for table in db)
+    # An unusable entry forms a group of its own, so it passes through whole and competes with nothing.
+    skipped = F.when(~is_usable(), F.struct(*CHANGE_LOG.column_names)).alias("skipped")
+    entries = entries_for(log, *db.names).select(*ROW, "seq", "operation", "new_data", skipped)
+    reduced = last_per_key(entries.withColumn("skipped_seq", F.col("skipped.seq")), [*ROW, "skipped_seq"], "seq")
+    stored = materialize(reduced, partition_by="table_name")
+    changes = stored.where(F.col("skipped_seq").isNull())
+    return Replayed(
+        Database(apply_changes(table, changes) for table in db),
+        Table(UNUSABLE_ENTRIES, stored.where(F.col("skipped_seq").isNotNull()).select("skipped.*")),
+    )
+
+
+def replay(db: Database, log: DataFrame) -> Database:
+    """The tables after all of ``log``; see :func:`replay_and_report`."""
+    return replay_and_report(db, log).db
 
 
 def positions_at(log: DataFrame, times: Sequence[datetime], *, inclusive: bool = True) -> list[int | None]:

@@ -1,27 +1,29 @@
 """Judging submitted writes before they are applied: privileges, cleaning, rules, and whole batches."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.images import parse_image, row_image, typed_fields
+from tablewarden.functions.logic import all_present
 from tablewarden.operators.access import Grants, RowPolicy, may_write
 from tablewarden.operators.cleaning import cleaned_columns
 from tablewarden.operators.combine import lookup
-from tablewarden.operators.replay import entries_for, is_delete, is_usable
+from tablewarden.operators.replay import distinct_entries, entries_for, is_usable
 from tablewarden.operators.validation import row_problems
-from tablewarden.schema import TableSpec
-from tablewarden.schema.change_log import CHANGE_LOG, INSERT
+from tablewarden.schema import Table, TableSpec
+from tablewarden.schema.change_log import CHANGE_LOG, DELETE, INSERT
 from tablewarden.schema.spec import text_column
-from tablewarden.sources.store import StoredTable, TableStore
+from tablewarden.workspace import materialize
 
 DENIED = "denied"
 UNUSABLE = "unusable"
 POLICY = "policy"
 CANCELLED = "cancelled"
 
-AUDIT_LOG = CHANGE_LOG.renamed("audit_log")
 REFUSED_WRITES = CHANGE_LOG.renamed("refused_writes").extended(text_column("problems"))
 
 
@@ -39,44 +41,53 @@ def screen_writes(
     permitted = F.lit(True) if grants is None else grants.permits(writer, operation, table_name)
     screened = entries_for(log, *(spec.name for spec in specs)).select(
         F.struct(*CHANGE_LOG.column_names).alias("_entry"),
-        F.when(~permitted, DENIED).when(~is_usable(), UNUSABLE).alias("_problems"),
-        F.lit(None).cast("string").alias("_cleaned"),
-        (~is_delete()).alias("_has_row"),
+        F.when(~permitted, DENIED).when(~is_usable(), UNUSABLE).alias("_refusal"),
     )
     for spec in specs:
-        screened = _screen_rows_of(screened, spec, [policy for policy in policies if policy.table == spec.name])
-    return screened.select("_entry.*", F.col("_cleaned").alias("cleaned_data"), F.col("_problems").alias("problems"))
+        screened = _with_row_verdict(screened, spec, [policy for policy in policies if policy.table == spec.name])
+    return screened.select(
+        "_entry.*",
+        F.coalesce(*(f"_{spec.name}_image" for spec in specs)).alias("cleaned_data"),
+        F.coalesce("_refusal", *(f"_{spec.name}_problems" for spec in specs)).alias("problems"),
+    )
+
+
+@dataclass(frozen=True)
+class BatchVerdicts:
+    """The outcome of screening, where one bad write refuses its whole batch."""
 
+    faults: DataFrame
+    refused_batches: DataFrame
 
-def cancel_batches(screened: DataFrame) -> DataFrame:
-    """Give the problem ``cancelled`` to the good writes of every batch that has a bad one."""
-    failed = screened.where(F.col("problems").isNotNull()).select("batch_id").distinct()
-    marked = lookup(screened, failed.withColumn("_fate", F.lit(CANCELLED)), ["batch_id"])
-    return marked.withColumn("problems", F.coalesce("problems", "_fate")).drop("_fate")
+    @classmethod
+    def of(cls, screened: DataFrame) -> Self:
+        """Judge the batches now, from the stored, distinct output of :func:`screen_writes`."""
+        bad = screened.where(all_present("problems"))
+        return cls(bad.select("seq", "problems"), materialize(bad.select("batch_id").distinct()))
 
+    def accepted(self, log: DataFrame) -> DataFrame:
+        """The entries of ``log`` that are in no refused batch."""
+        return lookup(log, self.refused_batches, ["batch_id"], "left_anti")
 
-def stage_verdicts(screened: DataFrame, store: TableStore) -> list[StoredTable]:
-    """Stage the good writes, cleaned, as the audit log, and the others as submitted, with their problems."""
-    good = F.col("problems").isNull()
-    image = F.when(good, F.col("cleaned_data")).otherwise(F.col("new_data"))
-    route = F.when(good, AUDIT_LOG.name).otherwise(REFUSED_WRITES.name)
-    return store.stage_split(screened.withColumn("new_data", image), route, [AUDIT_LOG, REFUSED_WRITES])
+    def refused(self, log: DataFrame) -> Table:
+        """The distinct entries of ``log`` in refused batches. A good write's problem is ``cancelled``."""
+        entries = distinct_entries(lookup(log, self.refused_batches, ["batch_id"], "left_semi"))
+        return Table(REFUSED_WRITES, entries.join(self.faults, "seq", "left").fillna({"problems": CANCELLED}))
 
 
-def _screen_rows_of(screened: DataFrame, spec: TableSpec, policies: Sequence[RowPolicy]) -> DataFrame:
-    """Judge the still undecided writes to one table; all others pass through unparsed."""
+def _with_row_verdict(screened: DataFrame, spec: TableSpec, policies: Sequence[RowPolicy]) -> DataFrame:
+    """Add the problems and cleaned image of the new rows of one table; other entries pass through unparsed."""
     entry = F.col("_entry")
-    due = (entry["table_name"] == spec.name) & F.col("_has_row") & F.col("_problems").isNull()
-    inserted_at = F.when(entry["operation"] == INSERT, entry["changed_at"])
-    by_policy = [F.when(~may_write(spec.name, policies, entry["changed_by"]), POLICY)] if policies else []
+    due = (entry["table_name"] == spec.name) & (entry["operation"] != DELETE) & F.col("_refusal").isNull()
+    cleaned = cleaned_columns(spec, F.when(entry["operation"] == INSERT, entry["changed_at"]))
     rows = (
         screened.withColumn("_row", F.when(due, parse_image(entry["new_data"], spec)))
         .select(*screened.columns, *typed_fields("_row", spec, entry["row_id"], keep_oversized=True))
-        .withColumns(cleaned_columns(spec, inserted_at))
+        .withColumns(cleaned)
     )
+    by_policy = [F.when(~may_write(spec.name, policies, entry["changed_by"]), POLICY)] if policies else []
     return rows.select(
-        "_entry",
-        F.when(due, row_problems(spec, *by_policy)).otherwise(F.col("_problems")).alias("_problems"),
-        F.when(due, row_image(spec)).otherwise(F.col("_cleaned")).alias("_cleaned"),
-        "_has_row",
+        *screened.columns,
+        F.when(due, row_problems(spec, *by_policy)).alias(f"_{spec.name}_problems"),
+        F.when(due, row_image(spec)).alias(f"_{spec.name}_image"),
     )

@@ -11,12 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.ordered import Following, RunningSum, scan
-from tablewarden.schema import Table
+from tablewarden.operators.ordered import Following, Measure, RunningSum, scan
 
 
 def count_trailing(
-    events: Table,
+    events: DataFrame,
+    key: str,
     group: Sequence[str],
     time: str,
     span: timedelta,
@@ -24,12 +24,13 @@ def count_trailing(
     counted: Column,
     asking: Column,
     include_ties: bool,
+    with_first: bool = False,
 ) -> DataFrame:
-    """For each ``asking`` row, look back over the ``counted`` rows of its group.
+    """For each distinct ``asking`` row, count in ``window_count`` the recent ``counted`` rows of its group.
 
     The window starts ``span`` before the row's time, included, and ends at that time, included only
-    with ``include_ties``. Adds ``window_count``, and ``window_first``, the earliest time in a
-    non-empty window. Rows with a null time are left out.
+    with ``include_ties``. ``with_first`` adds ``window_first``, the earliest time in a non-empty
+    window. Rows with a null time are left out.
     """
     at = F.col(time)
     enter, ask, leave = (0, 1, 2) if include_ties else (1, 0, 2)
@@ -38,39 +39,32 @@ def count_trailing(
         F.when(asking, _step(at, ask, 0)),
         F.when(counted, _step(at + F.lit(span), leave, -1)),
     )
+    measures: dict[str, Measure] = {"window_count": RunningSum("_step")}
+    if with_first:
+        # The next row to leave the window is the oldest one in it.
+        measures["window_first"] = Following("_leaving")
+
     timed = events.where(at.isNotNull())
-    # The next row to leave the window is the oldest one in it.
     stepped = _expand(timed.distinct(), steps).withColumn("_leaving", F.when(F.col("_step") < 0, at))
-    swept = scan(
-        stepped,
-        group,
-        ["_at", "_phase", events.key],
-        like=_expand(timed, steps),
-        window_count=RunningSum("_step"),
-        _oldest=Following("_leaving"),
-    )
-    window_first = F.when(F.col("window_count") > 0, F.col("_oldest")).alias("window_first")
-    return swept.where(F.col("_step") == 0).select(*events.rows.columns, "window_count", window_first)
+    swept = scan(stepped, group, ["_at", "_phase", key], like=_expand(timed, steps), **measures)
+    answers = swept.where(F.col("_step") == 0).select(*events.columns, *measures)
+    if with_first:
+        return answers.withColumn("window_first", F.when(F.col("window_count") > 0, F.col("window_first")))
+    return answers
 
 
-def count_earlier_overlaps(periods: Table, group: Sequence[str], start: str, end: str) -> DataFrame:
+def count_earlier_overlaps(periods: DataFrame, key: str, group: Sequence[str], start: str, end: str) -> DataFrame:
     """For each period, count in ``overlaps`` the earlier ones of its group in force when it starts.
 
     A period includes its start and excludes its end; a null end never comes. Periods that start
-    together are ordered by key. Those without a start, or that do not end after it, are left out.
+    together are ordered by their unique key. Those without a start, or that do not end after it, are left out.
     """
     begins, ends = F.col(start), F.col(end)
     steps = F.array(F.when(ends.isNotNull(), _step(ends, 0, -1)), _step(begins, 1, 1))
     valid = periods.where(begins.isNotNull() & (ends.isNull() | (ends > begins)))
-    swept = scan(
-        _expand(valid.distinct(), steps),
-        group,
-        ["_at", "_phase", periods.key],
-        like=_expand(valid, steps),
-        _in_force=RunningSum("_step"),
-    )
-    overlaps = (F.col("_in_force") - 1).alias("overlaps")
-    return swept.where(F.col("_step") > 0).select(*periods.rows.columns, overlaps)
+    order = ["_at", "_phase", key]
+    swept = scan(_expand(valid, steps), group, order, like=_expand(valid, steps), _in_force=RunningSum("_step"))
+    return swept.where(F.col("_step") > 0).select(*periods.columns, (F.col("_in_force") - 1).alias("overlaps"))
 
 
 def _step(at: Column, phase: int, step: int) -> Column:
@@ -78,5 +72,5 @@ def _step(at: Column, phase: int, step: int) -> Column:
     return F.struct(at.alias("_at"), F.lit(phase).alias("_phase"), F.lit(step).alias("_step"))
 
 
-def _expand(table: Table, steps: Column) -> DataFrame:
-    return table.rows.select("*", F.inline(steps)).where(F.col("_step").isNotNull())
+def _expand(rows: DataFrame, steps: Column) -> DataFrame:
+    return rows.select("*", F.inline(steps)).where(F.col("_step").isNotNull())

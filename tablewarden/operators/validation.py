@@ -67,8 +67,8 @@ def breaks_any(rules: Iterable[RowRule]) -> Column:
 
 def row_problems(spec: TableSpec, *further: Column) -> Column:
     """All the single-row problems of the current row, and any ``further`` ones, as one text or null."""
-    found = (F.expr(f"if({rule.broken}, '{rule.problem}', NULL)") for rule in row_rules(spec))
-    return F.nullif(F.concat_ws(PROBLEM_SEPARATOR, *further, *found), F.lit(""))
+    found = ", ".join(f"if({rule.broken}, '{rule.problem}', NULL)" for rule in row_rules(spec))
+    return F.nullif(F.concat_ws(PROBLEM_SEPARATOR, *further, F.expr(f"array({found})")), F.lit(""))
 
 
 def broken_rules(table: Table, rules: Sequence[RowRule]) -> DataFrame:

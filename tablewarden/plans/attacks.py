@@ -28,8 +28,8 @@ def injection_probe_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outside addresses that offer injection-like usernames. An apostrophe alone is no probe."""
     username = F.col("username")
     is_probe = username.contains("'") & username.rlike(INJECTION_MARKS) & ~F.col("ip_address").like(OFFICE_GATEWAYS)
-    probes = read_table(spark, data_dir, LOGIN_ATTEMPTS).where(is_probe).distinct()
-    return probes.rows.groupBy("ip_address").agg(
+    probes = _attempts(spark, data_dir).where(is_probe).distinct()
+    return probes.groupBy("ip_address").agg(
         F.count(F.lit(1)).alias("probes"),
         F.count_distinct("username").alias("variants"),
         F.min("attempted_at").alias("first_seen"),
@@ -41,31 +41,40 @@ def suspicious_login_history(
     spark: SparkSession, data_dir: str, *, window: timedelta = ALERT_WINDOW, threshold: int = ALERT_THRESHOLD
 ) -> DataFrame:
     """Find every failed attempt at which the failed-login alert would have fired."""
-    failures = read_table(spark, data_dir, LOGIN_ATTEMPTS).where(failed())
+    failures = _attempts(spark, data_dir).where(failed()).drop("success")
+    every = F.lit(True)
     windows = count_trailing(
-        failures, SOURCE, "attempted_at", window, counted=F.lit(True), asking=F.lit(True), include_ties=True
-    )
-    return windows.where(F.col("window_count") >= threshold).select(
+        failures,
         "attempt_id",
-        *SOURCE,
+        SOURCE,
         "attempted_at",
-        F.col("window_count").alias("attempt_count"),
-        F.col("window_first").alias("first_attempt"),
+        window,
+        counted=every,
+        asking=every,
+        include_ties=True,
+        with_first=True,
     )
+    fired = windows.where(F.col("window_count") >= threshold)
+    return fired.withColumnsRenamed({"window_count": "attempt_count", "window_first": "first_attempt"})
 
 
 def success_after_failures(
     spark: SparkSession, data_dir: str, *, window: timedelta = ALERT_WINDOW, threshold: int = ALERT_THRESHOLD
 ) -> DataFrame:
     """Find the successful logins that closely follow repeated failures on the name, and the role at risk."""
-    judged = read_table(spark, data_dir, LOGIN_ATTEMPTS).where(all_present("username", "success"))
     windows = count_trailing(
-        judged, ["username"], "attempted_at", window, counted=failed(), asking=F.col("success"), include_ties=False
-    )
-    break_ins = windows.where(F.col("window_count") >= threshold).select(
-        "attempt_id", *SOURCE, "attempted_at", F.col("window_count").alias("failures")
+        _attempts(spark, data_dir).where(all_present("username", "success")),
+        "attempt_id",
+        ["username"],
+        "attempted_at",
+        window,
+        counted=failed(),
+        asking=F.col("success"),
+        include_ties=False,
     )
-    return lookup(break_ins, account_per_name(read_table(spark, data_dir, USER_ACCOUNTS).rows, "role"), ["username"])
+    break_ins = windows.withColumnRenamed("window_count", "failures").where(F.col("failures") >= threshold)
+    roles = account_per_name(read_table(spark, data_dir, USER_ACCOUNTS).rows, "role")
+    return lookup(break_ins.drop("success"), roles, ["username"])
 
 
 def attack_clusters(spark: SparkSession, data_dir: str, *, threshold: int = ALERT_THRESHOLD) -> DataFrame:
@@ -73,7 +82,7 @@ def attack_clusters(spark: SparkSession, data_dir: str, *, threshold: int = ALER
 
     A cluster is named by its smallest address.
     """
-    failures = read_table(spark, data_dir, LOGIN_ATTEMPTS).rows.where(failed() & all_present(*SOURCE))
+    failures = _attempts(spark, data_dir).where(failed() & all_present(*SOURCE))
     pairs = failures.groupBy(*SOURCE).agg(F.count_distinct("attempt_id").alias("failures"))
     targets = materialize(pairs.where(F.col("failures") >= threshold).select(*SOURCE))
     # Linking each address to one anchor per username connects them as all pairs would, in linear size.
@@ -95,7 +104,7 @@ def approx_spray_sources(spark: SparkSession, data_dir: str, *, min_failures: in
     """Estimate on how many different usernames each busy address has failed, to spot password spraying."""
     # Hashing first narrows the shuffle, and lets the sketch count the empty name, which it would skip.
     name = F.when(all_present("username"), F.xxhash64("username")).alias("name")
-    failures = read_table(spark, data_dir, LOGIN_ATTEMPTS).rows.where(failed() & all_present("ip_address"))
+    failures = _attempts(spark, data_dir).where(failed() & all_present("ip_address"))
     return (
         failures.select("attempt_id", "ip_address", name)
         .distinct()
@@ -112,10 +121,14 @@ def approx_most_attacked_users(spark: SparkSession, data_dir: str) -> DataFrame:
     One sketch of fixed size replaces a count per username. The cut is set at 0.75 %, well clear of
     the sketch's error, so no name with 1 % is missed and none with under 0.5 % is reported.
     """
-    failures = read_table(spark, data_dir, LOGIN_ATTEMPTS).rows.where(failed() & all_present("username"))
+    failures = _attempts(spark, data_dir).where(failed() & all_present("username"))
     sketched = failures.select("attempt_id", "username").distinct().agg(
         F.expr(f"approx_top_k(username, 200, {TRACKED_USERNAMES})").alias("top"),
         F.count(F.lit(1)).alias("total_failures"),
     )
     leaders = sketched.select(F.inline("top").alias("username", "failures"), "total_failures")
     return leaders.where(F.col("failures") >= 0.0075 * F.col("total_failures"))
+
+
+def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LOGIN_ATTEMPTS).rows.drop("offered_password")

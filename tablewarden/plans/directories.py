@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.images import field_text, is_object
 from tablewarden.functions.logic import all_present
+from tablewarden.functions.members import may_have_field
 from tablewarden.functions.text import normalize_email
 from tablewarden.operators.combine import union_all
 from tablewarden.operators.ordered import page
@@ -25,9 +26,7 @@ def staff_directory_page(spark: SparkSession, data_dir: str, *, skip: int = 20,
 def email_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List once each cleaned e-mail address that is held in any table or logged image."""
     image = F.col("new_data")
-    # Most images have no such field, and a text search rules them out far faster than parsing does.
-    may_have_email = image.contains('"email"') | image.contains("\\u")
-    logged = read_log(spark, data_dir).where(may_have_email & is_object(image))
+    logged = read_log(spark, data_dir).where(may_have_field(image, "email") & is_object(image))
     held = [table.rows.select("email") for table in read_database(spark, data_dir, (EMPLOYEES, USER_ACCOUNTS, DOCTORS))]
     emails = union_all([*held, logged.select(field_text(image, "email").alias("email"))])
     return emails.select(normalize_email("email").alias("email")).where(F.col("email") != "").distinct()

@@ -71,8 +71,9 @@ def day_schedule(spark: SparkSession, data_dir: str, *, day: date = EXTRACTED_AT
 
 def bed_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stays that were admitted to a bed still held by others, which no declared rule prevents."""
-    stays = read_table(spark, data_dir, STAYS).where(all_present("bed_id"))
-    clashes = count_earlier_overlaps(stays, ["bed_id"], "admitted_at", "discharged_at").where(F.col("overlaps") > 0)
+    stays = read_table(spark, data_dir, STAYS).rows.where(all_present("bed_id"))
+    counted = count_earlier_overlaps(stays, "id", ["bed_id"], "admitted_at", "discharged_at")
+    clashes = counted.where(F.col("overlaps") > 0)
     return clashes.select(F.col("id").alias("stay_id"), "bed_id", "admitted_at", F.col("overlaps").alias("holders"))
 
 

@@ -22,13 +22,14 @@ from tablewarden.operators.replay import (
     new_rows,
     replay,
 )
-from tablewarden.operators.screening import AUDIT_LOG, cancel_batches, screen_writes, stage_verdicts
+from tablewarden.operators.screening import BatchVerdicts, screen_writes
 from tablewarden.operators.statements import WriteBatch
 from tablewarden.operators.uniqueness import judge_batches
 from tablewarden.operators.validation import FOREIGN_KEY, UNIQUE, shared_values, violations
 from tablewarden.plans.company_roles import GRANTS, POLICIES
 from tablewarden.plans.defaults import EXTRACTED_AT
 from tablewarden.schema import Table
+from tablewarden.schema.change_log import AUDIT_LOG
 from tablewarden.schema.company import CUSTOMERS, EMPLOYEES
 from tablewarden.schema.hospital import (
     APPOINTMENTS,
@@ -94,9 +95,12 @@ def guarded_employee_writes(spark: SparkSession, data_dir: str, *, output: str |
     One bad write cancels the other employee writes of its batch. The merged table, the audit log,
     the refused writes and a report of e-mails that are shared afterwards are published together.
     """
-    screened = screen_writes(read_log(spark, data_dir), [EMPLOYEES], GRANTS, POLICIES)
+    log = entries_for(read_log(spark, data_dir), EMPLOYEES.name)
+    screened = materialize(screen_writes(distinct_entries(log), [EMPLOYEES], GRANTS, POLICIES))
+    verdicts = BatchVerdicts.of(screened)
+    applied = verdicts.accepted(screened).withColumn("new_data", F.col("cleaned_data"))
     store = TableStore(output_folder(spark, output, "employees"))
-    audit, refused = stage_verdicts(cancel_batches(materialize(distinct_entries(screened))), store)
+    audit, refused = store.stage_all([Table(AUDIT_LOG, applied), verdicts.refused(screened.drop("problems"))])
 
     changes = latest_changes(store.open(audit).rows)
     merged = store.stage(apply_changes(read_table(spark, data_dir, EMPLOYEES), changes, track_seq=True))
@@ -110,14 +114,16 @@ def atomic_batches(spark: SparkSession, data_dir: str, *, output: str | None = N
     A batch is refused for an unusable entry or a broken single-row rule. Unique and foreign keys
     are tested on the outcome instead, and published as ``key_violations``.
     """
-    screened = materialize(distinct_entries(screen_writes(read_log(spark, data_dir), HOSPITAL)))
+    db = read_database(spark, data_dir, HOSPITAL)
+    log = entries_for(read_log(spark, data_dir), *db.names)
+    screened = materialize(screen_writes(log, HOSPITAL).select("seq", "batch_id", "table_name", "problems").distinct())
+    verdicts = BatchVerdicts.of(screened)
     store = TableStore(output_folder(spark, output, "hospital"))
-    audit, refused = stage_verdicts(cancel_batches(screened), store)
-    tables = store.stage_all(replay(read_database(spark, data_dir, HOSPITAL), store.open(audit).rows))
+    *tables, refused = store.stage_all([*replay(db, verdicts.accepted(log)), verdicts.refused(log)])
 
     outcome = store.open_all(tables)
     broken = union_all(violations(outcome, name, kinds=[UNIQUE, FOREIGN_KEY]) for name in outcome.names)
-    store.commit([*tables, audit, refused, store.stage(Table.of("key_violations", broken))])
+    store.commit([*tables, refused, store.stage(Table.of("key_violations", broken))])
     return screened.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("table_name").cast("int").alias("tables_touched"),
