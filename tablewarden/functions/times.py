@@ -38,19 +38,14 @@ def to_clock_time(moment: Column) -> Column:
 
 def to_instant(reading: Column) -> Column:
     """The ``timestamp`` at which a UTC clock shows ``reading``."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", clock_time(_EPOCH), reading))
+    return F.timestamp_seconds((reading - clock_time(_EPOCH)).cast("decimal(18,6)"))
 
 
 def start_of_hour(reading: Column) -> Column:
     """A ``timestamp_ntz`` cut to the hour. ``date_trunc`` would pass it through the session zone."""
-    return _cut_to("HOUR", reading)
+    return F.timestamp_add("HOUR", F.hour(reading), reading.cast("date").cast("timestamp_ntz"))
 
 
 def start_of_minute(reading: Column) -> Column:
     """A ``timestamp_ntz`` cut to the minute."""
-    return _cut_to("MINUTE", reading)
-
-
-def _cut_to(unit: str, reading: Column) -> Column:
-    midnight = reading.cast("date").cast("timestamp_ntz")
-    return F.timestamp_add(unit, F.timestamp_diff(unit, midnight, reading), midnight)
+    return F.timestamp_add("MINUTE", F.minute(reading), start_of_hour(reading))

@@ -85,7 +85,7 @@ class NoShowModel:
 
 def _traits(overall_rate: float) -> dict[str, Column]:
     scheduled, booked = to_clock_time(F.col("scheduled_at")), to_clock_time(F.col("created_at"))
-    lead_days = F.greatest(F.timestamp_diff("DAY", booked, scheduled), F.lit(0))
+    lead_days = F.greatest(F.extract(F.lit("DAY"), scheduled - booked), F.lit(0))
     own_rate = (F.zeroifnull("misses") + PRIOR_VISITS * overall_rate) / (F.zeroifnull("visits") + PRIOR_VISITS)
     return {
         "lead_days": F.least(lead_days, F.lit(MAX_LEAD_DAYS)).cast("int"),

@@ -14,7 +14,7 @@ from tablewarden.errors import VerificationFailed, WriteRefused
 from tablewarden.functions.times import instant
 from tablewarden.operators.diff import diff_databases
 from tablewarden.operators.integrity import damaged_tables
-from tablewarden.operators.replay import entries_after, entries_through
+from tablewarden.operators.replay import entries_after, entries_through, positions_at, replay
 from tablewarden.schema import Database, Table
 from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.sources.backups import Backup, BackupWriter, is_finished, take_backup
@@ -32,13 +32,13 @@ logger = logging.getLogger(__name__)
 
 
 def run_scheduled_backup(
-    db: Database, root: Location, name: str, taken_at: datetime, *, max_tables: int | None = None
+    db: Database, log: DataFrame, root: Location, name: str, taken_at: datetime, *, max_tables: int | None = None
 ) -> Backup | None:
-    """Take or resume the backup of this name, and read it back before it counts as finished.
+    """Take or resume a named backup of the tables' state at a time, and read it back before it counts.
 
-    Progress is recorded after each table, so a run that dies loses only the tables in flight. ``db``
-    must hold the same state on every run for one name. ``max_tables`` ends the run after that many
-    new tables, to fit a maintenance window; the result is then None. Every run is recorded in the
+    Progress is recorded after each table, so a run that dies loses only the tables in flight, and
+    the next run carries on at the same log position. ``max_tables`` ends a run after that many new
+    tables, to fit a maintenance window; the result is then None. Every run is recorded in the
     journal ``runs`` under ``root``.
     """
     journal = Journal(root / "runs")
@@ -49,7 +49,7 @@ def run_scheduled_backup(
 
     record("started")
     try:
-        backup = _resume(db, BackupWriter(root, taken_at, name=name), max_tables)
+        backup = _resume(db, log, BackupWriter(root, taken_at, name=name), max_tables)
     except Exception as error:
         record("failed", error=str(error))
         raise
@@ -94,7 +94,7 @@ def take_differential(full: Backup, db: Database, root: Location, taken_at: date
 def take_increment(
     full: Backup, log: DataFrame, root: Location, taken_at: datetime, after: int | None, through: int
 ) -> Backup:
-    """Back up the entries above ``after`` and up to ``through``. The first increment is after None."""
+    """Back up the entries above ``after`` and up to ``through``. A chain starts at the full backup's position."""
     entries = Table(CHANGE_LOG, entries_through(entries_after(log, after), through), has_copies=True)
     return take_backup([entries], root, taken_at, "increment", base_id=full.backup_id, after=after, through=through)
 
@@ -121,11 +121,12 @@ class LogArchive:
         return self._journal.read_all(_ARCHIVE_RUNS)
 
 
-def _resume(db: Database, writer: BackupWriter, max_tables: int | None) -> Backup | None:
+def _resume(db: Database, log: DataFrame, writer: BackupWriter, max_tables: int | None) -> Backup | None:
     progress = writer.store.latest()
-    state = writer.taken_at.isoformat()
-    if progress.notes.get("taken_at", state) != state:
-        raise WriteRefused(f"{writer.folder} was begun for {progress.notes['taken_at']}, not for {state}")
+    taken_at = writer.taken_at.isoformat()
+    state = progress.notes or {"taken_at": taken_at, "log_position": positions_at(log, [writer.taken_at])[0]}
+    if state["taken_at"] != taken_at:
+        raise WriteRefused(f"{writer.folder} was begun for {state['taken_at']}, not for {taken_at}")
     if is_finished(writer.folder):
         return Backup.open(writer.folder)
 
@@ -134,17 +135,18 @@ def _resume(db: Database, writer: BackupWriter, max_tables: int | None) -> Backu
     def copy(table: Table) -> None:
         written = writer.copy(table)
         with one_commit_at_a_time:
-            writer.store.commit([written], taken_at=state)
+            writer.store.commit([written], **state)
 
-    pending = [table for table in db if table.name not in progress.tables]
-    map_together(db.spark, copy, pending[:max_tables])
-    if max_tables is not None and len(pending) > max_tables:
+    pending = [name for name in db.names if name not in progress.tables]
+    due = pending[:max_tables]
+    if due:
+        map_together(db.spark, copy, replay(db.only(*due), entries_through(log, state["log_position"])))
+    if due != pending:
         return None
 
     copied = writer.store.latest().tables
-    copies = [copied[name] for name in db.names]
-    damaged = damaged_tables(writer.folder, copies)
+    damaged = damaged_tables(writer.folder, copied.values())
     if damaged:
-        writer.store.commit(forget=damaged, taken_at=state)
+        writer.store.commit(forget=damaged, **state)
         raise VerificationFailed(f"{writer.folder} does not read back as written: {damaged}")
-    return writer.finish(copies)
+    return writer.finish([copied[name] for name in db.names], log_position=state["log_position"])

@@ -12,6 +12,7 @@ from tablewarden.errors import MissingData, RecoveryRefused, WriteRefused
 from tablewarden.functions.times import naive_utc
 from tablewarden.operators.census import require_counts, row_counts
 from tablewarden.operators.replay import (
+    entries_after,
     entries_through,
     last_position,
     positions_at,
@@ -19,7 +20,6 @@ from tablewarden.operators.replay import (
     replay_and_report,
     whole_batches_through,
 )
-from tablewarden.schema import Database
 from tablewarden.sources.backups import Backup
 from tablewarden.sources.files import Location
 from tablewarden.sources.journal import Journal
@@ -33,18 +33,20 @@ def recover_with(
     *names: str,
     expected_counts: Mapping[str, int] | None = None,
 ) -> Manifest:
-    """Publish the named tables, or all, after replaying ``entries`` onto the base backup.
+    """Publish the named tables, or all, after replaying the ``entries`` that the base backup lacks.
 
     The unusable entries are published beside them, and the note ``last_seq`` records the position
     reached. Nothing is published if the tables do not have the ``expected_counts``.
     """
+    entries = entries_after(entries, base.log_position)
     replayed, last_seq = run_together(
         store.spark, lambda: replay_and_report(base.database(*names), entries), lambda: last_position(entries)
     )
     *tables, skipped = store.stage_all([*replayed.db, replayed.unusable])
     if expected_counts is not None:
         require_counts(expected_counts, store.open_all(tables))
-    return store.commit([*tables, skipped], restored_from=base.backup_id, last_seq=last_seq)
+    reached = base.log_position if last_seq is None else last_seq
+    return store.commit([*tables, skipped], restored_from=base.backup_id, last_seq=reached)
 
 
 def recover_to_time(
@@ -59,6 +61,7 @@ def recover_to_time(
 
 def recover_to_position(base: Backup, log: DataFrame, position: int | None, store: TableStore, *names: str) -> Manifest:
     """Recover to a log position. A batch that the position cuts is left out whole."""
+    _require_not_behind(base, position)
     return recover_with(base, whole_batches_through(log, position), store, *names)
 
 
@@ -78,13 +81,18 @@ class RestorePoints:
     def __init__(self, folder: Location):
         self._journal = Journal(folder)
 
-    def create(self, db: Database, log: DataFrame, times: Mapping[str, datetime]) -> None:
-        """Name the state of ``db`` and ``log`` at each time. A name can be given only once."""
+    def create(self, base: Backup, log: DataFrame, times: Mapping[str, datetime]) -> None:
+        """Name the state of the base backup's tables at each time. A name can be given only once."""
         taken = self._by_name().keys() & times.keys()
         if taken:
             raise WriteRefused(f"the restore points {sorted(taken)} already exist")
+
+        def count_rows(position: int | None) -> dict[str, int]:
+            _require_not_behind(base, position)
+            return row_counts(replay(base.database(), entries_through(entries_after(log, base.log_position), position)))
+
         positions = positions_at(log, list(times.values()))
-        counts = map_together(db.spark, lambda seq: row_counts(replay(db, entries_through(log, seq))), positions)
+        counts = map_together(log.sparkSession, count_rows, positions)
         for (name, time), position, counted in zip(times.items(), positions, counts):
             self._journal.append(asdict(RestorePoint(name, naive_utc(time).isoformat(), position, counted)))
 
@@ -94,6 +102,7 @@ class RestorePoints:
         if name not in points:
             raise MissingData(f"no restore point {name!r} among {sorted(points)}")
         point = points[name]
+        _require_not_behind(base, point.point_seq)
         entries = entries_through(log, point.point_seq)
         return recover_with(base, entries, store, *point.row_counts, expected_counts=point.row_counts)
 
@@ -105,3 +114,8 @@ class RestorePoints:
     def _by_name(self) -> dict[str, RestorePoint]:
         points = (RestorePoint(**self._journal.read(n + 1)) for n in range(self._journal.last_number()))
         return {point.point_name: point for point in points}
+
+
+def _require_not_behind(base: Backup, position: int | None) -> None:
+    if base.log_position is not None and (position is None or position < base.log_position):
+        raise RecoveryRefused(f"{base.name} is already at position {base.log_position}, past the target {position}")

@@ -70,14 +70,14 @@ def restore_with_increments(
     full: Backup, increments: Sequence[Backup], store: TableStore, *names: str, through: int
 ) -> Manifest:
     """Publish the tables at log position ``through``, provided that the increments reach it without a hole."""
-    chain, reached = [], None
+    chain, reached = [], full.log_position
     for increment in sorted(increments, key=lambda increment: increment.notes["through"]):
         _require_base(full, increment)
         if increment.notes["after"] != reached:
             break
         chain.append(increment.rows(CHANGE_LOG.name))
         reached = increment.notes["through"]
-    if reached is None or reached < through:
+    if not chain or reached < through:
         raise RecoveryRefused(f"the increment after position {reached} is missing, so {through} cannot be reached")
     return recover_with(full, entries_through(union_all(chain), through), store, *names)
 

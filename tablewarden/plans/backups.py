@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.concurrency import map_together, run_together
+from tablewarden.concurrency import run_together
 from tablewarden.functions.times import clock_time
 from tablewarden.operators.backup_runs import RECENT, LogArchive, dated_since, run_scheduled_backup, take_hourly_backup
 from tablewarden.operators.census import census
 from tablewarden.operators.combine import union_all
 from tablewarden.operators.integrity import FAIL, PASS, check_restored
 from tablewarden.operators.lineage import closed_subset
-from tablewarden.operators.replay import state_at
 from tablewarden.operators.restore import restore_tables
 from tablewarden.plans.defaults import EXTRACTED_AT
 from tablewarden.plans.hospital_reports import active_stays_view, day_schedule_view
@@ -59,17 +58,16 @@ def scheduled_backup_restart(
     db, log = read_database(spark, data_dir, HOSPITAL), read_log(spark, data_dir)
     root = output_folder(spark, output, "nightly")
     second_night = first_night + timedelta(days=1)
-    first_state, second_state = map_together(spark, partial(state_at, db, log), [first_night, second_night])
 
     def newest_at(stage: str) -> DataFrame:
         backup = newest_backup(root)
         counts = census(row_count=backup.database())
         return counts.select(F.lit(stage).alias("stage"), "table_name", F.lit(backup.name).alias("backup_name"), "row_count")
 
-    run_scheduled_backup(first_state, root, "night_1", first_night)
-    run_scheduled_backup(second_state, root, "night_2", second_night, max_tables=len(db) // 2)
+    run_scheduled_backup(db, log, root, "night_1", first_night)
+    run_scheduled_backup(db, log, root, "night_2", second_night, max_tables=len(db) // 2)
     after_stop = newest_at("after_stop")
-    run_scheduled_backup(second_state, root, "night_2", second_night)
+    run_scheduled_backup(db, log, root, "night_2", second_night)
     return after_stop.unionByName(newest_at("after_restart"))
 
 

@@ -9,7 +9,6 @@ from tablewarden.operators.backup_runs import LogArchive, run_scheduled_backup
 from tablewarden.operators.census import census
 from tablewarden.operators.integrity import check_integrity
 from tablewarden.operators.recovery import RestorePoints, recover_to_position, recover_to_time
-from tablewarden.operators.replay import state_at
 from tablewarden.operators.restore import restore_tables
 from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.schema.hospital import HOSPITAL
@@ -25,8 +24,8 @@ def nightly_backup(spark: SparkSession, data_dir: str, *, output: str, name: str
 
     Running it again with the same name and time finishes an interrupted backup.
     """
-    state = state_at(read_database(spark, data_dir, HOSPITAL), read_log(spark, data_dir), now)
-    return run_scheduled_backup(state, Location(spark, output), name, now).contents()
+    db, log = read_database(spark, data_dir, HOSPITAL), read_log(spark, data_dir)
+    return run_scheduled_backup(db, log, Location(spark, output), name, now).contents()
 
 
 def archive_log(spark: SparkSession, data_dir: str, *, output: str) -> DataFrame:
@@ -53,7 +52,7 @@ def name_restore_point(
 ) -> DataFrame:
     """Record the log position and row counts at a time under a name, and list all points in that folder."""
     recorded = RestorePoints(Location(spark, points))
-    recorded.create(Backup.open(Location(spark, backup)).database(), _entries(spark, log), {name: time})
+    recorded.create(Backup.open(Location(spark, backup)), _entries(spark, log), {name: time})
     return recorded.baselines()
 
 

@@ -64,6 +64,11 @@ class Backup(Manifest):
     def taken_at(self) -> datetime:
         return datetime.fromisoformat(self.notes["taken_at"])
 
+    @property
+    def log_position(self) -> int | None:
+        """The last log entry that the tables already hold; None if they hold none."""
+        return self.notes.get("log_position")
+
     def row_count(self, name: str) -> int:
         return self.tables[name].stats["row_count"]
 

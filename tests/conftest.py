@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
         # A zone with summer time and a half-hour offset exposes any dependence on the session zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # Tests run many tiny jobs, which end before an optimizing compile would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
