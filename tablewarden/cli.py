@@ -118,7 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)

@@ -26,6 +26,7 @@ def census(**sides: Iterable[Table]) -> DataFrame:
         [(tag, side, table.name) for tag, (side, table) in enumerate(tables)],
         "tag int, side string, table_name string",
     )
+    # The broadcast side has at most one row per table.
     counts = legend.join(F.broadcast(tagged.groupBy("tag").count()), "tag", "left").fillna({"count": 0})
     return counts.groupBy("table_name").agg(
         *(F.sum(F.when(F.col("side") == side, F.col("count"))).alias(side) for side in sides)

@@ -52,6 +52,7 @@ def check_integrity(root: Location, tables: Iterable[StoredTable]) -> DataFrame:
         .when(F.col("found_print") != F.col("manifest_print"), "content_mismatch")
         .otherwise(OK)
     )
+    # The broadcast side has at most one row per table.
     return recorded.join(F.broadcast(found), "table_name", "left").select(
         "table_name", "manifest_rows", found_rows.alias("found_rows"), verdict.alias("verdict")
     )

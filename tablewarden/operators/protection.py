@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ def encrypt_columns(table: Table, cipher: Cipher, columns: Sequence[str] | None
     rows = table.rows.withColumns({name: cipher.encrypt(name) for name in names})
     # Rules about the plain text say nothing about its ciphertext.
     sealed = {"protection": "encrypt", "max_length": None, "unique": False, "check": None, "cleaning": None}
-    declared = tuple(replace(column, **sealed) if column.name in names else column for column in table.spec.columns)
-    return replace(table, spec=replace(table.spec, columns=declared), rows=rows)
+    return _redeclared(table, names, **sealed).with_rows(rows)
 
 
 def decrypt_columns(table: Table, cipher: Cipher, grants: Grants, role: str) -> Table:
@@ -56,11 +56,8 @@ def hash_password_column(table: Table, cost: int = DEFAULT_COST) -> Table:
         return table
     (name,) = table.spec.protected("hash")
     hashed = spread_for_hashing(table.rows, table.key).withColumn(name, password_hash(F.col(name), cost))
-    declared = tuple(
-        replace(column, name=PASSWORD_HASH, protection=None) if column.name == name else column
-        for column in table.spec.columns
-    )
-    return replace(table, spec=replace(table.spec, columns=declared), rows=hashed.withColumnRenamed(name, PASSWORD_HASH))
+    renamed = hashed.withColumnRenamed(name, PASSWORD_HASH)
+    return _redeclared(table, [name], name=PASSWORD_HASH, protection=None).with_rows(renamed)
 
 
 def drop_transient_columns(table: Table) -> Table:
@@ -77,3 +74,8 @@ def protect(table: Table, cipher: Cipher, hash_cost: int = DEFAULT_COST) -> Tabl
 def spread_for_hashing(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows evenly to all cores. Spark sizes tasks by bytes, which says nothing about a slow hash."""
     return rows.repartition(task_count(rows.sparkSession), key)
+
+
+def _redeclared(table: Table, names: Sequence[str], /, **changes: Any) -> Table:
+    columns = tuple(replace(column, **changes) if column.name in names else column for column in table.spec.columns)
+    return replace(table, spec=replace(table.spec, columns=columns))

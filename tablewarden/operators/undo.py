@@ -1,7 +1,6 @@
-"""Measuring and reversing what one bad writer did. Every entry counts here, usable or not."""
+"""Reversing what one bad writer did. Every entry counts here, usable or not."""
 
 from datetime import datetime
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from tablewarden.operators.combine import lookup
 from tablewarden.operators.ordered import number_rows
 from tablewarden.operators.statements import log_end, stamp_batch
 from tablewarden.schema.change_log import DELETE, INSERT, ROW, UPDATE
-from tablewarden.workspace import materialize
 
 CONFLICT = "conflict"
 
@@ -77,23 +75,3 @@ def reversing_batch(plan: DataFrame, log: DataFrame, writer: str, at: datetime)
     )
     last_seq, last_batch = log_end(log)
     return stamp_batch(number_rows(changes, ["turn"], "seq", last_seq + 1), last_batch + 1, writer, clock_time(at))
-
-
-def trace_taint(log: DataFrame, writer: str) -> DataFrame:
-    """The ``batch_id`` of every batch that built on a row of ``writer``, and the fewest ``hops`` to one.
-
-    A batch depends on all batches that wrote one of its rows earlier. Listing those pairs would be
-    quadratic for a busy row, so the search goes by levels and keeps only each row's earliest tainted
-    write. Every level is stored, which bounds both the plan and the work lost with an executor.
-    """
-    writes = log.select("batch_id", *ROW, "seq")
-    sources = log.where(F.col("changed_by") == writer).select("batch_id").distinct()
-    tainted = materialize(sources.withColumn("hops", F.lit(0)))
-    for hops in count():
-        frontier = tainted.where(F.col("hops") == hops)
-        if frontier.isEmpty():
-            return tainted
-        spoiled = lookup(writes, frontier, ["batch_id"], "left_semi").groupBy(*ROW).agg(F.min("seq").alias("since"))
-        later = lookup(writes, materialize(spoiled), ROW, "inner").where(F.col("seq") > F.col("since"))
-        found = later.select("batch_id", F.lit(hops + 1).alias("hops"))
-        tainted = materialize(tainted.unionByName(found).groupBy("batch_id").agg(F.min("hops").alias("hops")))

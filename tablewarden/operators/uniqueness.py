@@ -49,7 +49,7 @@ def judge_batches(entries: DataFrame, chunk_writes: int = CHUNK_WRITES) -> DataF
     batches = materialize(_batch_summaries(writes))
     sound = batches.where(~F.col("self_defeating")).select("batch_id", "position")
     contested = _contested(lookup(writes.select("batch_id", "row_id", "value"), sound, ["batch_id"], "inner"))
-    refused = _settle(_in_chunks(materialize(contested), chunk_writes))
+    refused = _refused(materialize(contested), chunk_writes)
     return batches.join(refused, "batch_id", "left").select(
         "batch_id", "position", "entries", (~F.col("self_defeating") & F.col("chunk").isNull()).alias("committed")
     )
@@ -59,7 +59,11 @@ def _batch_summaries(writes: DataFrame) -> DataFrame:
     allowed_claims = F.when(F.col("value").isNull(), 0).otherwise(1)
     return (
         writes.groupBy("batch_id", "value")
-        .agg(F.min("seq").alias("seq"), F.sum("entries").alias("entries"), F.count_if(~F.col("deletes")).alias("claims"))
+        .agg(
+            F.min("seq").alias("seq"),
+            F.sum("entries").alias("entries"),
+            F.count_if(~F.col("deletes")).alias("claims"),
+        )
         .groupBy("batch_id")
         .agg(
             F.min("seq").alias("position"),
@@ -76,6 +80,13 @@ def _contested(writes: DataFrame) -> DataFrame:
     return lookup(writes, rows, ["row_id"], "left_semi")
 
 
+def _refused(writes: DataFrame, chunk_writes: int) -> DataFrame:
+    """The batches that lose a contest, with their chunks."""
+    if writes.count() <= chunk_writes:
+        return _play_parts(writes.withColumns({"chunk": F.lit(0), "part": F.lit(0), "held": F.lit(False)}))
+    return _settle(_in_chunks(writes, chunk_writes))
+
+
 def _in_chunks(writes: DataFrame, chunk_writes: int) -> DataFrame:
     """Add each write's ``chunk`` and ``part``; no part has more than about twice ``chunk_writes`` writes.
 
@@ -94,7 +105,7 @@ def _in_chunks(writes: DataFrame, chunk_writes: int) -> DataFrame:
 
 
 def _settle(writes: DataFrame) -> DataFrame:
-    """The refused batches, with their chunks."""
+    """Play all chunks again and again until the verdicts that they start from are the ones they reach."""
     before_last = F.col("chunk") < F.lit(writes.agg(F.max("chunk")).first()[0])
     refused = literal_rows(writes.sparkSession, [], _REFUSALS)
     while True:
@@ -103,7 +114,7 @@ def _settle(writes: DataFrame) -> DataFrame:
         # Holders lack a batch and a position; zeros keep those columns exact integers in pandas.
         holders = _holders_at_start(writes, applied).withColumns({"batch_id": F.lit(0), "position": F.lit(0)})
         parts = union_all([holders.withColumn("held", F.lit(True)), writes.withColumn("held", F.lit(False))])
-        refused = materialize(parts.groupBy("chunk", "part").applyInPandas(_play, _REFUSALS).distinct())
+        refused = _play_parts(parts)
         votes = assumed.unionByName(refused).where(before_last).groupBy("batch_id").count()
         if votes.where(F.col("count") == 1).isEmpty():
             return refused
@@ -137,6 +148,10 @@ def _holders_at_start(writes: DataFrame, applied: DataFrame) -> DataFrame:
     return holders.join(rewritten, ["chunk", "row_id"], "left_anti")
 
 
+def _play_parts(parts: DataFrame) -> DataFrame:
+    return materialize(parts.groupBy("chunk", "part").applyInPandas(_play, _REFUSALS).distinct())
+
+
 def _play(part: pd.DataFrame) -> pd.DataFrame:
     """Run one part's batches in order and return those that are refused."""
     held = part[part["held"]]

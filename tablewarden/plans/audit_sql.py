@@ -13,6 +13,11 @@ SELECT seq, table_name, operation, changed_by, changed_at,
 FROM {ENTRIES} WHERE table_name IN {AUDITED}
 """
 
+LATEST_AUDIT_ENTRIES = f"""
+SELECT CAST(row_number() OVER (ORDER BY changed_at DESC, seq DESC) AS INTEGER) AS place, *
+FROM ({AUDIT_SUMMARY}) QUALIFY place <= 10
+"""
+
 ROW_HISTORY = f"""
 WITH events AS (
     SELECT id, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS TIMESTAMP) AS changed_at, true AS starts, phone, address

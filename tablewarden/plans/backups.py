@@ -19,12 +19,12 @@ from tablewarden.plans.defaults import EXTRACTED_AT
 from tablewarden.plans.hospital_reports import active_stays_view, day_schedule_view
 from tablewarden.schema import Database, Table
 from tablewarden.schema.hospital import DATED_BY, FAST_CHANGING, HOSPITAL, TREATMENTS
-from tablewarden.sources.backups import newest_backup, take_backup
+from tablewarden.sources.backups import newest_backup, take_backup, timestamped_name
 from tablewarden.sources.csv_files import export_csv, import_csv
 from tablewarden.sources.extracts import read_database, read_log, read_table
 from tablewarden.sources.sql_text import dump_database, insert_statement
 from tablewarden.sources.store import TableStore
-from tablewarden.workspace import output_folder
+from tablewarden.workspace import output_folder, output_store
 
 FIRST_NIGHT = datetime(2025, 6, 3, 2)
 ARCHIVE_HORIZONS = (datetime(2025, 6, 7), datetime(2025, 6, 12), None, None)
@@ -38,14 +38,16 @@ def full_backup(
     return take_backup(db, output_folder(spark, output, "backups"), now).contents()
 
 
-def full_backup_sql_dump(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def full_backup_sql_dump(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXTRACTED_AT
+) -> DataFrame:
     """Dump the hospital tables as INSERT statements, plain and gzipped, and return the statements."""
     db = read_database(spark, data_dir, HOSPITAL)
-    folder = output_folder(spark, output, "sql-dump")
-    run_together(
-        spark, lambda: dump_database(db, folder / "plain"), lambda: dump_database(db, folder / "gzip", "gzip")
+    folder = output_folder(spark, output, "backups") / timestamped_name("sql", now)
+    run_together(spark, lambda: dump_database(db, folder / "plain"), lambda: dump_database(db, folder / "gzip", "gzip"))
+    return union_all(
+        table.rows.select(*table.identity(), insert_statement(table.spec).alias("statement")) for table in db
     )
-    return union_all(table.rows.select(*table.identity(), insert_statement(table.spec).alias("statement")) for table in db)
 
 
 def scheduled_backup_restart(
@@ -61,8 +63,9 @@ def scheduled_backup_restart(
 
     def newest_at(stage: str) -> DataFrame:
         backup = newest_backup(root)
-        counts = census(row_count=backup.database())
-        return counts.select(F.lit(stage).alias("stage"), "table_name", F.lit(backup.name).alias("backup_name"), "row_count")
+        return census(row_count=backup.database()).select(
+            F.lit(stage).alias("stage"), "table_name", F.lit(backup.name).alias("backup_name"), "row_count"
+        )
 
     run_scheduled_backup(db, log, root, "night_1", first_night)
     run_scheduled_backup(db, log, root, "night_2", second_night, max_tables=len(db) // 2)
@@ -115,10 +118,8 @@ def consistent_subset_backup(
     """Back up the last week's records with every row that they refer to, and list why each row is in."""
     subset = closed_subset(read_database(spark, data_dir, HOSPITAL), dated_since(DATED_BY, now - RECENT))
     backup = take_backup(subset, output_folder(spark, output, "backups"), now, "subset")
-    return union_all(
-        table.rows.select(*table.identity(), F.lit("recent" if table.name in FAST_CHANGING else "parent").alias("reason"))
-        for table in backup.database()
-    )
+    included = union_all(table.rows.select(*table.identity()) for table in backup.database())
+    return included.withColumn("reason", F.when(F.col("table_name").isin(*FAST_CHANGING), "recent").otherwise("parent"))
 
 
 def verify_backup(
@@ -150,7 +151,7 @@ def verify_backup(
 
 def csv_roundtrip(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export the treatments as CSV, load the files into a typed table, and return it unchanged."""
-    store = TableStore(output_folder(spark, output, "csv"))
+    store = output_store(spark, output, "csv")
     files = store.root / store.new_folder("csv")
     export_csv(read_table(spark, data_dir, TREATMENTS).rows, files)
     return store.publish(Table(TREATMENTS, import_csv(files, TREATMENTS.ddl))).rows(TREATMENTS.name)

@@ -20,7 +20,8 @@ def staff_directory_page(spark: SparkSession, data_dir: str, *, skip: int = 20,
     The id breaks all ties, so adjoining pages neither overlap nor leave anyone out.
     """
     staff = read_table(spark, data_dir, EMPLOYEES).rows.select("employee_id", "last_name", "department", "hire_date")
-    return page(staff, [F.desc_nulls_first("hire_date"), F.asc_nulls_last("department"), F.asc("employee_id")], size, skip)
+    order = [F.desc_nulls_first("hire_date"), F.asc_nulls_last("department"), F.asc("employee_id")]
+    return page(staff, order, size, skip)
 
 
 def email_directory(spark: SparkSession, data_dir: str) -> DataFrame:

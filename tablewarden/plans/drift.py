@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.hashing import uniform_draw
+from tablewarden.functions.text import cycle
 from tablewarden.functions.times import start_of_hour
 from tablewarden.operators.census import census
 from tablewarden.operators.diff import diff_bags, diff_databases, row_hashes
@@ -11,18 +12,21 @@ from tablewarden.operators.replay import replay
 from tablewarden.schema import Database, Table
 from tablewarden.schema.hospital import HOSPITAL, PRESCRIPTIONS
 from tablewarden.sources.extracts import read_database, read_log
-from tablewarden.sources.store import TableStore
-from tablewarden.workspace import output_folder
+from tablewarden.workspace import output_store
 
 # 2^14 registers give a standard error of 0.8 %.
 SKETCH_BITS = 14
 
+# The hours at which backups start, from Monday: nightly, and hourly during office hours on weekdays.
+BACKUP_HOURS_BY_WEEKDAY = ((2, *range(9, 19)),) * 5 + ((2,),) * 2
+WEEK_HOURS = 7 * 24
+
 
 def snapshot_diff(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Find every hospital row inserted, changed or deleted since the extract, and publish both images."""
     before = read_database(spark, data_dir, HOSPITAL)
     differences = Table.of("differences", diff_databases(before, replay(before, read_log(spark, data_dir))))
-    published = TableStore(output_folder(spark, output, "differences")).publish(differences)
+    published = output_store(spark, output, "differences").publish(differences)
     return published.rows(differences.name).drop("old_data", "new_data")
 
 
@@ -69,3 +73,22 @@ def approx_differential_size(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     so_far = F.hll_union_agg("rows").over(Window.partitionBy("table_name").orderBy("hour_start"))
     return hours.select("table_name", "hour_start", "entries", F.hll_sketch_estimate(so_far).alias("rows_so_far"))
+
+
+def backup_schedule_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much work each scheduled backup leaves unprotected until the next one.
+
+    Every entry is charged to the last backup at or before it. A failure just before the next backup
+    would lose that many entries, rows and batches, which tells where the schedule is too thin.
+    """
+    backup_hours = [day * 24 + hour for day, hours in enumerate(BACKUP_HOURS_BY_WEEKDAY) for hour in hours]
+    hours_since_backup = [min((hour - at) % WEEK_HOURS for at in backup_hours) for hour in range(WEEK_HOURS)]
+    changed_at = F.col("changed_at")
+    age = cycle(hours_since_backup, F.weekday(changed_at) * 24 + F.hour(changed_at))
+    last_backup = F.timestamp_add("HOUR", -age, start_of_hour(changed_at)).alias("last_backup")
+    return read_log(spark, data_dir).groupBy(last_backup).agg(
+        F.count_distinct("seq").alias("entries"),
+        F.count_distinct("row_id", "table_name").alias("rows_touched"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.max(changed_at).alias("last_change"),
+    )

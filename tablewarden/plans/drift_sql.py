@@ -44,3 +44,15 @@ SELECT table_name, hour_start, count(*) AS entries,
        CAST(sum(count_if(is_new)) OVER (PARTITION BY table_name ORDER BY hour_start) AS BIGINT) AS rows_so_far
 FROM marked GROUP BY table_name, hour_start
 """
+
+BACKUP_SCHEDULE_EXPOSURE = f"""
+WITH candidates AS (
+    SELECT *, date_trunc('hour', changed_at) - to_hours(unnest(range(25))) AS earlier FROM {ENTRIES}
+), charged AS (
+    SELECT seq, batch_id, table_name, row_id, changed_at, max(earlier) AS last_backup FROM candidates
+    WHERE hour(earlier) = 2 OR isodow(earlier) <= 5 AND hour(earlier) BETWEEN 9 AND 18 GROUP BY ALL
+)
+SELECT last_backup, count(*) AS entries, count(DISTINCT (table_name, row_id)) AS rows_touched,
+       count(DISTINCT batch_id) AS batches, max(changed_at) AS last_change
+FROM charged GROUP BY last_backup
+"""

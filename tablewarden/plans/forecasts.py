@@ -13,12 +13,10 @@ from tablewarden.operators.logins import account_per_name
 from tablewarden.operators.ordered import number_rows
 from tablewarden.operators.protection import drop_transient_columns
 from tablewarden.plans.defaults import EXTRACTED_AT
-from tablewarden.schema import Table
 from tablewarden.schema.company import LOGIN_ATTEMPTS, USER_ACCOUNTS
 from tablewarden.schema.hospital import APPOINTMENTS
 from tablewarden.sources.extracts import read_log, read_table
-from tablewarden.sources.store import TableStore
-from tablewarden.workspace import materialize, output_folder
+from tablewarden.workspace import materialize, output_store
 
 WEEK_HOURS = 7 * 24
 
@@ -28,8 +26,8 @@ def change_volume_anomalies(
 ) -> DataFrame:
     """Learn each table's write volume by hour of day from one week, and score every hour of the next."""
     hourly = materialize(write_volume.hourly_entries(read_log(spark, data_dir)))
-    learned = Table.of("baseline", write_volume.learn_baseline(write_volume.every_hour(hourly, start, WEEK_HOURS)))
-    baseline = TableStore(output_folder(spark, output, "write-volume")).publish(learned).rows(learned.name)
+    learned = write_volume.learn_baseline(write_volume.every_hour(hourly, start, WEEK_HOURS))
+    baseline = output_store(spark, output, "write-volume").publish_rows("baseline", learned)
     next_week = write_volume.every_hour(hourly, start + timedelta(hours=WEEK_HOURS), WEEK_HOURS)
     return write_volume.score_hours(next_week, baseline)
 
@@ -43,7 +41,7 @@ def no_show_model(
     """
     appointments = read_table(spark, data_dir, APPOINTMENTS)
     earlier = F.col("scheduled_at") < instant(split_at)
-    store = TableStore(output_folder(spark, output, "no-show-model"))
+    store = output_store(spark, output, "no-show-model")
     no_shows.train(appointments.where(earlier).distinct().rows, store)
 
     later = appointments.where(~earlier & F.col("status").isin("done", "no_show", "pending")).distinct()
@@ -71,8 +69,7 @@ def login_anomaly_ranking(
         for period in (~is_recent, is_recent)
     )
 
-    learned = Table.of("login_habits", login_habits.learn_habits(earlier))
-    habits = TableStore(output_folder(spark, output, "login-habits")).publish(learned).rows(learned.name)
+    habits = output_store(spark, output, "login-habits").publish_rows("habits", login_habits.learn_habits(earlier))
     scored = materialize(login_habits.score_attempts(later, habits))
     ranked = number_rows(scored.withColumn("ordinariness", -F.col("score")), ["ordinariness", "attempt_id"], "place")
     return ranked.select("place", *scored.columns)

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tablewarden.functions.times import start_of_minute
 from tablewarden.operators.census import census
 from tablewarden.operators.combine import lookup
-from tablewarden.operators.damage import CONFLICT, plan_undo, reversing_batch, trace_taint
 from tablewarden.operators.replay import entries_after, entries_for, positions_at
+from tablewarden.operators.taint import trace_taint
+from tablewarden.operators.undo import CONFLICT, plan_undo, reversing_batch
 from tablewarden.plans.defaults import BAD_WRITER, EXTRACTED_AT, MIGRATION_START
 from tablewarden.schema import Table
 from tablewarden.schema.change_log import CHANGE_LOG, DELETE, INSERT, UPDATE
 from tablewarden.schema.hospital import HOSPITAL
 from tablewarden.sources.extracts import read_database, read_log
-from tablewarden.sources.store import TableStore
-from tablewarden.workspace import output_folder
+from tablewarden.workspace import output_store
 
 
 def mass_change_alerts(spark: SparkSession, data_dir: str, *, min_rows: int = 3, one_row_in: int = 50) -> DataFrame:
@@ -25,6 +25,7 @@ def mass_change_alerts(spark: SparkSession, data_dir: str, *, min_rows: int = 3,
     The position just before an alert's ``first_seq`` is a candidate recovery target.
     """
     db = read_database(spark, data_dir, HOSPITAL)
+    one_row_per_table = F.broadcast(census(table_rows=db.distinct()))
     touched = F.col("rows_touched")
     return (
         entries_for(read_log(spark, data_dir), *db.names)
@@ -35,7 +36,7 @@ def mass_change_alerts(spark: SparkSession, data_dir: str, *, min_rows: int = 3,
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
         )
-        .join(F.broadcast(census(table_rows=db.distinct())), "table_name")
+        .join(one_row_per_table, "table_name")
         .where((touched >= min_rows) & (touched * one_row_in >= F.col("table_rows")))
         .select("table_name", "operation", "minute_start", "rows_touched", "table_rows", "first_seq", "last_seq")
     )
@@ -72,7 +73,7 @@ def undo_bad_writes(
     """
     log = read_log(spark, data_dir)
     now = now or log.agg(F.max("changed_at")).first()[0] or EXTRACTED_AT
-    store = TableStore(output_folder(spark, output, "undo"))
+    store = output_store(spark, output, "undo")
     staged = store.stage(Table.of("undo_plan", plan_undo(log, writer)))
     plan = store.open(staged).rows
     reversal = Table(CHANGE_LOG.renamed("reversing_batch"), reversing_batch(plan, log, undone_by, now))

@@ -10,6 +10,9 @@ from tablewarden.operators.census import census
 from tablewarden.operators.integrity import check_integrity
 from tablewarden.operators.recovery import RestorePoints, recover_to_position, recover_to_time
 from tablewarden.operators.restore import restore_tables
+from tablewarden.plans.access import employees_public
+from tablewarden.plans.hospital_reports import active_stays, day_schedule
+from tablewarden.plans.quality import EXTRACTED
 from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.schema.hospital import HOSPITAL
 from tablewarden.sources.backups import Backup
@@ -90,5 +93,17 @@ def show_table(spark: SparkSession, database: str, *, table: str, version: int |
     return (store.latest() if version is None else store.version(version)).rows(table)
 
 
+def query(spark: SparkSession, data_dir: str, statement: str, *, values: Sequence[str] = ()) -> DataFrame:
+    """Run a Spark SQL statement over an extract's tables and the three standing views.
+
+    Each ``?`` in the statement is bound to one of ``values`` as data, so untrusted text is safe there.
+    """
+    for table in read_database(spark, data_dir, (*EXTRACTED, CHANGE_LOG)):
+        table.rows.createOrReplaceTempView(table.name)
+    for offer_view in (active_stays, day_schedule, employees_public):
+        offer_view(spark, data_dir)
+    return spark.sql(statement, args=list(values))
+
+
 def _entries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CHANGE_LOG.ddl).parquet(path).select(*CHANGE_LOG.column_names)

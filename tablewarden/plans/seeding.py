@@ -15,7 +15,7 @@ from tablewarden.operators.census import row_counts
 from tablewarden.operators.combine import lookup
 from tablewarden.operators.ordered import number_rows, page
 from tablewarden.plans.defaults import EXTRACTED_AT
-from tablewarden.schema import Table, TableSpec
+from tablewarden.schema import TableSpec
 from tablewarden.schema.hospital import (
     APPOINTMENTS,
     BEDS,
@@ -29,8 +29,7 @@ from tablewarden.schema.hospital import (
 )
 from tablewarden.sources.extracts import read_database, read_table
 from tablewarden.sources.literals import series
-from tablewarden.sources.store import TableStore
-from tablewarden.workspace import output_folder
+from tablewarden.workspace import output_store
 
 # The values that stand-in rows cycle through, and the chance of each bed status.
 STATUS_CYCLE = ("pending", "done", "done", "done", "cancelled", "no_show")
@@ -141,9 +140,8 @@ def synthesize_prescriptions(spark: SparkSession, data_dir: str, *, output: str
     number = F.col("id")
 
     def prescribed(condition: Column, kind: str, drug: Column, days: Column) -> DataFrame:
-        return treatments.where(condition).select(
-            number.alias("treatment_id"), F.lit(kind).alias("kind"), drug.alias("drug"), days.cast("smallint").alias("days")
-        )
+        rows = treatments.where(condition).select(number, F.lit(kind), drug, days.cast("smallint"))
+        return rows.toDF("treatment_id", "kind", "drug", "days")
 
     main = prescribed(number % 3 != 0, "main", _numbered("drug_", number, 15), cycle(COURSE_DAYS, number))
     support = prescribed(number % 4 == 0, "support", _numbered("support_", number, 5), F.lit(30))
@@ -182,4 +180,4 @@ def _numbered(prefix: str, number: Column, choices: int) -> Column:
 
 
 def _published(name: str, rows: DataFrame, output: str | None) -> DataFrame:
-    return TableStore(output_folder(rows.sparkSession, output, "test-database")).publish(Table.of(name, rows)).rows(name)
+    return output_store(rows.sparkSession, output, "test-database").publish_rows(name, rows)

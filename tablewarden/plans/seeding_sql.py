@@ -45,11 +45,8 @@ FROM {_visits("stays")} v JOIN {_FREE_BEDS} b ON b.place = v.id % 10
 
 # The stand-in beds without their random statuses.
 BED_LAYOUT = """
-WITH slots AS (
-    SELECT id, name,
-           unnest(generate_series(1, greatest(5, (SELECT count(*) FROM beds) // (SELECT count(*) FROM departments)))) AS n
-    FROM departments
-)
+WITH share AS (SELECT greatest(5, (SELECT count(*) FROM beds) // greatest(1, count(*))) FROM departments),
+     slots AS (SELECT id, name, unnest(generate_series(1, (FROM share))) AS n FROM departments)
 SELECT id AS department_id, CAST(n AS INTEGER) AS bed_no, left(name, 3) || printf('-%02d', n) AS label FROM slots
 """
 

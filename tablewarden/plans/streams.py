@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.schema.company import AUDITED, LOGIN_ATTEMPTS
 from tablewarden.schema.hospital import PATIENTS
-from tablewarden.sources.extracts import read_table
+from tablewarden.sources.extracts import read_table, table_location
 from tablewarden.streaming.change_log import ArchiveStream, AuditStream, StandbyTable
 from tablewarden.streaming.job import backfill
 from tablewarden.streaming.logins import FailedLoginAlerts, FailureStreaks
@@ -16,24 +16,25 @@ from tablewarden.workspace import output_folder
 def stream_suspicious_logins(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Raise failed-login alerts over sliding half-hour windows as attempts arrive, late ones included."""
     alerts = FailedLoginAlerts(output_folder(spark, output, "login-alerts"))
-    return backfill(alerts, read_table(spark, data_dir, LOGIN_ATTEMPTS))
+    return backfill(alerts, table_location(spark, data_dir, LOGIN_ATTEMPTS), LOGIN_ATTEMPTS)
 
 
 def stream_failure_streaks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep a watch list of the usernames that have failed repeatedly since their last success."""
     streaks = FailureStreaks(output_folder(spark, output, "failure-streaks"))
-    return backfill(streaks, read_table(spark, data_dir, LOGIN_ATTEMPTS))
+    return backfill(streaks, table_location(spark, data_dir, LOGIN_ATTEMPTS), LOGIN_ATTEMPTS)
 
 
 def stream_archive(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Archive the log into daily folders as it arrives, each entry exactly once, and return the archive."""
-    return backfill(ArchiveStream(output_folder(spark, output, "log-archive")), read_table(spark, data_dir, CHANGE_LOG))
+    archive = ArchiveStream(output_folder(spark, output, "log-archive"))
+    return backfill(archive, table_location(spark, data_dir, CHANGE_LOG), CHANGE_LOG)
 
 
 def stream_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Clean, validate and audit company writes as they arrive, and return each verdict and cleaned value."""
     audit = AuditStream(output_folder(spark, output, "audit"), AUDITED)
-    entries = backfill(audit, read_table(spark, data_dir, CHANGE_LOG))
+    entries = backfill(audit, table_location(spark, data_dir, CHANGE_LOG), CHANGE_LOG)
     cleaned = entries.withColumn("cleaned", F.from_json("cleaned_data", "email string, hire_date date"))
     return cleaned.select("seq", "table_name", "operation", "row_id", "changed_by", "verdict", "cleaned.*")
 
@@ -41,4 +42,4 @@ def stream_audit(spark: SparkSession, data_dir: str, *, output: str | None = Non
 def stream_standby_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep a standby copy of the patients current by merging log entries into it as they arrive."""
     standby = StandbyTable(output_folder(spark, output, "standby"), read_table(spark, data_dir, PATIENTS))
-    return backfill(standby, read_table(spark, data_dir, CHANGE_LOG))
+    return backfill(standby, table_location(spark, data_dir, CHANGE_LOG), CHANGE_LOG)

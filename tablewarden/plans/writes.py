@@ -43,8 +43,7 @@ from tablewarden.schema.hospital import (
     TREATMENTS,
 )
 from tablewarden.sources.extracts import read_database, read_log, read_table
-from tablewarden.sources.store import TableStore
-from tablewarden.workspace import materialize, output_folder
+from tablewarden.workspace import materialize, output_store
 
 OVERDUE_AFTER = timedelta(days=1)
 FOLLOW_UP_IN = timedelta(hours=2)
@@ -57,7 +56,7 @@ def close_overdue_appointments(
 
     Returns the new version of the table with the operation, if any, that wrote each row.
     """
-    store = TableStore(output_folder(spark, output, "appointments"))
+    store = output_store(spark, output, "appointments")
     earlier = store.publish(read_table(spark, data_dir, APPOINTMENTS).distinct())
     first_patient, first_doctor = (
         read_table(spark, data_dir, spec).rows.agg(F.min(spec.key)).scalar() for spec in (PATIENTS, DOCTORS)
@@ -86,7 +85,7 @@ def capture_changes(
     batch = WriteBatch(read_database(spark, data_dir, [EMPLOYEES]), "hr_manager", now)
     batch.update(EMPLOYEES.name, F.col("department") == "Help Desk", {"job_title": F.lit("Planner")})
     batch.delete(EMPLOYEES.name, F.col("hire_date") < date(2010, 1, 1))
-    return batch.commit(TableStore(output_folder(spark, output, "employees"))).entries.drop("batch_id")
+    return batch.commit(output_store(spark, output, "employees")).entries.drop("batch_id")
 
 
 def guarded_employee_writes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -99,7 +98,7 @@ def guarded_employee_writes(spark: SparkSession, data_dir: str, *, output: str |
     screened = materialize(screen_writes(distinct_entries(log), [EMPLOYEES], GRANTS, POLICIES))
     verdicts = BatchVerdicts.of(screened)
     applied = verdicts.accepted(screened).withColumn("new_data", F.col("cleaned_data"))
-    store = TableStore(output_folder(spark, output, "employees"))
+    store = output_store(spark, output, "employees")
     audit, refused = store.stage_all([Table(AUDIT_LOG, applied), verdicts.refused(screened.drop("problems"))])
 
     changes = latest_changes(store.open(audit).rows)
@@ -118,7 +117,7 @@ def atomic_batches(spark: SparkSession, data_dir: str, *, output: str | None = N
     log = entries_for(read_log(spark, data_dir), *db.names)
     screened = materialize(screen_writes(log, HOSPITAL).select("seq", "batch_id", "table_name", "problems").distinct())
     verdicts = BatchVerdicts.of(screened)
-    store = TableStore(output_folder(spark, output, "hospital"))
+    store = output_store(spark, output, "hospital")
     *tables, refused = store.stage_all([*replay(db, verdicts.accepted(log)), verdicts.refused(log)])
 
     outcome = store.open_all(tables)
@@ -145,7 +144,7 @@ def unique_email_replay(spark: SparkSession, data_dir: str, *, output: str | Non
     judged = lookup(usable, verdicts.drop("entries"), ["batch_id"], "inner")
     applied = judged.where("committed").select("row_id", "position", "seq", "operation", "new_data")
     final = last_per_key(applied, ["row_id"], F.struct("position", "seq")).where(~is_delete())
-    TableStore(output_folder(spark, output, "customers")).publish(
+    output_store(spark, output, "customers").publish(
         clean(Table(CUSTOMERS, new_rows(final, CUSTOMERS))),
         Table(AUDIT_LOG.renamed("refused_batches"), distinct_entries(judged.where(~F.col("committed")))),
     )
@@ -158,7 +157,7 @@ def cascade_delete(
     """Purge the patients born before a date with all their records, and list what was deleted."""
     db = read_database(spark, data_dir, PATIENT_RECORDS)
     family = find_family(db, db[PATIENTS.name].where(F.col("birth_date") < born_before))
-    TableStore(output_folder(spark, output, "hospital")).publish(*(family.excluded(name) for name in db.names))
+    output_store(spark, output, "hospital").publish(*(family.excluded(name) for name in db.names))
     return family.members.withColumnRenamed("root_id", "patient_id")
 
 
@@ -186,14 +185,14 @@ def restricted_delete(
 
     reports, changed = zip(*map_together(spark, attempt, statements))
     remaining = db.with_tables(*(table for tables in changed for table in tables))
-    TableStore(output_folder(spark, output, "hospital")).publish(*remaining)
+    output_store(spark, output, "hospital").publish(*remaining)
     return union_all(reports)
 
 
 def assign_ids(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Renumber the treatments from 1 in time order and carry the new keys to their prescriptions."""
     db = read_database(spark, data_dir, (TREATMENTS, PRESCRIPTIONS))
-    store = TableStore(output_folder(spark, output, "renumbered"))
+    store = output_store(spark, output, "renumbered")
     key_map = store.stage(Table.of("treatment_ids", new_key_map(db[TREATMENTS.name], ["treated_at"])))
     published = store.commit([key_map, *store.stage_all(rekey(db, TREATMENTS.name, store.open(key_map).rows))])
 

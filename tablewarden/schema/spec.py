@@ -53,10 +53,6 @@ class ColumnSpec:
     def is_decimal(self) -> bool:
         return self.type.startswith("decimal")
 
-    @property
-    def has_default(self) -> bool:
-        return self.default_now or self.default is not None
-
 
 @dataclass(frozen=True)
 class ForeignKey:

@@ -88,7 +88,7 @@ class BackupWriter:
     def __init__(self, root: Location, taken_at: datetime, kind: Kind = "full", name: str | None = None):
         self.taken_at = naive_utc(taken_at)
         self.kind = kind
-        self.folder = root / (name or f"{kind}-{self.taken_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+        self.folder = root / (name or timestamped_name(kind, taken_at))
         self.store = TableStore(self.folder)
 
     def copy(self, table: Table) -> StoredTable:
@@ -120,6 +120,11 @@ def take_backup(
     return writer.finish(writer.copy_all(tables), **notes)
 
 
+def timestamped_name(kind: str, taken_at: datetime) -> str:
+    """A folder name that sorts by time and does not clash with a backup of the same second."""
+    return f"{kind}-{naive_utc(taken_at):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def is_finished(folder: Location) -> bool:
     return (folder / MANIFEST_FILE).exists()
 

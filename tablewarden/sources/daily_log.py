@@ -63,7 +63,6 @@ class DailyLog:
         Appending in place could also publish task output that a crashed run left behind.
         """
         run = uuid.uuid4().hex
-        draft = (self.root / "_drafts").new_scratch_folder() / "rows"
         written = Observation()
         counted = entries.observe(
             written,
@@ -71,9 +70,9 @@ class DailyLog:
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
         )
-        counted.sortWithinPartitions(DAY, "seq").write.parquet(
-            draft.path, partitionBy=DAY, compression=COMPRESSION
-        )
-        for day in draft.children():
-            day.move_to(self.root / day.name / f"run={run}")
+        with self.root.new_draft_folder() as draft:
+            in_order = counted.sortWithinPartitions(DAY, "seq")
+            in_order.write.parquet(draft.path, partitionBy=DAY, compression=COMPRESSION)
+            for day in draft.children():
+                day.move_to(self.root / day.name / f"run={run}")
         return Appended(**written.get)

@@ -10,14 +10,19 @@ from tablewarden.concurrency import map_together
 from tablewarden.errors import MissingData
 from tablewarden.schema import Database, Table, TableSpec
 from tablewarden.schema.change_log import CHANGE_LOG
+from tablewarden.sources.files import Location
 
 # These feeds deliver at least once, so their extracts may hold exact copies of a row.
 FEEDS_WITH_COPIES = frozenset({"appointments", "prescriptions", "login_attempts", "change_log"})
 
 
+def table_location(spark: SparkSession, folder: str, spec: TableSpec) -> Location:
+    return Location(spark, folder) / f"{spec.name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
     """One table, read with its declared schema and otherwise as it is."""
-    rows = spark.read.schema(spec.ddl).parquet(f"{folder}/{spec.name}.parquet")
+    rows = spark.read.schema(spec.ddl).parquet(table_location(spark, folder, spec).path)
     return Table(spec, rows, has_copies=spec.name in FEEDS_WITH_COPIES)
 
 

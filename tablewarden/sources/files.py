@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -74,6 +76,15 @@ class Location:
         self._file_system.deleteOnExit(scratch._hadoop_path)
         return scratch
 
+    @contextmanager
+    def new_draft_folder(self) -> Iterator[Location]:
+        """A new folder inside this one that readers do not see, removed again when the block ends."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            self._file_system.delete(draft._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -92,9 +92,9 @@ class TableStore:
         self._versions = Journal(root / "versions")
 
     def stage(self, table: Table, measures: Mapping[str, Column] | None = None) -> StoredTable:
-        """Write a table into a new folder, computing the aggregates in ``measures`` on the way."""
+        """Write a table's declared columns into a new folder, computing the aggregates in ``measures`` on the way."""
         folder = self.new_folder(table.name)
-        rows = table.rows.select(*table.spec.column_names)
+        rows = table.rows.selectExpr(*(f"CAST({c.quoted} AS {c.type}) AS {c.quoted}" for c in table.spec.columns))
         observation = Observation()
         if measures:
             rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
@@ -142,6 +142,10 @@ class TableStore:
         """Stage the tables and commit them in place of any of the same names."""
         return self.commit(self.stage_all(tables), **notes)
 
+    def publish_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        """Publish one derived table and return its rows as stored."""
+        return self.publish(Table.of(name, rows)).rows(name)
+
     def version_number(self) -> int:
         """The number of the latest version. Version 0 is the empty one before the first commit."""
         return self._versions.last_number()

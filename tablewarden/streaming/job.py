@@ -1,16 +1,19 @@
 """What all streaming jobs share: a folder, a checkpoint, and a way to be fed from files."""
 
 import math
+import uuid
 from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewarden.schema import Table, TableSpec
+from tablewarden.schema import TableSpec
 from tablewarden.sources.files import Location
 
+MAX_ROWS_PER_COPIED_FILE = 100_000
+MAX_FILES_IN_FIRST_RUN = 100
+
 
 class StreamJob(ABC):
     """A job that keeps its output and its checkpoint under ``root``.
@@ -48,30 +51,31 @@ class StreamJob(ABC):
         )
 
 
-def read_inbox(inbox: Location, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of Parquet files that are moved into ``inbox``, at any depth, with the declared schema."""
-    reader = inbox.spark.readStream.schema(spec.ddl).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox.path)
+def read_inbox(inbox: Location, spec: TableSpec, files_per_batch: int, names: str = "*") -> DataFrame:
+    """The stream of the Parquet files in ``inbox``, at any depth, whose names match the glob ``names``."""
+    # By default Spark skips files that are a week older than the newest one it has seen.
+    reader = inbox.spark.readStream.schema(spec.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(inbox.path, recursiveFileLookup=True, pathGlobFilter=names)
 
 
-def backfill(job: StreamJob, table: Table, deliveries: int = 3) -> DataFrame:
+def backfill(job: StreamJob, table: Location, spec: TableSpec, batches: int = 3) -> DataFrame:
     """Feed a stored table through a job in several micro-batches, and return the job's result.
 
-    Each file of the table is cut into ``deliveries`` in its own row order, which is the order of
-    arrival. The query stops before the last delivery and is then restarted from its checkpoint.
+    The first run takes only a few files, which shows early whether the job works. The query is then
+    restarted from its checkpoint for the rest. The table's own files are streamed where they lie,
+    unless they are too few to make the batches; then a copy in smaller files is streamed instead.
     """
-    rows_per_file = max(1, table.rows.count() // max(1, len(table.rows.inputFiles())))
-    delivery = F.least(F.floor(F.col("_metadata.row_index") * deliveries / rows_per_file), F.lit(deliveries - 1))
-    outbox = (job.root / "_outbox").new_scratch_folder()
-    table.rows.withColumn("delivery", delivery).write.parquet((outbox / "rows").path, partitionBy="delivery")
-
-    inbox = job.root / "inbox"
-    parcels = (outbox / "rows").children()
-    for instalment in filter(None, (parcels[:-1], parcels[-1:])):
-        files = sum(len(parcel.children()) for parcel in instalment)
-        for parcel in instalment:
-            parcel.move_to(inbox / outbox.name / parcel.name)
-        job.start(read_inbox(inbox, table.spec, math.ceil(files / len(instalment)))).awaitTermination()
+    reader = table.spark.read.schema(spec.ddl).option("recursiveFileLookup", True)
+    rows = reader.parquet(table.path)
+    if len(rows.inputFiles()) < batches:
+        table = job.root / "inbox"
+        rows_per_file = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_COPIED_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet((table / uuid.uuid4().hex).path)
+        rows = reader.parquet(table.path)
+
+    names = sorted(file.rpartition("/")[2] for file in rows.inputFiles())
+    files_per_batch = math.ceil(len(names) / batches)
+    first_few = "{" + ",".join(names[: min(files_per_batch, MAX_FILES_IN_FIRST_RUN)]) + "}"
+    for visible in (first_few, "*"):
+        job.start(read_inbox(table, spec, files_per_batch, visible)).awaitTermination()
     return job.result()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.errors import MissingData
 from tablewarden.sources.files import Location
+from tablewarden.sources.store import TableStore
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +34,11 @@ def output_folder(spark: SparkSession, path: str | None, label: str) -> Location
     return shared_folder(spark) / "tablewarden" / f"{label}-{uuid.uuid4().hex}"
 
 
+def output_store(spark: SparkSession, path: str | None, label: str) -> TableStore:
+    """The store of published tables in :func:`output_folder`."""
+    return TableStore(output_folder(spark, path, label))
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a frame that reads it.
 

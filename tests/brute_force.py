@@ -60,8 +60,9 @@ def column_changes(entries):
         images = entry["old_data"], entry["new_data"]
         if entry["operation"] == "UPDATE" and None not in map(parsed_object, images):
             old, new = map(field_texts, images)
+            row = entry["table_name"], entry["row_id"]
             changes |= {
-                (entry["seq"], name, entry["table_name"], entry["row_id"], old.get(name), new.get(name), entry["changed_by"])
+                (entry["seq"], name, *row, old.get(name), new.get(name), entry["changed_by"])
                 for name in old | new
                 if old.get(name) != new.get(name)
             }

@@ -20,6 +20,11 @@ def spark(tmp_path_factory):
         # A zone with summer time and a half-hour offset exposes any dependence on the session zone.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # These cut the fixed cost of the many tiny jobs that tests run.
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

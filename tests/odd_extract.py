@@ -31,9 +31,12 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_TEXTS = ["", " ", "NULL", "\\N", "O'Neil", 'say "hi",', "a\\", "top\r\nbottom", "\ttab", "🙂" * 50, "x" * 51, '{"salary":1}']
+_TEXTS = ["", " ", "NULL", "\\N", "O'Neil", 'say "hi",', "a\\", "top\r\nbottom", "\ttab", '{"salary":1}']
+_TEXTS += ["🙂" * 50, "x" * 51]
 _USERNAMES = ["root"] * 6 + ["ada", "ada", "Ada", "bo", "cy", "", "' oR 1=1", "o'hara", "a';--", "u" * 51, "%"]
 _PASSWORDS = ["open", "open", "open ", "", "şifre", "p" * 300]
+_EMAILS = ["{}@x.example", " {}@X.EXAMPLE ", "{}@x.example\t", "İÖ{}@x.example", "  "]
+_WRITERS = ["admin", "hr_manager"] * 3 + ["Admin", "finance_analyst", "customer_service", "migration_tool"]
 _VALUES = {
     ("beds", "status"): ["free"] * 5 + ["occupied", "repair", "Free"],
     ("appointments", "status"): ["pending", "done", "no_show"] * 3 + ["cancelled", "done ", ""],
@@ -66,7 +69,9 @@ _BOUNDARIES = [
     datetime(2025, 4, 1),
     datetime(2025, 3, 9, 2, 30),
 ]
-_LOG_BOUNDARIES = [datetime(2025, 6, *rest) for rest in [(3, 2), (7, 0), (9, 12), (12, 0), (12, 14), (12, 15), (13, 18)]]
+_LOG_BOUNDARIES = [
+    datetime(2025, 6, day, hour) for day, hour in [(3, 2), (7, 0), (9, 12), (12, 0), (12, 14), (12, 15), (13, 18)]
+]
 
 
 def write_odd_extract(folder, seed=7):
@@ -109,12 +114,13 @@ def _value(rng, spec, column):
     if column.parent:
         return rng.choice([1, rng.choice([*_keys(column.parent), 2**40])])
     if column.name == "attempted_at":
-        return NOW - timedelta(minutes=rng.choice([-10, 0, 10, 30, 30, 40, 60, 70, 1440])) + rng.choice([-1, 0, 0]) * TICK
+        minutes_ago = rng.choice([-10, 0, 10, 30, 30, 40, 60, 70, 1440])
+        return NOW - timedelta(minutes=minutes_ago) + rng.choice([-1, 0, 0]) * TICK
     if column.type.startswith("timestamp"):
         moment = rng.choice(_BOUNDARIES) + rng.choice([-1, 0, 0, 1]) * TICK
         return moment.replace(tzinfo=timezone.utc) if column.type == "timestamp" else moment
     if column.name == "email":
-        return rng.choice(["{}@x.example", " {}@X.EXAMPLE ", "{}@x.example\t", "İÖ{}@x.example", "  "]).format(rng.randrange(9))
+        return rng.choice(_EMAILS).format(rng.randrange(9))
     return rng.choice(_TEXTS) if column.max_length is None or rng.random() < 0.1 else f"0{rng.randrange(60)}"
 
 
@@ -123,14 +129,14 @@ def _entries(rng):
     times = sorted([NOW + timedelta(minutes=rng.randrange(20_000)) for _ in range(110)] + _LOG_BOUNDARIES * 2)
     entries, images = [], {}
     for number, time in enumerate(times):
-        writer = rng.choice(["admin", "hr_manager"] * 3 + ["Admin", "finance_analyst", "customer_service", "migration_tool"])
+        writer = rng.choice(_WRITERS)
         changed_at = time - timedelta(hours=5) * (rng.random() < 0.1)
         spec, seq = rng.choice(logged), number * 100
         for _ in range(rng.choice([1, 1, 2, 3, 9])):
             spec = rng.choice([spec] * 3 + [rng.choice(logged)])
             seq += rng.choice([1] * 9 + [2])
             operation = rng.choice(["INSERT", "UPDATE"] * 8 + ["DELETE"] * 5 + ["TRUNCATE"])
-            row_id = rng.choice([1, rng.choice(_keys(spec.name)), rng.choice(_keys(spec.name)), 5000 + rng.randrange(3)])
+            row_id = rng.choice([1, *rng.choices(_keys(spec.name), k=2), 5000 + rng.randrange(3)])
             new = None if operation == "DELETE" else _damaged(rng, _image(rng, spec, row_id))
             old = None if operation == "INSERT" else images.get((spec.name, row_id)) or _image(rng, spec, row_id)
             images[spec.name, row_id] = new
@@ -154,4 +160,5 @@ def _json(value):
 
 def _damaged(rng, image):
     unreadable_times = image.replace('_at":"20', '_at":"no').replace('_date":"20', '_date":"no')
-    return rng.choice([image] * 50 + [image[:-1], image + "}", f"[{image}]", "", None, "{}", f" {image}\n", unreadable_times])
+    variants = [image[:-1], image + "}", f"[{image}]", "", None, "{}", f" {image}\n", unreadable_times]
+    return rng.choice([image] * 50 + variants)

@@ -24,7 +24,8 @@ def test_emails_lose_spaces_but_not_tabs(spark):
 
 
 def test_previews_count_code_points(spark):
-    assert evaluate(spark, preview(F.lit("🙂🙂🙂"), 2), preview(F.lit(""), 2), preview(F.lit(None), 2)) == ("🙂🙂...", "...", None)
+    previews = (preview(F.lit(text), 2) for text in ("🙂🙂🙂", "", None))
+    assert evaluate(spark, *previews) == ("🙂🙂...", "...", None)
 
 
 def test_padding_never_cuts_and_templates_never_give_null(spark):
@@ -57,7 +58,8 @@ def test_fingerprints_ignore_order_and_nothing_else(spark):
         return table(spark, PAIRS, pairs).rows.agg(fingerprint(row_hash(PAIRS))).first()[0]
 
     assert of(("a", None), ("b", "c")) == of(("b", "c"), ("a", None))
-    variants = [of(), of(("a", None)), of((None, "a")), of(("a", "")), of(("", "a")), of(*[("a", None)] * 2), of((None, None))]
+    single_rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None)]
+    variants = [of(), of(("a", None), ("a", None)), *map(of, single_rows)]
     assert len(set(variants)) == len(variants)
 
 

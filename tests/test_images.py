@@ -52,7 +52,8 @@ def random_image(rng, depth=0):
 
 def test_only_one_whole_object_counts(spark):
     whole = ["{}", '{"a":1}', ' \n{"a":{"b":[1]}}\t', '{"a":"}"}']
-    broken = [None, "", "null", "7", '"{}"', "[{}]", '{"a":1', '{"a":"}', "{}{}", "{},{}", "{}]", "{} x", "{'a':1}", '{"a":1,}']
+    broken = [None, "", "null", "7", '"{}"', "[{}]", '{"a":1', '{"a":"}', "{'a':1}", '{"a":1,}']
+    broken += ["{}" + trailing for trailing in ("{}", ",{}", "]", " x")]
     verdicts = rows(texts(spark, whole + broken).select(is_object(F.col("image"))))
     assert verdicts == [(True,)] * len(whole) + [(False,)] * len(broken)
 
@@ -75,13 +76,15 @@ def test_unreadable_fields_are_null_and_spare_their_neighbours(spark):
 
 def test_a_null_field_is_present_and_a_nested_one_is_not(spark):
     image = F.col("image")
-    found = texts(spark, ['{"a":null}', '{"b":{"a":"x"}}', '{"a":"null"}']).select(has_field(image, "a"), field_text(image, "a"))
+    images = texts(spark, ['{"a":null}', '{"b":{"a":"x"}}', '{"a":"null"}'])
+    found = images.select(has_field(image, "a"), field_text(image, "a"))
     assert rows(found) == [(True, None), (False, None), (True, "null")]
 
 
 def test_redaction_blanks_top_level_secrets_and_nothing_else(spark):
     rng = random.Random(1)
-    images = [random_image(rng) for _ in range(400)] + [None, '{"salary":"1', json.dumps({"pin": 1, "x": '\\"' * 30_000})]
+    images = [random_image(rng) for _ in range(400)]
+    images += [None, '{"salary":"1', json.dumps({"pin": 1, "x": '\\"' * 30_000})]
     once = texts(spark, images).select(redact(whole_or_null(F.col("image")), SECRET_FIELDS))
     expected = [brute_force.redacted(image, SECRET_FIELDS) for image in images]
     assert [image for (image,) in rows(once)] == expected

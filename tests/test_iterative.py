@@ -5,8 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from tablewarden.operators.damage import trace_taint
 from tablewarden.operators.graphs import connected_components
+from tablewarden.operators.taint import trace_taint
 from tablewarden.operators.uniqueness import CHUNK_WRITES, judge_batches
 from tablewarden.sources.literals import literal_rows
 from tests import brute_force
@@ -39,6 +39,19 @@ def test_taint_follows_later_writes_only_and_takes_the_shortest_way(spark):
     assert sorted(rows(tainted)) == [(2, 0), (3, 1), (4, 2), (5, 3), (6, 1)]
 
 
+@pytest.mark.parametrize("length, max_writes_in_one_task", [(10, 0), (500, 10_000)])
+def test_taint_reaches_the_end_of_a_long_chain(spark, length, max_writes_in_one_task):
+    first = 2**60
+    chain = [
+        entry(2 * link + side + 1, "DELETE", link + side, batch=first + link, by="app" if link else "bad")
+        for link in range(length)
+        for side in (0, 1)
+    ]
+    too_early = entry(0, "DELETE", length - 1, batch=1)
+    tainted = trace_taint(log_of(spark, [too_early, *chain, *chain[-3:]]), "bad", max_writes_in_one_task)
+    assert sorted(rows(tainted)) == [(first + link, link) for link in range(length)]
+
+
 @pytest.mark.parametrize("chunk_writes", [CHUNK_WRITES, 40])
 def test_batch_verdicts_equal_sequential_play(spark, chunk_writes):
     rng = random.Random(5)

@@ -7,7 +7,20 @@ import pytest
 
 from tablewarden import cli
 from tablewarden.errors import MissingData, VerificationFailed
-from tablewarden.plans import access, audit, backups, encryption, hospital_reports, loads, logins, security_run, writes
+from tablewarden.operators.combine import union_all
+from tablewarden.operators.validation import violations
+from tablewarden.plans import (
+    access,
+    audit,
+    backups,
+    encryption,
+    hospital_reports,
+    loads,
+    logins,
+    operations,
+    security_run,
+    writes,
+)
 from tablewarden.plans.common_sql import HOSPITAL, live
 from tablewarden.plans.writes_sql import ATOMIC_BATCHES
 from tablewarden.sources.backups import newest_backup
@@ -75,6 +88,16 @@ def test_a_rerun_adds_nothing(spark, odd_dir, store, job, options):
     assert outcome() == outcome()
 
 
+@pytest.mark.parametrize(
+    "job, options", [(loads.hospital_load, {}), (loads.company_load, {"key": KEY, "hash_cost": 2})]
+)
+def test_loaded_tables_have_their_declared_types_and_break_no_rule(spark, odd_dir, store, job, options):
+    loaded = dict(rows(job(spark, odd_dir, output=store.root.path, **options).select("table_name", "loaded")))
+    db = store.latest().database(*loaded)
+    assert {table.name: len(rows(table.rows)) for table in db} == loaded
+    assert union_all(violations(db, name) for name in db.names).isEmpty()
+
+
 def test_only_committed_batches_reach_the_tables(spark, odd_dir, store):
     report = writes.atomic_batches(spark, odd_dir, output=store.root.path)
     committed = f"batch_id IN (SELECT batch_id FROM ({ATOMIC_BATCHES}) WHERE committed)"
@@ -104,8 +127,9 @@ def test_the_security_run_stops_at_a_failing_stage_and_resumes_there(spark, run,
     def failing(*_):
         raise VerificationFailed("made to fail")
 
-    (tmp_path / "key").write_text(KEY.hex() + "\n")
-    command = ["run_security_stages", odd_dir, "--output", tmp_path / "out", "--key", tmp_path / "key", "--hash-cost", 2]
+    key_file = tmp_path / "key"
+    key_file.write_text(KEY.hex() + "\n")
+    command = ["run_security_stages", odd_dir, "--output", tmp_path / "out", "--key", key_file, "--hash-cost", 2]
     with monkeypatch.context() as patch:
         patch.setattr(security_run, "row_policy_read", failing)
         assert run(*command) == 1
@@ -124,6 +148,12 @@ def test_back_up_archive_and_recover_from_the_command_line(run, odd_dir, tmp_pat
     assert run(*recover, "--time", "2030-01-01T00:00+03:00") == 0
     assert_same_table(store.latest().rows("patients").toArrow(), sql(odd_dir, f"FROM {live('patients')}"))
 
+    points = ["--points", tmp_path / "points", "--name", "week"]
+    assert run("name_restore_point", backup, "--log", log, *points, "--time", "2025-06-09") == 0
+    assert run(*recover, *points) == 0
+    assert run("show_table", store.root, "--table", "beds", "--version", 2) == 0
+    assert run("show_table", store.root, "--table", "beds", "--version", 3) == 1
+
     assert run("check_backup", backup) == 0
     for file in backup.glob("data/beds-*/part-*"):
         file.unlink()
@@ -139,6 +169,12 @@ def test_options_reach_the_job(run, odd_dir, capsys):
     assert re.findall(r"\|\s*(\w+)\|\s*([\d.]+)\|", capsys.readouterr().out) == [("root", "203.0.113.9")]
 
 
+def test_sql_values_are_bound_as_data(spark, odd_dir):
+    injection = "' oR 1=1"
+    statement = "SELECT DISTINCT username FROM login_attempts WHERE username = ?"
+    assert rows(operations.query(spark, odd_dir, statement, values=[injection])) == [(injection,)]
+
+
 def test_the_help_and_the_readme_list_every_job():
     listed, readme = cli.build_parser().format_help(), (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in cli.jobs() if name not in listed or f"`{name}`" not in readme] == []

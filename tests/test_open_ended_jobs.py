@@ -73,10 +73,12 @@ def test_column_changes_equal_a_plain_comparison(spark, data_dir):
 def test_unique_emails_equal_sequential_play(spark, data_dir, store):
     def claim(entry):
         email = (brute_force.parsed_object(entry["new_data"]) or {}).get("email")
-        return entry["seq"], entry["batch_id"], entry["row_id"], entry["operation"] == "DELETE", email and email.strip(" ").lower()
+        cleaned = email and email.strip(" ").lower()
+        return entry["seq"], entry["batch_id"], entry["row_id"], entry["operation"] == "DELETE", cleaned
 
     usable = filter(brute_force.is_usable, entries_of(data_dir))
-    verdicts, customers = brute_force.play_unique(claim(entry) for entry in usable if entry["table_name"] == "customers")
+    claims = [claim(entry) for entry in usable if entry["table_name"] == "customers"]
+    verdicts, customers = brute_force.play_unique(claims)
     assert bag(writes.unique_email_replay(spark, data_dir, output=store.root.path)) == Counter(verdicts)
     assert bag(store.latest().rows("customers").select("customer_id", "email")) == Counter(customers.items())
 
@@ -90,7 +92,8 @@ def test_stand_in_beds_have_the_layout_and_the_status_shares(spark, data_dir):
 
 
 def test_spray_estimates_are_close(spark, data_dir):
-    estimates, exact = sorted(rows(attacks.approx_spray_sources(spark, data_dir))), sorted(sql_rows(data_dir, EXACT_SPRAY_SOURCES))
+    estimates = sorted(rows(attacks.approx_spray_sources(spark, data_dir)))
+    exact = sorted(sql_rows(data_dir, EXACT_SPRAY_SOURCES))
     for (*key, estimate), (*exact_key, names) in zip(estimates, exact, strict=True):
         assert key == exact_key and abs(estimate - names) <= max(2, 0.1 * names)
 
@@ -106,7 +109,8 @@ def test_every_much_attacked_name_is_found_and_no_rare_one(spark, data_dir):
 
 def test_differential_size_estimates_are_close(spark, data_dir):
     estimates = sorted(rows(drift.approx_differential_size(spark, data_dir)))
-    for (*key, estimate), (*exact_key, size) in zip(estimates, sorted(sql_rows(data_dir, EXACT_DIFFERENTIAL_SIZES)), strict=True):
+    exact = sorted(sql_rows(data_dir, EXACT_DIFFERENTIAL_SIZES))
+    for (*key, estimate), (*exact_key, size) in zip(estimates, exact, strict=True):
         assert key == exact_key and abs(estimate - size) <= max(3, 0.05 * size)
 
 

@@ -64,7 +64,8 @@ def test_copies_cannot_crowd_out_the_top_rows(spark, copies):
 def test_trailing_counts_respect_both_ends_of_the_window(spark, include_ties):
     rng, span = random.Random(4), timedelta(minutes=3)
     events = [(n, rng.choice(GROUPS), minute(rng.randrange(30)), rng.random() < 0.6) for n in range(300)]
-    frame = literal_rows(spark, events + events[:40] + [(999, "hot", None, True)], "n int, g string, t timestamp_ntz, bad boolean")
+    delivered = events + events[:40] + [(999, "hot", None, True)]
+    frame = literal_rows(spark, delivered, "n int, g string, t timestamp_ntz, bad boolean")
 
     def expected(group, time):
         seen = [t for _, g, t, bad in events if bad and g == group and time - span <= t <= time]

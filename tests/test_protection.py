@@ -75,7 +75,8 @@ def test_a_hash_accepts_only_its_whole_password(spark):
 
 
 def test_a_malformed_hash_accepts_nothing(spark):
-    hashes = literal_rows(spark, [("",), ("scrypt$4$$",), ("scrypt$99$AA==$AA==",), ("md5$4$AA==$AA==",)], "stored string")
+    malformed = ["", "scrypt$4$$", "scrypt$99$AA==$AA==", "md5$4$AA==$AA=="]
+    hashes = literal_rows(spark, zip(malformed), "stored string")
     assert bag(hashes.select(password_matches(F.lit(""), F.col("stored")))) == {(False,): 4}
 
 
@@ -87,7 +88,8 @@ def test_a_real_run_needs_a_key_and_hashes_at_full_strength():
 
 
 def test_a_revoke_leaves_what_public_holds(spark):
-    grants = Grants().grant(ALL, "pets", "vet").grant("SELECT", "pets", PUBLIC).revoke(["SELECT", "DELETE"], "pets", "vet")
+    grants = Grants().grant(ALL, "pets", "vet").grant("SELECT", "pets", PUBLIC)
+    grants = grants.revoke(["SELECT", "DELETE"], "pets", "vet")
     expected = {
         ("vet", "SELECT", "pets"): True,
         ("vet", "UPDATE", "pets"): True,

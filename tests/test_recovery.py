@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablewarden.errors import MissingData, RecoveryRefused, VerificationFailed, WriteRefused
 from tablewarden.operators.backup_runs import run_scheduled_backup, take_differential, take_increment
-from tablewarden.operators.damage import plan_undo, reversing_batch
 from tablewarden.operators.diff import diff_databases
 from tablewarden.operators.integrity import check_restored, damaged_tables
 from tablewarden.operators.log_analysis import compact
@@ -22,6 +21,7 @@ from tablewarden.operators.restore import (
     restore_with_differential,
     restore_with_increments,
 )
+from tablewarden.operators.undo import plan_undo, reversing_batch
 from tablewarden.schema.hospital import APPOINTMENTS, PATIENTS
 from tablewarden.sources.backups import list_backups, take_backup
 from tablewarden.sources.extracts import read_database, read_log

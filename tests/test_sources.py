@@ -32,8 +32,9 @@ TWO_DAYS = 2 * 24 * 60
 
 def awkward_notes():
     rng = random.Random(6)
-    pieces = ['"', '""', "'", ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NULL", "\\N", "🙂", "\ufeff", "x"]
-    values = [None, "", "y" * 40_000, *pieces, *("".join(rng.choices(pieces, k=rng.randint(2, 5))) for _ in range(3000))]
+    pieces = ['"', '""', "'", ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NULL", "\\N", "🙂", "\ufeff", "\0", "x"]
+    mixtures = ("".join(rng.choices(pieces, k=rng.randint(2, 5))) for _ in range(3000))
+    values = [None, "", "y" * 40_000, *pieces, *mixtures]
     times = [None, datetime(2025, 3, 9, 2, 30, tzinfo=timezone.utc), datetime(1960, 1, 1, 0, 0, 0, 10, timezone.utc)]
     return [(n, value, rng.choice(times), rng.choice(values)) for n, value in enumerate(values)]
 
@@ -148,10 +149,14 @@ def test_a_malformed_csv_line_fails_the_load(folder, line):
 
 def test_dumped_statements_load_into_another_database(spark, folder):
     spec = NOTES.extended(*TableSpec.plain("more", day="date", clock="timestamp_ntz", price="decimal(10,2)").columns)
-    notes = [(*note, date(2025, 1, 2), datetime(2025, 3, 9, 2, 30), Decimal("-1.50")) for note in awkward_notes()[:300]]
+    # SQL text has no way to write a NUL.
+    portable = [note for note in awkward_notes()[:400] if "\0" not in f"{note[1]}{note[3]}"]
+    notes = [(*note, date(2025, 1, 2), datetime(2025, 3, 9, 2, 30), Decimal("-1.50")) for note in portable]
     dump_database(Database([table(spark, spec, notes)]), folder, "gzip")
     with duckdb.connect() as other:
-        other.execute("CREATE TABLE notes (id INT, a TEXT, written TIMESTAMPTZ, b TEXT, day DATE, clock TIMESTAMP, price DECIMAL)")
+        other.execute(
+            "CREATE TABLE notes (id INT, a TEXT, written TIMESTAMPTZ, b TEXT, day DATE, clock TIMESTAMP, price DECIMAL)"
+        )
         for path in Path(folder.path, "notes").glob("*.gz"):
             other.execute(gzip.decompress(path.read_bytes()).decode())
         assert other.execute("FROM notes ORDER BY id").fetchall() == notes

@@ -110,5 +110,6 @@ def test_a_subset_brings_its_parents_and_its_cascading_children(spark):
 def test_new_keys_reach_the_children(spark):
     db = pet_shop(spark)
     renumbered = rekey(db, "pets", new_key_map(db["pets"], ["kind"]))
-    assert sorted(rows(renumbered["pets"].rows.select("id", "kind"))) == [(1, "cat"), (2, "dog"), (3, "fish"), (4, None)]
+    pets = renumbered["pets"].rows.select("id", "kind")
+    assert sorted(rows(pets)) == [(1, "cat"), (2, "dog"), (3, "fish"), (4, None)]
     assert dict(rows(renumbered["meals"].rows.select("id", "pet_id"))) == {100: 1, 101: 4, 102: None}

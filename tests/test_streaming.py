@@ -1,7 +1,8 @@
-"""Streaming jobs under late rows, repeats, crashes and restarts."""
+"""Streaming jobs under late rows, repeats, crashes and restarts. Cut-off images are made up for the tests."""
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from tablewarden.streaming.change_log import ArchiveStream, AuditStream, Standby
 from tablewarden.streaming.job import read_inbox
 from tablewarden.streaming.logins import FailedLoginAlerts, FailureStreaks
 from tablewarden.streaming.merged_table import MergedTable
-from tests.helpers import OWNERS, column, entry, minute, pet_shop, rows, table
+from tests.helpers import OWNERS, bag, column, entry, minute, pet_shop, rows, table
 
 HALF_HOUR = timedelta(minutes=30)
 
@@ -48,7 +49,8 @@ def attempt(attempt_id, at, success=False, username="ada"):
 
 def test_alerts_count_late_rows_and_nothing_twice(folder, monkeypatch):
     job = FailedLoginAlerts(folder, slide=HALF_HOUR)
-    deliver_and_crash(job, LOGIN_ATTEMPTS, [attempt(1, 0), attempt(2, 29), attempt(3, 29), attempt(4, 9000)], monkeypatch)
+    on_time = [attempt(1, 0), attempt(2, 29), attempt(3, 29), attempt(4, 9000)]
+    deliver_and_crash(job, LOGIN_ATTEMPTS, on_time, monkeypatch)
     alerts = deliver(job, LOGIN_ATTEMPTS, [attempt(2, 29), attempt(5, 5), attempt(6, 30), attempt(7, 6, success=None)])
     assert rows(alerts) == [(minute(0), "ada", None, minute(30), 4, minute(0), minute(29))]
 
@@ -78,7 +80,11 @@ def test_the_archive_holds_each_entry_once_after_a_crash(folder, monkeypatch):
 
 def test_the_audit_logs_cleaned_images_and_quarantines_originals(folder, monkeypatch):
     job = AuditStream(folder, (OWNERS,))
-    writes = [entry(1, "UPDATE", 1, {"email": " A@X"}, {"email": " OLD"}), entry(2, "INSERT", 2, {}), entry(3, "INSERT", 3, "{")]
+    writes = [
+        entry(1, "UPDATE", 1, {"email": " A@X"}, {"email": " OLD"}),
+        entry(2, "INSERT", 2, {}),
+        entry(3, "INSERT", 3, "{"),
+    ]
     deliver_and_crash(job, CHANGE_LOG, writes[:2], monkeypatch)
     deliver(job, CHANGE_LOG, writes)
     assert rows(job.audit.read().select("old_data", "new_data")) == [('{"email":" OLD"}', '{"id":1,"email":"a@x"}')]
@@ -90,7 +96,11 @@ def test_the_standby_ignores_late_entries_and_survives_being_reopened(spark, fol
     newer = [entry(10, "DELETE", 1), entry(11, "UPDATE", 2, {"email": "new@x"}), entry(12, "UPDATE", 2, "{")]
     deliver_and_crash(StandbyTable(folder, base), CHANGE_LOG, newer, monkeypatch)
     reopened = StandbyTable(folder, base)
-    late = [entry(1, "UPDATE", 1, {"email": "ghost@x"}), entry(2, "DELETE", 2), entry(3, "DELETE", 3, table_name="pets")]
+    late = [
+        entry(1, "UPDATE", 1, {"email": "ghost@x"}),
+        entry(2, "DELETE", 2),
+        entry(3, "DELETE", 3, table_name="pets"),
+    ]
     assert sorted(rows(deliver(reopened, CHANGE_LOG, late))) == [(2, "new@x", 11), (3, "c@x", None)]
     assert column(reopened.unusable.read(), "seq") == [12]
 
@@ -98,17 +108,17 @@ def test_the_standby_ignores_late_entries_and_survives_being_reopened(spark, fol
 def test_a_large_merged_table_is_rewritten_only_now_and_then(spark, store, monkeypatch):
     monkeypatch.setattr(merged_table, "MAX_PENDING_FOLDERS", 2)
     spec = TableSpec.plain("levels", name="string", revision="int", level="int")
-    levels = MergedTable(
-        store, spec, ["name"], lambda rows: last_per_key(rows, ["name"], "revision"), F.col("level") > 0, small_table_rows=0
-    )
+    fold = partial(last_per_key, keys=["name"], order="revision")
+    levels = MergedTable(store, spec, ["name"], fold, keep=F.col("level") > 0, small_table_rows=0)
     rng, names = random.Random(8), [None, *map(str, range(47))]
     expected, settled_folders = {}, set()
     for revision in range(8):
-        batch = dict.fromkeys(names, 1) if revision == 0 else {name: rng.randrange(3) for name in [None, *rng.sample(names, 3)]}
+        changed = {name: rng.randrange(3) for name in [None, *rng.sample(names, 3)]}
+        batch = changed if revision else dict.fromkeys(names, 1)
         expected |= batch
         merged = levels.stage_merge(table(spark, spec, [(name, revision, level) for name, level in batch.items()]).rows)
         store.commit([merged])
         settled_folders.add(merged.folders[0])
         assert len(merged.folders) <= 3
-        assert sorted(rows(levels.read().drop("revision")), key=str) == sorted((i for i in expected.items() if i[1]), key=str)
+        assert bag(levels.read().drop("revision")) == {(name, level): 1 for name, level in expected.items() if level}
     assert len(settled_folders) == 2

@@ -24,7 +24,12 @@ def dirty_shop(spark):
 
 def test_violations_name_the_rule_and_spare_the_first_holder(spark):
     found = violations(dirty_shop(spark), "owners").drop("table_name")
-    assert sorted(rows(found)) == [(2, "unique:email"), (3, "not_null:email"), (4, "not_null:email"), (5, "length:email")]
+    assert sorted(rows(found)) == [
+        (2, "unique:email"),
+        (3, "not_null:email"),
+        (4, "not_null:email"),
+        (5, "length:email"),
+    ]
 
 
 def test_a_null_foreign_key_is_an_orphan_only_on_request(spark):
@@ -79,4 +84,5 @@ def test_one_bad_write_refuses_its_whole_batch(spark):
     log = log_of(spark, [entry(1, "DELETE", 1, batch=7), entry(2, "INSERT", 2, {}, batch=7), entry(3, "DELETE", 3)])
     verdicts = BatchVerdicts.of(screen_writes(log, [OWNERS]))
     assert column(verdicts.accepted(log), "seq") == [3]
-    assert sorted(rows(verdicts.refused(log).rows.select("seq", "problems"))) == [(1, "cancelled"), (2, "not_null:email")]
+    refused = verdicts.refused(log).rows.select("seq", "problems")
+    assert sorted(rows(refused)) == [(1, "cancelled"), (2, "not_null:email")]
