@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from tablewarden.operators.combine import lookup
 from tablewarden.schema import Table
 from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.store import TableStore
+from tablewarden.workspace import materialize
 
 MAX_LEAD_DAYS = 120
 HABIT_STEPS = 25
@@ -39,7 +40,8 @@ def missed() -> Column:
 
 def train(appointments: DataFrame, store: TableStore) -> None:
     """Learn from the distinct appointments whose outcome is known, and save the model into ``store``."""
-    outcomes = appointments.withColumn("label", missed().cast("int")).where(all_present("label", "scheduled_at"))
+    labelled = appointments.withColumn("label", missed().cast("int")).where(all_present("label", "scheduled_at"))
+    outcomes = labelled.select("id", "patient_id", "scheduled_at", "created_at", "label").distinct()
     per_patient = outcomes.groupBy("patient_id").agg(F.count("label").alias("visits"), F.sum("label").alias("misses"))
     records = store.stage(Table.of("records", per_patient), {"visits": F.sum("visits"), "misses": F.sum("misses")})
     visits, misses = records.stats["visits"] or 0, records.stats["misses"] or 0
@@ -48,13 +50,13 @@ def train(appointments: DataFrame, store: TableStore) -> None:
     # A visit must not see its own outcome in the patient's record.
     others = {"visits": F.col("visits") - 1, "misses": F.col("misses") - F.col("label")}
     known = lookup(outcomes, store.open(records).rows, ["patient_id"]).withColumns(others)
-    counts = known.withColumns(_traits(overall_rate)).groupBy(*_TRAITS, "label").count()
+    counts = materialize(known.withColumns(_traits(overall_rate)).groupBy(*_TRAITS, "label").count())
     # One visit of either outcome keeps the fit defined when the data has only one of them, or none.
     both_outcomes = literal_rows(store.spark, [(0, 0, 0, 0, label, 1) for label in (0, 1)], counts.schema.toDDL())
-    cells = counts.unionByName(both_outcomes).repartition(1).sortWithinPartitions(*counts.columns)
+    cells = counts.unionByName(both_outcomes).coalesce(1).sortWithinPartitions(*counts.columns)
 
-    regression = LogisticRegression(
-        weightCol="count", regParam=PENALTY_VISITS / (visits + 2), standardization=False, tol=1e-4
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=PENALTY_VISITS / (visits + 2), tol=1e-4
     )
     folder = store.new_folder("regression")
     regression.fit(cells.withColumn("features", _features())).save((store.root / folder).path)
@@ -65,7 +67,7 @@ def train(appointments: DataFrame, store: TableStore) -> None:
 class NoShowModel:
     """A saved model: the regression, and the patients' records that it was trained with."""
 
-    regression: LogisticRegressionModel
+    regression: GeneralizedLinearRegressionModel
     records: DataFrame
     overall_rate: float
 
@@ -73,14 +75,14 @@ class NoShowModel:
     def load(cls, store: TableStore) -> NoShowModel:
         saved = store.latest()
         records = saved.rows("records")
-        regression = LogisticRegressionModel.load((store.root / saved.notes["regression"]).path)
+        regression = GeneralizedLinearRegressionModel.load((store.root / saved.notes["regression"]).path)
         return cls(regression, records, saved.notes["overall_rate"])
 
     def score(self, appointments: DataFrame) -> DataFrame:
         """Add the ``probability`` of a no-show. An unknown patient is taken to be an average one."""
         described = lookup(appointments, self.records, ["patient_id"]).withColumns(_traits(self.overall_rate))
         scored = self.regression.transform(described.withColumn("features", _features()))
-        return scored.select(*appointments.columns, vector_to_array("probability")[1].alias("probability"))
+        return scored.select(*appointments.columns, F.col("prediction").alias("probability"))
 
 
 def _traits(overall_rate: float) -> dict[str, Column]:

@@ -37,16 +37,19 @@ def screen_writes(
     ``unusable``, else the single-row rules that the cleaned row breaks, led by ``policy`` if the
     table has policies and none of the writer's accepts the row.
     """
-    writer, operation, table_name = F.col("changed_by"), F.col("operation"), F.col("table_name")
+    writer, operation, table_name, image = map(F.col, ("changed_by", "operation", "table_name", "new_data"))
     permitted = F.lit(True) if grants is None else grants.permits(writer, operation, table_name)
-    screened = entries_for(log, *(spec.name for spec in specs)).select(
-        F.struct(*CHANGE_LOG.column_names).alias("_entry"),
-        F.when(~permitted, DENIED).when(~is_usable(), UNUSABLE).alias("_refusal"),
-    )
+    refusal = F.when(~permitted, DENIED).when(~is_usable(), UNUSABLE).alias("refusal")
+    entries = entries_for(log, *(spec.name for spec in specs)).select(*CHANGE_LOG.column_names, refusal)
+
+    has_row = F.col("refusal").isNull() & (operation != DELETE)
+    rows = {f"{spec.name}_row": F.when(has_row & (table_name == spec.name), parse_image(image, spec)) for spec in specs}
+    # The prefix keeps these columns apart from those of the tables, which are unpacked beside them.
+    screened = entries.withColumns(rows).toDF(*(f"_{name}" for name in (*entries.columns, *rows)))
     for spec in specs:
         screened = _with_row_verdict(screened, spec, [policy for policy in policies if policy.table == spec.name])
     return screened.select(
-        "_entry.*",
+        *(F.col(f"_{name}").alias(name) for name in CHANGE_LOG.column_names),
         F.coalesce(*(f"_{spec.name}_image" for spec in specs)).alias("cleaned_data"),
         F.coalesce("_refusal", *(f"_{spec.name}_problems" for spec in specs)).alias("problems"),
     )
@@ -76,18 +79,15 @@ class BatchVerdicts:
 
 
 def _with_row_verdict(screened: DataFrame, spec: TableSpec, policies: Sequence[RowPolicy]) -> DataFrame:
-    """Add the problems and cleaned image of the new rows of one table; other entries pass through unparsed."""
-    entry = F.col("_entry")
-    due = (entry["table_name"] == spec.name) & (entry["operation"] != DELETE) & F.col("_refusal").isNull()
-    cleaned = cleaned_columns(spec, F.when(entry["operation"] == INSERT, entry["changed_at"]))
-    rows = (
-        screened.withColumn("_row", F.when(due, parse_image(entry["new_data"], spec)))
-        .select(*screened.columns, *typed_fields("_row", spec, entry["row_id"], keep_oversized=True))
-        .withColumns(cleaned)
-    )
-    by_policy = [F.when(~may_write(spec.name, policies, entry["changed_by"]), POLICY)] if policies else []
-    return rows.select(
-        *screened.columns,
-        F.when(due, row_problems(spec, *by_policy)).alias(f"_{spec.name}_problems"),
-        F.when(due, row_image(spec)).alias(f"_{spec.name}_image"),
-    )
+    """Add the problems and the cleaned image of the parsed rows of one table; both are null for other entries."""
+    parsed = f"_{spec.name}_row"
+    fields = typed_fields(parsed, spec, F.col("_row_id"), keep_oversized=True)
+    inserted_at = F.when(F.col("_operation") == INSERT, F.col("_changed_at"))
+    by_policy = [F.when(~may_write(spec.name, policies, F.col("_changed_by")), POLICY)] if policies else []
+    is_ours = F.col(parsed).isNotNull()
+    verdict = {
+        f"_{spec.name}_problems": F.when(is_ours, row_problems(spec, *by_policy)),
+        f"_{spec.name}_image": F.when(is_ours, row_image(spec)),
+    }
+    cleaned = screened.select("*", *fields).withColumns(cleaned_columns(spec, inserted_at))
+    return cleaned.withColumns(verdict).drop(*spec.column_names)

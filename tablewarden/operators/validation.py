@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.logic import all_present
+from tablewarden.functions.logic import all_present, any_of
 from tablewarden.operators.combine import lookup, union_all
 from tablewarden.schema import ColumnSpec, Database, ForeignKey, Table, TableSpec
 from tablewarden.sources.literals import literal_rows
@@ -67,8 +67,10 @@ def breaks_any(rules: Iterable[RowRule]) -> Column:
 
 def row_problems(spec: TableSpec, *further: Column) -> Column:
     """All the single-row problems of the current row, and any ``further`` ones, as one text or null."""
-    found = ", ".join(f"if({rule.broken}, '{rule.problem}', NULL)" for rule in row_rules(spec))
-    return F.nullif(F.concat_ws(PROBLEM_SEPARATOR, *further, F.expr(f"array({found})")), F.lit(""))
+    rules = row_rules(spec)
+    found = ", ".join(f"if({rule.broken}, '{rule.problem}', NULL)" for rule in rules)
+    has_problem = any_of([breaks_any(rules), *(problem.isNotNull() for problem in further)])
+    return F.when(has_problem, F.concat_ws(PROBLEM_SEPARATOR, *further, F.expr(f"array({found})")))
 
 
 def broken_rules(table: Table, rules: Sequence[RowRule]) -> DataFrame:

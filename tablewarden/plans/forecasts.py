@@ -42,7 +42,7 @@ def no_show_model(
     appointments = read_table(spark, data_dir, APPOINTMENTS)
     earlier = F.col("scheduled_at") < instant(split_at)
     store = output_store(spark, output, "no-show-model")
-    no_shows.train(appointments.where(earlier).distinct().rows, store)
+    no_shows.train(appointments.rows.where(earlier), store)
 
     later = appointments.where(~earlier & F.col("status").isin("done", "no_show", "pending")).distinct()
     scored = no_shows.NoShowModel.load(store).score(later.rows)

@@ -5,11 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.functions.crypto import Cipher
 from tablewarden.operators.backup_runs import LogArchive, run_scheduled_backup
 from tablewarden.operators.census import census
 from tablewarden.operators.integrity import check_integrity
+from tablewarden.operators.protection import rotate_key
 from tablewarden.operators.recovery import RestorePoints, recover_to_position, recover_to_time
-from tablewarden.operators.restore import restore_tables
+from tablewarden.operators.restore import reload_with_dependents, restore_lost_rows, restore_tables
 from tablewarden.plans.access import employees_public
 from tablewarden.plans.hospital_reports import active_stays, day_schedule
 from tablewarden.plans.quality import EXTRACTED
@@ -50,6 +52,19 @@ def restore_backup(spark: SparkSession, backup: str, *, output: str, tables: Seq
     return census(row_count=restored.database())
 
 
+def reload_table(spark: SparkSession, backup: str, *, output: str, table: str) -> DataFrame:
+    """Replace a damaged table of a database folder, and all that refer to it, from a backup, and count them."""
+    store = TableStore(Location(spark, output))
+    reloaded = reload_with_dependents(Backup.open(Location(spark, backup)), store, table)
+    return census(row_count=store.latest().database(*reloaded))
+
+
+def bring_back_rows(spark: SparkSession, backup: str, *, output: str, table: str) -> DataFrame:
+    """Copy a table's lost rows and their descendants from a backup into a database folder, and count them."""
+    copied = restore_lost_rows(Backup.open(Location(spark, backup)), TableStore(Location(spark, output)), table)
+    return census(copied=copied)
+
+
 def name_restore_point(
     spark: SparkSession, backup: str, *, log: str, points: str, name: str, time: datetime
 ) -> DataFrame:
@@ -87,6 +102,12 @@ def recover(
     return census(row_count=recovered.database())
 
 
+def change_key(spark: SparkSession, database: str, *, table: str, old_key: bytes, new_key: bytes) -> DataFrame:
+    """Move all encrypted columns of a published table to a new key, and count its rows."""
+    store = TableStore(Location(spark, database))
+    return census(row_count=rotate_key(store, table, Cipher(spark, old_key), Cipher(spark, new_key)).database(table))
+
+
 def show_table(spark: SparkSession, database: str, *, table: str, version: int | None = None) -> DataFrame:
     """Read a table that a job has published, as it is now or as of an earlier version."""
     store = TableStore(Location(spark, database))

@@ -4,10 +4,14 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewarden import cli
 from tablewarden.errors import MissingData, VerificationFailed
+from tablewarden.functions.crypto import Cipher
+from tablewarden.operators.census import row_counts
 from tablewarden.operators.combine import union_all
+from tablewarden.operators.protection import encrypt_columns
 from tablewarden.operators.validation import violations
 from tablewarden.plans import (
     access,
@@ -23,9 +27,9 @@ from tablewarden.plans import (
 )
 from tablewarden.plans.common_sql import HOSPITAL, live
 from tablewarden.plans.writes_sql import ATOMIC_BATCHES
-from tablewarden.sources.backups import newest_backup
+from tablewarden.sources.backups import newest_backup, take_backup
 from tablewarden.workspace import shared_folder
-from tests.helpers import assert_same_table, bag, rows, sql, sql_rows, stored_text
+from tests.helpers import T0, assert_same_table, bag, pet_shop, rows, sql, sql_rows, stored_text
 
 KEY = bytes(range(65, 97))
 
@@ -160,6 +164,24 @@ def test_back_up_archive_and_recover_from_the_command_line(run, odd_dir, tmp_pat
     assert run("check_backup", backup) == run("restore_backup", backup, "--output", tmp_path / "restored") == 1
 
 
+def test_repairs_and_a_key_change_from_the_command_line(spark, run, folder, store, tmp_path):
+    db = pet_shop(spark)
+    backup = take_backup(db, folder / "backups", T0)
+    store.publish(*(table.where(F.lit(False)) for table in db))
+    assert run("bring_back_rows", backup.root, "--output", store.root, "--table", "owners") == 0
+    assert row_counts(store.latest().database()) == {"owners": 3, "pets": 3, "meals": 2}
+    assert run("reload_table", backup.root, "--output", store.root, "--table", "pets") == 0
+    assert row_counts(store.latest().database()) == row_counts(db)
+
+    store.publish(encrypt_columns(db["owners"], Cipher(spark, KEY), ["email"]))
+    (tmp_path / "old").write_text(KEY.hex())
+    (tmp_path / "new").write_text(KEY[::-1].hex())
+    keys = ["--old-key", tmp_path / "old", "--new-key", tmp_path / "new"]
+    assert run("change_key", store.root, "--table", "owners", *keys) == 0
+    decrypted = store.latest().rows("owners").withColumn("email", Cipher(spark, KEY[::-1]).decrypt("email"))
+    assert bag(decrypted) == bag(db["owners"].rows)
+
+
 def test_failed_checks_give_a_failure_status(run, odd_dir):
     assert run("verify_backup", odd_dir) == 1
 

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.operators.combine import lookup
+from tablewarden.operators.protection import spread_for_hashing
 from tablewarden.operators.screening import screen_writes
 from tablewarden.plans import access, attacks, audit, directories, hospital_reports, logins, quality
 from tablewarden.schema.hospital import HOSPITAL
+from tablewarden.session import task_count
 from tablewarden.sources.extracts import read_log
+from tablewarden.workspace import materialize
 from tests.helpers import executed_plan, rows
 
 
@@ -53,6 +56,11 @@ def test_no_pairing_of_all_rows_no_single_task_and_no_python(large_cluster, odd_
     assert re.findall(r"Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan) == []
 
 
+def test_slow_hashing_uses_every_core_even_after_a_shuffle_on_the_same_key(spark):
+    spread = spread_for_hashing(spark.range(1000).select((F.col("id") % 900).alias("key")).distinct(), "key")
+    assert materialize(spread.select(F.spark_partition_id().alias("task"))).distinct().count() == task_count(spark)
+
+
 def test_the_login_alert_filters_and_prunes_in_the_scan(spark, odd_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)

@@ -1,4 +1,7 @@
-"""Replay, differences, verification and every way of restoring, with the cases that must be refused."""
+"""Replay, differences, verification and every way of restoring, with the cases that must be refused.
+
+The cut-off images and damaged files are made up for the tests.
+"""
 
 from pathlib import Path
 

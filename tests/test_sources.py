@@ -1,4 +1,4 @@
-"""Publishing, backups as folders, the daily log, CSV and SQL text."""
+"""Publishing, backups as folders, the daily log, CSV and SQL text. The garbled texts are made up for the tests."""
 
 import csv
 import gzip

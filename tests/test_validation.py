@@ -1,4 +1,4 @@
-"""Rules, loading and the screening of writes, on a schema of the tests' own."""
+"""Rules, loading and the screening of writes, on a schema of the tests' own. The faulty rows are made up."""
 
 from pyspark.sql import functions as F
 
