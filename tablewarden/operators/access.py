@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tablewarden.errors import AccessDenied
 from tablewarden.functions.logic import any_of, is_true
-from tablewarden.schema import Table
 from tablewarden.schema.change_log import DELETE, INSERT, UPDATE
 from tablewarden.sources.literals import literal_rows
 
@@ -97,16 +96,34 @@ class RowPolicy:
     writes: RowTest = no_row
 
 
-def visible_rows(table: Table, policies: Iterable[RowPolicy], session: Session) -> Table:
-    """The rows that one of the role's policies lets it read; none if it has no policy on the table."""
-    own = (policy for policy in policies if (policy.table, policy.role) == (table.name, session.role))
-    return table.where(any_of(policy.reads(session) for policy in own))
+@dataclass(frozen=True)
+class AccessRules:
+    """Grants and row policies together.
+
+    A table without policies is open to whoever holds the privilege. On a table with policies, a row
+    must pass one of the role's own, so a role that has none gets no row. Unlike in a check, null fails.
+    """
+
+    grants: Grants
+    policies: tuple[RowPolicy, ...] = ()
+
+    def readable(self, table_name: str, session: Session) -> Column:
+        """True for the rows that the session may see, and false or null for the others."""
+        return self._tested(table_name, lambda policy: F.lit(policy.role == session.role) & policy.reads(session))
+
+    def writable(self, table_name: str, session: Session) -> Column:
+        """Whether the session may write the current row."""
+        allowed = self._tested(table_name, lambda policy: F.lit(policy.role == session.role) & policy.writes(session))
+        return is_true(allowed)
 
+    def writable_by(self, table_name: str, writer: Column) -> Column:
+        """As :meth:`writable`, for logged writes, whose role varies by row and whose settings are not known."""
+        allowed = self._tested(table_name, lambda policy: (writer == policy.role) & policy.writes(Session(policy.role)))
+        return is_true(allowed)
 
-def may_write(table_name: str, policies: Iterable[RowPolicy], writer: Column) -> Column:
-    """Whether a policy of ``writer`` accepts the current row. Unlike in a check, null fails."""
-    own = (policy for policy in policies if policy.table == table_name)
-    return is_true(any_of((writer == policy.role) & policy.writes(Session(policy.role)) for policy in own))
+    def _tested(self, table_name: str, test: Callable[[RowPolicy], Column]) -> Column:
+        policies = [policy for policy in self.policies if policy.table == table_name]
+        return any_of(map(test, policies)) if policies else F.lit(True)
 
 
 def _combinations(*parts: Names) -> frozenset[tuple[str, ...]]:

@@ -62,8 +62,8 @@ def hash_password_column(table: Table, cost: int = DEFAULT_COST) -> Table:
 
 def drop_transient_columns(table: Table) -> Table:
     """Remove the columns that must never be stored in any form."""
-    kept = tuple(column for column in table.spec.columns if column.protection != "drop")
-    return replace(table, spec=replace(table.spec, columns=kept), rows=table.rows.drop(*table.spec.protected("drop")))
+    names = table.spec.protected("drop")
+    return replace(table, spec=table.spec.without(*names), rows=table.rows.drop(*names))
 
 
 def protect(table: Table, cipher: Cipher, hash_cost: int = DEFAULT_COST) -> Table:

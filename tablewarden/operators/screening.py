@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.images import parse_image, row_image, typed_fields
 from tablewarden.functions.logic import all_present
-from tablewarden.operators.access import Grants, RowPolicy, may_write
+from tablewarden.operators.access import AccessRules
 from tablewarden.operators.cleaning import cleaned_columns
 from tablewarden.operators.combine import lookup
 from tablewarden.operators.replay import distinct_entries, entries_for, is_usable
@@ -27,18 +27,16 @@ CANCELLED = "cancelled"
 REFUSED_WRITES = CHANGE_LOG.renamed("refused_writes").extended(text_column("problems"))
 
 
-def screen_writes(
-    log: DataFrame, specs: Sequence[TableSpec], grants: Grants | None = None, policies: Sequence[RowPolicy] = ()
-) -> DataFrame:
+def screen_writes(log: DataFrame, specs: Sequence[TableSpec], access: AccessRules | None = None) -> DataFrame:
     """The entries for the given tables, each judged on its own, in one pass and without a shuffle.
 
     Adds ``cleaned_data``, the image of the new row after cleaning, and ``problems``, which is null
-    for a good write. It is ``denied`` if ``grants`` are given and the writer lacks one, else
-    ``unusable``, else the single-row rules that the cleaned row breaks, led by ``policy`` if the
-    table has policies and none of the writer's accepts the row.
+    for a good write. It is ``denied`` if ``access`` is given and the writer lacks the privilege, else
+    ``unusable``, else the single-row rules that the cleaned row breaks, led by ``policy`` if the row
+    policies do not let the writer write it.
     """
     writer, operation, table_name, image = map(F.col, ("changed_by", "operation", "table_name", "new_data"))
-    permitted = F.lit(True) if grants is None else grants.permits(writer, operation, table_name)
+    permitted = F.lit(True) if access is None else access.grants.permits(writer, operation, table_name)
     refusal = F.when(~permitted, DENIED).when(~is_usable(), UNUSABLE).alias("refusal")
     entries = entries_for(log, *(spec.name for spec in specs)).select(*CHANGE_LOG.column_names, refusal)
 
@@ -47,7 +45,7 @@ def screen_writes(
     # The prefix keeps these columns apart from those of the tables, which are unpacked beside them.
     screened = entries.withColumns(rows).toDF(*(f"_{name}" for name in (*entries.columns, *rows)))
     for spec in specs:
-        screened = _with_row_verdict(screened, spec, [policy for policy in policies if policy.table == spec.name])
+        screened = _with_row_verdict(screened, spec, access)
     return screened.select(
         *(F.col(f"_{name}").alias(name) for name in CHANGE_LOG.column_names),
         F.coalesce(*(f"_{spec.name}_image" for spec in specs)).alias("cleaned_data"),
@@ -78,12 +76,12 @@ class BatchVerdicts:
         return Table(REFUSED_WRITES, entries.join(self.faults, "seq", "left").fillna({"problems": CANCELLED}))
 
 
-def _with_row_verdict(screened: DataFrame, spec: TableSpec, policies: Sequence[RowPolicy]) -> DataFrame:
+def _with_row_verdict(screened: DataFrame, spec: TableSpec, access: AccessRules | None) -> DataFrame:
     """Add the problems and the cleaned image of the parsed rows of one table; both are null for other entries."""
     parsed = f"_{spec.name}_row"
     fields = typed_fields(parsed, spec, F.col("_row_id"), keep_oversized=True)
     inserted_at = F.when(F.col("_operation") == INSERT, F.col("_changed_at"))
-    by_policy = [F.when(~may_write(spec.name, policies, F.col("_changed_by")), POLICY)] if policies else []
+    by_policy = [F.when(~access.writable_by(spec.name, F.col("_changed_by")), POLICY)] if access else []
     is_ours = F.col(parsed).isNotNull()
     verdict = {
         f"_{spec.name}_problems": F.when(is_ours, row_problems(spec, *by_policy)),

@@ -10,7 +10,7 @@ from tablewarden.operators.combine import lookup
 from tablewarden.operators.graphs import connected_components
 from tablewarden.operators.logins import ALERT_THRESHOLD, ALERT_WINDOW, SOURCE, account_per_name, failed
 from tablewarden.operators.sweeps import count_trailing
-from tablewarden.schema.company import LOGIN_ATTEMPTS, USER_ACCOUNTS
+from tablewarden.schema.company import LOGIN_LOG, USER_ACCOUNTS
 from tablewarden.sources.extracts import read_table
 from tablewarden.workspace import materialize
 
@@ -131,4 +131,4 @@ def approx_most_attacked_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LOGIN_ATTEMPTS).rows.drop("offered_password")
+    return read_table(spark, data_dir, LOGIN_LOG).rows

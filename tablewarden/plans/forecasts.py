@@ -11,9 +11,8 @@ from tablewarden.models import login_habits, no_shows, write_volume
 from tablewarden.operators.combine import lookup
 from tablewarden.operators.logins import account_per_name
 from tablewarden.operators.ordered import number_rows
-from tablewarden.operators.protection import drop_transient_columns
 from tablewarden.plans.defaults import EXTRACTED_AT
-from tablewarden.schema.company import LOGIN_ATTEMPTS, USER_ACCOUNTS
+from tablewarden.schema.company import LOGIN_LOG, USER_ACCOUNTS
 from tablewarden.schema.hospital import APPOINTMENTS
 from tablewarden.sources.extracts import read_log, read_table
 from tablewarden.workspace import materialize, output_store
@@ -62,7 +61,7 @@ def login_anomaly_ranking(
     ``place`` 1 is the most unusual. The columns ending in ``_bits`` tell which trait made it so.
     """
     accounts = account_per_name(read_table(spark, data_dir, USER_ACCOUNTS).rows, "role")
-    attempts = drop_transient_columns(read_table(spark, data_dir, LOGIN_ATTEMPTS)).where(all_present("success"))
+    attempts = read_table(spark, data_dir, LOGIN_LOG).where(all_present("success"))
     is_recent = F.col("attempted_at") >= clock_time(now - recent)
     earlier, later = (
         lookup(attempts.where(period).distinct().rows, accounts, ["username"], "inner")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.schema.change_log import CHANGE_LOG
-from tablewarden.schema.company import AUDITED, LOGIN_ATTEMPTS
+from tablewarden.schema.company import AUDITED, LOGIN_LOG
 from tablewarden.schema.hospital import PATIENTS
 from tablewarden.sources.extracts import read_table, table_location
 from tablewarden.streaming.change_log import ArchiveStream, AuditStream, StandbyTable
@@ -16,13 +16,13 @@ from tablewarden.workspace import output_folder
 def stream_suspicious_logins(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Raise failed-login alerts over sliding half-hour windows as attempts arrive, late ones included."""
     alerts = FailedLoginAlerts(output_folder(spark, output, "login-alerts"))
-    return backfill(alerts, table_location(spark, data_dir, LOGIN_ATTEMPTS), LOGIN_ATTEMPTS)
+    return backfill(alerts, table_location(spark, data_dir, LOGIN_LOG), LOGIN_LOG)
 
 
 def stream_failure_streaks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep a watch list of the usernames that have failed repeatedly since their last success."""
     streaks = FailureStreaks(output_folder(spark, output, "failure-streaks"))
-    return backfill(streaks, table_location(spark, data_dir, LOGIN_ATTEMPTS), LOGIN_ATTEMPTS)
+    return backfill(streaks, table_location(spark, data_dir, LOGIN_LOG), LOGIN_LOG)
 
 
 def stream_archive(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

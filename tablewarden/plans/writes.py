@@ -9,6 +9,7 @@ from tablewarden.concurrency import map_together
 from tablewarden.functions.images import field_text
 from tablewarden.functions.text import normalize_email
 from tablewarden.functions.times import instant
+from tablewarden.operators.access import Session
 from tablewarden.operators.cleaning import clean
 from tablewarden.operators.combine import last_per_key, lookup, union_all
 from tablewarden.operators.lineage import find_family, new_key_map, rekey
@@ -26,7 +27,7 @@ from tablewarden.operators.screening import BatchVerdicts, screen_writes
 from tablewarden.operators.statements import WriteBatch
 from tablewarden.operators.uniqueness import judge_batches
 from tablewarden.operators.validation import FOREIGN_KEY, UNIQUE, shared_values, violations
-from tablewarden.plans.company_roles import GRANTS, POLICIES
+from tablewarden.plans.company_roles import ACCESS
 from tablewarden.plans.defaults import EXTRACTED_AT
 from tablewarden.schema import Table
 from tablewarden.schema.change_log import AUDIT_LOG
@@ -68,7 +69,7 @@ def close_overdue_appointments(
         F.lit("follow-up").alias("notes"),
     )
 
-    batch = WriteBatch(earlier.database(APPOINTMENTS.name), "front_desk", now)
+    batch = WriteBatch(earlier.database(APPOINTMENTS.name), Session("front_desk"), now)
     overdue = (F.col("status") == "pending") & (F.col("scheduled_at") < instant(now - OVERDUE_AFTER))
     batch.update(APPOINTMENTS.name, overdue, {"status": F.lit("done")})
     batch.insert(APPOINTMENTS.name, follow_up)
@@ -82,7 +83,7 @@ def capture_changes(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXTRACTED_AT
 ) -> DataFrame:
     """Retitle the help desk and remove staff hired before 2010, and return the audit entry of every row."""
-    batch = WriteBatch(read_database(spark, data_dir, [EMPLOYEES]), "hr_manager", now)
+    batch = WriteBatch(read_database(spark, data_dir, [EMPLOYEES]), Session("hr_manager"), now, ACCESS)
     batch.update(EMPLOYEES.name, F.col("department") == "Help Desk", {"job_title": F.lit("Planner")})
     batch.delete(EMPLOYEES.name, F.col("hire_date") < date(2010, 1, 1))
     return batch.commit(output_store(spark, output, "employees")).entries.drop("batch_id")
@@ -95,7 +96,7 @@ def guarded_employee_writes(spark: SparkSession, data_dir: str, *, output: str |
     the refused writes and a report of e-mails that are shared afterwards are published together.
     """
     log = entries_for(read_log(spark, data_dir), EMPLOYEES.name)
-    screened = materialize(screen_writes(distinct_entries(log), [EMPLOYEES], GRANTS, POLICIES))
+    screened = materialize(screen_writes(distinct_entries(log), [EMPLOYEES], ACCESS))
     verdicts = BatchVerdicts.of(screened)
     applied = verdicts.accepted(screened).withColumn("new_data", F.col("cleaned_data"))
     store = output_store(spark, output, "employees")

@@ -76,6 +76,9 @@ LOGIN_ATTEMPTS = TableSpec(
     ),
 )
 
+# What may be kept of an attempt.
+LOGIN_LOG = LOGIN_ATTEMPTS.without("offered_password")
+
 # Every write to these tables leaves an entry in the change log.
 AUDITED = (EMPLOYEES, CUSTOMERS, USER_ACCOUNTS, TRANSACTIONS)
 COMPANY = (*AUDITED, LOGIN_ATTEMPTS)

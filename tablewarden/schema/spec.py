@@ -113,6 +113,9 @@ class TableSpec:
     def extended(self, *columns: ColumnSpec) -> TableSpec:
         return replace(self, columns=self.columns + columns)
 
+    def without(self, *names: str) -> TableSpec:
+        return replace(self, columns=tuple(column for column in self.columns if column.name not in names))
+
     def renamed(self, name: str) -> TableSpec:
         return replace(self, name=name)
 

@@ -11,6 +11,7 @@ and no other state has to be kept. One writer at a time is assumed.
 
 import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -40,12 +41,14 @@ class DailyLog:
         self.root = root
         self.spec = spec
 
-    def read(self) -> DataFrame:
-        """All entries, each with the day of the folder that holds it."""
+    def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
+        """The entries of a range of days, or all, each with the day of the folder that holds it."""
         dated = self.spec.extended(ColumnSpec(DAY, "date"))
-        if not self.root.children():
+        days = [day.path for day in self.root.children() if f"{DAY}={first_day}" <= day.name <= f"{DAY}={last_day}"]
+        if not days:
             return empty_table(self.root.spark, dated).rows
-        return self.root.spark.read.schema(f"{dated.ddl}, run string").parquet(self.root.path).drop("run")
+        reader = self.root.spark.read.schema(f"{dated.ddl}, run string").option("basePath", self.root.path)
+        return reader.parquet(*days).drop("run")
 
     def append_unseen(self, entries: DataFrame) -> Appended:
         """Add the entries whose ``seq`` is not here yet, each once."""
@@ -54,7 +57,7 @@ class DailyLog:
         if low is None:
             return Appended()
         # Copies share their day and position, so only these folders and row groups can hold one.
-        known = self.read().where(F.col(DAY).between(first_day, last_day) & F.col("seq").between(low, high))
+        known = self.read(first_day, last_day).where(F.col("seq").between(low, high))
         return self._write(dated.dropDuplicates(["seq"]).join(known.select("seq"), "seq", "left_anti"))
 
     def _write(self, entries: DataFrame) -> Appended:

@@ -1,5 +1,6 @@
 """A folder of numbered JSON records that are only ever added to."""
 
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,14 @@ class Journal:
         self.folder = folder
 
     def last_number(self) -> int:
-        """The number of the latest record; 0 if there is none."""
-        files = self.folder.children()
-        return int(files[-1].name.removesuffix(".json")) if files else 0
+        """The number of the latest record, or 0.
+
+        A stream adds a record per batch, so the end is found by bisection rather than by listing them all.
+        """
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._file(n).exists()) - 1
 
     def append(self, record: Any, *, after: int | None = None) -> None:
         """Add a record. With ``after``, fail if that one is no longer the latest."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewarden.errors import AccessDenied
 from tablewarden.functions.crypto import Cipher
 from tablewarden.functions.passwords import DEFAULT_COST, password_hash, password_matches
-from tablewarden.operators.access import ALL, PUBLIC, Grants, RowPolicy, Session, visible_rows
+from tablewarden.operators.access import ALL, PUBLIC, AccessRules, Grants, RowPolicy, Session
 from tablewarden.operators.protection import decrypt_columns, encrypt_columns, rotate_key
 from tablewarden.plans.company_roles import GRANTS
 from tablewarden.plans.defaults import choose_hash_cost, choose_key
@@ -106,13 +106,14 @@ def test_a_revoke_leaves_what_public_holds(spark):
 
 
 def test_policies_add_up_and_an_unset_setting_matches_nothing(spark):
-    policies = [
+    policies = (
         RowPolicy("pets", "vet", reads=lambda session: F.col("kind") == session.setting("kind")),
         RowPolicy("pets", "vet", reads=lambda _: F.col("owner_id").isNull()),
-    ]
+    )
 
     def seen_by(session):
-        return column(visible_rows(pet_shop(spark)["pets"], policies, session).rows, "id")
+        visible = AccessRules(Grants(), policies).readable("pets", session)
+        return column(pet_shop(spark)["pets"].rows.where(visible), "id")
 
     assert seen_by(Session("vet", {"kind": "dog"})) == [11, 13]
     assert seen_by(Session("vet")) == [13]

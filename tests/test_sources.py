@@ -89,6 +89,13 @@ def test_a_writer_that_was_overtaken_is_refused(folder):
     assert (journal.last_number(), journal.read(1)) == (1, "first")
 
 
+def test_a_journal_finds_its_end_at_every_length(folder):
+    journal = Journal(folder)
+    for length in range(20):
+        assert journal.last_number() == length
+        journal.append(length)
+
+
 def test_readers_pick_the_newest_finished_backup(spark, folder):
     db = pet_shop(spark)
     newer, older = take_backup(db, folder, minute(2)), take_backup(db, folder, minute(1))

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablewarden.errors import WriteRefused
+from tablewarden.errors import AccessDenied, WriteRefused
+from tablewarden.operators.access import AccessRules, Grants, RowPolicy, Session
 from tablewarden.operators.lineage import closed_subset, find_family, new_key_map, rekey
 from tablewarden.operators.replay import replay
 from tablewarden.operators.statements import WriteBatch, update_from
@@ -16,7 +17,7 @@ from tests.helpers import PETS, T0, bag, column, pet_shop, rows, table
 
 @pytest.fixture
 def batch(spark):
-    return WriteBatch(pet_shop(spark), "vet", T0)
+    return WriteBatch(pet_shop(spark), Session("vet"), T0)
 
 
 def test_replaying_the_audit_log_gives_the_committed_tables(spark, batch, store):
@@ -44,7 +45,7 @@ def test_replaying_the_audit_log_gives_the_committed_tables(spark, batch, store)
 
 def test_a_second_batch_continues_the_log(batch, store):
     batch.update("pets", F.col("owner_id") == 1, {"kind": F.lit("owl")})
-    second = WriteBatch(batch.commit(store).db, "vet", T0)
+    second = WriteBatch(batch.commit(store).db, Session("vet"), T0)
     second.update("pets", F.col("id") == 99, {"kind": F.lit("matches nothing")})
     second.delete("pets", F.col("id") == 13)
     second.commit(store)
@@ -86,6 +87,23 @@ def test_a_taken_key_and_a_parent_in_use_are_refused(spark, batch):
     assert column(batch.delete("owners", F.col("id") == 3), "id") == [3]
 
 
+def test_a_session_changes_only_what_its_grants_and_policy_allow(spark):
+    def own_kind(session):
+        return F.col("kind") == session.setting("kind")
+
+    policy = RowPolicy("pets", "vet", reads=own_kind, writes=own_kind)
+    access = AccessRules(Grants().grant(["UPDATE", "INSERT"], on="pets", to="vet"), (policy,))
+    batch = WriteBatch(pet_shop(spark), Session("vet", {"kind": "dog"}), access=access)
+    with pytest.raises(AccessDenied, match="lacks DELETE"):
+        batch.delete("pets", F.lit(True))
+    with pytest.raises(AccessDenied, match="row policies"):
+        batch.update("pets", F.lit(True), {"kind": F.lit(None)})
+    with pytest.raises(AccessDenied, match="row policies"):
+        batch.insert("pets", literal_rows(spark, [(20,)], "id int"))
+    batch.update("pets", F.lit(True), {"owner_id": F.lit(3)})
+    assert bag(batch.db["pets"].rows) - bag(pet_shop(spark)["pets"].rows) == {(11, 3, "dog"): 1}
+
+
 def test_update_from_restores_nulls_and_refuses_repeated_keys(spark):
     pets = pet_shop(spark)["pets"]
     repaired = update_from(pets, table(spark, PETS, [(10, 5, None), (77, 5, "new")]), ["kind"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tablewarden.operators.access import ALL, Grants, RowPolicy
+from tablewarden.operators.access import ALL, AccessRules, Grants, RowPolicy
 from tablewarden.operators.census import census, reconcile
 from tablewarden.operators.loading import load_database
 from tablewarden.operators.screening import BatchVerdicts, screen_writes
@@ -56,7 +56,7 @@ def test_a_census_tells_empty_from_missing(spark):
 
 def test_screening_stops_at_the_first_kind_of_problem(spark):
     grants = Grants().grant(ALL, on=["owners", "transactions"], to=["app", "unlisted"])
-    policies = [RowPolicy("owners", "app", writes=lambda _: F.col("email").endswith("@x"))]
+    policies = (RowPolicy("owners", "app", writes=lambda _: F.col("email").endswith("@x")),)
     log = [
         entry(1, "INSERT", 1, {"email": " A@X "}),
         entry(2, "INSERT", 2, '{"email":', by="stranger"),
@@ -67,7 +67,7 @@ def test_screening_stops_at_the_first_kind_of_problem(spark):
         entry(7, "INSERT", 7, '{"amount":99999999.995,"type":"gift"}', table_name="transactions"),
         entry(8, "DELETE", 8, table_name="pets"),
     ]
-    screened = screen_writes(log_of(spark, log), [OWNERS, TRANSACTIONS], grants, policies)
+    screened = screen_writes(log_of(spark, log), [OWNERS, TRANSACTIONS], AccessRules(grants, policies))
     assert dict(rows(screened.select("seq", "problems"))) == {
         1: None,
         2: "denied",
