@@ -108,7 +108,10 @@ class LogArchive:
 
     def run(self, log: DataFrame) -> dict[str, int | None]:
         """Copy the entries that are not archived yet, even late ones, and record what was copied."""
-        appended = self.entries.append_unseen(log)
+        # Positions alone show where the news begin, so the images of the long-archived past are never read.
+        unseen = log.select("seq").distinct().join(self.entries.read(), "seq", "left_anti")
+        (first_unseen,) = unseen.agg(F.min("seq")).first()
+        appended = self.entries.append_unseen(log.where(F.col("seq") >= first_unseen))
         summary = {
             "run_no": self._journal.last_number() + 1,
             **asdict(appended),

@@ -7,17 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.concurrency import map_together, run_together
+from tablewarden.concurrency import run_together
 from tablewarden.errors import MissingData, RecoveryRefused, WriteRefused
 from tablewarden.functions.times import naive_utc
-from tablewarden.operators.census import require_counts, row_counts
+from tablewarden.operators.census import require_counts
 from tablewarden.operators.replay import (
+    NetChanges,
     entries_after,
     entries_through,
     last_position,
     positions_at,
-    replay,
-    replay_and_report,
+    row_counts_at,
     whole_batches_through,
 )
 from tablewarden.sources.backups import Backup
@@ -38,11 +38,9 @@ def recover_with(
     The unusable entries are published beside them, and the note ``last_seq`` records the position
     reached. Nothing is published if the tables do not have the ``expected_counts``.
     """
-    entries = entries_after(entries, base.log_position)
-    replayed, last_seq = run_together(
-        store.spark, lambda: replay_and_report(base.database(*names), entries), lambda: last_position(entries)
-    )
-    *tables, skipped = store.stage_all([*replayed.db, replayed.unusable])
+    db, entries = base.database(*names), entries_after(entries, base.log_position)
+    changes, last_seq = run_together(store.spark, lambda: NetChanges(entries, db.names), lambda: last_position(entries))
+    *tables, skipped = store.stage_all([*changes.applied_to(db), changes.unusable()])
     if expected_counts is not None:
         require_counts(expected_counts, store.open_all(tables))
     reached = base.log_position if last_seq is None else last_seq
@@ -86,13 +84,10 @@ class RestorePoints:
         taken = self._by_name().keys() & times.keys()
         if taken:
             raise WriteRefused(f"the restore points {sorted(taken)} already exist")
-
-        def count_rows(position: int | None) -> dict[str, int]:
-            _require_not_behind(base, position)
-            return row_counts(replay(base.database(), entries_through(entries_after(log, base.log_position), position)))
-
         positions = positions_at(log, list(times.values()))
-        counts = map_together(log.sparkSession, count_rows, positions)
+        for position in positions:
+            _require_not_behind(base, position)
+        counts = row_counts_at(base.database(), entries_after(log, base.log_position), positions)
         for (name, time), position, counted in zip(times.items(), positions, counts):
             self._journal.append(asdict(RestorePoint(name, naive_utc(time).isoformat(), position, counted)))
 

@@ -6,7 +6,6 @@ entries matter, and a row written millions of times is reduced before the shuffl
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.images import is_object, parse_image, typed_fields
 from tablewarden.functions.times import clock_time
-from tablewarden.operators.combine import last_per_key, lookup
+from tablewarden.operators.combine import last_per_key, lookup, union_all
 from tablewarden.schema import ColumnSpec, Database, Table, TableSpec
 from tablewarden.schema.change_log import CHANGE_LOG, DELETE, INSERT, ROW, UPDATE
 from tablewarden.workspace import materialize
@@ -22,6 +21,8 @@ from tablewarden.workspace import materialize
 LAST_SEQ = ColumnSpec("last_seq", "bigint")
 UNUSABLE_ENTRIES = CHANGE_LOG.renamed("unusable_entries")
 
+_BEFORE_THE_LOG = -(2**63)
+
 
 def is_delete() -> Column:
     return F.col("operation") == DELETE
@@ -71,35 +72,48 @@ def apply_changes(table: Table, changes: DataFrame, *, track_seq: bool = False)
     return Table(table.spec.extended(LAST_SEQ), untouched.unionByName(written, allowMissingColumns=True))
 
 
-@dataclass(frozen=True)
-class Replayed:
-    """The tables after a replay, and the distinct entries for them that it had to skip."""
+class NetChanges:
+    """The log of some tables, read, checked and reduced once and stored by table.
 
-    db: Database
-    unusable: Table
+    Each table then reads only its own changes, and where their measured size allows a broadcast, its
+    untouched rows are not shuffled for the merge.
+    """
 
+    def __init__(self, log: DataFrame, table_names: Sequence[str]):
+        # An unusable entry forms a group of its own, so it passes through whole and competes with nothing.
+        skipped = F.when(~is_usable(), F.struct(*CHANGE_LOG.column_names)).alias("skipped")
+        entries = entries_for(log, *table_names).select(*ROW, "seq", "operation", "new_data", skipped)
+        reduced = last_per_key(entries.withColumn("skipped_seq", F.col("skipped.seq")), [*ROW, "skipped_seq"], "seq")
+        self._stored = materialize(reduced, partition_by="table_name")
 
-def replay_and_report(db: Database, log: DataFrame) -> Replayed:
-    """Replay all of ``log`` onto the tables.
+    def applied_to(self, db: Database) -> Database:
+        changes = self._stored.where(F.col("skipped_seq").isNull())
+        return Database(apply_changes(table, changes) for table in db)
 
-    The log is read, checked and reduced once, now. Each table then reads only its own changes, and
-    where their measured size allows a broadcast, its untouched rows are not shuffled for the merge.
-    """
-    # An unusable entry forms a group of its own, so it passes through whole and competes with nothing.
-    skipped = F.when(~is_usable(), F.struct(*CHANGE_LOG.column_names)).alias("skipped")
-    entries = entries_for(log, *db.names).select(*ROW, "seq", "operation", "new_data", skipped)
-    reduced = last_per_key(entries.withColumn("skipped_seq", F.col("skipped.seq")), [*ROW, "skipped_seq"], "seq")
-    stored = materialize(reduced, partition_by="table_name")
-    changes = stored.where(F.col("skipped_seq").isNull())
-    return Replayed(
-        Database(apply_changes(table, changes) for table in db),
-        Table(UNUSABLE_ENTRIES, stored.where(F.col("skipped_seq").isNotNull()).select("skipped.*")),
-    )
+    def unusable(self) -> Table:
+        """The same as :func:`unusable_entries`, without another pass over the log."""
+        return Table(UNUSABLE_ENTRIES, self._stored.where(F.col("skipped_seq").isNotNull()).select("skipped.*"))
 
 
 def replay(db: Database, log: DataFrame) -> Database:
-    """The tables after all of ``log``; see :func:`replay_and_report`."""
-    return replay_and_report(db, log).db
+    """The tables after all of ``log``, which is reduced now; see :class:`NetChanges`."""
+    return NetChanges(log, db.names).applied_to(db)
+
+
+def row_counts_at(db: Database, log: DataFrame, positions: Sequence[int | None]) -> list[dict[str, int]]:
+    """For each position, the number of rows per table that a replay would give. One pass, moving keys only."""
+    start = {"seq": F.lit(_BEFORE_THE_LOG), "exists": F.lit(True)}
+    original = union_all(table.rows.select(*table.identity()) for table in db).withColumns(start)
+    logged = entries_for(log, *db.names).where(is_usable()).select(*ROW, "seq", (~is_delete()).alias("exists"))
+
+    def exists_at(position: int | None) -> Column:
+        reached = F.col("seq") <= (_BEFORE_THE_LOG if position is None else position)
+        return F.max_by("exists", F.when(reached, F.col("seq")))
+
+    states = {f"state_{number}": exists_at(position) for number, position in enumerate(positions)}
+    per_row = original.unionByName(logged).groupBy(*ROW).agg(*(state.alias(name) for name, state in states.items()))
+    per_table = per_row.groupBy("table_name").agg(*(F.count_if(name).alias(name) for name in states)).collect()
+    return [dict.fromkeys(db.names, 0) | {row.table_name: row[name] for row in per_table} for name in states]
 
 
 def positions_at(log: DataFrame, times: Sequence[datetime], *, inclusive: bool = True) -> list[int | None]:

@@ -137,6 +137,7 @@ def test_the_security_run_stops_at_a_failing_stage_and_resumes_there(spark, run,
     with monkeypatch.context() as patch:
         patch.setattr(security_run, "row_policy_read", failing)
         assert run(*command) == 1
+    assert run(*command, "--now", "2030-01-01") == 1
     monkeypatch.setattr(security_run, "grant_summary", failing)
     assert run(*command, "--stop-after", 3, "--report", tmp_path / "report") == 0
     report = spark.read.parquet(str(tmp_path / "report"))

@@ -14,7 +14,7 @@ from tablewarden.operators.diff import diff_databases
 from tablewarden.operators.integrity import check_restored, damaged_tables
 from tablewarden.operators.log_analysis import compact
 from tablewarden.operators.recovery import RestorePoints, recover_to_position, recover_to_time
-from tablewarden.operators.replay import apply_changes, positions_at, replay, replay_and_report
+from tablewarden.operators.replay import NetChanges, apply_changes, positions_at, replay, row_counts_at
 from tablewarden.operators.restore import (
     reload_with_dependents,
     restore_data,
@@ -59,10 +59,11 @@ def add_stray_rows(root, stored, extra):
 
 
 def test_the_highest_usable_entry_wins(spark, log):
-    replayed = replay_and_report(pet_shop(spark), log)
-    assert sorted(rows(replayed.db["owners"].rows)) == [(1, "back@x"), (8, "new@x")]
-    assert column(replayed.db["meals"].rows, "id") == [100, 101, 102]
-    assert rows(replayed.unusable.rows) == [entry(3, "UPDATE", 1, '{"email":"cut')]
+    changes = NetChanges(log, ["owners", "pets", "meals"])
+    replayed = changes.applied_to(pet_shop(spark))
+    assert sorted(rows(replayed["owners"].rows)) == [(1, "back@x"), (8, "new@x")]
+    assert column(replayed["meals"].rows, "id") == [100, 101, 102]
+    assert rows(changes.unusable().rows) == [entry(3, "UPDATE", 1, '{"email":"cut')]
 
 
 def test_a_state_ends_before_the_first_later_entry_even_if_clocks_run_back(log):
@@ -70,6 +71,11 @@ def test_a_state_ends_before_the_first_later_entry_even_if_clocks_run_back(log):
     assert positions_at(log, [minute(2)], inclusive=False) == [1]
 
 
+def test_rows_can_be_counted_at_many_positions_at_once(spark, log):
+    counts = row_counts_at(pet_shop(spark), log, [None, 1, 3, 5, 6])
+    assert counts == [{"owners": owners, "pets": 4, "meals": 3} for owners in (3, 2, 3, 1, 2)]
+
+
 def test_differences_and_the_compacted_log_both_lead_to_the_live_state(spark, odd_dir):
     db, log = read_database(spark, odd_dir, [PATIENTS, APPOINTMENTS]), read_log(spark, odd_dir)
     live = replay(db, log)
