@@ -86,6 +86,8 @@ class Following:
         return F.coalesce(local, carried)
 
 
+# A measure says how to compute its value ``within`` a slice, the ``summary`` of a slice, what the other
+# slices' summaries ``carry`` into one, and how to ``merge`` that with the value from within.
 Measure = RunningSum | Preceding | Following
 
 
@@ -129,11 +131,9 @@ def scan(
     )
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, *, like: DataFrame | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number all rows consecutively from ``start`` along ``order``; see :func:`scan`."""
-    counted = scan(rows.withColumn("_one", F.lit(1)), [], order, like=like, _count=RunningSum("_one"))
+    counted = scan(rows.withColumn("_one", F.lit(1)), [], order, _count=RunningSum("_one"))
     return counted.withColumn(name, F.col("_count") + (start - 1)).drop("_one", "_count")
 
 
@@ -175,20 +175,21 @@ def _assign_slices(rows: DataFrame, cuts: pa.Table, group: Sequence[str], order:
 
     A slice's number is the count of cuts at or below its rows, found by an unrolled binary search.
     """
-    listed = rows.sparkSession.createDataFrame(cuts)
+    spark, positions = rows.sparkSession, cuts["cuts"][0].values
     if group:
-        groups = F.array_distinct(F.transform("cuts", lambda cut: cut.dropFields(*order)))
-        split = listed.select(F.explode(groups).alias("_cut"), F.lit(True).alias(_SPLIT))
+        groups = pa.Table.from_struct_array(positions).group_by(list(group)).aggregate([])
+        split = spark.createDataFrame(groups).select(F.struct(*group).alias("_cut"), F.lit(True).alias(_SPLIT))
         rows = rows.join(F.broadcast(split), _agrees_with("_cut", group), "left").drop("_cut")
     else:
         rows = rows.withColumn(_SPLIT, F.lit(True))
 
-    sorted_cuts, number, position = listed.scalar(), F.col(_SLICE), F.col("_position")
+    sorted_cuts, number, position = spark.createDataFrame(cuts).scalar(), F.col(_SLICE), F.col("_position")
     rows = rows.withColumns({_SLICE: F.lit(0), "_position": F.when(F.col(_SPLIT), F.struct(*group, *order))})
-    for bit in reversed(range(len(cuts["cuts"][0]).bit_length())):
+    for bit in reversed(range(len(positions).bit_length())):
         further = number + 2**bit
         rows = rows.withColumn(_SLICE, F.when(position >= F.get(sorted_cuts, further - 1), further).otherwise(number))
-    return rows.drop("_position")
+    # Spark traces a join key back through every step, which takes exponential time. It stops at an explode.
+    return rows.withColumn(_SLICE, F.explode(F.array(number))).drop("_position")
 
 
 def _agrees_with(struct: str, names: Sequence[str]) -> Column:

@@ -62,8 +62,7 @@ def count_earlier_overlaps(periods: DataFrame, key: str, group: Sequence[str], s
     begins, ends = F.col(start), F.col(end)
     steps = F.array(F.when(ends.isNotNull(), _step(ends, 0, -1)), _step(begins, 1, 1))
     valid = periods.where(begins.isNotNull() & (ends.isNull() | (ends > begins)))
-    order = ["_at", "_phase", key]
-    swept = scan(_expand(valid, steps), group, order, like=_expand(valid, steps), _in_force=RunningSum("_step"))
+    swept = scan(_expand(valid, steps), group, ["_at", "_phase", key], _in_force=RunningSum("_step"))
     return swept.where(F.col("_step") > 0).select(*periods.columns, (F.col("_in_force") - 1).alias("overlaps"))
 
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tablewarden.operators import ordered
 from tablewarden.operators.ordered import Following, Preceding, RunningSum, number_rows, page, scan, top_distinct
 from tablewarden.operators.sweeps import count_earlier_overlaps, count_trailing
 from tablewarden.schema import TableSpec
@@ -42,6 +43,12 @@ def test_one_hot_group_is_spread_over_many_tasks(spark):
     assert max(count for _, count in rows(per_task)) < 40_000 / 3
 
 
+def test_the_cuts_of_a_very_large_cluster_do_not_stall_planning(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "task_count", lambda _: 10_000)
+    numbered = number_rows(spark.range(ordered.MAX_CUTS + 100), ["id"], "number", start=0)
+    assert numbered.where("id <> number").count() == 0
+
+
 def test_numbering_is_dense_across_ties_and_nulls(spark):
     values = [(n, None if n % 3 else n % 2) for n in range(300)]
     numbered = number_rows(literal_rows(spark, values, "n int, v int"), ["v", "n"], "number", start=10)
