@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tablewarden import cli
+from tablewarden import cli, workspace
 from tablewarden.errors import MissingData, VerificationFailed
 from tablewarden.functions.crypto import Cipher
 from tablewarden.operators.census import row_counts
@@ -23,12 +23,12 @@ from tablewarden.plans import (
     logins,
     operations,
     security_run,
+    streams,
     writes,
 )
 from tablewarden.plans.common_sql import HOSPITAL, live
 from tablewarden.plans.writes_sql import ATOMIC_BATCHES
 from tablewarden.sources.backups import newest_backup, take_backup
-from tablewarden.workspace import shared_folder
 from tests.helpers import T0, assert_same_table, bag, pet_shop, rows, sql, sql_rows, stored_text
 
 KEY = bytes(range(65, 97))
@@ -64,18 +64,18 @@ def test_ordered_reports_arrive_in_order(spark, sample_dir, job, order, descendi
         (encryption.encrypt_sensitive_columns, {"key": KEY}),
         (encryption.salary_raise, {"key": KEY}),
         (logins.login_to_alert, {"hash_cost": 2}),
+        (streams.stream_failure_streaks, {}),
     ],
 )
-def test_no_output_or_scratch_file_holds_a_secret(spark, sample_dir, tmp_path, job, options):
+def test_no_output_or_scratch_file_holds_a_secret(spark, sample_dir, folder, monkeypatch, job, options):
     secrets = f"""
         SELECT salary FROM employees UNION SELECT initial_password FROM user_accounts
         UNION SELECT unnest([credit_card, national_id]) FROM {live("customers")}
         UNION SELECT offered_password FROM login_attempts EXCEPT SELECT username FROM login_attempts
     """
-    earlier = {child.path for child in shared_folder(spark).children()}
-    job(spark, sample_dir, output=str(tmp_path), **options)
-    scratch = {child.path for child in shared_folder(spark).children()} - earlier
-    text = "".join(stored_text(path.removeprefix("file:")) for path in [str(tmp_path), *scratch])
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: folder / "shared")
+    job(spark, sample_dir, output=(folder / "output").path, **options)
+    text = stored_text(folder.path)
     assert [value for (value,) in sql_rows(sample_dir, secrets) if value and repr(value) in text] == []
     assert KEY.decode() not in text and KEY.hex() not in text
 
