@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.combine import lookup
-from tablewarden.workspace import materialize
+from tablewarden.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,17 +14,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in a pseudo-random order, after Bögeholz, Brand and Todor, "In-database connected component
     analysis" (2020). That shrinks even a long chain by a constant factor, so the number of passes is
     logarithmic. No pass gathers a node's neighbours, so a hub costs no more than its edges.
+    The result is a scratch table, which the caller may release.
     """
     merges = []
     edges = materialize(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
         merges.append(materialize(_first_neighbours(edges)))
-        edges = materialize(_contracted(edges, merges[-1]))
+        edges, spent = materialize(_contracted(edges, merges[-1])), edges
+        release(spent)
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         merged_on = lookup(earlier, labels.withColumnRenamed("component", "final"), {"component": "node"})
         labels = merged_on.select("node", F.coalesce("final", "component").alias("component"))
+    labels = materialize(labels)
+    release(edges, *merges)
     return labels
 
 

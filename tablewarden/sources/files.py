@@ -53,11 +53,14 @@ class Location:
             stream.close()
 
     def write_json(self, content: Any) -> None:
+        self.write_bytes(json.dumps(content).encode() + b"\n")
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file, which appears whole or not at all. An existing file is never replaced."""
         draft = self.parent / f"_{self.name}.{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(json.dumps(content).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -69,12 +72,9 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise WriteRefused(f"could not create {target}; another writer may have done so")
 
-    def new_scratch_folder(self) -> Location:
-        """Make a new, empty folder inside this one, to be removed when the application ends."""
-        scratch = self / f"scratch-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(scratch._hadoop_path)
-        self._file_system.deleteOnExit(scratch._hadoop_path)
-        return scratch
+    def new_scratch_folder(self) -> ScratchFolder:
+        """Make a new, empty folder inside this one, to be removed when the application ends at the latest."""
+        return ScratchFolder(self)
 
     @contextmanager
     def new_draft_folder(self) -> Iterator[Location]:
@@ -92,3 +92,16 @@ class Location:
     @cached_property
     def _file_system(self) -> Any:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class ScratchFolder(Location):
+    """A folder that this application made under a fresh name, and may therefore remove."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, f"{parent.path}/scratch-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.errors import MissingData
-from tablewarden.sources.files import Location
+from tablewarden.sources.files import Location, ScratchFolder
 from tablewarden.sources.store import TableStore
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach, as named by the session.
@@ -21,7 +24,7 @@ def shared_folder(spark: SparkSession) -> Location:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return Location(spark, named)
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise MissingData(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewarden-"))
     return Location(spark, context.getCheckpointDir())
@@ -43,9 +46,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a frame that reads it.
 
     The result survives the loss of any executor, has no lineage, and has true size statistics for
-    choosing later joins. The scratch table is removed when the application ends.
+    choosing later joins. The table is removed by :func:`release`, or else when the application ends.
     """
     spark = rows.sparkSession
-    folder = shared_folder(spark).new_scratch_folder() / "rows"
-    rows.write.parquet(folder.path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+    folder = shared_folder(spark).new_scratch_folder()
+    path = (folder / "rows").path
+    rows.write.parquet(path, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    _scratch_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that :func:`materialize` returned. Nothing may read them afterwards."""
+    for table in tables:
+        _scratch_folders.pop(table).remove()
