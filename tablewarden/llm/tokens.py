@@ -1,21 +1,25 @@
 """Token ids for batches of texts, encoding each distinct word only once where that is exact."""
 
 import json
-import os
+import re
+import struct
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tablewarden.llm.arrays import offsets
 from tablewarden.llm.texts import Texts, binary_array, flat_bytes, is_space
 
 TOKEN = np.dtype("<u4")
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 48
 
+# Byte-level vocabularies spell the bytes that have no visible Latin-1 form as U+0100 onwards.
+_VISIBLE_BYTES = {byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+# Below this, all recent versions of Unicode agree on what is a letter.
+_END_OF_SETTLED_SCRIPTS = "\u0800"
+
 
 class Encoder:
     """A ``tokenizers`` definition, applied without special tokens, truncation or padding."""
@@ -24,6 +28,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = _splits_at_spaces(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
@@ -39,23 +44,25 @@ class Encoder:
     def _encoded(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        spelled = [words[place].decode(errors="replace") for place in new]
-        found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(found), TOKEN)
-        for place, ids in zip(new, binary_array(flat, TOKEN.itemsize * offsets(list(map(len, found)))).to_pylist()):
-            encoded[place] = ids
-            if len(words[place]) <= LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
-        return encoded
+        return [ids or self._learn(word) for word, ids in zip(words, map(self._known.get, words))]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._by_word and text.removeprefix(" ").isalpha() and max(text) < _END_OF_SETTLED_SCRIPTS:
+            # The splitter would leave a run of letters whole, and it costs more than the model itself.
+            spelled = word.decode("latin-1").translate(_VISIBLE_BYTES)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= LONGEST_REMEMBERED:
+            self._known[word] = packed
+        return packed
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
     """One encoder per Python worker, so that its words are remembered from task to task."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
@@ -63,15 +70,16 @@ def _splits_at_spaces(definition: dict) -> bool:
     """Whether this is plain byte-level splitting, in which no token has white space after another character."""
     splitter = definition.get("pre_tokenizer") or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spans_spaces = any(
-        added["lstrip"] or added["rstrip"] or added["content"].split() != [added["content"]]
+    # An added token must be a tag such as <|end|>, which no cut runs through and no run of letters holds.
+    only_tags = all(
+        re.fullmatch(r"<[\w|/]+>", added["content"]) and not any(map(added.get, ("lstrip", "rstrip", "single_word")))
         for added in definition.get("added_tokens", ())
     )
-    return is_byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or spans_spaces)
+    return is_byte_level and only_tags and not (splitter["add_prefix_space"] or definition.get("normalizer"))
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
-    """The borders of the texts, and each place where ASCII white space follows what is surely none."""
+    """Text borders, ASCII white space after what is surely none, and commas and full stops after a-z."""
     data = texts.data[: texts.size]
     solid = data - np.uint8(0x21) < 0x5E
     # By their lead bytes: all white space outside ASCII lies below U+00C0 or between U+1000 and U+3FFF.
@@ -79,5 +87,6 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     solid[2:] |= (data[:-2] == 0xE0) | (data[:-2] - np.uint8(0xE4) < 0x0C)
     is_cut = np.zeros(texts.size + 1, bool)
     is_cut[1:-1] = solid[:-1] & is_space(data[1:])
+    is_cut[1:-1] |= (data[:-1] - np.uint8(ord("a")) < 26) & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[texts.bounds] = True
     return np.flatnonzero(is_cut)

@@ -19,7 +19,7 @@ from tablewarden.llm.tokens import Encoder
 from tests.helpers import executed_plan, records, rows
 from tests.llm import corpora
 
-PARTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u3000a1.éकि語😀", "  ", "'s", "the", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u3000a1.,éяيकि語😀", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
