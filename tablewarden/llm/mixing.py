@@ -58,8 +58,8 @@ class Mix:
         """The rows of ``docs`` that the mix was planned on, once per copy, with one shard in each partition."""
         places = self.draws.groupBy("document").agg(F.collect_list(F.struct("shard", "position")).alias("places"))
         rows = docs.select(_document().alias("document"), F.struct("*").alias("row"))
-        first = F.row_number().over(Window.partitionBy("document").orderBy("document")) == 1
-        rows = rows.withColumn("is_first", first).where("is_first").join(places, "document")
+        repeat = F.row_number().over(Window.partitionBy("document").orderBy("document"))
+        rows = rows.withColumn("repeat", repeat).where(F.col("repeat") == 1).join(places, "document")
         copies = rows.select("row", F.inline("places")).repartitionById(self.shards, "shard")
         return copies.sortWithinPartitions("position").select("row.*")
 
