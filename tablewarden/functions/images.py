@@ -12,7 +12,16 @@ _LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# What a readable date or time looks like. A cast alone would complete "2025" to its first of January.
+_DAY = r"\A[+-]?\d{4,}-\d\d-\d\d"
+_CLOCK = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
+_TIME_FORMS = {
+    "date": rf"{_DAY}\z",
+    "timestamp": rf"{_DAY}{_CLOCK}(Z|[+-]\d\d(:?\d\d)?)\z",
+    "timestamp_ntz": rf"{_DAY}({_CLOCK}Z?)?\z",
+}
 
 
 def to_image(row: Column | str) -> Column:
@@ -26,16 +35,16 @@ def row_image(spec: TableSpec) -> Column:
 
 
 def is_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one well-formed JSON object with distinct keys. Never null.
+    """Whether ``text`` is exactly one well-formed JSON object, in which a key may repeat. Never null.
 
     Spark's JSON readers stop after the first value and ignore what follows. So the text is read as
-    the first item of an array whose second item is the text's hash: anything extra in the text
+    the first item of an array whose second item holds the text's hash: anything extra in the text
     either breaks the array or displaces the hash.
     """
-    marker = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]")))
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return text.isNotNull() & opens_object & F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(marker)
+    marker = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]'))
+    found = F.get(F.from_json(pair, "array<struct<_end: string>>", _STRICT), 1)["_end"]
+    return text.isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & found.eqNullSafe(marker)
 
 
 def whole_or_null(image: Column) -> Column:
@@ -44,8 +53,8 @@ def whole_or_null(image: Column) -> Column:
 
 
 def field_text(image: Column, name: str) -> Column:
-    """A top-level field of a whole image as text; null if it is absent or JSON null."""
-    return F.get_json_object(image, f"$['{name}']")
+    """A top-level field of a whole image as text; null if absent or JSON null. Of repeated keys the last counts."""
+    return F.from_json(image, f"`{name}` string")[name]
 
 
 def has_field(image: Column, name: str) -> Column:
@@ -56,14 +65,14 @@ def has_field(image: Column, name: str) -> Column:
 def parse_image(image: Column, spec: TableSpec) -> Column:
     """Read a whole image into a struct, to be unpacked with :func:`typed_fields`.
 
-    Times are read as text and cast afterwards, because the JSON reader would take any stray number
-    for a count of days or seconds since 1970.
+    Times and decimals are read as they are written and cast afterwards. The JSON reader would take a
+    stray number for a count of days or seconds since 1970, and the text ``1,5`` for fifteen.
     """
-    fields = (
-        f"{column.quoted} {'string' if column.type in _TIME_TYPES else _widened(column)}"
-        for column in spec.columns
-    )
-    return F.from_json(image, ", ".join(fields))
+
+    def as_written(column: ColumnSpec) -> str:
+        return "variant" if column.is_decimal else "string" if column.type in _TIME_FORMS else column.type
+
+    return F.from_json(image, ", ".join(f"{column.quoted} {as_written(column)}" for column in spec.columns))
 
 
 def typed_fields(parsed: str, spec: TableSpec, key: Column, *, keep_oversized: bool = False) -> list[Column]:
@@ -75,7 +84,12 @@ def typed_fields(parsed: str, spec: TableSpec, key: Column, *, keep_oversized: b
     fields = [key.alias(spec.key)]
     for column in spec.columns[1:]:
         target = _widened(column) if keep_oversized else column.type
-        fields.append(F.expr(f"try_cast({parsed}.{column.quoted} AS {target}) AS {column.quoted}"))
+        value = f"{parsed}.{column.quoted}"
+        if column.is_decimal:
+            value = f"try_cast({value} AS string)"
+        elif column.type in _TIME_FORMS:
+            value = f"if({value} RLIKE r'{_TIME_FORMS[column.type]}', {value}, NULL)"
+        fields.append(F.expr(f"try_cast({value} AS {target}) AS {column.quoted}"))
     return fields
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewarden.concurrency import run_together
 from tablewarden.functions.images import is_object
 from tablewarden.functions.logic import is_true
-from tablewarden.functions.members import member_name, member_value, members, value_text
+from tablewarden.functions.members import last_members, member_name, member_value, value_text
 from tablewarden.operators.combine import union_all
 from tablewarden.operators.ordered import Following, Preceding, RunningSum, scan
 from tablewarden.operators.replay import distinct_entries, entries_for, is_delete, is_usable, new_rows
@@ -86,7 +86,7 @@ def column_changes(log: DataFrame) -> DataFrame:
     old, new = F.col("old_data"), F.col("new_data")
     updates = log.where((F.col("operation") == UPDATE) & (old != new) & is_object(old) & is_object(new))
     fields = (
-        updates.withColumns({"old_members": members(old), "new_members": members(new)})
+        updates.withColumns({"old_members": last_members(old), "new_members": last_members(new)})
         .withColumns({"before": only_in("old_members", "new_members"), "after": only_in("new_members", "old_members")})
         .withColumn("column_name", F.explode(F.array_union(F.map_keys("before"), F.map_keys("after"))))
     )

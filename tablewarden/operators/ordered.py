@@ -22,7 +22,6 @@ from tablewarden.session import task_count
 
 SLICES_PER_TASK = 8
 MAX_CUTS = 2**16 - 1
-EXPECTED_MOST_COPIES = 8
 
 _SLICE = "_slice"
 _SPLIT = "_split"
@@ -150,11 +149,11 @@ def page(rows: DataFrame, order: Sequence[Column], size: int, skip: int = 0) ->
 def top_distinct(table: Table, order: Sequence[Column], size: int) -> DataFrame:
     """The first :func:`page` of the table's distinct rows.
 
-    The first few raw rows nearly always hold enough distinct ones, which saves shuffling the table.
-    Only if copies crowd them out is the whole table made distinct first.
+    ``order`` must tie copies and nothing else. Every task passes on only its own first ``size`` ranks, so
+    the table is read once and never shuffled.
     """
-    head = table.with_rows(table.rows.orderBy(*order).limit(size * EXPECTED_MOST_COPIES)).distinct()
-    return page((head if head.rows.count() >= size else table.distinct()).rows, order, size)
+    ranked = table.rows.select(F.dense_rank().over(Window.orderBy(*order)).alias("place"), "*")
+    return ranked.where(F.col("place") <= size).dropDuplicates(["place"]).orderBy("place")
 
 
 def _sample_cuts(positions: DataFrame) -> pa.Table:

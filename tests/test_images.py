@@ -51,8 +51,9 @@ def random_image(rng, depth=0):
 
 
 def test_only_one_whole_object_counts(spark):
-    whole = ["{}", '{"a":1}', ' \n{"a":{"b":[1]}}\t', '{"a":"}"}']
+    whole = ["{}", '{"a":1}', ' \n{"a":{"b":[1]}}\t', '{"a":"}"}', '{"a":1,"a":2}', '{"_end":[1]}']
     broken = [None, "", "null", "7", '"{}"', "[{}]", '{"a":1', '{"a":"}', "{'a':1}", '{"a":1,}']
+    broken += ['{"a":NaN}', '{"a":01}', '{"a":"\\x"}', '{"a":"\n"}', '{"a":[1}']
     broken += ["{}" + trailing for trailing in ("{}", ",{}", "]", " x")]
     verdicts = rows(texts(spark, whole + broken).select(is_object(F.col("image"))))
     assert verdicts == [(True,)] * len(whole) + [(False,)] * len(broken)
@@ -74,6 +75,21 @@ def test_unreadable_fields_are_null_and_spare_their_neighbours(spark):
     assert rows(parsed) == [(1, "kept", None, None, None, None, None, None)]
 
 
+def test_values_that_only_resemble_a_number_or_a_time_are_unreadable(spark):
+    images = ['{"money":"1,5","day":2025,"instant":"2025","clock":2025}', '{"money":true,"clock":"2025-06"}']
+    exact = '{"money":0.00499999999999999999999}'
+    entries = literal_rows(spark, enumerate([*images, exact]), "row_id bigint, new_data string")
+    assert [set(row[1:]) for row in rows(new_rows(entries, EVERY_TYPE))] == [{None}, {None}, {None, Decimal(0)}]
+
+
+def test_of_repeated_keys_the_last_counts(spark):
+    image = '{"text":"first","small":1e00002,"text":"last"}'
+    log = log_of(spark, [entry(1, "UPDATE", 1, image, '{"text":"last","text":"first","small":100}')])
+    assert rows(log.select(field_text(F.col("new_data"), "text"))) == [("last",)]
+    assert rows(new_rows(log, EVERY_TYPE).select("text")) == [("last",)]
+    assert rows(column_changes(log).select("column_name", "old_value", "new_value")) == [("text", "first", "last")]
+
+
 def test_a_null_field_is_present_and_a_nested_one_is_not(spark):
     image = F.col("image")
     images = texts(spark, ['{"a":null}', '{"b":{"a":"x"}}', '{"a":"null"}'])

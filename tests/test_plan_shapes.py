@@ -70,4 +70,9 @@ def test_the_login_alert_filters_and_prunes_in_the_scan(spark, odd_dir):
 
 def test_screening_many_tables_reads_the_log_once_without_a_shuffle(spark, odd_dir):
     plan = executed_plan(screen_writes(read_log(spark, odd_dir), HOSPITAL))
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("from_json")) == (1, 0, len(HOSPITAL))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("from_json(StructField(id")) == (1, 0, 8)
+
+
+def test_the_latest_rows_are_cut_within_each_task_of_a_single_scan(spark, odd_dir):
+    plan = executed_plan(logins.latest_logins(spark, odd_dir))
+    assert plan.count("FileScan") == 1 and re.search(r"WindowGroupLimit .* Partial", plan)
