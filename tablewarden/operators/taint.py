@@ -5,74 +5,38 @@ quadratic for a busy row, so the search goes by levels and keeps only each row's
 write. Every level is stored, which bounds both the plan and the work lost with an executor.
 """
 
-import sys
-from collections import defaultdict, deque
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.combine import lookup
+from tablewarden.concurrency import map_together
+from tablewarden.operators.combine import lookup, union_all
 from tablewarden.schema.change_log import ROW
-from tablewarden.workspace import materialize
-
-LONG_CHAIN_HOPS = 8
-MAX_WRITES_IN_ONE_TASK = 1_000_000
-
-# Sends this module's code with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tablewarden.workspace import materialize, release
 
 
-def trace_taint(log: DataFrame, writer: str, max_writes_in_one_task: int = MAX_WRITES_IN_ONE_TASK) -> DataFrame:
-    """The ``batch_id`` of every tainted batch, and the fewest ``hops`` from it to a batch of ``writer``.
+def trace_taint(log: DataFrame, writer: str) -> DataFrame:
+    """A scratch table of every tainted ``batch_id``, and the fewest ``hops`` from it to a batch of ``writer``.
 
-    A level costs a few jobs however little it finds. So on a long chain, the writes that can still
-    pass taint on are counted now and then, and once they fit into a task, that task follows the rest.
+    The log is read only for the writes that link batches. Each level then adds just the batches that
+    it found, and drops the writes of the level before, so no batch is ever looked at again.
     """
-    writes = log.select("batch_id", *ROW, "seq")
     sources = log.where(F.col("changed_by") == writer).select("batch_id").distinct()
-    tainted, hops = materialize(sources.withColumn("hops", F.lit(0))), 0
-    while not (frontier := tainted.where(F.col("hops") == hops)).isEmpty():
-        if hops and hops % LONG_CHAIN_HOPS == 0:
-            writes = materialize(_still_linking(writes, tainted.where(F.col("hops") < hops)))
-            if writes.count() <= max_writes_in_one_task:
-                rest = lookup(writes, frontier, ["batch_id"]).groupBy().applyInPandas(_follow, tainted.schema)
-                return materialize(tainted.unionByName(rest))
-        hops += 1
-        found = _dependents(writes, frontier).withColumn("hops", F.lit(hops))
-        tainted = materialize(tainted.unionByName(found).groupBy("batch_id").agg(F.min("hops").alias("hops")))
+    frontier, writes = map_together(log.sparkSession, materialize, [sources, _linking_writes(log)])
+    levels = [frontier]
+    while not frontier.isEmpty():
+        spoiled = lookup(writes, frontier, ["batch_id"], "left_semi").groupBy(*ROW).agg(F.min("seq").alias("since"))
+        others = lookup(writes.drop("since"), frontier, ["batch_id"], "left_anti")
+        writes, spent = materialize(lookup(others, spoiled, ROW)), writes
+        release(spent)
+        frontier = materialize(writes.where(F.col("seq") > F.col("since")).select("batch_id").distinct())
+        levels.append(frontier)
+    tainted = materialize(union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
+    release(writes, *levels)
     return tainted
 
 
-def _dependents(writes: DataFrame, batches: DataFrame) -> DataFrame:
-    spoiled = lookup(writes, batches, ["batch_id"], "left_semi").groupBy(*ROW).agg(F.min("seq").alias("since"))
-    return lookup(writes, materialize(spoiled), ROW, "inner").where(F.col("seq") > F.col("since")).select("batch_id")
-
-
-def _still_linking(writes: DataFrame, finished: DataFrame) -> DataFrame:
-    """The writes of unfinished batches to the rows that more than one of them wrote."""
-    remaining = lookup(writes, finished, ["batch_id"], "left_anti")
-    rows = remaining.groupBy(*ROW).agg((F.min("batch_id") != F.max("batch_id")).alias("shared")).where("shared")
-    return lookup(remaining, rows, ROW, "left_semi")
-
-
-def _follow(writes: pd.DataFrame) -> pd.DataFrame:
-    """Search breadth-first from the batches that have ``hops``, visiting each write once."""
-    by_batch, unvisited = defaultdict(list), defaultdict(list)
-    for write in writes.sort_values("seq").itertuples():
-        by_batch[write.batch_id].append(write)
-        unvisited[write.row_id, write.table_name].append(write)
-    frontier = writes.dropna(subset="hops")
-    hops = dict(zip(frontier["batch_id"], frontier["hops"].astype(int)))
-    queue, found = deque(hops), []
-    while queue:
-        for write in by_batch[queue.popleft()]:
-            same_row = unvisited[write.row_id, write.table_name]
-            while same_row and same_row[-1].seq > write.seq:
-                batch_id = same_row.pop().batch_id
-                if batch_id not in hops:
-                    hops[batch_id] = hops[write.batch_id] + 1
-                    queue.append(batch_id)
-                    found.append((batch_id, hops[batch_id]))
-    return pd.DataFrame(found, columns=["batch_id", "hops"], dtype="int64")
+def _linking_writes(log: DataFrame) -> DataFrame:
+    """The writes to the rows that more than one batch wrote."""
+    writes = log.select("batch_id", *ROW, "seq")
+    rows = writes.groupBy(*ROW).agg((F.min("batch_id") != F.max("batch_id")).alias("shared")).where("shared")
+    return lookup(writes, rows, ROW, "left_semi")

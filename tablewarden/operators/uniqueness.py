@@ -1,14 +1,16 @@
 """Deciding which batches a unique, not-null column lets commit, when each outcome bears on later ones.
 
-The question is sequential: a refused batch frees no value and takes none. It is spread out in three steps.
+The question is sequential: a refused batch frees no value and takes none. It is spread out in four steps.
 
 1. A batch that writes a null, or one value to two rows, is refused whatever came before.
 2. Only rows that at some time want a value that another row also wants can clash. All other writes
    are set aside, which usually leaves very few.
-3. The rest are cut, in order, into *chunks* of bounded size. All chunks are played in parallel, each
-   starting from the holders that the current verdicts on earlier chunks imply, until no verdict
-   changes. The first chunk is right after one pass and every pass settles at least one more, so the
-   result is exact; chains of dependent batches within a chunk cost no extra pass.
+3. The rest fall into *components* of batches that share no row and no value with any other. These
+   are dealt over all tasks, and laid end to end into *chunks* of bounded size.
+4. All chunks are played in parallel. A component that spans chunks is then played again, but only in
+   those where the verdicts so far imply other holders at the start than were assumed. Every pass
+   settles at least one more of its chunks, so the result is exact; chains of dependent batches
+   within a chunk cost no extra pass.
 """
 
 import sys
@@ -21,13 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.operators.combine import lookup, union_all
+from tablewarden.operators.diff import diff_bags
+from tablewarden.operators.graphs import connected_components
 from tablewarden.operators.ordered import RunningSum, scan
-from tablewarden.sources.literals import literal_rows
-from tablewarden.workspace import materialize
+from tablewarden.session import task_count
+from tablewarden.workspace import materialize, release
 
 CHUNK_WRITES = 200_000
 
-_REFUSALS = "chunk bigint, batch_id bigint"
+_PIECE = ("component", "chunk")
+_REFUSALS = "component bigint, chunk bigint, batch_id bigint"
 
 # Sends this module's code with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,7 +54,9 @@ def judge_batches(entries: DataFrame, chunk_writes: int = CHUNK_WRITES) -> DataF
     batches = materialize(_batch_summaries(writes))
     sound = batches.where(~F.col("self_defeating")).select("batch_id", "position")
     contested = _contested(lookup(writes.select("batch_id", "row_id", "value"), sound, ["batch_id"], "inner"))
-    refused = _refused(materialize(contested), chunk_writes)
+    chunked = _in_chunks(contested, chunk_writes)
+    release(writes)
+    refused = _settle(chunked)
     return batches.join(refused, "batch_id", "left").select(
         "batch_id", "position", "entries", (~F.col("self_defeating") & F.col("chunk").isNull()).alias("committed")
     )
@@ -80,44 +87,54 @@ def _contested(writes: DataFrame) -> DataFrame:
     return lookup(writes, rows, ["row_id"], "left_semi")
 
 
-def _refused(writes: DataFrame, chunk_writes: int) -> DataFrame:
-    """The batches that lose a contest, with their chunks."""
-    if writes.count() <= chunk_writes:
-        return _play_parts(writes.withColumns({"chunk": F.lit(0), "part": F.lit(0), "held": F.lit(False)}))
-    return _settle(_in_chunks(writes, chunk_writes))
-
-
-def _in_chunks(writes: DataFrame, chunk_writes: int) -> DataFrame:
-    """Add each write's ``chunk`` and ``part``; no part has more than about twice ``chunk_writes`` writes.
+def _in_chunks(contested: DataFrame, chunk_writes: int) -> DataFrame:
+    """Add each write's ``component``, ``chunk`` and ``part``; no part has more than about twice ``chunk_writes``.
 
     A batch that is larger than a chunk gets one to itself. Having no order inside, it is split into
     parts by value, and it is refused if any part is.
     """
-    sizes = materialize(writes.groupBy("position").agg(F.count(F.lit(1)).alias("size")))
+    writes, lanes = materialize(contested), task_count(contested.sparkSession)
+    # Nodes are hashes. A clash only joins two components, which leaves all verdicts as they are.
+    batch, row, value = (F.xxhash64(F.lit(name), name) for name in ("position", "row_id", "value"))
+    touched = F.explode(F.array(row, F.when(F.col("value").isNull(), row).otherwise(value)))
+    components = connected_components(writes.select(batch.alias("a"), touched.alias("b")))
+    sizes = writes.groupBy("position").agg(F.count(F.lit(1)).alias("size")).withColumn("node", batch)
+    sizes = materialize(lookup(sizes, components, ["node"]).withColumn("lane", F.pmod("component", F.lit(lanes))))
     size = F.col("size")
-    chunks = scan(sizes, [], ["position"], end=RunningSum("size")).select(
+    place = 2 * F.floor((F.col("end") - size) / chunk_writes) + (size > chunk_writes).cast("int")
+    chunks = scan(sizes, ["lane"], ["component", "position"], end=RunningSum("size")).select(
         "position",
-        (2 * F.floor((F.col("end") - size) / chunk_writes) + (size > chunk_writes).cast("int")).alias("chunk"),
+        "component",
+        (place * lanes + F.col("lane")).alias("chunk"),
         F.ceil(size / chunk_writes).alias("parts"),
     )
     part = F.pmod(F.xxhash64(F.coalesce("value", F.col("row_id").cast("string"))), F.col("parts"))
-    return materialize(lookup(writes, chunks, ["position"], "inner").withColumn("part", part))
+    chunked = materialize(lookup(writes, chunks, ["position"], "inner").withColumn("part", part))
+    release(writes, components, sizes)
+    return chunked
 
 
 def _settle(writes: DataFrame) -> DataFrame:
-    """Play all chunks again and again until the verdicts that they start from are the ones they reach."""
-    before_last = F.col("chunk") < F.lit(writes.agg(F.max("chunk")).first()[0])
-    refused = literal_rows(writes.sparkSession, [], _REFUSALS)
+    """The refused batches, once every chunk was played from the holders that the verdicts before it imply."""
+    refused, assumed = _play_parts(writes.withColumn("held", F.lit(False))), None
+    spanning = writes.groupBy("component").agg((F.min("chunk") != F.max("chunk")).alias("spans")).where("spans")
+    unsettled, spent = spanning, [writes]
     while True:
-        assumed = refused
-        applied = lookup(writes.where(before_last), assumed, ["batch_id"], "left_anti")
-        # Holders lack a batch and a position; zeros keep those columns exact integers in pandas.
-        holders = _holders_at_start(writes, applied).withColumns({"batch_id": F.lit(0), "position": F.lit(0)})
-        parts = union_all([holders.withColumn("held", F.lit(True)), writes.withColumn("held", F.lit(False))])
-        refused = _play_parts(parts)
-        votes = assumed.unionByName(refused).where(before_last).groupBy("batch_id").count()
-        if votes.where(F.col("count") == 1).isEmpty():
+        writes = materialize(lookup(writes, unsettled.select("component").distinct(), ["component"], "left_semi"))
+        release(*spent)
+        if writes.isEmpty():
+            release(writes, *filter(None, [assumed]))
             return refused
+        holders = materialize(_holders_at_start(writes, lookup(writes, refused, ["batch_id"], "left_anti")))
+        changed = holders if assumed is None else diff_bags(assumed, holders)
+        stale = materialize(lookup(writes, changed.select(*_PIECE).distinct(), _PIECE, "left_semi"))
+        unsettled = stale.select(*_PIECE).distinct()
+        # Holders lack a batch and a position; zeros keep those columns exact integers in pandas.
+        held = {"held": F.lit(True), "batch_id": F.lit(0), "position": F.lit(0)}
+        starts = lookup(holders, unsettled, _PIECE, "left_semi").withColumns(held)
+        parts = union_all([starts, stale.withColumn("held", F.lit(False))])
+        spent = [writes, stale, refused, *filter(None, [assumed])]
+        refused, assumed = _play_parts(parts, lookup(refused, unsettled, _PIECE, "left_anti")), holders
 
 
 def _holders_at_start(writes: DataFrame, applied: DataFrame) -> DataFrame:
@@ -134,22 +151,24 @@ def _holders_at_start(writes: DataFrame, applied: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("value").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     holder = F.col("holder")
     holders = (
-        union_all([at_chunk_ends, writes.select("value", "chunk", "part")])
+        union_all([at_chunk_ends, writes.select("value", "component", "chunk", "part")])
         .where(F.col("value").isNotNull())
         .groupBy("value", "chunk")
-        .agg(F.max("holding").alias("holding"), F.max("part").alias("part"))
+        .agg(*(F.max(name).alias(name) for name in ("holding", "component", "part")))
         .withColumn("holder", F.last("holding", ignorenulls=True).over(earlier))
         .where(F.col("part").isNotNull() & holder.isNotNull())
         .where(holder["until"].isNull() | (holder["until"] >= F.col("chunk")))
-        .select("chunk", "part", holder["row_id"].alias("row_id"), "value")
+        .select("component", "chunk", "part", holder["row_id"].alias("row_id"), "value")
     )
     # One part of a split batch cannot see that another part rewrites the holder.
     rewritten = writes.where(F.col("parts") > 1).select("chunk", "row_id")
     return holders.join(rewritten, ["chunk", "row_id"], "left_anti")
 
 
-def _play_parts(parts: DataFrame) -> DataFrame:
-    return materialize(parts.groupBy("chunk", "part").applyInPandas(_play, _REFUSALS).distinct())
+def _play_parts(parts: DataFrame, *standing: DataFrame) -> DataFrame:
+    """The refusals in these parts, stored together with those that still stand."""
+    played = parts.groupBy("chunk", "part").applyInPandas(_play, _REFUSALS).distinct()
+    return materialize(union_all([played, *standing]))
 
 
 def _play(part: pd.DataFrame) -> pd.DataFrame:
@@ -159,7 +178,7 @@ def _play(part: pd.DataFrame) -> pd.DataFrame:
     holder_of = dict(zip(held["value"], held["row_id"]))
     refused = []
     in_order = part[~part["held"]].sort_values("position").itertuples()
-    for batch, batch_writes in groupby(in_order, attrgetter("chunk", "batch_id")):
+    for batch, batch_writes in groupby(in_order, attrgetter(*_PIECE, "batch_id")):
         wanted = {write.row_id: write.value for write in batch_writes}
         claims = {value: row for row, value in wanted.items() if pd.notna(value)}
         if any(value in holder_of and holder_of[value] not in wanted for value in claims):
@@ -169,4 +188,4 @@ def _play(part: pd.DataFrame) -> pd.DataFrame:
             holder_of.pop(value_of.get(row), None)
         value_of.update(wanted)
         holder_of.update(claims)
-    return pd.DataFrame(refused, columns=["chunk", "batch_id"], dtype="int64")
+    return pd.DataFrame(refused, columns=[*_PIECE, "batch_id"], dtype="int64")

@@ -5,12 +5,14 @@ from collections import defaultdict
 
 import pytest
 
+from tablewarden import workspace
+from tablewarden.operators import uniqueness
 from tablewarden.operators.graphs import connected_components
 from tablewarden.operators.taint import trace_taint
 from tablewarden.operators.uniqueness import CHUNK_WRITES, judge_batches
 from tablewarden.sources.literals import literal_rows
 from tests import brute_force
-from tests.helpers import entry, log_of, rows
+from tests.helpers import column, entry, log_of, rows
 
 WRITES = "seq bigint, batch_id bigint, row_id bigint, deletes boolean, value string"
 
@@ -39,17 +41,20 @@ def test_taint_follows_later_writes_only_and_takes_the_shortest_way(spark):
     assert sorted(rows(tainted)) == [(2, 0), (3, 1), (4, 2), (5, 3), (6, 1)]
 
 
-@pytest.mark.parametrize("length, max_writes_in_one_task", [(10, 0), (500, 10_000)])
-def test_taint_reaches_the_end_of_a_long_chain(spark, length, max_writes_in_one_task):
-    first = 2**60
+def test_taint_reaches_the_end_of_a_long_chain_and_a_busy_row_there(spark, folder, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: folder)
+    first, length = 2**60, 20
     chain = [
         entry(2 * link + side + 1, "DELETE", link + side, batch=first + link, by="app" if link else "bad")
         for link in range(length)
         for side in (0, 1)
     ]
     too_early = entry(0, "DELETE", length - 1, batch=1)
-    tainted = trace_taint(log_of(spark, [too_early, *chain, *chain[-3:]]), "bad", max_writes_in_one_task)
-    assert sorted(rows(tainted)) == [(first + link, link) for link in range(length)]
+    busy = [entry(seq, "DELETE", length) for seq in range(1000, 3000)]
+    tainted = trace_taint(log_of(spark, [too_early, *chain, *chain[-3:], *busy]), "bad")
+    expected = [(batch, length) for batch in range(1000, 3000)] + [(first + link, link) for link in range(length)]
+    assert sorted(rows(tainted)) == expected
+    assert len(folder.children()) == 1
 
 
 @pytest.mark.parametrize("chunk_writes", [CHUNK_WRITES, 40])
@@ -75,3 +80,21 @@ def test_a_batch_larger_than_a_chunk_is_judged_in_parts(spark):
     flat = [(batch, row, False, value) for batch, claims in enumerate(batches) for row, value in claims]
     writes = [(seq, *write) for seq, write in enumerate(flat)]
     assert [committed for *_, committed in verdicts(spark, writes, 4)] == [True, True, False, True, False]
+
+
+def test_a_chain_across_chunks_replays_nothing_outside_it(spark, folder, monkeypatch):
+    # Each link wants the value that the one before took, so the verdicts alternate.
+    chain = [(link, 2 * link + side, False, f"v{link + side}") for link in range(4) for side in (0, 1)]
+    pairs = [(100 + row, 100 + row, False, "apart") for row in (0, 1)]
+    writes = [(seq, *write) for seq, write in enumerate(chain + pairs)]
+    played, play_parts = [], uniqueness._play_parts
+
+    def recording(parts, *standing):
+        played.append(set(column(parts.where("NOT held"), "batch_id")))
+        return play_parts(parts, *standing)
+
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: folder)
+    monkeypatch.setattr(uniqueness, "_play_parts", recording)
+    assert verdicts(spark, writes, 2) == sorted(brute_force.play_unique(writes)[0])
+    assert len(played) > 2 and all(batches <= {2, 3} for batches in played[1:])
+    assert len(folder.children()) == 2
