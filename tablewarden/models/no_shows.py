@@ -1,17 +1,16 @@
 """The chance that a patient misses an appointment.
 
-A logistic regression on how far ahead the visit was booked, its hour and weekday, and how often the
-patient has missed others. Every trait takes a fixed number of values, so the training rows collapse
-in one pass into a table of counts whose size does not grow with them. Fitting on those exact counts
-in a fixed order gives the same model however the input is laid out.
+A logistic regression on how far ahead the visit was booked, its time of day and of week, and how
+often the patient has missed others. The fit runs on all training rows where they lie.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +20,16 @@ from tablewarden.operators.combine import lookup
 from tablewarden.schema import Table
 from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.store import TableStore
-from tablewarden.workspace import materialize
+from tablewarden.workspace import materialize, release
 
-MAX_LEAD_DAYS = 120
-HABIT_STEPS = 25
 # A patient's own record is blended with the overall rate as if that rate had been seen this often.
 PRIOR_VISITS = 8
 # The weight of the L2 penalty, in appointments.
 PENALTY_VISITS = 10
+# Weights are saved to this many digits. The further ones depend on the order in which tasks finish.
+SAVED_DIGITS = 5
 
-_TRAITS = ("lead_days", "habit", "hour", "weekday")
+_DAY_MICROS = 86_400_000_000
 
 
 def missed() -> Column:
@@ -50,54 +49,48 @@ def train(appointments: DataFrame, store: TableStore) -> None:
     # A visit must not see its own outcome in the patient's record.
     others = {"visits": F.col("visits") - 1, "misses": F.col("misses") - F.col("label")}
     known = lookup(outcomes, store.open(records).rows, ["patient_id"]).withColumns(others)
-    counts = materialize(known.withColumns(_traits(overall_rate)).groupBy(*_TRAITS, "label").count())
+    traits = _traits(overall_rate)
+    examples = materialize(known.select(F.array(*traits.values()).alias("traits"), "label"))
     # One visit of either outcome keeps the fit defined when the data has only one of them, or none.
-    both_outcomes = literal_rows(store.spark, [(0, 0, 0, 0, label, 1) for label in (0, 1)], counts.schema.toDDL())
-    cells = counts.unionByName(both_outcomes).coalesce(1).sortWithinPartitions(*counts.columns)
+    both_outcomes = [([0.0] * len(traits), label) for label in (0, 1)]
+    fitted_on = examples.unionByName(literal_rows(store.spark, both_outcomes, "traits array<double>, label int"))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=PENALTY_VISITS / (visits + 2), tol=1e-4)
+    fitted = regression.fit(fitted_on.withColumn("features", array_to_vector("traits")))
+    release(examples)
 
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=PENALTY_VISITS / (visits + 2), tol=1e-4
-    )
-    folder = store.new_folder("regression")
-    regression.fit(cells.withColumn("features", _features())).save((store.root / folder).path)
-    store.commit([records], regression=folder, overall_rate=overall_rate)
+    intercept, *weights = (float(f"{weight:.{SAVED_DIGITS}g}") for weight in (fitted.intercept, *fitted.coefficients))
+    store.commit([records], intercept=intercept, weights=dict(zip(traits, weights)), overall_rate=overall_rate)
 
 
 @dataclass(frozen=True)
 class NoShowModel:
-    """A saved model: the regression, and the patients' records that it was trained with."""
+    """A saved model: the regression's weights, and the patients' records that it was trained with."""
 
-    regression: GeneralizedLinearRegressionModel
     records: DataFrame
+    intercept: float
+    weights: dict[str, float]
     overall_rate: float
 
     @classmethod
     def load(cls, store: TableStore) -> NoShowModel:
         saved = store.latest()
-        records = saved.rows("records")
-        regression = GeneralizedLinearRegressionModel.load((store.root / saved.notes["regression"]).path)
-        return cls(regression, records, saved.notes["overall_rate"])
+        return cls(saved.rows("records"), **saved.notes)
 
     def score(self, appointments: DataFrame) -> DataFrame:
         """Add the ``probability`` of a no-show. An unknown patient is taken to be an average one."""
-        described = lookup(appointments, self.records, ["patient_id"]).withColumns(_traits(self.overall_rate))
-        scored = self.regression.transform(described.withColumn("features", _features()))
-        return scored.select(*appointments.columns, F.col("prediction").alias("probability"))
+        terms = (self.weights[name] * value for name, value in _traits(self.overall_rate).items())
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        described = lookup(appointments, self.records, ["patient_id"])
+        return described.select(*appointments.columns, probability.alias("probability"))
 
 
 def _traits(overall_rate: float) -> dict[str, Column]:
-    scheduled, booked = to_clock_time(F.col("scheduled_at")), to_clock_time(F.col("created_at"))
-    lead_days = F.greatest(F.extract(F.lit("DAY"), scheduled - booked), F.lit(0))
-    own_rate = (F.zeroifnull("misses") + PRIOR_VISITS * overall_rate) / (F.zeroifnull("visits") + PRIOR_VISITS)
+    scheduled = F.unix_micros("scheduled_at")
+    clock_angle = 2 * math.pi * F.pmod(scheduled, F.lit(_DAY_MICROS)) / _DAY_MICROS
     return {
-        "lead_days": F.least(lead_days, F.lit(MAX_LEAD_DAYS)).cast("int"),
-        "habit": F.round(own_rate * HABIT_STEPS).cast("int"),
-        "hour": F.hour(scheduled),
-        "weekday": F.weekday(scheduled),
+        "lead_days": F.zeroifnull((scheduled - F.unix_micros("created_at")) / _DAY_MICROS),
+        "habit": (F.zeroifnull("misses") + PRIOR_VISITS * overall_rate) / (F.zeroifnull("visits") + PRIOR_VISITS),
+        "morning": F.sin(clock_angle),
+        "night": F.cos(clock_angle),
+        "weekend": (F.weekday(to_clock_time(F.col("scheduled_at"))) >= 5).cast("double"),
     }
-
-
-def _features() -> Column:
-    indicators = [f"hour = {hour}" for hour in range(24)] + [f"weekday = {day}" for day in range(7)]
-    values = ", ".join(f"double({value})" for value in ("lead_days / 7", "habit", *indicators))
-    return array_to_vector(F.expr(f"array({values})"))
