@@ -1,21 +1,23 @@
 """Filling a test database with stand-in rows, in the same numbers as the real tables have.
 
-Every value follows from a row number or key, so no real data is copied and a rerun gives the same rows.
+Every value follows from a row number, or from a key and a seed, so a rerun gives the same rows.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.hashing import uniform_draw, weighted_choice
+from tablewarden.functions.logic import all_present
 from tablewarden.functions.text import cycle, zero_padded
-from tablewarden.functions.times import instant
+from tablewarden.functions.times import instant, micros
 from tablewarden.operators.census import row_counts
 from tablewarden.operators.combine import lookup
-from tablewarden.operators.ordered import number_rows, page
+from tablewarden.operators.ordered import RunningSum, number_rows, page, scan
+from tablewarden.operators.sampling import draw_from
 from tablewarden.plans.defaults import EXTRACTED_AT
-from tablewarden.schema import TableSpec
+from tablewarden.schema import Database, TableSpec
 from tablewarden.schema.hospital import (
     APPOINTMENTS,
     BEDS,
@@ -29,7 +31,7 @@ from tablewarden.schema.hospital import (
 )
 from tablewarden.sources.extracts import read_database, read_table
 from tablewarden.sources.literals import series
-from tablewarden.workspace import output_store
+from tablewarden.workspace import materialize, output_store
 
 # The values that stand-in rows cycle through, and the chance of each bed status.
 STATUS_CYCLE = ("pending", "done", "done", "done", "cancelled", "no_show")
@@ -39,6 +41,7 @@ BED_STATUS_CHANCES = {"free": 0.60, "occupied": 0.34, "repair": 0.06}
 FIRST_NATIONAL_ID = 10_000_000_000
 MIN_BEDS_PER_DEPARTMENT = 5
 FREE_BED_POOL = 10
+BED_TURNOVER = timedelta(hours=3)
 
 
 def synthesize_patients(
@@ -77,39 +80,49 @@ def synthesize_appointments(
 
 
 def synthesize_treatments(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXTRACTED_AT
+    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXTRACTED_AT, seed: int = 0
 ) -> DataFrame:
-    """Make as many stand-in treatments, over the last 120 days, as there are real ones."""
-    number = F.col("id")
-    treatments = _visits(spark, data_dir, TREATMENTS).withColumns(
-        {
-            "diagnosis": _numbered("diagnosis_", number, 15),
-            "treated_at": _hours_from(now, -(number % 120) * 24),
-            "notes": F.when(number % 4 == 0, "follow-up planned"),
-        }
-    )
-    return _published(TREATMENTS.name, treatments, output)
+    """Make a stand-in for every treatment, with the real mix of diagnoses and times but nobody's real history.
+
+    Patient, doctor, diagnosis and time are each drawn on their own. Without patients or doctors there are no rows.
+    """
+    db = read_database(spark, data_dir, (TREATMENTS, PATIENTS, DOCTORS))
+    real, stand_ins = db[TREATMENTS.name].rows, _with_drawn_people(db, TREATMENTS.name, seed)
+    for name, fallback in {"diagnosis": F.lit("unspecified"), "treated_at": instant(now)}.items():
+        drawn = draw_from(stand_ins, real.where(all_present(name)), "id", {name: F.col(name)}, seed)
+        stand_ins = drawn.withColumn(name, F.coalesce(name, fallback))
+    return _published(TREATMENTS.name, stand_ins.withColumn("notes", F.lit(None).cast("string")), output)
 
 
 def synthesize_stays(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXTRACTED_AT
+    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXTRACTED_AT, seed: int = 0
 ) -> DataFrame:
-    """Make stand-in stays in real free beds, begun in the last 30 days. Every third one has ended.
+    """Make a stand-in for every stay, spread over all free beds so that no two overlap in one.
 
-    There are as many as real stays, less those that find no bed; see :func:`free_bed_pick`.
+    Each lasts as long as a real stay drawn at random. A bed's stays follow one another up to ``now``, and
+    its last is open if the drawn one is. If no bed is free, all beds serve; without beds, patients or
+    doctors there are no rows.
     """
-    number = F.col("id")
-    admitted_hours = -48 * ((number - 1) % 15 + 1)
-    stays = _with_free_bed(_visits(spark, data_dir, STAYS), read_table(spark, data_dir, BEDS).rows).select(
-        "id",
-        "patient_id",
-        "doctor_id",
-        F.col("picked_bed_id").alias("bed_id"),
-        _hours_from(now, admitted_hours).alias("admitted_at"),
-        F.when(number % 3 == 0, _hours_from(now, admitted_hours + 24 * (number % 5 + 1))).alias("discharged_at"),
-        _numbered("care_plan_", number, 5).alias("notes"),
+    db = read_database(spark, data_dir, (STAYS, PATIENTS, DOCTORS, BEDS))
+    beds = db[BEDS.name].rows
+    free = beds.where(F.col("status") == "free")
+    stays = _with_drawn_people(db, STAYS.name, seed)
+    stays = draw_from(stays, beds if free.isEmpty() else free, "id", {"bed_id": F.col("id")}, seed)
+
+    length = F.unix_micros(F.coalesce("discharged_at", instant(now))) - F.unix_micros("admitted_at")
+    modelled = {"length": length, "is_open": F.col("discharged_at").isNull()}
+    stays = draw_from(stays.where(all_present("bed_id")), db[STAYS.name].rows.where(length > 0), "id", modelled, seed)
+    stays = stays.fillna({"length": micros(timedelta(days=1)), "is_open": False})
+    stays = materialize(stays.withColumn("span", F.col("length") + micros(BED_TURNOVER)))
+    admitted = F.unix_micros(instant(now)) - F.col("before_now")
+    has_ended = ~F.col("is_open") | (F.col("before_now") > F.col("span"))
+    placed = scan(stays, ["bed_id"], ["id"], before_now=RunningSum("span")).select(
+        *("id", "patient_id", "doctor_id", "bed_id"),
+        F.timestamp_micros(admitted).alias("admitted_at"),
+        F.when(has_ended, F.timestamp_micros(admitted + F.col("length"))).alias("discharged_at"),
+        F.lit(None).cast("string").alias("notes"),
     )
-    return _published(STAYS.name, stays, output)
+    return _published(STAYS.name, placed, output)
 
 
 def synthesize_beds(spark: SparkSession, data_dir: str, *, output: str | None = None, seed: int = 0) -> DataFrame:
@@ -151,14 +164,18 @@ def synthesize_prescriptions(spark: SparkSession, data_dir: str, *, output: str
 def free_bed_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each stay one of the first ten free beds, chosen by its id. A stay whose pick is absent is left out."""
     db = read_database(spark, data_dir, (STAYS, BEDS))
-    picked = _with_free_bed(db[STAYS.name].rows, db[BEDS.name].rows)
+    free = db[BEDS.name].rows.where(F.col("status") == "free").select(F.col("id").alias("picked_bed_id"), "label")
+    pool = page(free, [F.col("picked_bed_id")], FREE_BED_POOL)
+    picked = db[STAYS.name].rows.join(F.broadcast(pool), F.pmod("id", F.lit(FREE_BED_POOL)) + 1 == F.col("place"))
     return picked.select(F.col("id").alias("stay_id"), "picked_bed_id", "label")
 
 
-def _with_free_bed(rows: DataFrame, beds: DataFrame) -> DataFrame:
-    free = beds.where(F.col("status") == "free").select(F.col("id").alias("picked_bed_id"), "label")
-    pool = page(free, [F.col("picked_bed_id")], FREE_BED_POOL)
-    return rows.join(F.broadcast(pool), F.pmod("id", F.lit(FREE_BED_POOL)) + 1 == F.col("place"))
+def _with_drawn_people(db: Database, name: str, seed: int) -> DataFrame:
+    """The table's ids, each with an existing patient and doctor drawn at random."""
+    rows = db[name].rows.select("id")
+    for parent, column in ((PATIENTS, "patient_id"), (DOCTORS, "doctor_id")):
+        rows = draw_from(rows, db[parent.name].rows, "id", {column: F.col("id")}, seed).where(all_present(column))
+    return rows
 
 
 def _visits(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -30,19 +30,6 @@ SELECT *, {NOW} + to_hours(id % 8 - 24 * (id % 90)) AS scheduled_at,
 FROM {_visits("appointments")}
 """
 
-SYNTHESIZE_TREATMENTS = f"""
-SELECT *, 'diagnosis_' || (id % 15 + 1) AS diagnosis, {NOW} - to_hours(24 * (id % 120)) AS treated_at,
-       CASE WHEN id % 4 = 0 THEN 'follow-up planned' END AS notes
-FROM {_visits("treatments")}
-"""
-
-SYNTHESIZE_STAYS = f"""
-SELECT v.*, b.id AS bed_id, {NOW} - to_hours(48 * ((v.id - 1) % 15 + 1)) AS admitted_at,
-       CASE WHEN v.id % 3 = 0 THEN admitted_at + to_hours(24 * (v.id % 5 + 1)) END AS discharged_at,
-       'care_plan_' || (v.id % 5 + 1) AS notes
-FROM {_visits("stays")} v JOIN {_FREE_BEDS} b ON b.place = v.id % 10
-"""
-
 # The stand-in beds without their random statuses.
 BED_LAYOUT = """
 WITH share AS (SELECT greatest(5, (SELECT count(*) FROM beds) // greatest(1, count(*))) FROM departments),

@@ -1,5 +1,6 @@
 """Tiny databases whose results were worked out by hand. All names and passwords are made up for the tests."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -9,23 +10,29 @@ from tablewarden.functions.times import micros
 from tablewarden.operators.lineage import find_family
 from tablewarden.plans import backups, encryption, hospital_reports, logins, quality, seeding, writes
 from tablewarden.schema import company, hospital
-from tablewarden.sources.extracts import read_database
+from tablewarden.sources.extracts import read_database, read_table
 from tests.helpers import T0, bag, column, records, rows
-from tests.odd_extract import write_table
+from tests.odd_extract import TICK, write_table
+
+WEEK = timedelta(days=7)
 
 
 @pytest.fixture(scope="module")
 def small_hospital(spark, tmp_path_factory):
-    """Stand-in rows for 12 doctors, 50 patients, 120 appointments, 15 stays and 80 treatments."""
+    """12 doctors, 50 stand-in patients with 120 appointments, and 4 stays and 4 treatments written by hand."""
     folder = str(tmp_path_factory.mktemp("hospital"))
     write_table(folder, hospital.DEPARTMENTS, [{"id": n} for n in range(1, 11)])
     write_table(folder, hospital.DOCTORS, [{"id": n, "department_id": 1} for n in range(1, 13)])
     write_table(folder, hospital.BEDS, [{"id": n, "department_id": 2, "status": "free"} for n in range(1, 51)])
+    visits = [{"id": n, "patient_id": patient, "doctor_id": 1} for n, patient in enumerate((5, 6, 10, 10), 1)]
+    began = [T0 - ago for ago in (timedelta(hours=5), WEEK, WEEK + TICK, 3 * WEEK)]
+    stays = [{**visit, "bed_id": visit["id"], "admitted_at": at} for visit, at in zip(visits, began)]
+    stays[2]["discharged_at"] = T0
+    write_table(folder, hospital.STAYS, stays)
+    write_table(folder, hospital.TREATMENTS, [{**visit, "treated_at": at} for visit, at in zip(visits, began)])
     for spec, size, synthesize in [
         (hospital.PATIENTS, 50, seeding.synthesize_patients),
         (hospital.APPOINTMENTS, 120, seeding.synthesize_appointments),
-        (hospital.STAYS, 15, seeding.synthesize_stays),
-        (hospital.TREATMENTS, 80, seeding.synthesize_treatments),
         (hospital.PRESCRIPTIONS, 0, seeding.synthesize_prescriptions),
     ]:
         write_table(folder, spec, [{"id": n} for n in range(size)])
@@ -41,18 +48,33 @@ def counts_by(frame, name):
 def test_stand_in_rows_refer_to_each_other(spark, small_hospital):
     assert quality.check_foreign_keys(spark, small_hospital).isEmpty()
     assert quality.check_rules(spark, small_hospital).isEmpty()
-    assert sum(column(backups.full_backup(spark, small_hospital), "row_count")) == 411
+    assert sum(column(backups.full_backup(spark, small_hospital), "row_count")) == 254
+
+
+def test_stand_in_stays_and_treatments_are_complete_and_break_no_rule(spark, data_dir, tmp_path):
+    folder = str(shutil.copytree(data_dir, tmp_path / "copy", copy_function=shutil.copyfile))
+    jobs = {hospital.STAYS: seeding.synthesize_stays, hospital.TREATMENTS: seeding.synthesize_treatments}
+    for spec, synthesize in jobs.items():
+        made = synthesize(spark, data_dir)
+        assert column(made, "id") == column(read_table(spark, data_dir, spec).rows, "id")
+        write_table(folder, spec, records(made))
+    assert hospital_reports.bed_double_bookings(spark, folder).isEmpty()
+    for check in (quality.check_foreign_keys, quality.check_rules, quality.check_columns):
+        assert check(spark, folder).where("table_name IN ('stays', 'treatments')").isEmpty()
+    db = read_database(spark, folder, hospital.HOSPITAL)
+    used, free = set(column(db["stays"].rows, "bed_id")), set(column(db["beds"].rows.where("status = 'free'"), "id"))
+    assert used <= free and len(used) > 0.8 * len(free)
 
 
-def test_two_in_three_stays_are_open_and_one_appointment_is_today(spark, small_hospital):
+def test_three_stays_are_open_and_one_appointment_is_today(spark, small_hospital):
     elapsed = hospital_reports.active_stays(spark, small_hospital).select("stay_id", "elapsed_micros")
-    assert dict(rows(elapsed)) == {n: micros(timedelta(days=2 * n)) for n in range(1, 16) if n % 3}
+    assert dict(rows(elapsed)) == {1: micros(timedelta(hours=5)), 2: micros(WEEK), 4: micros(3 * WEEK)}
     assert column(hospital_reports.day_schedule(spark, small_hospital), "id") == [90]
 
 
 def test_the_last_week_includes_the_row_on_its_boundary(spark, small_hospital):
     recent = backups.differential_backup(spark, small_hospital)
-    assert counts_by(recent, "table_name") == {"appointments": 120, "treatments": 7, "stays": 3}
+    assert counts_by(recent, "table_name") == {"appointments": 120, "treatments": 2, "stays": 2}
 
 
 def test_all_pending_appointments_but_todays_are_overdue(spark, small_hospital):
@@ -63,7 +85,7 @@ def test_all_pending_appointments_but_todays_are_overdue(spark, small_hospital):
 def test_purging_every_fifth_patient(spark, small_hospital):
     db = read_database(spark, small_hospital, hospital.HOSPITAL)
     purged = counts_by(find_family(db, db["patients"].where(F.col("id") % 5 == 0)).members, "table_name")
-    assert purged == {"patients": 10, "appointments": 24, "stays": 3, "treatments": 16, "prescriptions": 15}
+    assert purged == {"patients": 10, "appointments": 24, "stays": 3, "treatments": 3, "prescriptions": 3}
 
 
 def test_a_raise_is_exact_to_the_cent(spark, tmp_path):
