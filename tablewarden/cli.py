@@ -99,6 +99,7 @@ _OPTION_FORMS: dict[Any, dict[str, Any]] = {
     timedelta: {"type": minutes, "metavar": "MINUTES"},
     bytes: {"type": key_file, "metavar": "KEY_FILE"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
 }
 
 

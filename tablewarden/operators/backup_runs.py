@@ -5,17 +5,26 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime, timedelta, timezone
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.concurrency import map_together, run_together
 from tablewarden.errors import VerificationFailed, WriteRefused
+from tablewarden.functions.hashing import fingerprint
 from tablewarden.functions.times import instant
 from tablewarden.operators.diff import diff_databases
-from tablewarden.operators.integrity import damaged_tables
-from tablewarden.operators.replay import entries_after, entries_through, positions_at, replay
-from tablewarden.schema import Database, Table
+from tablewarden.operators.integrity import damaged_tables, require_intact
+from tablewarden.operators.replay import (
+    distinct_entries,
+    entries_after,
+    entries_through,
+    log_digest,
+    positions_at,
+    replay,
+)
+from tablewarden.schema import Database, Table, View
 from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.sources.backups import Backup, BackupWriter, is_finished, take_backup
 from tablewarden.sources.daily_log import DailyLog
@@ -32,7 +41,14 @@ logger = logging.getLogger(__name__)
 
 
 def run_scheduled_backup(
-    db: Database, log: DataFrame, root: Location, name: str, taken_at: datetime, *, max_tables: int | None = None
+    db: Database,
+    log: DataFrame,
+    root: Location,
+    name: str,
+    taken_at: datetime,
+    *,
+    views: Mapping[str, View] | None = None,
+    max_tables: int | None = None,
 ) -> Backup | None:
     """Take or resume a named backup of the tables' state at a time, and read it back before it counts.
 
@@ -49,7 +65,7 @@ def run_scheduled_backup(
 
     record("started")
     try:
-        backup = _resume(db, log, BackupWriter(root, taken_at, name=name), max_tables)
+        backup = _resume(db, log, BackupWriter(root, taken_at, name=name), views, max_tables)
     except Exception as error:
         record("failed", error=str(error))
         raise
@@ -86,17 +102,23 @@ def take_hourly_backup(
 
 def take_differential(full: Backup, db: Database, root: Location, taken_at: datetime) -> Backup:
     """Back up only what was inserted, changed or deleted in ``db`` since the full backup."""
-    differences = diff_databases(full.database(*db.names), db)
-    changes = [Table.of(DIFFERENCES, differences.select("row_id", "table_name", "operation", "new_data"))]
+    require_intact(full, *db.names)
+    changes = [differences_between(full.database(*db.names), db)]
     return take_backup(changes, root, taken_at, "differential", base_id=full.backup_id, covers=db.names)
 
 
+def differences_between(old: Database, new: Database) -> Table:
+    """What a backup must hold to get from one state to the other."""
+    return Table.of(DIFFERENCES, diff_databases(old, new).select("row_id", "table_name", "operation", "new_data"))
+
+
 def take_increment(
     full: Backup, log: DataFrame, root: Location, taken_at: datetime, after: int | None, through: int
 ) -> Backup:
     """Back up the entries above ``after`` and up to ``through``. A chain starts at the full backup's position."""
-    entries = Table(CHANGE_LOG, entries_through(entries_after(log, after), through), has_copies=True)
-    return take_backup([entries], root, taken_at, "increment", base_id=full.backup_id, after=after, through=through)
+    entries = Table(CHANGE_LOG, distinct_entries(entries_through(entries_after(log, after), through)))
+    span = {"after": after, "through": through, "entries_before": log_digest(entries_through(log, after))[0]}
+    return take_backup([entries], root, taken_at, "increment", base_id=full.backup_id, **span)
 
 
 class LogArchive:
@@ -107,27 +129,33 @@ class LogArchive:
         self._journal = Journal(root / "runs")
 
     def run(self, log: DataFrame) -> dict[str, int | None]:
-        """Copy the entries that are not archived yet, even late ones, and record what was copied."""
-        # Positions alone show where the news begin, so the images of the long-archived past are never read.
-        unseen = log.select("seq").distinct().join(self.entries.read(), "seq", "left_anti")
-        (first_unseen,) = unseen.agg(F.min("seq")).first()
-        appended = self.entries.append_unseen(log.where(F.col("seq") >= first_unseen))
-        summary = {
-            "run_no": self._journal.last_number() + 1,
-            **asdict(appended),
-            "archived_total": self.entries.read().count(),
-        }
-        self._journal.append(summary)
+        """Copy the entries that are not archived yet, even late ones, and record what was copied.
+
+        Each run records a digest of the positions that it saw per day. Only days whose digest has
+        changed since are compared with the archive, so a run without news reads no archived entry.
+        """
+        run_no = self._journal.last_number() + 1
+        before = self._journal.read(run_no - 1) if run_no > 1 else {}
+        seen, archived = before.get("seen_by_day", {}), before.get("archived_by_day", {})
+        digests = log.groupBy(self.entries.day).agg(fingerprint(F.xxhash64("seq"))).collect()
+        changed = {day: digest for day, digest in digests if seen.get(str(day)) != digest}
+        appended = self.entries.append_unseen(log.where(self.entries.day.isin(list(changed))), list(changed))
+        archived |= {str(day): count for day, count in self.entries.count_by_day(changed).items()}
+        summary = {"run_no": run_no, **asdict(appended), "archived_total": sum(archived.values())}
+        seen |= {str(day): digest for day, digest in changed.items()}
+        self._journal.append({**summary, "seen_by_day": seen, "archived_by_day": archived}, after=run_no - 1)
         return summary
 
     def runs(self) -> DataFrame:
         return self._journal.read_all(_ARCHIVE_RUNS)
 
 
-def _resume(db: Database, log: DataFrame, writer: BackupWriter, max_tables: int | None) -> Backup | None:
+def _resume(
+    db: Database, log: DataFrame, writer: BackupWriter, views: Mapping[str, View] | None, max_tables: int | None
+) -> Backup | None:
     progress = writer.store.latest()
     taken_at = writer.taken_at.isoformat()
-    state = progress.notes or {"taken_at": taken_at, "log_position": positions_at(log, [writer.taken_at])[0]}
+    state = progress.notes or {"taken_at": taken_at, **_log_state(log, writer.taken_at)}
     if state["taken_at"] != taken_at:
         raise WriteRefused(f"{writer.folder} was begun for {state['taken_at']}, not for {taken_at}")
     if is_finished(writer.folder):
@@ -152,4 +180,10 @@ def _resume(db: Database, log: DataFrame, writer: BackupWriter, max_tables: int
     if damaged:
         writer.store.commit(forget=damaged, **state)
         raise VerificationFailed(f"{writer.folder} does not read back as written: {damaged}")
-    return writer.finish([copied[name] for name in db.names], log_position=state["log_position"])
+    return writer.finish([copied[name] for name in db.names], views, **state)
+
+
+def _log_state(log: DataFrame, time: datetime) -> dict[str, Any]:
+    """Which entries a backup of the state at ``time`` reflects."""
+    (position,) = positions_at(log, [time])
+    return {"log_position": position, "log_digest": log_digest(entries_through(log, position))}

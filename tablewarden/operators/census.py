@@ -47,5 +47,8 @@ def require_counts(expected: Mapping[str, int], tables: Iterable[Table]) -> None
 
 def reconcile(expected: Iterable[Table], actual: Iterable[Table]) -> DataFrame:
     """Both counts per table and whether they agree. A table that one side lacks does not."""
-    counts = census(expected=expected, actual=actual)
+    return with_matches(census(expected=expected, actual=actual))
+
+
+def with_matches(counts: DataFrame) -> DataFrame:
     return counts.withColumn("matches", is_true(F.col("expected") == F.col("actual")))

@@ -1,16 +1,21 @@
 """Checking stored backups against their manifests, and restored tables against their sources."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.concurrency import run_together
+from tablewarden.errors import VerificationFailed
 from tablewarden.functions.hashing import fingerprint, row_hash
 from tablewarden.operators.census import census
 from tablewarden.operators.combine import union_all
 from tablewarden.operators.diff import diff_bags, row_hashes
 from tablewarden.operators.validation import CHECK, breaks_any, orphans, row_rules
 from tablewarden.schema import Database, Table
+from tablewarden.sources.backups import Backup
 from tablewarden.sources.files import Location
 from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.store import StoredTable
@@ -19,7 +24,9 @@ OK = "ok"
 PASS = "pass"
 FAIL = "fail"
 
-View = Callable[[Database], DataFrame]
+KEY_BUCKETS = 1 << 16
+
+Result = TypeVar("Result")
 
 
 def check_integrity(root: Location, tables: Iterable[StoredTable]) -> DataFrame:
@@ -64,19 +71,38 @@ def damaged_tables(root: Location, tables: Iterable[StoredTable]) -> dict[str, s
     return {row.table_name: row.verdict for row in damaged.collect()}
 
 
+def require_intact(backup: Backup, *names: str) -> None:
+    """Fail unless the named tables of the backup, or all, still have their recorded counts and fingerprints."""
+    tables = [table for name, table in backup.tables.items() if name in names or not names]
+    if damaged := damaged_tables(backup.root, tables):
+        raise VerificationFailed(f"{backup.name} is damaged: {damaged}")
+
+
+def while_verifying(work: Callable[[], Result], backups: Sequence[Backup], *names: str) -> Result:
+    """The result of ``work``, which reads the backups but publishes nothing, provided that they are intact.
+
+    ``names`` narrows the check of the first backup. Damage is reported ahead of any error that it caused.
+    """
+    first, *others = backups
+    checks = [partial(require_intact, first, *names), *(partial(require_intact, other) for other in others)]
+    return run_together(first.root.spark, *checks, work)[-1]
+
+
 def check_restored(
     source: Database,
     restored: Database,
     *,
+    measured: Mapping[str, StoredTable] | None = None,
     foreign_keys: Iterable[str] = (),
     domains: Iterable[str] = (),
-    views: Mapping[str, View] | None = None,
+    views: Mapping[str, Callable[[Database], DataFrame]] | None = None,
 ) -> DataFrame:
     """Test a restored copy: ``check_name``, ``target``, ``expected``, ``actual`` and ``status`` per check.
 
-    Every table's row count and content are compared with the source. ``foreign_keys`` and
-    ``domains`` name columns, as ``table.column``, in which the copy must have no orphan and no value
-    outside its check. Each view must give as many rows on the copy as on the source.
+    Every table's row count and fingerprint are compared with the source's, which ``measured`` holds if
+    the source was just backed up. Rows are compared only in tables, and key buckets, where these
+    differ. ``foreign_keys`` and ``domains`` name columns, as ``table.column``, in which the copy must have
+    no orphan and no value outside its check. Each view must give as many rows on the copy as on the source.
     """
     expected, actual = [], []
 
@@ -85,8 +111,6 @@ def check_restored(
         if wanted is not None:
             expected.append(Table.of(f"{check} {target}", wanted))
 
-    for table in restored:
-        compare("row_count", table.name, source[table.name].rows, table.rows)
     keys = {f"{key.table}.{key.column}": key for key in restored.foreign_keys}
     for target in foreign_keys:
         compare("orphans", target, None, orphans(restored, keys[target], include_null=True).rows)
@@ -97,21 +121,39 @@ def check_restored(
     for name, view in (views or {}).items():
         compare("view", name, view(source), view(restored))
 
-    label = F.split("table_name", " ", 2)
-    counted = census(expected=expected, actual=actual).select(
-        label[0].alias("check_name"), label[1].alias("target"), "expected", "actual"
-    )
-    unmatched = diff_bags(row_hashes(source), row_hashes(restored)).select(
-        F.lit("content").alias("check_name"), F.col("table_name").alias("target"), F.col("copies").alias("actual")
-    )
-    known = literal_rows(
+    def digests_of_source() -> dict[str, tuple[int, str]]:
+        if measured is None:
+            return _digests(source)
+        return {name: (table.stats["row_count"], table.stats["fingerprint"]) for name, table in measured.items()}
+
+    wanted, found, counts = run_together(
         source.spark,
-        [("tables", "backup", len(source), len(restored)), *(("content", name, 0, 0) for name in source.names)],
-        "check_name string, target string, expected bigint, actual bigint",
-    )
-    return (
-        union_all([known, counted, unmatched])
-        .groupBy("check_name", "target")
-        .agg(F.coalesce(F.sum("expected"), F.lit(0)).alias("expected"), F.sum("actual").alias("actual"))
-        .withColumn("status", F.when(F.col("expected") == F.col("actual"), PASS).otherwise(FAIL))
+        digests_of_source,
+        partial(_digests, restored),
+        lambda: census(expected=expected, actual=actual).collect() if actual else [],
     )
+    checks = [("tables", "backup", len(source), len(restored))]
+    checks += [(*row.table_name.split(" ", 1), row.expected or 0, row.actual) for row in counts]
+    checks += [("row_count", name, wanted[name][0], found[name][0]) for name in restored.names]
+    for table in source:
+        copy = restored[table.name] if table.name in restored else table.where(F.lit(False))
+        unmatched = 0 if wanted[table.name] == found.get(table.name) else _unmatched_rows(table, copy)
+        checks.append(("content", table.name, 0, unmatched))
+    report = literal_rows(source.spark, checks, "check_name string, target string, expected bigint, actual bigint")
+    return report.withColumn("status", F.when(F.col("expected") == F.col("actual"), PASS).otherwise(FAIL))
+
+
+def _digests(db: Database) -> dict[str, tuple[int, str]]:
+    """Each table's row count and fingerprint."""
+    measured = row_hashes(db).groupBy("table_name").agg(F.count(F.lit(1)), fingerprint(F.col("row_hash"))).collect()
+    return dict.fromkeys(db.names, (0, "0")) | {name: (count, digest) for name, count, digest in measured}
+
+
+def _unmatched_rows(source: Table, copy: Table) -> int:
+    """How many rows on either side lack an equal counterpart."""
+    bucket = F.pmod(F.xxhash64("row_id"), F.lit(KEY_BUCKETS))
+    sides = [row_hashes([table]).withColumn("bucket", bucket) for table in (source, copy)]
+    digests = (side.groupBy("bucket").agg(fingerprint(F.col("row_hash")).alias("digest")) for side in sides)
+    differing = F.broadcast(diff_bags(*digests).select("bucket"))
+    unmatched = diff_bags(*(side.join(differing, "bucket", "left_semi") for side in sides))
+    return unmatched.agg(F.sum("copies")).first()[0] or 0

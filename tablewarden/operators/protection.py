@@ -1,6 +1,6 @@
 """Keeping sensitive columns out of stored tables in plain form."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from typing import Any
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.crypto import Cipher
+from tablewarden.functions.images import whole_or_null
 from tablewarden.functions.logic import any_of
+from tablewarden.functions.members import redact
 from tablewarden.functions.passwords import DEFAULT_COST, password_hash
 from tablewarden.operators.access import EXECUTE, Grants
-from tablewarden.schema import Table
+from tablewarden.schema import Table, TableSpec
 from tablewarden.session import task_count
 from tablewarden.sources.store import Manifest, TableStore
 
@@ -71,6 +73,20 @@ def protect(table: Table, cipher: Cipher, hash_cost: int = DEFAULT_COST) -> Tabl
     return encrypt_columns(hash_password_column(drop_transient_columns(table), hash_cost), cipher)
 
 
+def redact_entries(entries: DataFrame, specs: Iterable[TableSpec], *more_images: str) -> DataFrame:
+    """Blank the values of the tables' protected columns in the images of log entries.
+
+    An image of such a table that is not whole becomes null, since nobody can tell what it holds.
+    """
+    sensitive = [spec for spec in specs if spec.protected()]
+    names = [name for spec in sensitive for name in spec.protected()]
+    is_sensitive = F.col("table_name").isin([spec.name for spec in sensitive])
+    for image in ("old_data", "new_data", *more_images) if sensitive else ():
+        for step in (whole_or_null(F.col(image)), redact(F.col(image), names)):
+            entries = entries.withColumn(image, F.when(is_sensitive, step).otherwise(F.col(image)))
+    return entries
+
+
 def spread_for_hashing(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows evenly to all cores. Spark sizes tasks by bytes, which says nothing about a slow hash."""
     # By the bare key, Spark would reuse an earlier shuffle on it, which it may merge into one task.

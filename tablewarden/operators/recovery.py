@@ -11,19 +11,59 @@ from tablewarden.concurrency import run_together
 from tablewarden.errors import MissingData, RecoveryRefused, WriteRefused
 from tablewarden.functions.times import naive_utc
 from tablewarden.operators.census import require_counts
+from tablewarden.operators.combine import lookup
+from tablewarden.operators.integrity import while_verifying
 from tablewarden.operators.replay import (
     NetChanges,
+    distinct_entries,
     entries_after,
+    entries_for,
     entries_through,
     last_position,
+    log_digest,
     positions_at,
     row_counts_at,
     whole_batches_through,
 )
+from tablewarden.operators.taint import trace_taint
+from tablewarden.operators.validation import missing_parents
+from tablewarden.schema import Table
+from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.sources.backups import Backup
 from tablewarden.sources.files import Location
 from tablewarden.sources.journal import Journal
-from tablewarden.sources.store import Manifest, TableStore
+from tablewarden.sources.store import Manifest, StoredTable, TableStore
+from tablewarden.workspace import release
+
+
+def stage_recovery(base: Backup, entries: DataFrame, store: TableStore, *names: str) -> list[StoredTable]:
+    """Stage the named tables, or all, after the ``entries`` that the base lacks, and last the unusable entries.
+
+    A base that no longer has its recorded counts and fingerprints is refused.
+    """
+
+    def replayed() -> list[StoredTable]:
+        db = base.database(*names)
+        changes = NetChanges(entries_to_replay(base, entries), db.names)
+        return store.stage_all([*changes.applied_to(db), changes.unusable()])
+
+    return while_verifying(replayed, [base], *names)
+
+
+def entries_to_replay(base: Backup, log: DataFrame) -> DataFrame:
+    """The entries after the base's position, or all if some below it arrived after the base was taken.
+
+    Replaying from the start is safe, since each row's highest entry wins. A log that has only a part
+    of the earlier entries is refused: a late one among them could overwrite a newer one that it lacks.
+    """
+    if base.log_position is None:
+        return log
+    digest, recorded = log_digest(entries_through(log, base.log_position)), base.notes.get("log_digest", [0, "0"])
+    if digest == recorded or digest[0] == 0:
+        return entries_after(log, base.log_position)
+    if digest[0] < recorded[0]:
+        raise RecoveryRefused(f"the log must hold all or none of the entries that {base.name} already reflects")
+    return log
 
 
 def recover_with(
@@ -31,20 +71,23 @@ def recover_with(
     entries: DataFrame,
     store: TableStore,
     *names: str,
+    last_seq: int | None = None,
     expected_counts: Mapping[str, int] | None = None,
 ) -> Manifest:
-    """Publish the named tables, or all, after replaying the ``entries`` that the base backup lacks.
+    """Publish what :func:`stage_recovery` stages, with the position reached as the note ``last_seq``.
 
-    The unusable entries are published beside them, and the note ``last_seq`` records the position
-    reached. Nothing is published if the tables do not have the ``expected_counts``.
+    A caller that knows that position saves a pass over the log by giving it. Nothing is published if
+    the tables do not have the ``expected_counts``.
     """
-    db, entries = base.database(*names), entries_after(entries, base.log_position)
-    changes, last_seq = run_together(store.spark, lambda: NetChanges(entries, db.names), lambda: last_position(entries))
-    *tables, skipped = store.stage_all([*changes.applied_to(db), changes.unusable()])
+    (*tables, skipped), reached = run_together(
+        store.spark,
+        lambda: stage_recovery(base, entries, store, *names),
+        lambda: last_position(entries) if last_seq is None else last_seq,
+    )
     if expected_counts is not None:
         require_counts(expected_counts, store.open_all(tables))
-    reached = base.log_position if last_seq is None else last_seq
-    return store.commit([*tables, skipped], restored_from=base.backup_id, last_seq=reached)
+    reached = base.log_position if reached is None else reached
+    return store.commit([*tables, skipped], views=base.views, restored_from=base.backup_id, last_seq=reached)
 
 
 def recover_to_time(
@@ -54,7 +97,9 @@ def recover_to_time(
     if naive_utc(target) < base.taken_at:
         raise RecoveryRefused(f"{base.name} was taken at {base.taken_at}, after the target {target}")
     (position,) = positions_at(log, [target], inclusive=inclusive)
-    return recover_with(base, entries_through(log, position), store, *names)
+    if position is not None:
+        _require_not_behind(base, position)
+    return recover_with(base, entries_through(log, position), store, *names, last_seq=position)
 
 
 def recover_to_position(base: Backup, log: DataFrame, position: int | None, store: TableStore, *names: str) -> Manifest:
@@ -63,6 +108,26 @@ def recover_to_position(base: Backup, log: DataFrame, position: int | None, stor
     return recover_with(base, whole_batches_through(log, position), store, *names)
 
 
+def recover_without(base: Backup, log: DataFrame, writer: str, store: TableStore) -> Manifest:
+    """Recover to the end of the log, leaving out the batches of ``writer`` and all that built on them.
+
+    Their entries are published for review as ``tainted_entries``, beside the other ``unusable_entries``
+    and the ``orphans`` that leaving them out has left.
+    """
+    tainted = trace_taint(log, writer)
+    spoiled = entries_for(lookup(log, tainted, ["batch_id"], "left_semi"), *base.tables)
+    if not entries_through(spoiled, base.log_position).isEmpty():
+        raise RecoveryRefused(f"{base.name} already holds writes that go back to {writer}")
+    (*tables, skipped), set_aside = run_together(
+        store.spark,
+        lambda: stage_recovery(base, lookup(log, tainted, ["batch_id"], "left_anti"), store),
+        lambda: store.stage(Table(CHANGE_LOG.renamed("tainted_entries"), distinct_entries(spoiled))),
+    )
+    release(tainted)
+    orphans = store.stage(Table.of("orphans", missing_parents(store.open_all(tables))))
+    return store.commit([*tables, skipped, set_aside, orphans], views=base.views, restored_from=base.backup_id)
+
+
 @dataclass(frozen=True)
 class RestorePoint:
     """A named log position, and how many rows each table had there."""
@@ -87,7 +152,8 @@ class RestorePoints:
         positions = positions_at(log, list(times.values()))
         for position in positions:
             _require_not_behind(base, position)
-        counts = row_counts_at(base.database(), entries_after(log, base.log_position), positions)
+        entries = entries_to_replay(base, log)
+        counts = while_verifying(lambda: row_counts_at(base.database(), entries, positions), [base])
         for (name, time), position, counted in zip(times.items(), positions, counts):
             self._journal.append(asdict(RestorePoint(name, naive_utc(time).isoformat(), position, counted)))
 
@@ -99,7 +165,8 @@ class RestorePoints:
         point = points[name]
         _require_not_behind(base, point.point_seq)
         entries = entries_through(log, point.point_seq)
-        return recover_with(base, entries, store, *point.row_counts, expected_counts=point.row_counts)
+        counts = point.row_counts
+        return recover_with(base, entries, store, *counts, last_seq=point.point_seq, expected_counts=counts)
 
     def baselines(self) -> DataFrame:
         """``point_name``, ``point_seq``, ``table_name`` and ``baseline_rows`` as recorded."""

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.hashing import fingerprint
 from tablewarden.functions.images import is_object, parse_image, typed_fields
 from tablewarden.functions.times import clock_time
 from tablewarden.operators.combine import last_per_key, lookup, union_all
@@ -20,6 +21,7 @@ from tablewarden.workspace import materialize
 
 LAST_SEQ = ColumnSpec("last_seq", "bigint")
 UNUSABLE_ENTRIES = CHANGE_LOG.renamed("unusable_entries")
+END_OF_LOG = 2**63 - 1
 
 _BEFORE_THE_LOG = -(2**63)
 
@@ -148,6 +150,12 @@ def last_position(log: DataFrame) -> int | None:
     return log.agg(F.max("seq")).first()[0]
 
 
+def log_digest(entries: DataFrame) -> list[int | str]:
+    """The number of distinct entries and a fingerprint of their positions, to notice late arrivals by."""
+    positions = entries.select("seq").distinct()
+    return list(positions.agg(F.count(F.lit(1)), fingerprint(F.xxhash64("seq"))).first())
+
+
 def state_at(db: Database, log: DataFrame, time: datetime) -> Database:
     """The tables as they stood at ``time``; see :func:`positions_at`."""
     (position,) = positions_at(log, [time])

@@ -1,36 +1,48 @@
-"""Putting backed-up tables and rows back into a published database."""
+"""Putting backed-up tables and rows back into a published database.
+
+Every restore holds what it read against the backup's recorded counts and fingerprints before it
+publishes anything.
+"""
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+from tablewarden.concurrency import map_together
 from tablewarden.errors import RecoveryRefused, VerificationFailed
 from tablewarden.operators.backup_runs import DIFFERENCES
-from tablewarden.operators.census import require_counts
 from tablewarden.operators.combine import lookup, union_all
+from tablewarden.operators.integrity import require_intact, while_verifying
 from tablewarden.operators.lineage import find_family
 from tablewarden.operators.recovery import recover_with
 from tablewarden.operators.replay import apply_changes, entries_through
-from tablewarden.schema import Database, Table
+from tablewarden.schema import Database, Table, View
 from tablewarden.schema.change_log import CHANGE_LOG
-from tablewarden.sources.backups import Backup
+from tablewarden.sources.backups import Backup, content_measures
 from tablewarden.sources.store import Manifest, StoredTable, TableStore
 
 
 def restore_tables(backup: Backup, store: TableStore, *names: str) -> Manifest:
-    """Publish the named tables, or all, exactly as backed up. Other tables of the store stay."""
-    return store.commit(replace=_stage_copies(backup, store, names), restored_from=backup.backup_id)
+    """Publish the named tables, or all, exactly as backed up, and the views on them. Other tables stay."""
+    copies = _stage_copies(backup, store, names)
+    return store.commit(replace=copies, views=_views_on(backup, names), restored_from=backup.backup_id)
 
 
 def restore_schemas(backup: Backup, store: TableStore, *names: str) -> Manifest:
-    """Publish the named tables with their columns and rules but no rows."""
+    """Publish the named tables, or all, with their columns, rules and views but no rows."""
+    require_intact(backup, *names)
     empty = [StoredTable(table.spec) for table in backup.database(*names)]
-    return store.commit(replace=empty, restored_from=backup.backup_id)
+    return store.commit(replace=empty, views=_views_on(backup, names), restored_from=backup.backup_id)
 
 
 def restore_data(backup: Backup, store: TableStore, *names: str) -> Manifest:
-    """Append the backed-up rows, with their keys, to tables that already exist."""
-    absent = set(names or backup.tables) - set(store.latest().tables)
-    if absent:
-        raise RecoveryRefused(f"restore the schemas of {sorted(absent)} before their data")
+    """Append the backed-up rows, with their keys, to tables that already exist with the same schema."""
+    declared = {name: table.spec for name, table in store.latest().tables.items()}
+    wanted = {name: table.spec for name, table in backup.tables.items() if name in names or not names}
+    unfit = sorted(name for name, spec in wanted.items() if declared.get(name) != spec)
+    if unfit:
+        raise RecoveryRefused(f"{unfit} are missing or have another schema; restore the schemas before the data")
     return store.commit(append=_stage_copies(backup, store, names), restored_from=backup.backup_id)
 
 
@@ -46,7 +58,10 @@ def restore_lost_rows(backup: Backup, store: TableStore, name: str) -> Database:
 
     A row that is still present is never overwritten, so a second run copies nothing.
     """
-    saved, live = backup.database(), store.latest().database()
+    live = store.latest().database()
+    related = [member for member in live.with_dependents(name) if member in backup.tables]
+    require_intact(backup, *related)
+    saved = backup.database(*related)
     family = find_family(saved, _absent_from(live[name], saved[name]))
     lost = [_absent_from(live[member], family.included(member)).distinct() for member in family.table_names]
     staged = store.stage_all(lost)
@@ -61,34 +76,57 @@ def restore_lost_rows(backup: Backup, store: TableStore, name: str) -> Database:
 def restore_with_differential(full: Backup, differential: Backup, store: TableStore) -> Manifest:
     """Publish the tables as they were when the differential was taken."""
     _require_base(full, differential)
-    changes = differential.rows(DIFFERENCES)
-    tables = [apply_changes(table, changes) for table in full.database(*differential.notes["covers"])]
-    return store.publish(*tables, restored_from=differential.backup_id)
+    covers = differential.notes["covers"]
+
+    def merged() -> list[StoredTable]:
+        changes = differential.rows(DIFFERENCES)
+        return store.stage_all(apply_changes(table, changes) for table in full.database(*covers))
+
+    tables = while_verifying(merged, [full, differential], *covers)
+    return store.commit(tables, views=_views_on(full, covers), restored_from=differential.backup_id)
 
 
 def restore_with_increments(
     full: Backup, increments: Sequence[Backup], store: TableStore, *names: str, through: int
 ) -> Manifest:
-    """Publish the tables at log position ``through``, provided that the increments reach it without a hole."""
-    chain, reached = [], full.log_position
+    """Publish the tables at log position ``through``, provided that the increments reach it without a hole.
+
+    An entry that arrived only after the increment for its position was taken is such a hole.
+    """
+    chain, reached, held = [], full.log_position, full.notes.get("log_digest", [0])[0]
     for increment in sorted(increments, key=lambda increment: increment.notes["through"]):
         _require_base(full, increment)
         if increment.notes["after"] != reached:
             break
-        chain.append(increment.rows(CHANGE_LOG.name))
-        reached = increment.notes["through"]
+        if increment.notes["entries_before"] > held:
+            raise RecoveryRefused(f"entries up to position {reached} arrived late and are missing from the chain")
+        chain.append(increment)
+        reached, held = increment.notes["through"], held + increment.row_count(CHANGE_LOG.name)
     if not chain or reached < through:
         raise RecoveryRefused(f"the increment after position {reached} is missing, so {through} cannot be reached")
-    return recover_with(full, entries_through(union_all(chain), through), store, *names)
+    map_together(store.spark, require_intact, chain)
+    entries = union_all(increment.rows(CHANGE_LOG.name) for increment in chain)
+    return recover_with(full, entries_through(entries, through), store, *names)
 
 
 def _stage_copies(backup: Backup, store: TableStore, names: Sequence[str]) -> list[StoredTable]:
-    saved = backup.database(*names)
-    staged = store.stage_all(saved)
-    require_counts({name: backup.row_count(name) for name in saved.names}, store.open_all(staged))
+    """The rows are measured on their way into the store, so checking them takes no pass of its own."""
+    try:
+        saved = backup.database(*names)
+        staged = map_together(store.spark, lambda table: store.stage(table, content_measures(table.spec)), saved)
+    except (PySparkException, Py4JJavaError):
+        require_intact(backup, *names)
+        raise
+    damaged = [table.spec.name for table in staged if table.stats != backup.tables[table.spec.name].stats]
+    if damaged:
+        raise VerificationFailed(f"{backup.name} is damaged: {damaged} no longer match its manifest")
     return staged
 
 
+def _views_on(backup: Backup, names: Sequence[str]) -> dict[str, View]:
+    return {name: view for name, view in backup.views.items() if set(view.table_names) <= set(names or backup.tables)}
+
+
 def _absent_from(present: Table, candidates: Table) -> Table:
     keys = present.distinct().rows.select(present.key)
     return candidates.with_rows(lookup(candidates.rows, keys, [present.key], "left_anti"))

@@ -136,6 +136,22 @@ def missing_parents(db: Database) -> DataFrame:
     return union_all(listed(key) for key in db.foreign_keys)
 
 
+def with_problems(table: Table, parents: Database) -> DataFrame:
+    """Distinct rows with all their ``problems`` as one sorted text, or null; otherwise as :func:`violations`."""
+    rows, broken = table.rows, {rule.problem: F.expr(rule.broken) for rule in row_rules(table.spec)}
+    for number, unique in enumerate(table.spec.natural_keys):
+        firsts = shared_values(table, unique).select(*unique, F.col("first_id").alias(f"_first_{number}"))
+        rows = lookup(rows, firsts, unique)
+        broken[f"{UNIQUE}:{','.join(unique)}"] = F.col(table.key) > F.col(f"_first_{number}")
+    for key in table.spec.foreign_keys:
+        if key.parent in parents:
+            parent, found = parents[key.parent].distinct(), f"_found_{key.column}"
+            rows = lookup(rows, parent.rows.select(parent.key, F.lit(True).alias(found)), {key.column: parent.key})
+            broken[f"{FOREIGN_KEY}:{key.column}"] = all_present(key.column) & F.col(found).isNull()
+    listed = F.concat_ws(PROBLEM_SEPARATOR, *(F.when(broken[problem], problem) for problem in sorted(broken)))
+    return rows.select(*table.rows.columns, F.when(any_of(broken.values()), listed).alias("problems"))
+
+
 def violations(
     db: Database, name: str, columns: Collection[str] | None = None, kinds: Collection[str] = ALL_KINDS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the access reports return, in DuckDB SQL."""
 
-from tablewarden.plans.common_sql import AUDITED, ENTRIES, field
+from tablewarden.plans.common_sql import AUDITED, ENTRIES, field, live
 
 _GRANTS = """(
     SELECT role, table_name, unnest(privileges) AS privilege
@@ -60,3 +60,29 @@ SELECT role, table_name, string_agg(privilege, ', ' ORDER BY privilege) AS privi
        string_agg(privilege, ', ' ORDER BY privilege) FILTER (entries > 0) AS used, CAST(sum(entries) AS BIGINT) AS uses
 FROM counted GROUP BY ALL
 """
+
+READS_UNDER_GRANTS = f"""
+WITH objects(object_name, readers) AS (VALUES
+         ('employees', ['admin', 'hr_manager', 'readonly_user']),
+         ('customers', ['admin', 'finance_analyst', 'customer_service', 'readonly_user']),
+         ('transactions', ['admin', 'finance_analyst', 'customer_service', 'readonly_user']),
+         ('user_accounts', ['admin', 'app_service']),
+         ('login_attempts', ['admin']),
+         ('audit_log', ['admin', 'hr_manager']),
+         ('employees_public', ['finance_analyst', 'customer_service', 'readonly_user'])),
+     asked AS (
+         SELECT role, object_name, list_contains(readers, role) AS granted
+         FROM objects, (SELECT DISTINCT unnest(readers) AS role FROM objects)),
+     stored(object_name, row_id, secret, other_department) AS (
+         SELECT 'employees', employee_id, salary, department IS DISTINCT FROM 'Finance' FROM {live("employees")}
+         UNION SELECT 'employees_public', employee_id, NULL, false FROM {live("employees")}
+         UNION SELECT 'customers', customer_id, credit_card, false FROM {live("customers")}
+         UNION SELECT 'transactions', transaction_id, NULL, false FROM {live("transactions")}
+         UNION SELECT 'user_accounts', account_id, NULL, false FROM {live("user_accounts")}
+         UNION SELECT 'login_attempts', attempt_id, NULL, false FROM login_attempts
+         UNION SELECT 'audit_log', seq, NULL, false FROM change_log WHERE table_name IN {AUDITED})
+SELECT role, object_name, row_id, 'allowed' AS outcome,
+       if(role IN ('admin', 'hr_manager', 'finance_analyst'), secret, NULL) AS decrypted
+FROM asked JOIN stored USING (object_name) WHERE granted AND NOT (other_department AND role = 'readonly_user')
+UNION ALL SELECT role, object_name, NULL, 'denied', NULL FROM asked WHERE NOT granted
+"""

@@ -12,13 +12,14 @@ from tablewarden.functions.times import clock_time
 from tablewarden.operators.backup_runs import RECENT, LogArchive, dated_since, run_scheduled_backup, take_hourly_backup
 from tablewarden.operators.census import census
 from tablewarden.operators.combine import union_all
+from tablewarden.operators.diff import row_images
 from tablewarden.operators.integrity import FAIL, PASS, check_restored
 from tablewarden.operators.lineage import closed_subset
 from tablewarden.operators.restore import restore_tables
+from tablewarden.operators.retention import RecoveryHistory
 from tablewarden.plans.defaults import EXTRACTED_AT
-from tablewarden.plans.hospital_reports import active_stays_view, day_schedule_view
 from tablewarden.schema import Database, Table
-from tablewarden.schema.hospital import DATED_BY, FAST_CHANGING, HOSPITAL, TREATMENTS
+from tablewarden.schema.hospital import DATED_BY, FAST_CHANGING, HOSPITAL, HOSPITAL_VIEWS, TREATMENTS
 from tablewarden.sources.backups import newest_backup, take_backup, timestamped_name
 from tablewarden.sources.csv_files import export_csv, import_csv
 from tablewarden.sources.extracts import read_database, read_log, read_table
@@ -27,6 +28,7 @@ from tablewarden.sources.store import TableStore
 from tablewarden.workspace import output_folder, output_store
 
 FIRST_NIGHT = datetime(2025, 6, 3, 2)
+CLEANUP_AT = datetime(2025, 7, 10, 2)
 ARCHIVE_HORIZONS = (datetime(2025, 6, 7), datetime(2025, 6, 12), None, None)
 
 
@@ -35,7 +37,7 @@ def full_backup(
 ) -> DataFrame:
     """Back up the hospital tables exactly as they are into a new folder, and return its manifest."""
     db = read_database(spark, data_dir, HOSPITAL)
-    return take_backup(db, output_folder(spark, output, "backups"), now).contents()
+    return take_backup(db, output_folder(spark, output, "backups"), now, views=HOSPITAL_VIEWS).contents()
 
 
 def full_backup_sql_dump(
@@ -131,17 +133,15 @@ def verify_backup(
     """
     source = read_database(spark, data_dir, HOSPITAL)
     folder = output_folder(spark, output, "backup-test")
-    backup = take_backup(source, folder / "backups", now)
-    restored = restore_tables(backup, TableStore(folder / "restored")).database()
+    backup = take_backup(source, folder / "backups", now, views=HOSPITAL_VIEWS)
+    restored = restore_tables(backup, TableStore(folder / "restored"))
     checks = check_restored(
         source,
-        restored,
+        restored.database(),
+        measured=backup.tables,
         foreign_keys=["appointments.patient_id", "prescriptions.treatment_id"],
         domains=["beds.status"],
-        views={
-            "active_stays": partial(active_stays_view, now=now),
-            "day_schedule": partial(day_schedule_view, day=now.date()),
-        },
+        views={name: partial(view.over, now=now) for name, view in restored.views.items()},
     )
     reports = TableStore(folder / "report")
     tallies = {status: F.count_if(F.col("status") == status) for status in (PASS, FAIL)}
@@ -149,6 +149,18 @@ def verify_backup(
     return reports.commit([staged], backup=backup.name, tallies=staged.stats).rows("checks")
 
 
+def archive_retention(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = CLEANUP_AT, days: int = 30
+) -> DataFrame:
+    """Keep only the last days of recovery history, and list the base rows and the entries that remain."""
+    history = RecoveryHistory(output_folder(spark, output, "recovery-history"))
+    history.begin(read_database(spark, data_dir, HOSPITAL), read_log(spark, data_dir), EXTRACTED_AT)
+    history.expire(now, timedelta(days=days))
+    base, entries = history.current()
+    kept = entries.select("table_name", "row_id", "seq", "operation", F.col("new_data").alias("image"))
+    return union_all([kept, row_images(base.database()).withColumn("operation", F.lit("BASE"))])
+
+
 def csv_roundtrip(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export the treatments as CSV, load the files into a typed table, and return it unchanged."""
     store = output_store(spark, output, "csv")

@@ -1,6 +1,15 @@
 """What the backup jobs return, in DuckDB SQL."""
 
-from tablewarden.plans.common_sql import HOSPITAL, WEEK_AGO, columns, in_state_at, insert_statement, live, union_all
+from tablewarden.plans.common_sql import (
+    HOSPITAL,
+    WEEK_AGO,
+    columns,
+    image,
+    in_state_at,
+    insert_statement,
+    live,
+    union_all,
+)
 from tablewarden.plans.hospital_reports_sql import ACTIVE_STAYS, DAY_SCHEDULE
 
 # The manifest of a full backup, without the fingerprints.
@@ -87,3 +96,13 @@ SELECT *, CASE WHEN expected = actual THEN 'pass' ELSE 'fail' END AS status FROM
 """
 
 CSV_ROUNDTRIP = "SELECT * FROM treatments"
+
+_ARCHIVED = f"(SELECT DISTINCT * FROM change_log WHERE table_name IN {HOSPITAL})"
+_EXPIRED = f"coalesce(seq < (SELECT min(seq) FROM {_ARCHIVED} WHERE changed_at > TIMESTAMP '2025-06-10 02:00'), true)"
+
+ARCHIVE_RETENTION = union_all(
+    [
+        f"SELECT table_name, row_id, seq, operation, new_data AS image FROM {_ARCHIVED} WHERE NOT {_EXPIRED}",
+        *(f"SELECT '{table}', id, NULL, 'BASE', {image(table)} FROM {live(table, _EXPIRED)}" for table in HOSPITAL),
+    ]
+)

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from tablewarden.functions.crypto import new_key
-from tablewarden.functions.passwords import DEFAULT_COST
 
 # When the extract was taken. The change log starts here, and jobs take it as the present.
 EXTRACTED_AT = datetime(2025, 6, 2, 12)
@@ -14,18 +13,9 @@ MIGRATION_START = datetime(2025, 6, 12, 14)
 MIGRATION_END = datetime(2025, 6, 12, 15)
 MARKER_NOTE = "LOAD_TEST_ROW"
 
-REHEARSAL_HASH_COST = 8
-
 
 def choose_key(key: bytes | None, output: str | None) -> bytes:
     """The given key. A rehearsal may go without and gets a random one, which is not kept."""
     if key is None and output is not None:
         raise ValueError("a job that encrypts into a chosen output needs a key")
     return new_key() if key is None else key
-
-
-def choose_hash_cost(cost: int | None, output: str | None) -> int:
-    """The given cost, else full strength; a rehearsal, whose hashes guard nothing, uses a low one."""
-    if cost is not None:
-        return cost
-    return REHEARSAL_HASH_COST if output is None else DEFAULT_COST

@@ -1,5 +1,7 @@
 """How far the live tables have moved from the last full backup, exactly and by estimate."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from tablewarden.workspace import output_store
 # 2^14 registers give a standard error of 0.8 %.
 SKETCH_BITS = 14
 
-# The hours at which backups start, from Monday: nightly, and hourly during office hours on weekdays.
-BACKUP_HOURS_BY_WEEKDAY = ((2, *range(9, 19)),) * 5 + ((2,),) * 2
+# The UTC hours at which backups start: nightly, and hourly during office hours on weekdays.
+WEEKDAY_BACKUP_HOURS = (2, *range(9, 19))
+WEEKEND_BACKUP_HOURS = (2,)
 WEEK_HOURS = 7 * 24
 
 
@@ -75,20 +78,35 @@ def approx_differential_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.select("table_name", "hour_start", "entries", F.hll_sketch_estimate(so_far).alias("rows_so_far"))
 
 
-def backup_schedule_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def backup_schedule_exposure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weekday_hours: Sequence[int] = WEEKDAY_BACKUP_HOURS,
+    weekend_hours: Sequence[int] = WEEKEND_BACKUP_HOURS,
+) -> DataFrame:
     """Show how much work each scheduled backup leaves unprotected until the next one.
 
     Every entry is charged to the last backup at or before it. A failure just before the next backup
-    would lose that many entries, rows and batches, which tells where the schedule is too thin.
+    would lose that many entries, rows and batches, which tells where the schedule is too thin. Every
+    backup within the log's span has a row, with zeros if no write follows it.
     """
-    backup_hours = [day * 24 + hour for day, hours in enumerate(BACKUP_HOURS_BY_WEEKDAY) for hour in hours]
+    week = [weekday_hours] * 5 + [weekend_hours] * 2
+    backup_hours = [day * 24 + hour for day, hours in enumerate(week) for hour in hours]
     hours_since_backup = [min((hour - at) % WEEK_HOURS for at in backup_hours) for hour in range(WEEK_HOURS)]
-    changed_at = F.col("changed_at")
-    age = cycle(hours_since_backup, F.weekday(changed_at) * 24 + F.hour(changed_at))
-    last_backup = F.timestamp_add("HOUR", -age, start_of_hour(changed_at)).alias("last_backup")
-    return read_log(spark, data_dir).groupBy(last_backup).agg(
+
+    def backup_before(time: Column) -> Column:
+        age = cycle(hours_since_backup, F.weekday(time) * 24 + F.hour(time))
+        return F.timestamp_add("HOUR", -age, start_of_hour(time)).alias("last_backup")
+
+    log = read_log(spark, data_dir)
+    exposed = log.groupBy(backup_before(F.col("changed_at"))).agg(
         F.count_distinct("seq").alias("entries"),
         F.count_distinct("row_id", "table_name").alias("rows_touched"),
         F.count_distinct("batch_id").alias("batches"),
-        F.max(changed_at).alias("last_change"),
+        F.max("changed_at").alias("last_change"),
     )
+    span = log.agg(start_of_hour(F.min("changed_at")).alias("first"), F.max("changed_at").alias("last"))
+    hours = span.select("first", F.explode(F.sequence(F.lit(0), F.expr("(last - first) DIV INTERVAL 1 HOUR"))))
+    schedule = hours.select(backup_before(F.timestamp_add("HOUR", "col", "first"))).distinct()
+    return schedule.join(exposed, "last_backup", "left").fillna(0)

@@ -46,13 +46,15 @@ FROM marked GROUP BY table_name, hour_start
 """
 
 BACKUP_SCHEDULE_EXPOSURE = f"""
-WITH candidates AS (
-    SELECT *, date_trunc('hour', changed_at) - to_hours(unnest(range(25))) AS earlier FROM {ENTRIES}
-), charged AS (
-    SELECT seq, batch_id, table_name, row_id, changed_at, max(earlier) AS last_backup FROM candidates
-    WHERE hour(earlier) = 2 OR isodow(earlier) <= 5 AND hour(earlier) BETWEEN 9 AND 18 GROUP BY ALL
-)
-SELECT last_backup, count(*) AS entries, count(DISTINCT (table_name, row_id)) AS rows_touched,
+WITH span AS (SELECT min(changed_at) AS first, max(changed_at) AS last FROM change_log),
+     hours AS (
+         SELECT *, unnest(generate_series(date_trunc('hour', first) - INTERVAL 1 DAY, last, INTERVAL 1 HOUR)) AS start
+         FROM span
+     ), schedule AS (
+         SELECT start AS last_backup, lead(start, 1, 'infinity') OVER (ORDER BY start) AS next_backup FROM hours
+         WHERE hour(start) = 2 OR isodow(start) <= 5 AND hour(start) BETWEEN 9 AND 18 QUALIFY next_backup > first
+     )
+SELECT last_backup, count(seq) AS entries, count(DISTINCT table_name || ' ' || row_id) AS rows_touched,
        count(DISTINCT batch_id) AS batches, max(changed_at) AS last_change
-FROM charged GROUP BY last_backup
+FROM schedule LEFT JOIN {ENTRIES} ON changed_at >= last_backup AND changed_at < next_backup GROUP BY last_backup
 """

@@ -36,7 +36,7 @@ FROM judged
 WEAK_PASSWORD_AUDIT = """
 SELECT account_id, username, role, count(*) OVER (PARTITION BY initial_password) - 1 AS shared_with,
        length(initial_password) < 12 AS too_short,
-       coalesce(contains(initial_password, nullif(username, '')), false) AS contains_username
+       coalesce(contains(lower(initial_password), lower(nullif(username, ''))), false) AS contains_username
 FROM user_accounts WHERE initial_password IS NOT NULL
 QUALIFY shared_with > 0 OR too_short OR contains_username
 """

@@ -1,17 +1,26 @@
 """Operational reports on the hospital tables."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.logic import all_present
-from tablewarden.functions.text import fill_template, full_name, preview
-from tablewarden.functions.times import instant
+from tablewarden.functions.text import fill_template, preview
 from tablewarden.operators.sweeps import count_earlier_overlaps
 from tablewarden.plans.defaults import EXTRACTED_AT
 from tablewarden.schema import Database
-from tablewarden.schema.hospital import APPOINTMENTS, BEDS, DEPARTMENTS, DOCTORS, PATIENTS, STAYS, TREATMENTS
+from tablewarden.schema.hospital import (
+    ACTIVE_STAYS,
+    APPOINTMENTS,
+    BEDS,
+    DAY_SCHEDULE,
+    DEPARTMENTS,
+    DOCTORS,
+    PATIENTS,
+    STAYS,
+    TREATMENTS,
+)
 from tablewarden.sources.extracts import read_database, read_table
 
 DIAGNOSIS_PREVIEW = 29
@@ -21,50 +30,17 @@ NOTES_PREVIEW = 40
 QUANTILE_ACCURACY = 10_000
 
 
-def active_stays_view(db: Database, now: datetime) -> DataFrame:
-    """The open stays whose patient, doctor, bed and ward exist. The ward is the bed's, not the doctor's."""
-    return (
-        db["stays"]
-        .rows.where(F.col("discharged_at").isNull())
-        .join(_patients(db), "patient_id")
-        .join(_doctors(db), "doctor_id")
-        .join(_beds_with_wards(db), "bed_id")
-        .select(
-            F.col("id").alias("stay_id"),
-            "patient",
-            "doctor",
-            "department",
-            "bed",
-            "admitted_at",
-            (F.unix_micros(instant(now)) - F.unix_micros("admitted_at")).alias("elapsed_micros"),
-        )
-    )
-
-
-def day_schedule_view(db: Database, day: date) -> DataFrame:
-    """The appointments of one UTC day, in any status, whose patient and doctor exist, in time order."""
-    midnight = datetime.combine(day, time())
-    scheduled_at = F.col("scheduled_at")
-    that_day = (scheduled_at >= instant(midnight)) & (scheduled_at < instant(midnight + timedelta(days=1)))
-    appointments = db["appointments"].where(that_day).distinct().rows
-    return (
-        appointments.join(_patients(db), "patient_id")
-        .join(_doctors(db), "doctor_id")
-        .select("id", "patient", "doctor", "speciality", "scheduled_at", "status")
-        .orderBy("scheduled_at", "id")
-    )
-
-
 def active_stays(spark: SparkSession, data_dir: str, *, now: datetime = EXTRACTED_AT) -> DataFrame:
     """List the open admissions and how long each has lasted, and offer them as the view ``active_stays``."""
-    stays = active_stays_view(read_database(spark, data_dir, (STAYS, PATIENTS, DOCTORS, BEDS, DEPARTMENTS)), now)
+    stays = ACTIVE_STAYS.over(read_database(spark, data_dir, (STAYS, PATIENTS, DOCTORS, BEDS, DEPARTMENTS)), now)
     stays.createOrReplaceTempView("active_stays")
     return stays
 
 
 def day_schedule(spark: SparkSession, data_dir: str, *, day: date = EXTRACTED_AT.date()) -> DataFrame:
     """List one day's appointments with patient and doctor, and offer them as the view ``day_schedule``."""
-    schedule = day_schedule_view(read_database(spark, data_dir, (APPOINTMENTS, PATIENTS, DOCTORS)), day)
+    db = read_database(spark, data_dir, (APPOINTMENTS, PATIENTS, DOCTORS))
+    schedule = DAY_SCHEDULE.over(db, datetime.combine(day, time()))
     schedule.createOrReplaceTempView("day_schedule")
     return schedule
 
@@ -106,14 +82,6 @@ def masked_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _patients(db: Database) -> DataFrame:
-    return db["patients"].rows.select(F.col("id").alias("patient_id"), full_name().alias("patient"))
-
-
-def _doctors(db: Database) -> DataFrame:
-    return db["doctors"].rows.select(F.col("id").alias("doctor_id"), full_name().alias("doctor"), "speciality")
-
-
 def _beds_with_wards(db: Database) -> DataFrame:
     beds = db["beds"].rows.select(F.col("id").alias("bed_id"), "department_id", F.col("label").alias("bed"))
     wards = db["departments"].rows.select(F.col("id").alias("department_id"), F.col("name").alias("department"))

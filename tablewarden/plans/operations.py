@@ -1,28 +1,49 @@
 """Commands for a scheduler or an operator. Unlike the rehearsals, each takes one real step on given paths."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import astuple
+from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewarden.functions.crypto import Cipher
+from tablewarden.functions.passwords import DEFAULT_COST
+from tablewarden.operators import credentials
+from tablewarden.operators.access import SELECT, Session
 from tablewarden.operators.backup_runs import LogArchive, run_scheduled_backup
+from tablewarden.operators.catalog import BackupCatalog
 from tablewarden.operators.census import census
+from tablewarden.operators.guarded_reads import GuardedReader
 from tablewarden.operators.integrity import check_integrity
-from tablewarden.operators.protection import rotate_key
-from tablewarden.operators.recovery import RestorePoints, recover_to_position, recover_to_time
-from tablewarden.operators.restore import reload_with_dependents, restore_lost_rows, restore_tables
-from tablewarden.plans.access import employees_public
-from tablewarden.plans.hospital_reports import active_stays, day_schedule
-from tablewarden.plans.quality import EXTRACTED
-from tablewarden.schema.change_log import CHANGE_LOG
-from tablewarden.schema.hospital import HOSPITAL
+from tablewarden.operators.logins import repeated_failures
+from tablewarden.operators.protection import redact_entries, rotate_key
+from tablewarden.operators.recovery import RestorePoints, recover_to_position, recover_to_time, recover_without
+from tablewarden.operators.replay import entries_for, state_at
+from tablewarden.operators.restore import (
+    reload_with_dependents,
+    restore_data,
+    restore_lost_rows,
+    restore_schemas,
+    restore_tables,
+)
+from tablewarden.operators.retention import RecoveryHistory
+from tablewarden.plans.company_roles import ACCESS, GRANTS
+from tablewarden.schema import Table
+from tablewarden.schema.change_log import AUDIT_LOG, CHANGE_LOG
+from tablewarden.schema.company import AUDITED, COMPANY_VIEWS, EMPLOYEES, LOGIN_ATTEMPTS, USER_ACCOUNTS
+from tablewarden.schema.hospital import HOSPITAL, HOSPITAL_VIEWS
 from tablewarden.sources.backups import Backup
 from tablewarden.sources.extracts import read_database, read_log
 from tablewarden.sources.files import Location
+from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.store import TableStore
 from tablewarden.workspace import materialize
 
+_RESTORES = {"all": restore_tables, "schema": restore_schemas, "data": restore_data}
+_CATALOG = "backup_no int, kind string, taken_at string, parent_no int, name string, backup_id string"
+
 
 def nightly_backup(spark: SparkSession, data_dir: str, *, output: str, name: str, now: datetime) -> DataFrame:
     """Back up the hospital's state at ``now`` under a name, verify it, and return its manifest.
@@ -30,7 +51,33 @@ def nightly_backup(spark: SparkSession, data_dir: str, *, output: str, name: str
     Running it again with the same name and time finishes an interrupted backup.
     """
     db, log = read_database(spark, data_dir, HOSPITAL), read_log(spark, data_dir)
-    return run_scheduled_backup(db, log, Location(spark, output), name, now).contents()
+    return run_scheduled_backup(db, log, Location(spark, output), name, now, views=HOSPITAL_VIEWS).contents()
+
+
+def add_to_catalog(spark: SparkSession, data_dir: str, *, output: str, kind: str, now: datetime) -> DataFrame:
+    """Add a full, differential or incremental backup of the hospital's state at ``now``, and list the catalog."""
+    catalog = BackupCatalog(Location(spark, output))
+    catalog.take(state_at(read_database(spark, data_dir, HOSPITAL), read_log(spark, data_dir), now), kind, now)
+    return literal_rows(spark, map(astuple, catalog.entries()), _CATALOG)
+
+
+def restore_from_catalog(spark: SparkSession, catalog: str, *, output: str, time: datetime) -> DataFrame:
+    """Restore a catalog's newest backup at or before a time from the chain that it needs, and count the result."""
+    restored = BackupCatalog(Location(spark, catalog)).restore(time, TableStore(Location(spark, output)))
+    return census(row_count=restored.database())
+
+
+def expire_history(spark: SparkSession, history: str, *, now: datetime, days: int = 30) -> DataFrame:
+    """Fold the entries of a recovery history that are older than ``days`` into its base, and describe that base."""
+    kept = RecoveryHistory(Location(spark, history))
+    kept.expire(now, timedelta(days=days))
+    return kept.current()[0].contents()
+
+
+def recover_from_history(spark: SparkSession, history: str, *, output: str, time: datetime) -> DataFrame:
+    """Recover from a recovery history to a time that it still covers, and count the result."""
+    recovered = RecoveryHistory(Location(spark, history)).recover(time, TableStore(Location(spark, output)))
+    return census(row_count=recovered.database())
 
 
 def archive_log(spark: SparkSession, data_dir: str, *, output: str) -> DataFrame:
@@ -46,9 +93,13 @@ def check_backup(spark: SparkSession, backup: str) -> DataFrame:
     return materialize(check_integrity(stored.root, stored.tables.values()))
 
 
-def restore_backup(spark: SparkSession, backup: str, *, output: str, tables: Sequence[str] = ()) -> DataFrame:
-    """Publish some or all tables of a backup into a database folder, and count what it then holds."""
-    restored = restore_tables(Backup.open(Location(spark, backup)), TableStore(Location(spark, output)), *tables)
+def restore_backup(
+    spark: SparkSession, backup: str, *, output: str, tables: Sequence[str] = (), part: str = "all"
+) -> DataFrame:
+    """Publish some or all tables of a backup, whole or only their ``schema`` or ``data``, and count the result."""
+    if part not in _RESTORES:
+        raise ValueError(f"the part must be one of {list(_RESTORES)}")
+    restored = _RESTORES[part](Backup.open(Location(spark, backup)), TableStore(Location(spark, output)), *tables)
     return census(row_count=restored.database())
 
 
@@ -102,6 +153,30 @@ def recover(
     return census(row_count=recovered.database())
 
 
+def recover_without_writer(spark: SparkSession, backup: str, *, log: str, output: str, writer: str) -> DataFrame:
+    """Replay a log onto a base backup without a bad writer's batches and their dependents, and count the result."""
+    base, store = Backup.open(Location(spark, backup)), TableStore(Location(spark, output))
+    return census(row_count=recover_without(base, _entries(spark, log), writer, store).database())
+
+
+def log_in(spark: SparkSession, database: str, *, requests: str, output: str, role: str) -> DataFrame:
+    """Answer the open requests in a Parquet table of attempts from a database's stored hashes, and log each once."""
+    attempts = Table(LOGIN_ATTEMPTS, spark.read.schema(LOGIN_ATTEMPTS.ddl).parquet(requests), has_copies=True)
+    accounts = TableStore(Location(spark, database)).latest().table(USER_ACCOUNTS.name)
+    log = TableStore(Location(spark, output))
+    verdicts = credentials.log_in(attempts.where(F.col("success").isNull()), accounts, log, GRANTS, role)
+    return verdicts.select("attempt_id", "accepted", "message", "role")
+
+
+def merge_accounts(
+    spark: SparkSession, database: str, *, log: str, after: int | None = None, hash_cost: int = DEFAULT_COST
+) -> DataFrame:
+    """Merge a log's account changes into a database, hashing only new passwords, and count the accounts."""
+    store = TableStore(Location(spark, database))
+    merged = credentials.merge_account_changes(store, _entries(spark, log), USER_ACCOUNTS, after=after, cost=hash_cost)
+    return census(row_count=merged.database(USER_ACCOUNTS.name))
+
+
 def change_key(spark: SparkSession, database: str, *, table: str, old_key: bytes, new_key: bytes) -> DataFrame:
     """Move all encrypted columns of a published table to a new key, and count its rows."""
     store = TableStore(Location(spark, database))
@@ -114,16 +189,65 @@ def show_table(spark: SparkSession, database: str, *, table: str, version: int |
     return (store.latest() if version is None else store.version(version)).rows(table)
 
 
-def query(spark: SparkSession, data_dir: str, statement: str, *, values: Sequence[str] = ()) -> DataFrame:
-    """Run a Spark SQL statement over an extract's tables and the three standing views.
+def show_view(spark: SparkSession, database: str, *, view: str, now: datetime | None = None) -> DataFrame:
+    """Query a view that a database folder holds, such as a restored one, at a time or else at present."""
+    return TableStore(Location(spark, database)).latest().view(view, now or datetime.now(timezone.utc))
+
+
+def read_as(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    *,
+    role: str,
+    department: str | None = None,
+    key: bytes | None = None,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Read a table or view of a stored company database, or call ``suspicious_logins``, as a role.
+
+    With a ``key``, encrypted columns are decrypted, for which the role needs the right too.
+    """
+    stored = TableStore(Location(spark, database)).latest()
+    reader = GuardedReader(stored, ACCESS, _session(role, department), now or datetime.now(timezone.utc))
+    if name == "suspicious_logins":
+        return reader.call(name, partial(repeated_failures, now=reader.now), LOGIN_ATTEMPTS.name)
+    return (reader.read(name) if key is None else reader.read_decrypted(name, Cipher(spark, key))).rows
+
+
+def query(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str,
+    *,
+    role: str,
+    department: str | None = None,
+    values: Sequence[str] = (),
+    now: datetime | None = None,
+) -> DataFrame:
+    """Run a Spark SQL statement over the tables and views of an extract that a role may read.
 
-    Each ``?`` in the statement is bound to one of ``values`` as data, so untrusted text is safe there.
+    The hospital's are open to every role. The company's need a grant, follow the row policies and lack
+    their protected columns. Each ``?`` is bound to one of ``values`` as data, so untrusted text is safe there.
     """
-    for table in read_database(spark, data_dir, (*EXTRACTED, CHANGE_LOG)):
-        table.rows.createOrReplaceTempView(table.name)
-    for offer_view in (active_stays, day_schedule, employees_public):
-        offer_view(spark, data_dir)
-    return spark.sql(statement, args=list(values))
+    own, session, now = spark.newSession(), _session(role, department), now or datetime.now(timezone.utc)
+    own.conf.set("spark.sql.runSQLOnFiles", False)
+    hospital = read_database(own, data_dir, HOSPITAL)
+    company = read_database(own, data_dir, (EMPLOYEES, USER_ACCOUNTS, LOGIN_ATTEMPTS))
+    audit = redact_entries(entries_for(read_log(own, data_dir), *(spec.name for spec in AUDITED)), AUDITED)
+    guarded = {AUDIT_LOG.name: audit} | {name: view.over(company, now) for name, view in COMPANY_VIEWS.items()}
+    for table in company:
+        guarded[table.name] = table.rows.where(ACCESS.readable(table.name, session)).drop(*table.spec.protected())
+    offered = {name: rows for name, rows in guarded.items() if GRANTS.allows(role, SELECT, name)}
+    offered |= {table.name: table.rows for table in hospital}
+    offered |= {name: view.over(hospital, now) for name, view in HOSPITAL_VIEWS.items()}
+    for name, rows in offered.items():
+        rows.createTempView(name)
+    return own.sql(statement, args=list(values))
+
+
+def _session(role: str, department: str | None) -> Session:
+    return Session(role, {} if department is None else {"department": department})
 
 
 def _entries(spark: SparkSession, path: str) -> DataFrame:

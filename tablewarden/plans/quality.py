@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.operators.census import census, reconcile
+from tablewarden.concurrency import run_together
+from tablewarden.operators.census import census, reconcile, with_matches
 from tablewarden.operators.cleaning import clean
 from tablewarden.operators.combine import union_all
-from tablewarden.operators.replay import replay
+from tablewarden.operators.replay import END_OF_LOG, replay, row_counts_at
 from tablewarden.operators.validation import (
     CHECK,
     LENGTH,
@@ -23,7 +24,7 @@ from tablewarden.schema import Database, Table
 from tablewarden.schema.company import CUSTOMERS, EMPLOYEES, LOGIN_ATTEMPTS, TRANSACTIONS, USER_ACCOUNTS
 from tablewarden.schema.hospital import HOSPITAL
 from tablewarden.sources.extracts import read_database, read_log
-from tablewarden.sources.literals import empty_table
+from tablewarden.sources.literals import empty_table, literal_rows
 
 EXTRACTED = (*HOSPITAL, EMPLOYEES, USER_ACCOUNTS, LOGIN_ATTEMPTS)
 
@@ -78,14 +79,19 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extract = read_database(spark, data_dir, (*HOSPITAL, EMPLOYEES, USER_ACCOUNTS)).distinct()
     started_empty = (empty_table(spark, spec) for spec in (CUSTOMERS, TRANSACTIONS))
-    live = replay(extract.with_tables(*started_empty), read_log(spark, data_dir))
+    log, tables = read_log(spark, data_dir), extract.with_tables(*started_empty)
+    # Only keys move for the counts, and only the appointments, which hold no secret, are replayed.
+    (live_counts,), live = run_together(
+        spark, lambda: row_counts_at(tables, log, [END_OF_LOG]), lambda: replay(extract.only("appointments"), log)
+    )
+    actual = literal_rows(spark, live_counts.items(), "table_name string, actual bigint")
 
     def appointments(db: Database, condition: Column) -> list[Table]:
         return [db["appointments"].where(condition)]
 
     done = F.col("status") == "done"
     probes = {
-        "all": reconcile(extract, live),
+        "all": with_matches(actual.join(census(expected=extract), "table_name", "left")),
         "done": reconcile(appointments(extract, done), appointments(live, done)),
         "marker": reconcile(appointments(extract, F.lit(False)), appointments(live, F.col("notes") == MARKER_NOTE)),
     }

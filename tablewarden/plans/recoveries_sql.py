@@ -1,6 +1,10 @@
 """What the recovery rehearsals return, in DuckDB SQL."""
 
+from itertools import pairwise
+
 from tablewarden.plans.common_sql import FOREIGN_KEYS, HOSPITAL, image, in_state_at, live, union_all
+from tablewarden.plans.hospital_reports_sql import ACTIVE_STAYS, DAY_SCHEDULE
+from tablewarden.plans.incidents_sql import TAINTED_BATCHES
 
 _RESTORED = ("treatments", "prescriptions")
 _PATIENT_RECORDS = ("patients", "appointments", "stays", "treatments", "prescriptions")
@@ -97,3 +101,48 @@ SELECT *, 'full' AS origin FROM (FROM restored INTERSECT FROM stays)
 UNION ALL
 SELECT *, 'differential' FROM (FROM restored EXCEPT FROM stays)
 """
+
+_CATALOG_TIMES = {1: "2025-06-08 03:00", 3: "2025-06-12 13:00", 4: "2025-06-12 15:00", 5: "2025-06-13 04:00"}
+
+
+def _restored_by_chain(table: str, target: str, chain: tuple[int, ...]) -> str:
+    """A row comes from the newest backup whose predecessor's state lacks it."""
+    states = (f"state_{n} AS ({_images(table, live(table, in_state_at(_CATALOG_TIMES[n])))})" for n in chain)
+    origins = (f"WHEN image NOT IN (SELECT image FROM state_{old}) THEN {new}" for new, old in pairwise(chain[::-1]))
+    return f"""
+        WITH {", ".join(states)}
+        SELECT TIMESTAMP '{target}' AS target, table_name, row_id,
+               CASE {" ".join(origins)} ELSE {chain[0]} END AS backup_no, image
+        FROM state_{chain[-1]}
+    """
+
+
+RESTORE_FROM_BACKUP_CATALOG = union_all(
+    _restored_by_chain(table, target, chain)
+    for table in HOSPITAL
+    for target, chain in {"2025-06-12 14:00": (1, 3), "2025-06-13 04:00": (1, 3, 4, 5)}.items()
+)
+
+QUERY_RESTORED_VIEWS = f"""
+SELECT 'active_stays' AS view_name, stay_id AS row_id, patient, doctor, department, bed, NULL AS speciality,
+       NULL AS status, admitted_at AS starts_at, elapsed_micros + 20 * 3600000000 AS elapsed_micros
+FROM ({ACTIVE_STAYS})
+UNION ALL
+SELECT 'day_schedule', id, patient, doctor, NULL, NULL, speciality, status, scheduled_at, NULL
+FROM ({DAY_SCHEDULE.replace("06-03", "06-04").replace("06-02", "06-03")})
+"""
+
+
+def _repairs(table: str) -> str:
+    return f"""
+        SELECT table_name, row_id,
+               CASE WHEN a.image IS NULL THEN 'restored' WHEN b.image IS NULL THEN 'removed' ELSE 'reverted' END
+               AS repair, b.image
+        FROM ({_images(table, live(table))}) a
+        FULL JOIN ({_images(table, live(table, "batch_id NOT IN (SELECT batch_id FROM left_out)"))}) b
+        USING (table_name, row_id)
+        WHERE a.image IS DISTINCT FROM b.image
+    """
+
+
+RECOVER_WITHOUT_TAINTED_BATCHES = f"WITH left_out AS ({TAINTED_BATCHES}) {union_all(map(_repairs, HOSPITAL))}"

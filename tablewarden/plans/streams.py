@@ -1,40 +1,61 @@
-"""Running the streaming jobs over a stored table, in several micro-batches with a restart on the way."""
+"""Running the streaming jobs over a stored table, in several micro-batches with restarts on the way."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.operators.logins import ALERT_THRESHOLD, ALERT_WINDOW
+from tablewarden.operators.protection import redact_entries
+from tablewarden.schema import Table
 from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.schema.company import AUDITED, LOGIN_LOG
 from tablewarden.schema.hospital import PATIENTS
-from tablewarden.sources.extracts import read_table, table_location
+from tablewarden.sources.extracts import read_log, read_table
 from tablewarden.streaming.change_log import ArchiveStream, AuditStream, StandbyTable
 from tablewarden.streaming.job import backfill
-from tablewarden.streaming.logins import FailedLoginAlerts, FailureStreaks
+from tablewarden.streaming.logins import ALERT_SLIDE, ClosedWindowAlerts, FailedLoginAlerts, FailureStreaks
 from tablewarden.workspace import output_folder
 
 
 def stream_suspicious_logins(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Raise failed-login alerts over sliding half-hour windows as attempts arrive, late ones included."""
     alerts = FailedLoginAlerts(output_folder(spark, output, "login-alerts"))
-    return backfill(alerts, table_location(spark, data_dir, LOGIN_LOG), LOGIN_LOG)
+    return backfill(alerts, read_table(spark, data_dir, LOGIN_LOG))
+
+
+def stream_closed_login_windows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    window: timedelta = ALERT_WINDOW,
+    slide: timedelta = ALERT_SLIDE,
+    threshold: int = ALERT_THRESHOLD,
+    lateness: timedelta = timedelta(hours=72),
+) -> DataFrame:
+    """Raise each failed-login alert once, when the watermark closes its window, so that state stays bounded."""
+    alerts = ClosedWindowAlerts(output_folder(spark, output, "login-alerts"), window, slide, threshold, lateness)
+    return backfill(alerts, read_table(spark, data_dir, LOGIN_LOG))
 
 
 def stream_failure_streaks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep a watch list of the usernames that have failed repeatedly since their last success."""
     streaks = FailureStreaks(output_folder(spark, output, "failure-streaks"))
-    return backfill(streaks, table_location(spark, data_dir, LOGIN_LOG), LOGIN_LOG)
+    return backfill(streaks, read_table(spark, data_dir, LOGIN_LOG))
 
 
 def stream_archive(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Archive the log into daily folders as it arrives, each entry exactly once, and return the archive."""
     archive = ArchiveStream(output_folder(spark, output, "log-archive"))
-    return backfill(archive, table_location(spark, data_dir, CHANGE_LOG), CHANGE_LOG)
+    return backfill(archive, read_table(spark, data_dir, CHANGE_LOG))
 
 
 def stream_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Clean, validate and audit company writes as they arrive, and return each verdict and cleaned value."""
     audit = AuditStream(output_folder(spark, output, "audit"), AUDITED)
-    entries = backfill(audit, table_location(spark, data_dir, CHANGE_LOG), CHANGE_LOG)
+    # Blanked before they reach the inbox too. The rules on these columns ask only whether there is a value.
+    entries = backfill(audit, Table(CHANGE_LOG, redact_entries(read_log(spark, data_dir), AUDITED)))
     cleaned = entries.withColumn("cleaned", F.from_json("cleaned_data", "email string, hire_date date"))
     return cleaned.select("seq", "table_name", "operation", "row_id", "changed_by", "verdict", "cleaned.*")
 
@@ -42,4 +63,4 @@ def stream_audit(spark: SparkSession, data_dir: str, *, output: str | None = Non
 def stream_standby_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep a standby copy of the patients current by merging log entries into it as they arrive."""
     standby = StandbyTable(output_folder(spark, output, "standby"), read_table(spark, data_dir, PATIENTS))
-    return backfill(standby, table_location(spark, data_dir, CHANGE_LOG), CHANGE_LOG)
+    return backfill(standby, read_table(spark, data_dir, CHANGE_LOG))

@@ -61,3 +61,8 @@ STREAM_STANDBY_TABLE = f"""
 SELECT *, (SELECT max(seq) FROM change_log WHERE table_name = 'patients' AND row_id = id AND {USABLE}) AS last_seq
 FROM {live("patients")}
 """
+
+STREAM_CLOSED_LOGIN_WINDOWS = f"""
+SELECT * FROM ({STREAM_SUSPICIOUS_LOGINS})
+WHERE window_end <= (SELECT max(attempted_at) FROM login_attempts WHERE NOT success) - INTERVAL 72 HOURS
+"""

@@ -1,35 +1,41 @@
 """Changing tables in batches that land whole or not at all, with an audit trail."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.concurrency import map_together
-from tablewarden.functions.images import field_text
+from tablewarden.functions.crypto import Cipher
+from tablewarden.functions.images import field_text, parse_image
 from tablewarden.functions.text import normalize_email
 from tablewarden.functions.times import instant
 from tablewarden.operators.access import Session
 from tablewarden.operators.cleaning import clean
 from tablewarden.operators.combine import last_per_key, lookup, union_all
 from tablewarden.operators.lineage import find_family, new_key_map, rekey
+from tablewarden.operators.protection import encrypt_columns, redact_entries
 from tablewarden.operators.replay import (
     apply_changes,
     distinct_entries,
+    entries_after,
     entries_for,
     is_delete,
     is_usable,
+    last_position,
     latest_changes,
     new_rows,
     replay,
 )
 from tablewarden.operators.screening import BatchVerdicts, screen_writes
-from tablewarden.operators.statements import WriteBatch
+from tablewarden.operators.sealed_writes import sealed_entries
+from tablewarden.operators.statements import Committed, WriteBatch
 from tablewarden.operators.uniqueness import judge_batches
 from tablewarden.operators.validation import FOREIGN_KEY, UNIQUE, shared_values, violations
 from tablewarden.plans.company_roles import ACCESS
-from tablewarden.plans.defaults import EXTRACTED_AT
-from tablewarden.schema import Table
+from tablewarden.plans.defaults import EXTRACTED_AT, choose_key
+from tablewarden.schema import Database, Table, TableSpec
 from tablewarden.schema.change_log import AUDIT_LOG
 from tablewarden.schema.company import CUSTOMERS, EMPLOYEES
 from tablewarden.schema.hospital import (
@@ -44,10 +50,12 @@ from tablewarden.schema.hospital import (
     TREATMENTS,
 )
 from tablewarden.sources.extracts import read_database, read_log, read_table
+from tablewarden.sources.store import StoredTable, TableStore
 from tablewarden.workspace import materialize, output_store
 
 OVERDUE_AFTER = timedelta(days=1)
 FOLLOW_UP_IN = timedelta(hours=2)
+PURGE_BORN_BEFORE = date(1940, 1, 1)
 
 
 def close_overdue_appointments(
@@ -55,26 +63,18 @@ def close_overdue_appointments(
 ) -> DataFrame:
     """Close the pending appointments that are over a day old and book a follow-up, in one batch.
 
-    Returns the new version of the table with the operation, if any, that wrote each row.
+    Returns the new version of the table with the operation, if any, that wrote each row. A rerun for
+    the same time finds the batch committed and only reports it again.
     """
-    store = output_store(spark, output, "appointments")
-    earlier = store.publish(read_table(spark, data_dir, APPOINTMENTS).distinct())
-    first_patient, first_doctor = (
-        read_table(spark, data_dir, spec).rows.agg(F.min(spec.key)).scalar() for spec in (PATIENTS, DOCTORS)
-    )
-    follow_up = spark.range(1, numPartitions=1).select(
-        first_patient.alias("patient_id"),
-        first_doctor.alias("doctor_id"),
-        instant(now + FOLLOW_UP_IN).alias("scheduled_at"),
-        F.lit("follow-up").alias("notes"),
-    )
-
-    batch = WriteBatch(earlier.database(APPOINTMENTS.name), Session("front_desk"), now)
-    overdue = (F.col("status") == "pending") & (F.col("scheduled_at") < instant(now - OVERDUE_AFTER))
-    batch.update(APPOINTMENTS.name, overdue, {"status": F.lit("done")})
-    batch.insert(APPOINTMENTS.name, follow_up)
-    # Every written value is a valid constant or a key just read from its parent.
-    committed = batch.commit(store, validate=False)
+    store, name = output_store(spark, output, "appointments"), f"close overdue appointments at {now}"
+    if not (committed := Committed.named(store, name)):
+        earlier = store.publish_missing(read_table(spark, data_dir, APPOINTMENTS).distinct())
+        batch = WriteBatch(earlier.database(APPOINTMENTS.name), Session("front_desk"), now)
+        overdue = (F.col("status") == "pending") & (F.col("scheduled_at") < instant(now - OVERDUE_AFTER))
+        batch.update(APPOINTMENTS.name, overdue, {"status": F.lit("done")})
+        batch.insert(APPOINTMENTS.name, _follow_up(spark, data_dir, now))
+        # Every written value is a valid constant or a key just read from its parent.
+        committed = batch.commit(store, name, validate=False)
     operations = committed.entries.select("row_id", "operation")
     return lookup(committed.db[APPOINTMENTS.name].rows, operations, {APPOINTMENTS.key: "row_id"})
 
@@ -83,10 +83,55 @@ def capture_changes(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = EXTRACTED_AT
 ) -> DataFrame:
     """Retitle the help desk and remove staff hired before 2010, and return the audit entry of every row."""
-    batch = WriteBatch(read_database(spark, data_dir, [EMPLOYEES]), Session("hr_manager"), now, ACCESS)
-    batch.update(EMPLOYEES.name, F.col("department") == "Help Desk", {"job_title": F.lit("Planner")})
-    batch.delete(EMPLOYEES.name, F.col("hire_date") < date(2010, 1, 1))
-    return batch.commit(output_store(spark, output, "employees")).entries.drop("batch_id")
+    store, name = output_store(spark, output, "employees"), f"reorganize staff at {now}"
+    if not (committed := Committed.named(store, name)):
+        batch = WriteBatch(_current(store, data_dir, [EMPLOYEES]), Session("hr_manager"), now, ACCESS)
+        batch.update(EMPLOYEES.name, F.col("department") == "Help Desk", {"job_title": F.lit("Planner")})
+        batch.delete(EMPLOYEES.name, F.col("hire_date") < date(2010, 1, 1))
+        committed = batch.commit(store, name)
+    return committed.entries.drop("batch_id")
+
+
+def audited_cascade_delete(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    now: datetime = EXTRACTED_AT,
+    born_before: date = PURGE_BORN_BEFORE,
+    role: str = "admin",
+) -> DataFrame:
+    """Purge the patients born before a date with all their records in one batch, and return its audit entries."""
+    store, name = output_store(spark, output, "hospital"), f"purge patients born before {born_before} at {now}"
+    if not (committed := Committed.named(store, name)):
+        batch = WriteBatch(_current(store, data_dir, PATIENT_RECORDS), Session(role), now)
+        batch.delete(PATIENTS.name, F.col("birth_date") < born_before, with_descendants=True)
+        # Removing whole families can break no rule.
+        committed = batch.commit(store, name, validate=False)
+    return committed.entries
+
+
+def audited_encrypted_writes(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, key: bytes | None = None
+) -> DataFrame:
+    """Apply the logged customer writes with their secrets encrypted on the way in, and return the audit trail.
+
+    Only the report decrypts. A later run takes up the entries after the last one that was audited.
+    """
+    cipher, store = Cipher(spark, choose_key(key, output)), output_store(spark, output, "customers")
+    before = store.latest() if store.version_number() else store.commit(map(StoredTable, (CUSTOMERS, AUDIT_LOG)))
+    customers = before.table(CUSTOMERS.name)
+    news = entries_after(read_log(spark, data_dir), last_position(before.rows(AUDIT_LOG.name)))
+    audit = store.stage(sealed_entries(customers, news, cipher))
+    written = store.stage(apply_changes(customers, latest_changes(store.open(audit).rows)))
+    entries = store.commit([written], append=[audit]).rows(AUDIT_LOG.name)
+
+    row = F.col("row")
+    return entries.withColumn("row", parse_image(F.coalesce("new_data", "old_data"), CUSTOMERS)).select(
+        *("seq", "operation", "row_id", "changed_by", "changed_at", "old_data", "new_data"),
+        row["email"].alias("email"),
+        *(cipher.decrypt(row[name]).alias(name) for name in CUSTOMERS.protected("encrypt")),
+    )
 
 
 def guarded_employee_writes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -132,11 +177,15 @@ def atomic_batches(spark: SparkSession, data_dir: str, *, output: str | None = N
     )
 
 
-def unique_email_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def unique_email_replay(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, key: bytes | None = None
+) -> DataFrame:
     """Decide which customer batches commit when every customer needs an e-mail of their own.
 
-    The resulting customers and the entries of the refused batches are published.
+    The resulting customers are published with their secrets encrypted, and the entries of the refused
+    batches with theirs blanked.
     """
+    cipher = Cipher(spark, choose_key(key, output))
     usable = entries_for(read_log(spark, data_dir), CUSTOMERS.name).where(is_usable())
     email = normalize_email(field_text(F.col("new_data"), "email"))
     claims = usable.select("seq", "batch_id", "row_id", is_delete().alias("deletes"), email.alias("value"))
@@ -145,15 +194,16 @@ def unique_email_replay(spark: SparkSession, data_dir: str, *, output: str | Non
     judged = lookup(usable, verdicts.drop("entries"), ["batch_id"], "inner")
     applied = judged.where("committed").select("row_id", "position", "seq", "operation", "new_data")
     final = last_per_key(applied, ["row_id"], F.struct("position", "seq")).where(~is_delete())
+    refused = distinct_entries(judged.where(~F.col("committed")))
     output_store(spark, output, "customers").publish(
-        clean(Table(CUSTOMERS, new_rows(final, CUSTOMERS))),
-        Table(AUDIT_LOG.renamed("refused_batches"), distinct_entries(judged.where(~F.col("committed")))),
+        encrypt_columns(clean(Table(CUSTOMERS, new_rows(final, CUSTOMERS))), cipher),
+        Table(AUDIT_LOG.renamed("refused_batches"), redact_entries(refused, [CUSTOMERS])),
     )
     return verdicts.drop("position")
 
 
 def cascade_delete(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, born_before: date = date(1940, 1, 1)
+    spark: SparkSession, data_dir: str, *, output: str | None = None, born_before: date = PURGE_BORN_BEFORE
 ) -> DataFrame:
     """Purge the patients born before a date with all their records, and list what was deleted."""
     db = read_database(spark, data_dir, PATIENT_RECORDS)
@@ -206,5 +256,23 @@ def assign_ids(spark: SparkSession, data_dir: str, *, output: str | None = None)
     return counted.select("old_id", "new_id", F.zeroifnull("prescriptions").alias("prescription_count"))
 
 
+def _current(store: TableStore, data_dir: str, specs: Sequence[TableSpec]) -> Database:
+    """The tables as an earlier batch left them in the store, or else as extracted."""
+    extracted = read_database(store.spark, data_dir, specs)
+    return extracted.with_tables(*store.latest().database()).only(*extracted.names)
+
+
+def _follow_up(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    first_patient, first_doctor = (
+        read_table(spark, data_dir, spec).rows.agg(F.min(spec.key)).scalar() for spec in (PATIENTS, DOCTORS)
+    )
+    return spark.range(1, numPartitions=1).select(
+        first_patient.alias("patient_id"),
+        first_doctor.alias("doctor_id"),
+        instant(now + FOLLOW_UP_IN).alias("scheduled_at"),
+        F.lit("follow-up").alias("notes"),
+    )
+
+
 def _outcome(statement: str, outcome: str) -> list[Column]:
     return [F.lit(statement).alias("statement"), F.col("table_name"), F.col("row_id"), F.lit(outcome).alias("outcome")]

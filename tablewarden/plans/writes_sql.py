@@ -7,6 +7,7 @@ from tablewarden.plans.common_sql import (
     USABLE,
     breaks_row_rule,
     clean_email,
+    field,
     image,
     new_row,
     union_all,
@@ -109,3 +110,32 @@ SELECT id AS old_id, row_number() OVER (ORDER BY treated_at NULLS LAST, id) AS n
        (SELECT count(DISTINCT p.id) FROM prescriptions p WHERE p.treatment_id = t.id) AS prescription_count
 FROM treatments t
 """
+
+_DELETED_IMAGES = union_all(
+    f"""
+    SELECT DISTINCT {step} AS step, '{table}' AS table_name, id, {image(table)} AS image FROM {table}
+    WHERE id IN (SELECT row_id FROM deleted WHERE table_name = '{table}')
+    """
+    for step, table in enumerate(("prescriptions", "treatments", "stays", "appointments", "patients"))
+)
+
+AUDITED_CASCADE_DELETE = f"""
+WITH deleted AS ({CASCADE_DELETE})
+SELECT row_number() OVER (ORDER BY step, id) AS seq, CAST(1 AS BIGINT) AS batch_id, table_name, 'DELETE' AS operation,
+       id AS row_id, image AS old_data, CAST(NULL AS VARCHAR) AS new_data, 'admin' AS changed_by,
+       TIMESTAMP '2025-06-02 12:00:00' AS changed_at
+FROM ({_DELETED_IMAGES})
+"""
+
+# The audited customer writes without their images, which hold random ciphertext.
+APPLIED_CUSTOMER_WRITES = f"""
+WITH writes AS (
+    SELECT *, coalesce(lag(operation) OVER earlier, 'DELETE') <> 'DELETE' AS existed,
+           if(operation = 'DELETE', lag(new_data) OVER earlier, new_data) AS shown
+    FROM {ENTRIES} WHERE table_name = 'customers' AND {USABLE} WINDOW earlier AS (PARTITION BY row_id ORDER BY seq)
+)
+SELECT seq, CASE WHEN operation = 'DELETE' THEN 'DELETE' WHEN existed THEN 'UPDATE' ELSE 'INSERT' END AS operation,
+       row_id, changed_by, changed_at, {clean_email(field("shown", "email"))} AS email,
+       {field("shown", "credit_card")} AS credit_card, {field("shown", "national_id")} AS national_id
+FROM writes WHERE existed OR writes.operation <> 'DELETE'
+"""

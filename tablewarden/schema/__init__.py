@@ -2,5 +2,6 @@
 
 from tablewarden.schema.database import Database, Table
 from tablewarden.schema.spec import ColumnSpec, ForeignKey, TableSpec
+from tablewarden.schema.view import View
 
-__all__ = ["ColumnSpec", "Database", "ForeignKey", "Table", "TableSpec"]
+__all__ = ["ColumnSpec", "Database", "ForeignKey", "Table", "TableSpec", "View"]

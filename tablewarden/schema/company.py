@@ -8,6 +8,7 @@ from tablewarden.schema.spec import (
     parent_column,
     text_column,
 )
+from tablewarden.schema.view import View
 
 # The kinds of transaction that the books accept.
 TRANSACTION_TYPES = ("payment", "refund", "chargeback", "subscription", "failed_payment")
@@ -82,3 +83,7 @@ LOGIN_LOG = LOGIN_ATTEMPTS.without("offered_password")
 # Every write to these tables leaves an entry in the change log.
 AUDITED = (EMPLOYEES, CUSTOMERS, USER_ACCOUNTS, TRANSACTIONS)
 COMPANY = (*AUDITED, LOGIN_ATTEMPTS)
+
+# An allow-list, so that a column added to employees later stays private until it is named here.
+PUBLIC_EMPLOYEE_COLUMNS = ("employee_id", "first_name", "last_name", "email", "department", "job_title", "hire_date")
+COMPANY_VIEWS = {"employees_public": View(f"SELECT {', '.join(PUBLIC_EMPLOYEE_COLUMNS)} FROM {{employees}}")}

@@ -8,6 +8,7 @@ from tablewarden.schema.spec import (
     parent_column,
     text_column,
 )
+from tablewarden.schema.view import View
 
 # The values that the coded columns accept. The blood group "0" is the digit.
 SEXES = ("E", "K")
@@ -123,3 +124,31 @@ PATIENT_RECORDS = (PATIENTS, APPOINTMENTS, STAYS, TREATMENTS, PRESCRIPTIONS)
 # The tables that change by the hour, and the column that dates a row where there is one.
 FAST_CHANGING = ("appointments", "stays", "treatments", "prescriptions")
 DATED_BY = {"appointments": "created_at", "treatments": "treated_at", "stays": "admitted_at"}
+
+# The open stays whose patient, doctor, bed and ward exist. The ward is the bed's, not the doctor's.
+ACTIVE_STAYS = View("""
+    SELECT s.id AS stay_id, p.first_name || ' ' || p.last_name AS patient, d.first_name || ' ' || d.last_name AS doctor,
+           w.name AS department, b.label AS bed, s.admitted_at,
+           unix_micros(timestamp(:now)) - unix_micros(s.admitted_at) AS elapsed_micros
+    FROM {stays} s
+    JOIN {patients} p ON p.id = s.patient_id
+    JOIN {doctors} d ON d.id = s.doctor_id
+    JOIN ({beds} b JOIN {departments} w ON w.id = b.department_id) ON b.id = s.bed_id
+    WHERE s.discharged_at IS NULL
+""")
+
+# The appointments of the current UTC day, in any status, whose patient and doctor exist, in time order.
+DAY_SCHEDULE = View("""
+    SELECT a.id, p.first_name || ' ' || p.last_name AS patient, d.first_name || ' ' || d.last_name AS doctor,
+           d.speciality, a.scheduled_at, a.status
+    FROM (
+        SELECT DISTINCT id, patient_id, doctor_id, scheduled_at, status FROM {appointments}
+        WHERE scheduled_at >= timestamp(left(:now, 10) || 'T00:00:00Z')
+          AND scheduled_at <= timestamp(left(:now, 10) || 'T23:59:59.999999Z')
+    ) a
+    JOIN {patients} p ON p.id = a.patient_id
+    JOIN {doctors} d ON d.id = a.doctor_id
+    ORDER BY a.scheduled_at, a.id
+""")
+
+HOSPITAL_VIEWS = {"active_stays": ACTIVE_STAYS, "day_schedule": DAY_SCHEDULE}

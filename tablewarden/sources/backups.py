@@ -5,31 +5,33 @@
     <root>/<kind>-<time>-<random>/data/<table>-<random>/part-*.parquet
     <root>/<kind>-<time>-<random>/manifest.json
 
-The manifest holds each table's schema, rules, row count, key range and fingerprint, so a backup can
-be checked and restored with nothing else at hand. A folder without one is unfinished and is never used.
+The manifest holds each table's schema, rules, row count, key range and fingerprint, and the definitions
+of the views, so a backup can be checked and restored with nothing else at hand. A folder without one is
+unfinished and is never used.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.concurrency import map_together
 from tablewarden.errors import MissingData, UnfinishedBackup
 from tablewarden.functions.hashing import fingerprint, row_hash
 from tablewarden.functions.times import naive_utc
-from tablewarden.schema import Table
+from tablewarden.schema import Table, TableSpec, View
 from tablewarden.sources.files import Location
 from tablewarden.sources.store import Manifest, StoredTable, TableStore, by_name
 
 MANIFEST_FILE = "manifest.json"
 
-Kind = Literal["full", "hourly", "subset", "differential", "increment"]
+# An incremental backup holds changed rows, and an increment a stretch of the log.
+Kind = Literal["full", "hourly", "subset", "differential", "incremental", "increment"]
 
 _MANIFEST_SCHEMA = """
     tables array<struct<
@@ -93,29 +95,33 @@ class BackupWriter:
 
     def copy(self, table: Table) -> StoredTable:
         """Write one table, measuring its rows on their way to the files rather than in a second scan."""
-        measures = {
-            "row_count": F.count(F.lit(1)),
-            "min_id": F.min(table.key),
-            "max_id": F.max(table.key),
-            "fingerprint": fingerprint(row_hash(table.spec)),
-        }
-        return self.store.stage(table, measures)
+        return self.store.stage(table, content_measures(table.spec))
 
     def copy_all(self, tables: Iterable[Table]) -> list[StoredTable]:
         return map_together(self.folder.spark, self.copy, tables)
 
-    def finish(self, tables: Iterable[StoredTable], **notes: Any) -> Backup:
+    def finish(self, tables: Iterable[StoredTable], views: Mapping[str, View] | None = None, **notes: Any) -> Backup:
         """Write the manifest, which makes the folder a backup."""
         identity = {"backup_id": uuid.uuid4().hex, "kind": self.kind, "taken_at": self.taken_at.isoformat()}
-        manifest = Manifest(self.folder, by_name(tables), {**notes, **identity})
+        manifest = Manifest(self.folder, by_name(tables), {**notes, **identity}, views or {})
         (self.folder / MANIFEST_FILE).write_json(manifest.to_dict())
         return Backup.open(self.folder)
 
 
+def content_measures(spec: TableSpec) -> dict[str, Column]:
+    """The aggregates that a manifest records of a table. They ignore row order and file layout."""
+    return {
+        "row_count": F.count(F.lit(1)),
+        "min_id": F.min(spec.key),
+        "max_id": F.max(spec.key),
+        "fingerprint": fingerprint(row_hash(spec)),
+    }
+
+
 def take_backup(
     tables: Iterable[Table], root: Location, taken_at: datetime, kind: Kind = "full", **notes: Any
 ) -> Backup:
-    """Copy the tables exactly as they are into a new folder under ``root``."""
+    """Copy the tables exactly as they are into a new folder under ``root``; see :meth:`BackupWriter.finish`."""
     writer = BackupWriter(root, taken_at, kind)
     return writer.finish(writer.copy_all(tables), **notes)
 

@@ -10,6 +10,7 @@ and no other state has to be kept. One writer at a time is assumed.
 """
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -35,46 +36,54 @@ class Appended:
 
 
 class DailyLog:
-    """Entries with the columns of ``spec``, which must include ``seq`` and ``changed_at``."""
+    """Entries with the columns of ``spec``, whose key is their position, under the day of ``dated_by``."""
 
-    def __init__(self, root: Location, spec: TableSpec = CHANGE_LOG):
+    def __init__(self, root: Location, spec: TableSpec = CHANGE_LOG, dated_by: str = "changed_at"):
         self.root = root
         self.spec = spec
+        self.day = F.col(dated_by).cast("date")
 
-    def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
-        """The entries of a range of days, or all, each with the day of the folder that holds it."""
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The entries of some days, or all, each with the day of the folder that holds it."""
         dated = self.spec.extended(ColumnSpec(DAY, "date"))
-        days = [day.path for day in self.root.children() if f"{DAY}={first_day}" <= day.name <= f"{DAY}={last_day}"]
-        if not days:
+        wanted = {f"{DAY}={day}" for day in days or ()}
+        folders = [folder.path for folder in self.root.children() if days is None or folder.name in wanted]
+        if not folders:
             return empty_table(self.root.spark, dated).rows
         reader = self.root.spark.read.schema(f"{dated.ddl}, run string").option("basePath", self.root.path)
-        return reader.parquet(*days).drop("run")
+        return reader.parquet(*folders).drop("run")
+
+    def days_of(self, entries: DataFrame) -> list[date]:
+        return entries.agg(F.collect_set(self.day)).first()[0]
 
-    def append_unseen(self, entries: DataFrame) -> Appended:
-        """Add the entries whose ``seq`` is not here yet, each once."""
-        dated = entries.select(*self.spec.column_names, F.col("changed_at").cast("date").alias(DAY))
-        first_day, last_day, low, high = dated.agg(F.min(DAY), F.max(DAY), F.min("seq"), F.max("seq")).first()
-        if low is None:
+    def count_by_day(self, days: Collection[date]) -> dict[date, int]:
+        """The number of entries held for these days, which Parquet answers from its footers."""
+        return dict(self.read(days).groupBy(DAY).count().collect()) if days else {}
+
+    def append_unseen(self, entries: DataFrame, days: Collection[date] | None = None) -> Appended:
+        """Add the entries that are not here yet, each once. Giving all their ``days`` saves a pass over them."""
+        days = self.days_of(entries) if days is None else days
+        if not days:
             return Appended()
-        # Copies share their day and position, so only these folders and row groups can hold one.
-        known = self.read(first_day, last_day).where(F.col("seq").between(low, high))
-        return self._write(dated.dropDuplicates(["seq"]).join(known.select("seq"), "seq", "left_anti"))
+        key = self.spec.key
+        dated = entries.select(*self.spec.column_names, self.day.alias(DAY))
+        # Copies share their day, so only these folders can hold one.
+        unseen = dated.join(self.read(days).select(key), key, "left_anti")
+        # With a range each, tasks write about one file apiece, and a filter on the position skips files.
+        return self._write(unseen.repartitionByRange(DAY, key).dropDuplicates([DAY, key]))
 
     def _write(self, entries: DataFrame) -> Appended:
         """Write aside, then move each day into place.
 
         Appending in place could also publish task output that a crashed run left behind.
         """
-        run = uuid.uuid4().hex
+        run, key = uuid.uuid4().hex, self.spec.key
         written = Observation()
         counted = entries.observe(
-            written,
-            F.count("seq").alias("copied"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
+            written, F.count(key).alias("copied"), F.min(key).alias("first_seq"), F.max(key).alias("last_seq")
         )
         with self.root.new_draft_folder() as draft:
-            in_order = counted.sortWithinPartitions(DAY, "seq")
+            in_order = counted.sortWithinPartitions(DAY, key)
             in_order.write.parquet(draft.path, partitionBy=DAY, compression=COMPRESSION)
             for day in draft.children():
                 day.move_to(self.root / day.name / f"run={run}")

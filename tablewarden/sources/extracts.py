@@ -16,13 +16,9 @@ from tablewarden.sources.files import Location
 FEEDS_WITH_COPIES = frozenset({"appointments", "prescriptions", "login_attempts", "change_log"})
 
 
-def table_location(spark: SparkSession, folder: str, spec: TableSpec) -> Location:
-    return Location(spark, folder) / f"{spec.name}.parquet"
-
-
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
     """One table, read with its declared schema and otherwise as it is."""
-    rows = spark.read.schema(spec.ddl).parquet(table_location(spark, folder, spec).path)
+    rows = spark.read.schema(spec.ddl).parquet((Location(spark, folder) / f"{spec.name}.parquet").path)
     return Table(spec, rows, has_copies=spec.name in FEEDS_WITH_COPIES)
 
 

@@ -38,6 +38,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def children(self) -> list[Location]:
         """The folder's entries by name, without those that Spark treats as hidden."""
         if not self.exists():

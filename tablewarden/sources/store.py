@@ -14,20 +14,23 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation
 
 from tablewarden.concurrency import map_together
 from tablewarden.errors import MissingData
-from tablewarden.schema import Database, Table, TableSpec
+from tablewarden.schema import ColumnSpec, Database, Table, TableSpec, View
 from tablewarden.sources.files import Location
 from tablewarden.sources.journal import Journal
 from tablewarden.sources.literals import empty_table
 
 COMPRESSION = "zstd"
 
+_PART = "stored_part"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -42,6 +45,15 @@ class StoredTable:
         """This table with the rows of ``more`` appended, without rewriting either."""
         return StoredTable(self.spec, self.folders + more.folders, self.has_copies or more.has_copies)
 
+    def only_parts(self, values: Iterable[object]) -> StoredTable:
+        """Of a table written by :meth:`TableStore.stage_parts`, the folders of these values."""
+        endings = tuple(f"/{_PART}={value}" for value in values)
+        return StoredTable(self.spec, tuple(name for name in self.folders if name.endswith(endings)), self.has_copies)
+
+    def without_parts(self, values: Iterable[object]) -> StoredTable:
+        dropped = set(self.only_parts(values).folders)
+        return StoredTable(self.spec, tuple(name for name in self.folders if name not in dropped), self.has_copies)
+
     def open(self, root: Location) -> Table:
         if not self.folders:
             return empty_table(root.spark, self.spec)
@@ -51,11 +63,12 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One consistent set of stored tables, with whatever the writing job recorded about it."""
+    """One consistent set of stored tables and view definitions, with whatever the writing job recorded about it."""
 
     root: Location
     tables: Mapping[str, StoredTable]
     notes: Mapping[str, Any]
+    views: Mapping[str, View] = field(default_factory=dict)
 
     def table(self, name: str) -> Table:
         if name not in self.tables:
@@ -69,8 +82,15 @@ class Manifest:
         """The named tables, or all of them, with the schemas and rules that were stored."""
         return Database(self.table(name) for name in names or self.tables)
 
+    def view(self, name: str, now: datetime) -> DataFrame:
+        """The rows that a stored view gives on these tables at ``now``."""
+        if name not in self.views:
+            raise MissingData(f"no view {name!r} in {self.root}")
+        return self.views[name].over(self.database(*self.views[name].table_names), now)
+
     def to_dict(self) -> dict[str, Any]:
-        return {"notes": self.notes, "tables": [asdict(table) for table in self.tables.values()]}
+        views = {name: view.statement for name, view in self.views.items()}
+        return {"notes": self.notes, "tables": [asdict(table) for table in self.tables.values()], "views": views}
 
     @classmethod
     def from_dict(cls, root: Location, saved: Mapping[str, Any]) -> Self:
@@ -80,7 +100,8 @@ class Manifest:
             )
             for table in saved["tables"]
         )
-        return cls(root, by_name(tables), saved["notes"])
+        views = {name: View(statement) for name, statement in saved.get("views", {}).items()}
+        return cls(root, by_name(tables), saved["notes"], views)
 
 
 class TableStore:
@@ -94,24 +115,24 @@ class TableStore:
     def stage(self, table: Table, measures: Mapping[str, Column] | None = None) -> StoredTable:
         """Write a table's declared columns into a new folder, computing the aggregates in ``measures`` on the way."""
         folder = self.new_folder(table.name)
-        rows = table.rows.selectExpr(*(f"CAST({c.quoted} AS {c.type}) AS {c.quoted}" for c in table.spec.columns))
-        observation = Observation()
-        if measures:
-            rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-        rows.write.parquet((self.root / folder).path, compression=COMPRESSION)
-        return StoredTable(table.spec, (folder,), table.has_copies, observation.get if measures else {})
+        stats = self._write(table.rows.selectExpr(*_typed(table.spec.columns)), folder, measures)
+        return StoredTable(table.spec, (folder,), table.has_copies, stats)
 
     def stage_all(self, tables: Iterable[Table]) -> list[StoredTable]:
         return map_together(self.spark, self.stage, tables)
 
+    def stage_parts(self, table: Table, part: Column) -> StoredTable:
+        """Write a table with a folder per value of ``part``, so that later versions can replace single parts."""
+        folder = self.new_folder(table.name)
+        self._write(table.rows.withColumn(_PART, part).selectExpr(*_typed(table.spec.columns), _PART), folder)
+        parts = tuple(f"{folder}/{child.name}" for child in (self.root / folder).children())
+        return StoredTable(table.spec, parts, table.has_copies)
+
     def stage_split(self, rows: DataFrame, route: Column, specs: Sequence[TableSpec]) -> list[StoredTable]:
         """Write several tables in one pass over ``rows``; ``route`` names the table of each row."""
-        folder = self.new_folder(specs[0].name)
-        columns = dict.fromkeys(name for spec in specs for name in spec.column_names)
-        routed = rows.select(*columns, route.alias("routed_to"))
-        routed.write.parquet((self.root / folder).path, partitionBy="routed_to", compression=COMPRESSION)
-        parts = {spec: f"{folder}/routed_to={spec.name}" for spec in specs}
-        return [StoredTable(spec, (part,) if (self.root / part).exists() else ()) for spec, part in parts.items()]
+        columns = {column.name: column for spec in specs for column in spec.columns}
+        whole = self.stage_parts(Table(TableSpec(specs[0].name, tuple(columns.values())), rows), route)
+        return [replace(whole.only_parts([spec.name]), spec=spec) for spec in specs]
 
     def open(self, staged: StoredTable) -> Table:
         """Read staged rows back, for instance to check them before the commit."""
@@ -125,16 +146,18 @@ class TableStore:
         replace: Iterable[StoredTable] = (),
         append: Iterable[StoredTable] = (),
         forget: Collection[str] = (),
+        views: Mapping[str, View] | None = None,
         **notes: Any,
     ) -> Manifest:
-        """Make staged tables visible in one step. Tables not named carry over unchanged."""
+        """Make staged tables visible in one step. Tables and views not named carry over unchanged."""
         number = self.version_number()
-        tables = {name: table for name, table in self.version(number).tables.items() if name not in forget}
+        current = self.version(number)
+        tables = {name: table for name, table in current.tables.items() if name not in forget}
         tables.update(by_name(replace))
         for more in append:
             name = more.spec.name
             tables[name] = tables[name].followed_by(more) if name in tables else more
-        manifest = Manifest(self.root, tables, notes)
+        manifest = Manifest(self.root, tables, notes, {**current.views, **(views or {})})
         self._versions.append(manifest.to_dict(), after=number)
         return manifest
 
@@ -142,6 +165,12 @@ class TableStore:
         """Stage the tables and commit them in place of any of the same names."""
         return self.commit(self.stage_all(tables), **notes)
 
+    def publish_missing(self, *tables: Table) -> Manifest:
+        """Publish those of the tables that the store lacks, so that a rerun does not reset the others."""
+        current = self.latest()
+        missing = [table for table in tables if table.name not in current.tables]
+        return self.publish(*missing) if missing else current
+
     def publish_rows(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish one derived table and return its rows as stored."""
         return self.publish(Table.of(name, rows)).rows(name)
@@ -163,7 +192,19 @@ class TableStore:
         """A folder name, relative to the root, that is not in use."""
         return f"data/{name}-{uuid.uuid4().hex}"
 
+    def _write(self, rows: DataFrame, folder: str, measures: Mapping[str, Column] | None = None) -> Mapping[str, Any]:
+        observation = Observation()
+        if measures:
+            rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+        partition_by = _PART if _PART in rows.columns else None
+        rows.write.parquet((self.root / folder).path, partitionBy=partition_by, compression=COMPRESSION)
+        return observation.get if measures else {}
+
 
 def by_name(tables: Iterable[StoredTable]) -> dict[str, StoredTable]:
     """Index stored tables by their names."""
     return {table.spec.name: table for table in tables}
+
+
+def _typed(columns: Iterable[ColumnSpec]) -> list[str]:
+    return [f"CAST({column.quoted} AS {column.type}) AS {column.quoted}" for column in columns]

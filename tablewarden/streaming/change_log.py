@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.concurrency import run_together
-from tablewarden.operators.combine import last_per_key, union_all
+from tablewarden.operators.combine import union_all
+from tablewarden.operators.protection import redact_entries
 from tablewarden.operators.replay import LAST_SEQ, entries_for, is_delete, is_usable, latest_changes, new_rows
 from tablewarden.operators.screening import UNUSABLE, screen_writes
 from tablewarden.schema import ColumnSpec, Table, TableSpec
@@ -41,7 +42,7 @@ class AuditStream(StreamJob):
     """Cleans and validates the writes to some tables.
 
     Good writes go to the audit table with their cleaned new image, and the others to a quarantine as
-    submitted, with a verdict and their problems.
+    submitted, with a verdict and their problems. The values of protected columns are blanked in both.
     """
 
     def __init__(self, root: Location, specs: tuple[TableSpec, ...]):
@@ -53,16 +54,18 @@ class AuditStream(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         problems = F.col("problems")
         verdict = F.when(problems.isNull(), LOGGED).when(problems == UNUSABLE, UNUSABLE).otherwise(INVALID)
-        return screen_writes(stream, self.specs).withColumn("verdict", verdict)
+        screened = screen_writes(stream, self.specs).withColumn("verdict", verdict)
+        return redact_entries(screened, self.specs, "cleaned_data")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         logged = F.col("verdict") == LOGGED
         batch.persist()
         try:
+            days, cleaned = self.audit.days_of(batch), batch.withColumn("new_data", F.col("cleaned_data"))
             run_together(
                 batch.sparkSession,
-                lambda: self.audit.append_unseen(batch.where(logged).withColumn("new_data", F.col("cleaned_data"))),
-                lambda: self.quarantine.append_unseen(batch.where(~logged)),
+                lambda: self.audit.append_unseen(cleaned.where(logged), days),
+                lambda: self.quarantine.append_unseen(batch.where(~logged), days),
             )
         finally:
             batch.unpersist()
@@ -86,13 +89,7 @@ class StandbyTable(StreamJob):
         self.spec = base.spec
         self.unusable = DailyLog(root / "unusable")
         self._store = TableStore(root)
-        newest = F.struct(LAST_SEQ.name)
-        self._rows = MergedTable(
-            self._store,
-            base.spec.extended(LAST_SEQ, _DELETED),
-            [base.key],
-            lambda rows: last_per_key(rows, [base.key], newest),
-        )
+        self._rows = MergedTable(self._store, base.spec.extended(LAST_SEQ, _DELETED), [base.key], LAST_SEQ.name)
         if base.name not in self._store.latest().tables:
             untouched = {LAST_SEQ.name: F.lit(None).cast(LAST_SEQ.type), _DELETED.name: F.lit(False)}
             self._store.commit([self._rows.stage_merge(base.rows.withColumns(untouched))])

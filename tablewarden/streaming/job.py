@@ -1,18 +1,21 @@
 """What all streaming jobs share: a folder, a checkpoint, and a way to be fed from files."""
 
-import math
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewarden.schema import TableSpec
+from tablewarden.schema import Table, TableSpec
 from tablewarden.sources.files import Location
+from tablewarden.sources.store import COMPRESSION
 
-MAX_ROWS_PER_COPIED_FILE = 100_000
-MAX_FILES_IN_FIRST_RUN = 100
+BATCH_BYTES = 4 << 30
+# A stored table is fed in at least about this many runs, each resuming from the checkpoint.
+BACKFILL_RUNS = 3
 
 
 class StreamJob(ABC):
@@ -22,8 +25,6 @@ class StreamJob(ABC):
     therefore written so that absorbing the same rows twice changes nothing.
     """
 
-    output_mode = "append"
-
     def __init__(self, root: Location):
         self.root = root
 
@@ -31,6 +32,10 @@ class StreamJob(ABC):
         """The part of the work that runs inside the streaming query."""
         return stream
 
+    def parcel(self) -> Column:
+        """The number of a stored row's parcel in a :func:`backfill`. Most jobs take rows in any order."""
+        return F.pmod(F.xxhash64("_metadata.row_index"), F.lit(BACKFILL_RUNS))
+
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Bring the output up to date with one prepared micro-batch."""
@@ -43,39 +48,47 @@ class StreamJob(ABC):
         """Start or resume. Without a ``trigger``, the query ends once it has caught up."""
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.absorb)
+            .writeStream.foreachBatch(self.absorb)
             .option("checkpointLocation", (self.root / "checkpoint").path)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
 
-def read_inbox(inbox: Location, spec: TableSpec, files_per_batch: int, names: str = "*") -> DataFrame:
-    """The stream of the Parquet files in ``inbox``, at any depth, whose names match the glob ``names``."""
+def read_inbox(inbox: Location, spec: TableSpec, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stream of the Parquet files in ``inbox``, at any depth, in micro-batches of at most ``batch_bytes``."""
     # By default Spark skips files that are a week older than the newest one it has seen.
-    reader = inbox.spark.readStream.schema(spec.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.parquet(inbox.path, recursiveFileLookup=True, pathGlobFilter=names)
+    reader = inbox.spark.readStream.schema(spec.ddl).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.parquet(inbox.path, recursiveFileLookup=True)
 
 
-def backfill(job: StreamJob, table: Location, spec: TableSpec, batches: int = 3) -> DataFrame:
-    """Feed a stored table through a job in several micro-batches, and return the job's result.
+def backfill(job: StreamJob, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Feed a table that is read from Parquet through a job, and return the job's result.
 
-    The first run takes only a few files, which shows early whether the job works. The query is then
-    restarted from its checkpoint for the rest. The table's own files are streamed where they lie,
-    unless they are too few to make the batches; then a copy in smaller files is streamed instead.
+    The rows are written as parcels, which are moved into the job's inbox in order, a few at a time. After
+    each delivery the query resumes from its checkpoint until it has caught up.
     """
-    reader = table.spark.read.schema(spec.ddl).option("recursiveFileLookup", True)
-    rows = reader.parquet(table.path)
-    if len(rows.inputFiles()) < batches:
-        table = job.root / "inbox"
-        rows_per_file = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_COPIED_FILE)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet((table / uuid.uuid4().hex).path)
-        rows = reader.parquet(table.path)
-
-    names = sorted(file.rpartition("/")[2] for file in rows.inputFiles())
-    files_per_batch = math.ceil(len(names) / batches)
-    first_few = "{" + ",".join(names[: min(files_per_batch, MAX_FILES_IN_FIRST_RUN)]) + "}"
-    for visible in (first_few, "*"):
-        job.start(read_inbox(table, spec, files_per_batch, visible)).awaitTermination()
+    inbox = job.root / "inbox"
+    with job.root.new_draft_folder() as draft:
+        parcelled = table.rows.select(*table.spec.column_names, job.parcel().alias("parcel"))
+        parcelled.write.parquet(draft.path, partitionBy="parcel", compression=COMPRESSION)
+        for delivery in _deliveries(draft, batch_bytes):
+            for parcel in delivery:
+                parcel.move_to(inbox / uuid.uuid4().hex)
+            job.start(read_inbox(inbox, table.spec, batch_bytes)).awaitTermination()
     return job.result()
+
+
+def _deliveries(draft: Location, batch_bytes: int) -> Iterator[list[Location]]:
+    """Consecutive parcels. Several go together only if they fit one micro-batch, so none overtakes another."""
+    parcels = sorted(draft.children(), key=lambda parcel: int(parcel.name.partition("=")[2]))
+    sizes = [parcel.size() for parcel in parcels]
+    limit, delivery, load = min(batch_bytes, sum(sizes) // (BACKFILL_RUNS - 1)), [], 0
+    for parcel, size in zip(parcels, sizes):
+        if delivery and load + size >= limit:
+            yield delivery
+            delivery, load = [], 0
+        delivery.append(parcel)
+        load += size
+    if delivery:
+        yield delivery

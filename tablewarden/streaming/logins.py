@@ -2,18 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.logic import all_present
 from tablewarden.functions.times import micros, to_clock_time, to_instant
-from tablewarden.operators.combine import last_per_key, lookup
+from tablewarden.operators.combine import lookup
 from tablewarden.operators.logins import ALERT_THRESHOLD, ALERT_WINDOW, SOURCE, failed, failure_measures
-from tablewarden.schema import TableSpec
+from tablewarden.schema import Table, TableSpec
+from tablewarden.session import task_count
+from tablewarden.sources.daily_log import DailyLog
 from tablewarden.sources.files import Location
-from tablewarden.sources.store import TableStore
+from tablewarden.sources.literals import empty_table
+from tablewarden.sources.store import StoredTable, TableStore
 from tablewarden.streaming.job import StreamJob
 from tablewarden.streaming.merged_table import MergedTable
+from tablewarden.workspace import materialize, release
 
 ALERT_SLIDE = timedelta(minutes=10)
 
@@ -27,6 +31,9 @@ _ALERTS = TableSpec.plain(
     first_attempt="timestamp_ntz",
     last_attempt="timestamp_ntz",
 )
+_FAILURES = TableSpec.plain(
+    "failures", attempt_id="bigint", username="string", ip_address="string", attempted_at="timestamp_ntz"
+)
 _EVIDENCE = TableSpec.plain(
     "evidence", username="string", attempt_id="bigint", success="boolean", attempted_at="timestamp_ntz"
 )
@@ -37,18 +44,11 @@ _WATCH_LIST = TableSpec.plain(
     failures="bigint",
     first_failure="timestamp_ntz",
     last_failure="timestamp_ntz",
-    revision="bigint",
 )
 
 
-class FailedLoginAlerts(StreamJob):
-    """The sliding windows in which a username and address failed at least ``threshold`` times.
-
-    By default every late attempt counts, so the streaming state is never pruned. Give ``lateness``
-    to bound the state on an endless stream; attempts later than that may then be dropped.
-    """
-
-    output_mode = "update"
+class _WindowedAlerts(StreamJob):
+    """The sliding windows in which a username and address failed at least ``threshold`` times."""
 
     def __init__(
         self,
@@ -60,31 +60,83 @@ class FailedLoginAlerts(StreamJob):
     ):
         super().__init__(root)
         self.window, self.slide, self.threshold, self.lateness = window, slide, threshold, lateness
-        self._store = TableStore(root)
-        keys = ["window_start", *SOURCE]
-        # A window's count only grows, so its highest count is its latest state.
-        self._alerts = MergedTable(self._store, _ALERTS, keys, lambda rows: last_per_key(rows, keys, "attempt_count"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        failures = stream.where(failed() & all_present("attempted_at")).select(
-            "attempt_id", *SOURCE, "attempted_at", to_instant(F.col("attempted_at")).alias("event_time")
-        )
-        if self.lateness is not None:
-            failures = failures.withWatermark("event_time", _interval(self.lateness))
+    def _failures(self, stream: DataFrame) -> DataFrame:
+        """With a lateness, also each only once and none that is behind the watermark."""
+        failures = stream.where(failed() & all_present("attempted_at")).select(*_FAILURES.column_names, _event_time())
+        if self.lateness is None:
+            return failures
+        watched = failures.withWatermark("event_time", _interval(self.lateness))
+        return watched.dropDuplicates([_FAILURES.key, "event_time"])
+
+    def _alerts_of(self, failures: DataFrame) -> DataFrame:
         return (
-            failures.dropDuplicates(["attempt_id", "event_time"])
-            .groupBy(F.window("event_time", _interval(self.window), _interval(self.slide)), *SOURCE)
+            failures.groupBy(F.window("event_time", _interval(self.window), _interval(self.slide)), *SOURCE)
             .agg(*failure_measures())
             .where(F.col("attempt_count") >= self.threshold)
             .withColumns({f"window_{end}": to_clock_time(F.col("window")[end]) for end in ("start", "end")})
             .select(*_ALERTS.column_names)
         )
 
+
+class FailedLoginAlerts(_WindowedAlerts):
+    """Keeps a table of alerts up to date, open windows included.
+
+    Every attempt counts however late it comes, unless a ``lateness`` is given. The failures are kept in
+    a table by day instead of in streaming state, and a batch recounts only its own sources and days.
+    """
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self._failures(stream)
+
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        self._store.commit([self._alerts.stage_merge(batch)], batch_no=batch_no)
+        history, alerts = DailyLog(self.root / "failures", _FAILURES, "attempted_at"), self._alerts()
+        failures = materialize(batch)
+        reach = F.sequence(*((F.col("attempted_at") + way * self.window).cast("date") for way in (-1, 1)))
+        (days,) = failures.agg(F.array_distinct(F.flatten(F.collect_set(reach)))).first()
+        history.append_unseen(failures, days)
+        source = F.xxhash64(*SOURCE).alias("source")
+        nearby = history.read(days).select("*", _event_time(), source)
+        recounted = self._alerts_of(lookup(nearby, failures.select(source).distinct(), ["source"], "left_semi"))
+        alerts.store.commit([alerts.stage_merge(recounted)], batch_no=batch_no)
+        release(failures)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts().read()
+
+    def _alerts(self) -> MergedTable:
+        """A window's count only grows, and is too low where the days read cut it, so its highest count is right."""
+        return MergedTable(TableStore(self.root), _ALERTS, ["window_start", *SOURCE], "attempt_count")
+
+
+class ClosedWindowAlerts(_WindowedAlerts):
+    """Appends each alert once, when the watermark closes its window. This needs a ``lateness``.
+
+    Spark then drops the window's state, and that of its attempts, so an endless stream needs only
+    bounded state. An attempt that comes later than that changes nothing.
+    """
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self._alerts_of(self._failures(stream))
+
+    def parcel(self) -> Column:
+        """Spans of the lateness, in order of time: within one, no order of arrival makes an attempt too late."""
+        span = F.try_divide(F.unix_micros(_event_time()).cast("decimal(19)"), F.lit(micros(self.lateness)))
+        return F.zeroifnull(F.floor(span))
+
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        """A repeated batch is computed again, which restores its state, but its first output stands."""
+        target = self.root / "alerts" / f"batch-{batch_no:010d}"
+        with self.root.new_draft_folder() as draft:
+            batch.write.parquet(draft.path)
+            if not target.exists():
+                draft.move_to(target)
+
+    def result(self) -> DataFrame:
+        alerts = self.root / "alerts"
+        if not alerts.exists():
+            return empty_table(alerts.spark, _ALERTS).rows
+        return alerts.spark.read.schema(_ALERTS.ddl).parquet(alerts.path, recursiveFileLookup=True)
 
 
 class FailureStreaks(StreamJob):
@@ -92,42 +144,41 @@ class FailureStreaks(StreamJob):
 
     A late success can cut a streak anywhere, so its single failures must be remembered. One name
     under attack may have too many for a row of streaming state. They are kept in a table instead,
-    from which a success prunes them, and only the names in a batch are summarized again.
+    from which a success prunes them. Names are hashed into ``buckets``, fixed at the first start, and a
+    batch reads and rewrites only the buckets of its own names.
     """
 
-    def __init__(self, root: Location, threshold: int = ALERT_THRESHOLD):
+    def __init__(self, root: Location, threshold: int = ALERT_THRESHOLD, buckets: int | None = None):
         super().__init__(root)
+        self.threshold = threshold
         self._store = TableStore(root)
-        self._evidence = MergedTable(self._store, _EVIDENCE, ["username"], _since_last_success)
-        self._watch_list = MergedTable(
-            self._store,
-            _WATCH_LIST,
-            ["username"],
-            lambda rows: last_per_key(rows, ["username"], "revision"),
-            keep=F.col("failures") >= threshold,
-        )
+        if self._store.version_number() == 0:
+            self._store.commit(map(StoredTable, (_EVIDENCE, _WATCH_LIST)), buckets=buckets or task_count(root.spark))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_EVIDENCE.column_names).where(all_present(*_EVIDENCE.column_names))
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        evidence = self._evidence.stage_merge(batch)
+        store, current = self._store, self._store.latest()
+        bucket = F.pmod(F.hash("username"), F.lit(current.notes["buckets"]))
+        (touched,) = batch.agg(F.collect_set(bucket)).first()
+        attempts = store.open(current.tables[_EVIDENCE.name].only_parts(touched)).rows.unionByName(batch)
+        # A rebalance gathers each bucket for its files, and still splits that of a name under attack.
+        pruned = _since_last_success(attempts).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        evidence = store.stage_parts(Table(_EVIDENCE, pruned), bucket)
         failed_at = F.when(failed(), F.col("attempted_at"))
-        streaks = (
-            lookup(self._evidence.read(evidence), batch.select("username").distinct(), ["username"], "left_semi")
-            .groupBy("username")
-            .agg(
-                F.max(F.when(F.col("success"), F.col("attempted_at"))).alias("last_success"),
-                F.count(failed_at).alias("failures"),
-                F.min(failed_at).alias("first_failure"),
-                F.max(failed_at).alias("last_failure"),
-            )
-            .withColumn("revision", F.lit(self._store.version_number()).cast("bigint"))
+        streaks = store.open(evidence).rows.groupBy("username").agg(
+            F.max(F.when(F.col("success"), F.col("attempted_at"))).alias("last_success"),
+            F.count(failed_at).alias("failures"),
+            F.min(failed_at).alias("first_failure"),
+            F.max(failed_at).alias("last_failure"),
         )
-        self._store.commit([evidence, self._watch_list.stage_merge(streaks)], batch_no=batch_no)
+        watched = store.stage_parts(Table(_WATCH_LIST, streaks.where(F.col("failures") >= self.threshold)), bucket)
+        tables = (current.tables[new.spec.name].without_parts(touched).followed_by(new) for new in (evidence, watched))
+        store.commit(tables, buckets=current.notes["buckets"], batch_no=batch_no)
 
     def result(self) -> DataFrame:
-        return self._watch_list.read().drop("revision")
+        return self._store.latest().rows(_WATCH_LIST.name)
 
 
 def _since_last_success(attempts: DataFrame) -> DataFrame:
@@ -143,5 +194,9 @@ def _since_last_success(attempts: DataFrame) -> DataFrame:
     return open_failures.unionByName(latest.withColumn("success", F.lit(True)), allowMissingColumns=True)
 
 
+def _event_time() -> Column:
+    return to_instant(F.col("attempted_at")).alias("event_time")
+
+
 def _interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"

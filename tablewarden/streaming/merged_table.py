@@ -1,65 +1,42 @@
 """A published table that takes in a small batch without being rewritten every time."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.logic import all_of
+from tablewarden.operators.combine import last_per_key
 from tablewarden.schema import Table, TableSpec
 from tablewarden.sources.store import StoredTable, TableStore
 
-SMALL_TABLE_ROWS = 1_000_000
-MAX_PENDING_SHARE = 0.25
-MAX_PENDING_FOLDERS = 16
-
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table whose content is ``fold`` applied to all the rows ever merged into it.
-
-    ``fold`` reduces the rows of each value of ``keys`` on their own, and must not care about their
-    order, about repeats, or about having been applied before. Rows that fail ``keep`` are dropped
-    after folding, which is how a batch removes a key.
+    """Per value of ``keys``, the row with the highest ``version`` of all that were ever merged in.
 
-    A small table is simply rewritten. A large one keeps its settled rows in its first folder and
-    gathers batches in further folders, which readers fold in; it is rewritten only when those reach
-    a fixed share of it, so the writing per batch stays proportional to the batch.
+    A batch becomes a folder of its own, and readers pick among the folders. It takes the newest
+    folders along when they have grown as large as the one before, so there are only logarithmically
+    many, and a row is rewritten only logarithmically often.
     """
 
     store: TableStore
     spec: TableSpec
     keys: Sequence[str]
-    fold: Callable[[DataFrame], DataFrame]
-    keep: Column | None = None
-    small_table_rows: int = SMALL_TABLE_ROWS
+    version: str
 
     def stage_merge(self, batch: DataFrame) -> StoredTable:
         """Stage the table with ``batch`` merged in, for the caller to commit."""
         current = self._current()
-        settled, pending = current.stats.get("settled_rows", 0), current.stats.get("pending_rows", 0)
-        if settled <= self.small_table_rows or pending >= MAX_PENDING_SHARE * settled:
-            whole = self._kept(self.fold(self._read(current.folders).unionByName(batch)))
-            return self._stage(whole, "settled_rows")
-        folders = current.folders
-        if len(folders) > MAX_PENDING_FOLDERS:
-            batch, folders, pending = self._read(folders[1:]).unionByName(batch), folders[:1], 0
-        added = self._stage(self.fold(batch), "pending_rows")
-        stats = {"settled_rows": settled, "pending_rows": pending + added.stats["pending_rows"]}
-        return replace(current, folders=folders + added.folders, stats=stats)
+        sizes = current.stats.get("sizes", [])
+        kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
+        merged = self._latest(self._read(current.folders[kept:]).unionByName(batch))
+        added = self.store.stage(Table(self.spec, merged), {"size": F.count(F.lit(1))})
+        stats = {"sizes": [*sizes[:kept], added.stats["size"]]}
+        return StoredTable(self.spec, current.folders[:kept] + added.folders, stats=stats)
 
-    def read(self, staged: StoredTable | None = None) -> DataFrame:
-        """The committed content, or that of a staged merge. Only keys with pending rows are folded."""
-        folders = (staged or self._current()).folders
-        settled = self._read(folders[:1])
-        if len(folders) <= 1:
-            return settled
-        pending = self._read(folders[1:])
-        touched = pending.select(F.struct(*self.keys).alias("_key")).distinct()
-        same_key = all_of(F.col(name).eqNullSafe(F.col("_key")[name]) for name in self.keys)
-        folded = self.fold(settled.join(touched, same_key, "left_semi").unionByName(pending))
-        return settled.join(touched, same_key, "left_anti").unionByName(self._kept(folded))
+    def read(self) -> DataFrame:
+        return self._latest(self._read(self._current().folders))
 
     def _current(self) -> StoredTable:
         return self.store.latest().tables.get(self.spec.name, StoredTable(self.spec))
@@ -67,8 +44,6 @@ class MergedTable:
     def _read(self, folders: tuple[str, ...]) -> DataFrame:
         return self.store.open(StoredTable(self.spec, folders)).rows
 
-    def _kept(self, rows: DataFrame) -> DataFrame:
-        return rows if self.keep is None else rows.where(self.keep)
-
-    def _stage(self, rows: DataFrame, counted_as: str) -> StoredTable:
-        return self.store.stage(Table(self.spec, rows), {counted_as: F.count(F.lit(1))})
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Inside a struct, a null version is the lowest instead of being skipped."""
+        return last_per_key(rows, self.keys, F.struct(self.version))

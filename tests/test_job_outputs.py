@@ -1,14 +1,18 @@
 """What jobs leave behind besides their reports, and the command line. The key is made up for the tests."""
 
+import json
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablewarden import cli, workspace
-from tablewarden.errors import MissingData, VerificationFailed
+from tablewarden.errors import AccessDenied, MissingData, VerificationFailed
 from tablewarden.functions.crypto import Cipher
+from tablewarden.operators import protection
 from tablewarden.operators.census import row_counts
 from tablewarden.operators.combine import union_all
 from tablewarden.operators.protection import encrypt_columns
@@ -22,14 +26,17 @@ from tablewarden.plans import (
     loads,
     logins,
     operations,
+    quality,
     security_run,
     streams,
     writes,
 )
 from tablewarden.plans.common_sql import HOSPITAL, live
+from tablewarden.plans.logins_sql import LOGIN_FROM_STORED_HASHES
 from tablewarden.plans.writes_sql import ATOMIC_BATCHES
 from tablewarden.sources.backups import newest_backup, take_backup
-from tests.helpers import T0, assert_same_table, bag, pet_shop, rows, sql, sql_rows, stored_text
+from tablewarden.sources.files import ScratchFolder
+from tests.helpers import T0, assert_same_table, bag, column, pet_shop, rows, sql, sql_rows, stored_text
 
 KEY = bytes(range(65, 97))
 
@@ -64,7 +71,13 @@ def test_ordered_reports_arrive_in_order(spark, sample_dir, job, order, descendi
         (encryption.encrypt_sensitive_columns, {"key": KEY}),
         (encryption.salary_raise, {"key": KEY}),
         (logins.login_to_alert, {"hash_cost": 2}),
+        (logins.login_from_stored_hashes, {"hash_cost": 2}),
         (streams.stream_failure_streaks, {}),
+        (streams.stream_audit, {}),
+        (quality.reconcile_counts, None),
+        (writes.unique_email_replay, {"key": KEY}),
+        (writes.audited_encrypted_writes, {"key": KEY}),
+        (access.reads_under_grants, {"key": KEY, "hash_cost": 2}),
     ],
 )
 def test_no_output_or_scratch_file_holds_a_secret(spark, sample_dir, folder, monkeypatch, job, options):
@@ -74,20 +87,34 @@ def test_no_output_or_scratch_file_holds_a_secret(spark, sample_dir, folder, mon
         UNION SELECT offered_password FROM login_attempts EXCEPT SELECT username FROM login_attempts
     """
     monkeypatch.setattr(workspace, "shared_folder", lambda _: folder / "shared")
-    job(spark, sample_dir, output=(folder / "output").path, **options)
+    monkeypatch.setattr(ScratchFolder, "remove", lambda _: None)
+    job(spark, sample_dir, **({} if options is None else {"output": (folder / "output").path, **options}))
     text = stored_text(folder.path)
-    assert [value for (value,) in sql_rows(sample_dir, secrets) if value and repr(value) in text] == []
+    # A value may stand in a column of its own, or inside a JSON image.
+    values = [value for (value,) in sql_rows(sample_dir, secrets) if value]
+    spellings = [*map(repr, values), *(repr(json.dumps(value, ensure_ascii=False))[1:-1] for value in values)]
+    assert [spelling for spelling in spellings if spelling in text] == []
     assert KEY.decode() not in text and KEY.hex() not in text
 
 
 @pytest.mark.parametrize(
     "job, options",
-    [(loads.transaction_intake, {}), (writes.guarded_employee_writes, {}), (logins.login_to_alert, {"hash_cost": 2})],
+    [
+        (loads.transaction_intake, {}),
+        (writes.guarded_employee_writes, {}),
+        (writes.close_overdue_appointments, {}),
+        (writes.capture_changes, {}),
+        (writes.audited_cascade_delete, {}),
+        (writes.audited_encrypted_writes, {"key": KEY}),
+        (encryption.salary_raise, {"key": KEY}),
+        (logins.login_to_alert, {"hash_cost": 2}),
+        (logins.login_from_stored_hashes, {"hash_cost": 2}),
+    ],
 )
-def test_a_rerun_adds_nothing(spark, odd_dir, store, job, options):
+def test_a_rerun_adds_nothing_and_hashes_nobody_again(spark, odd_dir, store, job, options):
     def outcome():
         report = bag(job(spark, odd_dir, output=store.root.path, **options))
-        return report, {table.name: bag(table.rows.drop("password_hash")) for table in store.latest().database()}
+        return report, {table.name: bag(table.rows) for table in store.latest().database()}
 
     assert outcome() == outcome()
 
@@ -165,6 +192,50 @@ def test_back_up_archive_and_recover_from_the_command_line(run, odd_dir, tmp_pat
     assert run("check_backup", backup) == run("restore_backup", backup, "--output", tmp_path / "restored") == 1
 
 
+def test_a_chain_taken_earlier_is_restored_from_the_command_line(run, odd_dir, tmp_path, store):
+    take = ["add_to_catalog", odd_dir, "--output", tmp_path / "catalog", "--kind"]
+    assert run(*take, "full", "--now", "2025-06-07") == run(*take, "incremental", "--now", "2030-01-01") == 0
+    restore = ["restore_from_catalog", tmp_path / "catalog", "--output", store.root, "--time"]
+    assert (run(*restore, "2025-06-06"), run(*restore, "2030-01-01")) == (1, 0)
+    assert_same_table(store.latest().rows("patients").toArrow(), sql(odd_dir, f"FROM {live('patients')}"))
+
+
+def test_views_come_back_with_the_schema_and_fill_with_the_data(spark, run, odd_dir, folder, store):
+    backups.full_backup(spark, odd_dir, output=folder.path)
+    restore = ["restore_backup", newest_backup(folder).root, "--output", store.root, "--part"]
+    assert (run(*restore, "data"), run(*restore, "schema")) == (1, 0)
+    assert operations.show_view(spark, store.root.path, view="active_stays").isEmpty()
+    assert (run(*restore, "data"), run("show_view", store.root, "--view", "unheard_of")) == (0, 1)
+    restored = operations.show_view(spark, store.root.path, view="day_schedule", now=T0)
+    assert rows(restored) == rows(hospital_reports.day_schedule(spark, odd_dir)) != []
+
+
+def test_a_loaded_database_serves_logins_without_hashing_an_account(spark, odd_dir, folder, store, monkeypatch):
+    loads.company_load(spark, odd_dir, output=store.root.path, key=KEY, hash_cost=2)
+    monkeypatch.delattr(protection, "password_hash")
+    log_in = partial(operations.log_in, spark, store.root.path, requests=f"{odd_dir}/login_attempts.parquet")
+    with pytest.raises(AccessDenied):
+        log_in(output=folder.path, role="admin")
+    verdicts = log_in(output=folder.path, role="app_service").drop("message")
+    expected = f"SELECT attempt_id, accepted, role FROM ({LOGIN_FROM_STORED_HASHES}) WHERE store_version = 1"
+    assert_same_table(verdicts.toArrow(), sql(odd_dir, expected))
+    assert store.version_number() == 1
+
+
+def test_reads_and_calls_need_their_grants_and_follow_the_row_policy(spark, odd_dir, store):
+    access.reads_under_grants(spark, odd_dir, output=store.root.path, key=KEY, hash_cost=2, roles=[])
+    read = partial(operations.read_as, spark, store.root.path, now=T0)
+    assert set(column(read("employees", role="readonly_user", department="Finance"), "department")) == {"Finance"}
+    assert read("employees", role="readonly_user").isEmpty()
+    assert "salary" not in read("employees_public", role="readonly_user").columns
+    assert_same_table(read("employees", role="admin", key=KEY).toArrow(), sql(odd_dir, f"FROM {live('employees')}"))
+    assert rows(read("suspicious_logins", role="admin")) == rows(logins.suspicious_logins(spark, odd_dir))
+    refused = [("audit_log", "readonly_user"), ("suspicious_logins", "hr_manager"), ("customers", "customer_service")]
+    for name, role in refused:
+        with pytest.raises(AccessDenied):
+            read(name, role=role, key=KEY)
+
+
 def test_repairs_and_a_key_change_from_the_command_line(spark, run, folder, store, tmp_path):
     db = pet_shop(spark)
     backup = take_backup(db, folder / "backups", T0)
@@ -195,7 +266,13 @@ def test_options_reach_the_job(run, odd_dir, capsys):
 def test_sql_values_are_bound_as_data(spark, odd_dir):
     injection = "' oR 1=1"
     statement = "SELECT DISTINCT username FROM login_attempts WHERE username = ?"
-    assert rows(operations.query(spark, odd_dir, statement, values=[injection])) == [(injection,)]
+    assert rows(operations.query(spark, odd_dir, statement, role="admin", values=[injection])) == [(injection,)]
+
+
+@pytest.mark.parametrize("source", ["* FROM audit_log", "salary FROM employees", "* FROM parquet.`{}/beds.parquet`"])
+def test_sql_reaches_nothing_beyond_the_grants_of_its_role(spark, odd_dir, source):
+    with pytest.raises(AnalysisException):
+        operations.query(spark, odd_dir, f"SELECT {source.format(odd_dir)}", role="readonly_user")
 
 
 def test_the_help_and_the_readme_list_every_job():

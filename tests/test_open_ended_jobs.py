@@ -1,12 +1,15 @@
 """Jobs whose results SQL cannot state: held to brute force, exact reversal, error bounds or held-out accuracy."""
 
+import json
 import math
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
+from tablewarden.functions.crypto import new_key
 from tablewarden.plans import attacks, audit, backups, drift, encryption, forecasts, hospital_reports, seeding, writes
 from tablewarden.plans.attacks_sql import EXACT_FAILURES_PER_USERNAME, EXACT_SPRAY_SOURCES
 from tablewarden.plans.backups_sql import MANIFEST_COUNTS
@@ -14,6 +17,8 @@ from tablewarden.plans.drift_sql import EXACT_DIFFERENTIAL_SIZES, EXACT_STALE_SH
 from tablewarden.plans.encryption_sql import SENSITIVE_VALUES
 from tablewarden.plans.hospital_reports_sql import SORTED_STAY_LENGTHS
 from tablewarden.plans.seeding_sql import BED_LAYOUT
+from tablewarden.plans.writes_sql import APPLIED_CUSTOMER_WRITES
+from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.schema.company import LOGIN_ATTEMPTS, USER_ACCOUNTS
 from tablewarden.schema.hospital import APPOINTMENTS
 from tests import brute_force
@@ -79,10 +84,32 @@ def test_unique_emails_equal_sequential_play(spark, data_dir, store):
     usable = filter(brute_force.is_usable, entries_of(data_dir))
     claims = [claim(entry) for entry in usable if entry["table_name"] == "customers"]
     verdicts, customers = brute_force.play_unique(claims)
-    assert bag(writes.unique_email_replay(spark, data_dir, output=store.root.path)) == Counter(verdicts)
+    assert bag(writes.unique_email_replay(spark, data_dir, output=store.root.path, key=new_key())) == Counter(verdicts)
     assert bag(store.latest().rows("customers").select("customer_id", "email")) == Counter(customers.items())
 
 
+def test_encrypted_writes_keep_a_ciphertext_exactly_while_its_value_stays(spark, data_dir, tmp_path, store):
+    entries, key = sorted(entries_of(data_dir), key=lambda entry: entry["seq"]), new_key()
+    write_table(tmp_path, CHANGE_LOG, entries[: len(entries) // 2])
+    writes.audited_encrypted_writes(spark, str(tmp_path), output=store.root.path, key=key)
+    audit = writes.audited_encrypted_writes(spark, data_dir, output=store.root.path, key=key).toArrow()
+    assert_same_table(audit.drop_columns(["old_data", "new_data"]), sql(data_dir, APPLIED_CUSTOMER_WRITES))
+
+    latest, used = {}, set()
+    for entry in audit.sort_by("seq").to_pylist():
+        before = latest.pop(entry["row_id"], {})
+        assert entry["old_data"] == before.get("new_data")
+        for name in ("credit_card", "national_id") if entry["new_data"] else ():
+            latest[entry["row_id"]], ciphertext = entry, json.loads(entry["new_data"])[name]
+            if before and before[name] == entry[name]:
+                assert ciphertext == json.loads(entry["old_data"])[name]
+            elif ciphertext:
+                assert ciphertext not in used
+                used.add(ciphertext)
+    customers = {row["customer_id"]: row for row in records(store.latest().rows("customers"))}
+    assert customers == {row_id: json.loads(entry["new_data"]) for row_id, entry in latest.items()}
+
+
 def test_stand_in_beds_have_the_layout_and_the_status_shares(spark, data_dir):
     beds = seeding.synthesize_beds(spark, data_dir).toArrow()
     assert_same_table(beds.drop_columns("status"), sql(data_dir, BED_LAYOUT))
@@ -155,6 +182,21 @@ def test_the_no_show_model_holds_up_on_later_appointments_and_ignores_their_outc
     assert {row["id"]: row["probability"] for row in rescored} == {row["id"]: row["probability"] for row in scored}
 
 
+@pytest.mark.parametrize("shortest, longest", [(60, 360), (0, 1)])
+def test_the_no_show_model_uses_lead_times_of_any_scale(spark, tmp_path, shortest, longest):
+    rng, appointments, leads = random.Random(4), [], {}
+    for number in range(3000):
+        leads[number], scheduled = rng.random(), datetime(2025, 4, 1) + timedelta(days=rng.uniform(-60, 60))
+        booked = scheduled - timedelta(days=shortest + (longest - shortest) * leads[number])
+        status = "no_show" if rng.random() < 0.05 + 0.6 * leads[number] else "done"
+        row = (number, rng.randrange(500), 1, scheduled, status, None, booked)
+        appointments.append(dict(zip(APPOINTMENTS.column_names, row)))
+    write_table(tmp_path, APPOINTMENTS, appointments)
+    ids, labels, probabilities = zip(*rows(forecasts.no_show_model(spark, str(tmp_path))))
+    by_lead = brute_force.area_under_curve(labels, [leads[number] for number in ids])
+    assert brute_force.area_under_curve(labels, probabilities) >= by_lead - 0.01 > 0.65
+
+
 def test_the_no_show_model_scores_every_odd_appointment(spark, odd_dir):
     scored = forecasts.no_show_model(spark, odd_dir).toArrow()
     expected = """

@@ -1,15 +1,18 @@
 """Encryption, password hashes, grants and policies. Keys and passwords are made up for the tests."""
 
+import inspect
+
 import pytest
 from pyspark.sql import functions as F
 
+from tablewarden.cli import jobs
 from tablewarden.errors import AccessDenied
 from tablewarden.functions.crypto import Cipher
 from tablewarden.functions.passwords import DEFAULT_COST, password_hash, password_matches
 from tablewarden.operators.access import ALL, PUBLIC, AccessRules, Grants, RowPolicy, Session
 from tablewarden.operators.protection import decrypt_columns, encrypt_columns, rotate_key
 from tablewarden.plans.company_roles import GRANTS
-from tablewarden.plans.defaults import choose_hash_cost, choose_key
+from tablewarden.plans.defaults import choose_key
 from tablewarden.sources.literals import literal_rows
 from tablewarden.workspace import materialize
 from tests.helpers import OWNERS, bag, column, pet_shop, rows, table
@@ -80,13 +83,18 @@ def test_a_malformed_hash_accepts_nothing(spark):
     assert bag(hashes.select(password_matches(F.lit(""), F.col("stored")))) == {(False,): 4}
 
 
-def test_a_real_run_needs_a_key_and_hashes_at_full_strength():
+def test_a_real_run_needs_a_key():
     with pytest.raises(ValueError):
         choose_key(None, "somewhere")
-    assert choose_hash_cost(None, "somewhere") == DEFAULT_COST
     assert choose_key(None, None) != choose_key(None, None)
 
 
+def test_every_job_hashes_at_the_same_full_strength():
+    parameters = (inspect.signature(job).parameters for job in jobs().values())
+    assert {own["hash_cost"].default for own in parameters if "hash_cost" in own} == {DEFAULT_COST}
+    assert DEFAULT_COST >= 14
+
+
 def test_a_revoke_leaves_what_public_holds(spark):
     grants = Grants().grant(ALL, "pets", "vet").grant("SELECT", "pets", PUBLIC)
     grants = grants.revoke(["SELECT", "DELETE"], "pets", "vet")

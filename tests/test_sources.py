@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.errors import MissingData, UnfinishedBackup, WriteRefused
+from tablewarden.operators.backup_runs import LogArchive
 from tablewarden.schema import Database, TableSpec
 from tablewarden.schema.company import COMPANY
 from tablewarden.schema.hospital import HOSPITAL
@@ -119,6 +120,25 @@ def test_the_daily_log_takes_late_entries_and_no_repeats(spark, folder):
     assert [day.name for day in log.root.children()] == ["log_day=2025-06-02", "log_day=2025-06-04"]
 
 
+def test_the_daily_log_writes_about_one_file_per_task_and_day(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    fifteen_days = log_of(session, [entry(seq, "DELETE", 1) for seq in range(0, 7 * TWO_DAYS, 4)])
+    DailyLog(Location(session, str(tmp_path))).append_unseen(fifteen_days)
+    assert 32 <= len(list(tmp_path.rglob("part-*"))) <= 32 + 15
+
+
+def test_an_archive_run_reads_only_the_days_with_news(spark, folder, monkeypatch):
+    archive, entries = LogArchive(folder), [entry(seq, "DELETE", 1) for seq in (5, TWO_DAYS, 3)]
+    archive.run(log_of(spark, entries[:2]))
+    opened, read = set(), DailyLog.read
+    monkeypatch.setattr(DailyLog, "read", lambda log, days: opened.update(days) or read(log, days))
+    assert archive.run(log_of(spark, entries[:2]))["archived_total"] == 2 and not opened
+    late = archive.run(log_of(spark, entries))
+    assert (late["first_seq"], late["archived_total"], opened) == (3, 3, {T0.date()})
+
+
 def test_an_append_that_died_half_way_can_be_repeated(spark, folder, monkeypatch):
     log, entries = DailyLog(folder / "log"), log_of(spark, [entry(1, "DELETE", 1), entry(TWO_DAYS, "DELETE", 1)])
     move = Location.move_to

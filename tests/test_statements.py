@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.errors import AccessDenied, WriteRefused
+from tablewarden.functions.crypto import Cipher, new_key
 from tablewarden.operators.access import AccessRules, Grants, RowPolicy, Session
 from tablewarden.operators.lineage import closed_subset, find_family, new_key_map, rekey
 from tablewarden.operators.replay import replay
-from tablewarden.operators.statements import WriteBatch, update_from
+from tablewarden.operators.statements import Committed, WriteBatch, update_from
 from tablewarden.operators.validation import missing_parents
+from tablewarden.schema import Database
+from tablewarden.schema.company import CUSTOMERS
 from tablewarden.schema.hospital import HOSPITAL
 from tablewarden.sources.extracts import read_database
 from tablewarden.sources.literals import literal_rows
@@ -52,6 +55,28 @@ def test_a_second_batch_continues_the_log(batch, store):
     assert sorted(rows(store.latest().rows("audit_log").select("seq", "batch_id"))) == [(1, 1), (2, 1), (3, 2)]
 
 
+def test_a_named_batch_is_committed_once(batch, store):
+    batch.delete("owners", F.col("id") == 1, with_descendants=True)
+    entries = rows(batch.commit(store, "purge").entries.orderBy("seq").select("table_name", "row_id"))
+    assert entries == [("meals", 100), ("pets", 10), ("pets", 11), ("owners", 1)]
+    with pytest.raises(WriteRefused, match="already committed"):
+        batch.commit(store, "purge")
+    assert Committed.named(store, "purge").entries.count() == 4 and Committed.named(store, "other") is None
+
+
+def test_an_inserted_secret_is_encrypted_in_table_and_audit_log_alike(spark, store):
+    # A made-up card number.
+    customer = spark.sql("SELECT 'A' first_name, 'B' last_name, 'a@x' email, '4000-1' credit_card")
+    db, cipher = Database([table(spark, CUSTOMERS, [])]), Cipher(spark, new_key())
+    with pytest.raises(WriteRefused, match="plain form"):
+        WriteBatch(db, Session("clerk"), T0).insert("customers", customer)
+    batch = WriteBatch(db, Session("clerk"), T0, cipher=cipher)
+    batch.insert("customers", customer)
+    committed = batch.commit(store)
+    ((stored, plain),) = rows(committed.db["customers"].rows.select("credit_card", cipher.decrypt("credit_card")))
+    assert plain == "4000-1" and f'"credit_card":"{stored}"' in column(committed.entries, "new_data")[0]
+
+
 def test_a_default_fills_an_omitted_column_but_not_a_null(spark, batch):
     batch.insert("pets", literal_rows(spark, [(20,)], "id int"))
     batch.insert("pets", literal_rows(spark, [(21, None)], "id int, kind string"))

@@ -2,22 +2,20 @@
 
 import random
 from datetime import timedelta
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from tablewarden.operators.combine import last_per_key
-from tablewarden.schema import TableSpec
+from tablewarden.schema import Table, TableSpec
 from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.schema.company import LOGIN_ATTEMPTS
-from tablewarden.streaming import merged_table
+from tablewarden.sources.store import TableStore
 from tablewarden.streaming.change_log import ArchiveStream, AuditStream, StandbyTable
-from tablewarden.streaming.job import read_inbox
-from tablewarden.streaming.logins import FailedLoginAlerts, FailureStreaks
+from tablewarden.streaming.job import backfill, read_inbox
+from tablewarden.streaming.logins import ClosedWindowAlerts, FailedLoginAlerts, FailureStreaks
 from tablewarden.streaming.merged_table import MergedTable
-from tests.helpers import OWNERS, bag, column, entry, minute, pet_shop, rows, table
+from tablewarden.workspace import materialize
+from tests.helpers import OWNERS, bag, column, entry, log_of, minute, pet_shop, rows, table
 
 HALF_HOUR = timedelta(minutes=30)
 
@@ -26,7 +24,7 @@ def deliver(job, spec, records):
     """Land one file and run the job, from its checkpoint, until it has caught up."""
     inbox = job.root / "inbox"
     table(inbox.spark, spec, records).rows.coalesce(1).write.mode("append").parquet(inbox.path)
-    job.start(read_inbox(inbox, spec, files_per_batch=1)).awaitTermination()
+    job.start(read_inbox(inbox, spec)).awaitTermination()
     return job.result()
 
 
@@ -105,20 +103,54 @@ def test_the_standby_ignores_late_entries_and_survives_being_reopened(spark, fol
     assert column(reopened.unusable.read(), "seq") == [12]
 
 
-def test_a_large_merged_table_is_rewritten_only_now_and_then(spark, store, monkeypatch):
-    monkeypatch.setattr(merged_table, "MAX_PENDING_FOLDERS", 2)
+def test_a_merged_table_keeps_few_folders_and_seldom_rewrites_the_large_one(spark, store):
     spec = TableSpec.plain("levels", name="string", revision="int", level="int")
-    fold = partial(last_per_key, keys=["name"], order="revision")
-    levels = MergedTable(store, spec, ["name"], fold, keep=F.col("level") > 0, small_table_rows=0)
-    rng, names = random.Random(8), [None, *map(str, range(47))]
-    expected, settled_folders = {}, set()
-    for revision in range(8):
+    levels = MergedTable(store, spec, ["name"], "revision")
+    rng, names = random.Random(8), [None, *map(str, range(15))]
+    expected, first_folders = {}, set()
+    for revision in range(9):
         changed = {name: rng.randrange(3) for name in [None, *rng.sample(names, 3)]}
         batch = changed if revision else dict.fromkeys(names, 1)
         expected |= batch
         merged = levels.stage_merge(table(spark, spec, [(name, revision, level) for name, level in batch.items()]).rows)
         store.commit([merged])
-        settled_folders.add(merged.folders[0])
-        assert len(merged.folders) <= 3
-        assert bag(levels.read().drop("revision")) == {(name, level): 1 for name, level in expected.items() if level}
-    assert len(settled_folders) == 2
+        first_folders.add(merged.folders[0])
+        assert len(merged.folders) <= 4
+        assert bag(levels.read().drop("revision")) == dict.fromkeys(expected.items(), 1)
+    assert len(first_folders) <= 2
+
+
+def test_a_batch_leaves_the_buckets_of_other_names_alone(folder):
+    job = FailureStreaks(folder, buckets=16)
+    deliver(job, LOGIN_ATTEMPTS, [attempt(n, n, username=f"user{n % 40}") for n in range(120)])
+    before = set(TableStore(folder).latest().tables["evidence"].folders)
+    assert deliver(job, LOGIN_ATTEMPTS, [attempt(500, 500, success=True, username="user7")]).count() == 39
+    assert len(before - set(TableStore(folder).latest().tables["evidence"].folders)) == 1 < len(before)
+
+
+def test_an_alert_may_span_midnight_and_batches(folder):
+    job, midnight = FailedLoginAlerts(folder), 720
+    deliver(job, LOGIN_ATTEMPTS, [attempt(1, midnight + 5), attempt(2, midnight + 19)])
+    alerts = deliver(job, LOGIN_ATTEMPTS, [attempt(3, midnight - 1)])
+    assert rows(alerts.select("window_start", "attempt_count")) == [(minute(midnight - 10), 3)]
+
+
+def test_a_closed_window_is_reported_once_and_then_forgotten(folder, monkeypatch):
+    job = ClosedWindowAlerts(folder, slide=HALF_HOUR, threshold=2, lateness=timedelta(hours=1))
+    assert rows(deliver(job, LOGIN_ATTEMPTS, [attempt(1, 0), attempt(2, 29), attempt(3, 89)])) == []
+    deliver_and_crash(job, LOGIN_ATTEMPTS, [attempt(2, 29), attempt(4, 90)], monkeypatch)
+    closed = [(minute(0), "ada", None, minute(30), 2, minute(0), minute(29))]
+    assert rows(deliver(job, LOGIN_ATTEMPTS, [attempt(5, 9000)])) == closed
+
+    table(folder.spark, LOGIN_ATTEMPTS, [attempt(6, 1)]).rows.write.mode("append").parquet((folder / "inbox").path)
+    query = job.start(read_inbox(folder / "inbox", LOGIN_ATTEMPTS))
+    query.awaitTermination()
+    assert rows(job.result()) == closed
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+
+
+def test_a_backfill_keeps_its_batches_within_the_byte_limit(spark, folder):
+    stored = log_of(spark, [entry(seq, "DELETE", 1) for seq in range(40)]).repartition(2)
+    job = ArchiveStream(folder)
+    assert column(backfill(job, Table(CHANGE_LOG, materialize(stored)), batch_bytes=1), "seq") == list(range(40))
+    assert len((folder / "checkpoint" / "commits").children()) == 6
