@@ -52,7 +52,9 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder = shared_folder(spark).new_scratch_folder()
     path = (folder / "rows").path
     rows.write.parquet(path, partitionBy=partition_by)
-    stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    if partition_by:
+        stored = stored.select(*rows.columns)
     _scratch_folders[stored] = folder
     return stored
 
