@@ -1,36 +1,40 @@
 """Exact near-duplicate detection as a metric-space join under the Jaccard distance of word shingles."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm import voronoi
 from tablewarden.llm.arrays import offsets
-from tablewarden.llm.runtime import Batches, map_batches, map_tuples, settle, share_count, text_slices
+from tablewarden.llm.region_join import RegionJoin
+from tablewarden.llm.runtime import Batches, map_batches, settle, text_slices
 from tablewarden.llm.shingles import candidate_blocks, shingle_sets
 from tablewarden.llm.spans import in_input_order
 from tablewarden.llm.texts import binary_array, identified_texts
-from tablewarden.operators.combine import lookup, union_all
+from tablewarden.operators.combine import lookup
 from tablewarden.operators.graphs import connected_components
 from tablewarden.workspace import release
 
-# A member weighs its shingles plus this much, which also bounds a region of very short documents.
-MEMBER_WEIGHT = 32
-TASK_WEIGHT = 2_000_000
+REGION_SHINGLES = 2_000_000
 
-# Members of a region with the same ``label`` are already known to be in one component.
-_MEMBERS = "region long, doc_id long, label long, weight long, shingles binary"
+
+class JaccardLinks(NamedTuple):
+    """All links, without spelling out those among documents with equal shingle sets.
+
+    ``members`` has each ``doc_id`` and its ``representative``, the lowest id with the same non-empty set.
+    ``pairs`` has every two linked representatives once, as ``doc_id`` and the higher ``other_id``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
 
 
 def jaccard_components(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75, region_shingles: int = 2_000_000
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75, region_shingles: int = REGION_SHINGLES
 ) -> DataFrame:
     """Group the documents (``doc_id``, ``text``) that links of Jaccard similarity >= ``threshold`` connect.
 
@@ -46,27 +50,44 @@ def jaccard_components(
     alone. Long texts count whole. Rows without ``doc_id`` are left out, rows that repeat one count as
     one document and each get its result, other columns are ignored, and no rows give no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive and threshold in (0, 1]")
-    similarity = Fraction(threshold).limit_denominator(10**6)
-    texts = identified_texts(docs)
-    blocks = candidate_blocks(texts, shingle_words, similarity)
-    in_blocks = blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
-    placed = texts.join(in_blocks.hint("shuffle_hash"), "doc_id", "left")
-    schema = "doc_id long, region long, n_shingles long, shingles binary"
-    sets = settle(map_batches(placed, partial(_shingled, width=shingle_words), schema))
-    release(blocks)
-
-    weight = (F.col("n_shingles") + MEMBER_WEIGHT).alias("weight")
-    members = sets.where(F.col("region").isNotNull() & (F.col("n_shingles") > 0))
-    members = members.select("region", "doc_id", F.col("doc_id").alias("label"), weight, "shingles")
-    join = _RegionJoin(similarity, region_shingles)
-    labelled = sets.select("doc_id", "n_shingles").join(join.lowest_ids(members), "doc_id", "left")
+    similarity = _as_fraction(threshold)
+    sets = _sets_in_blocks(docs, shingle_words, similarity)
+    join = RegionJoin(similarity, region_shingles, transitive=True)
+    labels, links = join.links(sets.where(_is_candidate()))
+    if links is not None:
+        connected = connected_components(links.toDF("a", "b"))
+        join.scratch.append(connected)
+        lowest = connected.groupBy("component").agg(F.min("node").alias("label"))
+        labels = labels.union(lookup(connected, lowest, ["component"]).select("node", "label"))
+    labelled = sets.select("doc_id", "n_shingles").join(labels, "doc_id", "left")
     components = settle(labelled.select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
     release(sets, *join.scratch)
     return components
 
 
+def jaccard_links(
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75, region_shingles: int = REGION_SHINGLES
+) -> JaccardLinks:
+    """The links behind :func:`jaccard_components`, from the same join and for the same rows.
+
+    A group of n different near copies has up to n * (n - 1) / 2, so ask for the components if they suffice.
+    """
+    similarity = _as_fraction(threshold)
+    sets = _sets_in_blocks(docs, shingle_words, similarity)
+    join = RegionJoin(similarity, region_shingles, transitive=False)
+    digest = F.when(_is_candidate(), F.sha2("shingles", 256)).otherwise(F.col("doc_id").cast("string"))
+    digests = sets.select("doc_id", digest.alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("representative"))
+    members = settle(lookup(digests, firsts, ["digest"]).drop("digest"))
+
+    representatives = sets.join(members.where(F.col("doc_id") == F.col("representative")), "doc_id", "left_semi")
+    links, more = join.links(representatives.where(_is_candidate()))
+    ends = F.least("doc_id", "label").alias("doc_id"), F.greatest("doc_id", "label").alias("other_id")
+    pairs = settle((links if more is None else links.union(more)).select(*ends).distinct())
+    release(sets, *join.scratch)
+    return JaccardLinks(members, pairs)
+
+
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with only the lowest ``doc_id`` of each group of :func:`jaccard_components`.
 
@@ -76,108 +97,27 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return in_input_order(docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti"), docs)
 
 
-class _RegionJoin:
-    """One run of the recursive join, with the scratch tables that its result still reads."""
-
-    def __init__(self, threshold: Fraction, limit: int):
-        self.threshold = threshold
-        self.limit = limit
-        self.scratch: list[DataFrame] = []
-
-    def lowest_ids(self, members: DataFrame) -> DataFrame:
-        """``doc_id`` and, as ``label``, the lowest id of its component; a lowest id may lack its own row."""
-        regions = self._kept(members.groupBy("region").agg(F.sum("weight").alias("total")))
-        fits = F.col("total") <= self.limit
-        small, large = regions.agg(_total_if(fits), _total_if(~fits)).first()
-        labels = self._joined_in_tasks(_within(members, regions.where(fits)), small)
-        if not large:
-            return labels
-        links = self._links_of_large(_within(members, regions.where(~fits)), large)
-        components = connected_components(links.toDF("a", "b"))
-        self.scratch.append(components)
-        lowest = components.groupBy("component").agg(F.min("node").alias("label"))
-        return labels.union(lookup(components, lowest, ["component"]).select("node", "label"))
-
-    def _links_of_large(self, members: DataFrame, weight: int) -> DataFrame:
-        """Split regions level by level until each fits a task or no longer shrinks."""
-        links, previous = [], ()
-        fits, shrank = F.col("total") <= self.limit, F.col("shrank")
-        kinds = (fits, ~fits & ~shrank, ~fits & shrank)
-        while weight:
-            cells = settle(self._split(members, weight))
-            release(*previous)
-            regions = settle(_open_cells(cells))
-            small, dense, members = (_within(cells, regions.where(kind)) for kind in kinds)
-            small_weight, dense_weight, weight = regions.agg(*map(_total_if, kinds)).first()
-            found = [cells.select("doc_id", "label"), self._joined_in_tasks(small, small_weight)]
-            if dense_weight:
-                tiles = self._tiled(dense)
-                found.append(self._joined_in_tasks(tiles, tiles.agg(F.sum("weight")).first()[0]))
-            links.append(self._kept(union_all(found).where(F.col("doc_id") != F.col("label"))))
-            previous = (cells, regions)
-        release(*previous)
-        return union_all(links)
-
-    def _split(self, members: DataFrame, weight: int) -> DataFrame:
-        """Deal each region over lanes, send its pivots ahead into every lane, and place the members."""
-        lanes = F.ceil(F.col("total") / self.limit)
-        draw = F.xxhash64("region", "doc_id")
-        drawn = members.groupBy("region", "total", F.pmod(draw, F.lit(voronoi.PIVOTS)))
-        pivots = drawn.agg(F.min_by(F.struct("doc_id", "label", "weight", "shingles"), draw).alias("pivot"))
-        pivots = pivots.select("region", "total", "pivot.*", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
-        dealt = members.withColumns({"lane": F.pmod(F.xxhash64("doc_id"), lanes), "is_member": F.lit(True)})
-        ordered = (
-            dealt.unionByName(pivots.withColumn("is_member", F.lit(False)))
-            .repartition(share_count(members.sparkSession, weight, TASK_WEIGHT), "region", "lane")
-            .sortWithinPartitions("region", "lane", "is_member", "doc_id")
-            .select("region", "total", "lane", "is_member", "doc_id", "label", "weight", "shingles")
-        )
-        placed = map_tuples(ordered, partial(_place, threshold=self.threshold), f"{_MEMBERS}, before long, cell int")
-        return placed.withColumns({"parent": F.col("region"), "region": F.xxhash64("region", "cell")})
-
-    def _tiled(self, members: DataFrame) -> DataFrame:
-        """Cut regions that pivots cannot split into slices, and make a region of each pair of slices.
-
-        The core, the region's largest known component, is paired only with the rest.
-        """
-        known = members.groupBy("region", "label").agg(F.sum("weight").alias("weight"))
-        cores = known.groupBy("region").agg(F.max(F.struct("weight", "label")).alias("core"))
-        loose_slices = F.ceil((F.col("total") - F.col("core.weight")) * 2 / self.limit)
-        core_slices = F.ceil(F.col("core.weight") * 2 / self.limit)
-        in_core, draw = F.col("label") == F.col("core.label"), F.xxhash64("doc_id")
-        own = F.when(in_core, loose_slices + F.pmod(draw, core_slices)).otherwise(F.pmod(draw, loose_slices))
-        partners = F.sequence(F.lit(0), loose_slices + F.when(in_core, 0).otherwise(core_slices) - 1)
-        paired = lookup(members, cores, ["region"], "inner").withColumn("partner", F.explode(partners))
-        return paired.withColumn("region", F.xxhash64("region", F.least(own, "partner"), F.greatest(own, "partner")))
-
-    def _joined_in_tasks(self, members: DataFrame, weight: int | None) -> DataFrame:
-        tasks = share_count(members.sparkSession, weight, TASK_WEIGHT)
-        ordered = members.select("region", "doc_id", "label", "shingles").repartition(tasks, "region")
-        ordered = ordered.sortWithinPartitions("region", "doc_id")
-        return map_tuples(ordered, partial(_join_regions, threshold=self.threshold), "doc_id long, label long")
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be in (0, 1]")
+    return Fraction(threshold).limit_denominator(10**6)
 
-    def _kept(self, rows: DataFrame) -> DataFrame:
-        self.scratch.append(settle(rows))
-        return self.scratch[-1]
 
-
-def _total_if(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("total")))
-
-
-def _within(members: DataFrame, regions: DataFrame) -> DataFrame:
-    members = members.select("region", "doc_id", "label", "weight", "shingles")
-    return lookup(members, regions.select("region", "total"), ["region"], "inner")
+def _sets_in_blocks(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
+    texts = identified_texts(docs)
+    blocks = candidate_blocks(texts, shingle_words, threshold)
+    in_blocks = blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
+    placed = texts.join(in_blocks.hint("shuffle_hash"), "doc_id", "left")
+    schema = "doc_id long, region long, n_shingles long, shingles binary"
+    sets = settle(map_batches(placed, partial(_shingled, width=shingle_words), schema))
+    release(blocks)
+    return sets
 
 
-def _open_cells(cells: DataFrame) -> DataFrame:
-    """The cells that hold more than one known component, and whether the split that made them paid off."""
-    regions = cells.groupBy("parent", "before", "region").agg(
-        F.sum("weight").alias("total"), (F.min("label") != F.max("label")).alias("open")
-    )
-    growth = F.sum("total").over(Window.partitionBy("parent")) / F.col("before")
-    shrank = F.col("total") / F.col("before") * growth <= voronoi.PROGRESS
-    return regions.select("region", "total", "open", shrank.alias("shrank")).where("open")
+def _is_candidate() -> Column:
+    return F.col("region").isNotNull() & (F.col("n_shingles") > 0)
 
 
 def _shingled(batches: Batches, width: int) -> Batches:
@@ -189,36 +129,3 @@ def _shingled(batches: Batches, width: int) -> Batches:
         yield pa.record_batch(
             {"doc_id": batch["doc_id"], "region": batch["region"], "n_shingles": sizes, "shingles": sets}
         )
-
-
-def _place(rows: Iterator[tuple], threshold: Fraction) -> Iterator[tuple]:
-    """Each member once per cell that it belongs to, relabelled after a pivot if it links with one."""
-    pivots: list[tuple] = []
-    for (region, total, _, is_member), group in groupby(rows, itemgetter(0, 1, 2, 3)):
-        group = (row[4:] for row in group)
-        if not is_member:
-            pivots = list(group)
-            continue
-        count = len(pivots)
-        for members in batched(group, 256):
-            sets = voronoi.Sets.of([shingles for *_, shingles in (*pivots, *members)])
-            distances, linked = map(np.array, zip(*(sets.compare(pivot, threshold) for pivot in range(count))))
-            pivot_labels = np.array([doc_id for doc_id, *_ in pivots])
-            for partners in linked[:, :count]:
-                voronoi.unite(pivot_labels, partners)
-            inside = voronoi.cells(distances[voronoi.separated(distances[:, :count], threshold), count:], threshold)
-            for (doc_id, label, weight, shingles), links, cells in zip(members, linked[:, count:].T, inside.T):
-                label = int(pivot_labels[links].min()) if links.any() else label
-                for cell in np.flatnonzero(cells).tolist():
-                    yield region, doc_id, label, weight, shingles, total, cell
-
-
-def _join_regions(rows: Iterator[tuple], threshold: Fraction) -> Iterator[tuple]:
-    """Link every member of each region to the lowest label of its component there."""
-    for _, group in groupby(rows, itemgetter(0)):
-        members = {doc_id: (label, shingles) for _, doc_id, label, shingles in group}
-        if len(members) > 1:
-            known, packed = zip(*members.values())
-            labels = np.array(known)
-            voronoi.join_region(voronoi.Sets.of(packed), labels, threshold)
-            yield from (link for link in zip(members, labels.tolist()) if link[0] != link[1])

@@ -4,6 +4,7 @@ After Jacox and Samet, "Metric space similarity joins" (2008). The same split se
 span many tasks and regions inside one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -79,8 +80,12 @@ def unite(labels: np.ndarray, members: np.ndarray) -> None:
         labels[np.isin(labels, found)] = found.min()
 
 
-def join_region(sets: Sets, labels: np.ndarray, threshold: Fraction) -> None:
-    """Merge ``labels`` along every link among ``sets``, splitting the region as long as that saves work."""
+def region_links(sets: Sets, labels: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    """Sets, each with some that it links with, until every link between two different ``labels`` was named.
+
+    The region is split as long as that saves work. A caller that needs only components merges
+    ``labels`` as the links come, which spares the search among sets that are already connected.
+    """
     pending = [(np.arange(len(labels)), True)]
     while pending:
         members, worth_splitting = pending.pop()
@@ -88,22 +93,24 @@ def join_region(sets: Sets, labels: np.ndarray, threshold: Fraction) -> None:
             continue
         region = sets.take(members)
         if not worth_splitting or len(members) <= LEAF_SIZE:
-            _join_leaf(region, members, labels, threshold)
+            yield from _leaf_links(region, members, labels, threshold)
             continue
         pivots = np.linspace(0, len(members) - 1, min(PIVOTS, len(members) // 2)).astype(int)
         distances = np.empty((len(pivots), len(members)))
         for row, pivot in enumerate(pivots):
             distances[row], linked = region.compare(pivot, threshold)
-            unite(labels, members[linked])
+            yield members[pivot], members[linked]
         inside = cells(distances[separated(distances[:, pivots], threshold)], threshold)
         limit = PROGRESS * len(members) ** 2 / inside.sum()
         pending += [(members[cell], cell.sum() <= limit) for cell in inside]
 
 
-def _join_leaf(region: Sets, members: np.ndarray, labels: np.ndarray, threshold: Fraction) -> None:
-    """A link that changes anything has an end outside the largest component, so only those ends search."""
+def _leaf_links(
+    region: Sets, members: np.ndarray, labels: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray]]:
+    """A link between two labels has an end outside the most common label, so only those ends search."""
     _, firsts, sizes = np.unique(labels[members], return_index=True, return_counts=True)
     largest = members[firsts[sizes.argmax()]]
     for place, member in enumerate(members):
         if labels[member] != labels[largest]:
-            unite(labels, members[region.compare(place, threshold)[1]])
+            yield member, members[region.compare(place, threshold)[1]]

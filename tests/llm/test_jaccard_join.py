@@ -2,12 +2,13 @@
 
 import random
 from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from tablewarden.llm import voronoi
-from tablewarden.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from tablewarden.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from tests.helpers import bag, rows
 from tests.llm import corpora
 
@@ -33,7 +34,8 @@ def packed(sets):
 @pytest.mark.parametrize("seed", range(5))
 def test_a_region_is_joined_exactly(seed, percent):
     sets, labels = drifting_sets(seed), np.arange(150)
-    voronoi.join_region(packed(sets), labels, Fraction(percent, 100))
+    for _, partners in voronoi.region_links(packed(sets), labels, Fraction(percent, 100)):
+        voronoi.unite(labels, partners)
     assert dict(enumerate(labels)) == corpora.jaccard_components(dict(enumerate(sets)), percent)
 
 
@@ -53,6 +55,16 @@ def test_components_equal_those_of_all_pairs(spark, region_shingles):
     assert sorted(rows(found)) == expected_rows(texts)
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    texts = corpora.tangled_corpus(5, families=10)
+    sets = {doc_id: frozenset(corpora.shingles_of(text)) for doc_id, text in texts.items()}
+    first = {own: doc_id for doc_id, own in sorted(sets.items(), reverse=True) if own}
+    linked = [(first[a], first[b]) for a, b in permutations(first, 2) if 4 * len(a & b) >= 3 * len(a | b)]
+    members, pairs = jaccard_links(corpora.documents(spark, texts), region_shingles=5_000)
+    assert sorted(rows(members)) == [(doc_id, first.get(own, doc_id)) for doc_id, own in sorted(sets.items())]
+    assert sorted(rows(pairs)) == sorted(pair for pair in linked if pair[0] < pair[1])
+
+
 def test_the_threshold_itself_links_and_links_chain(spark):
     texts = {1: "a b c", 2: "a b c d", 3: "B C D", 4: "a b x y", 5: "é", 6: "É"}
     found = jaccard_components(corpora.documents(spark, texts), shingle_words=1)
