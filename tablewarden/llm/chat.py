@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, count, groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewarden.llm.chat_template import INSTRUCTION_TEMPLATE, ChatTemplate
 from tablewarden.llm.runtime import map_tuples
 
+_LAST_TURN = 2**63 - 1
 _SEGMENTS = "conv_id long, segment long, role string, text string, loss boolean, fault string"
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,"
@@ -19,22 +20,31 @@ _DIGESTS = (
 )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, *, stretch_turns: int = 4096
+) -> DataFrame:
     """Run each conversation (``conv_id``, ``turn``, ``role``, ``text``) through the template's state machine.
 
     Returns ``conv_id``, ``segment`` from 0, ``role``, ``text``, ``loss`` and ``fault``. In ``segment`` order the
     texts make up the formatted conversation. Nothing is dropped: a turn that the machine does not
     allow has a ``fault`` and leaves the state as it is, and so has a last turn that does not finish the
-    conversation. Turns are streamed from a sort, so a conversation of any length needs constant memory.
+    conversation.
+
+    Turns are streamed from a sort, in stretches of ``stretch_turns`` turn numbers that any task can take.
+    Where a conversation has several, the machine first runs over the roles of each from every state,
+    and chaining those outcomes tells each stretch the state that it starts in.
 
     A null text or role counts as empty, and a null ``conv_id`` is one conversation. Null turns come
     last; equal turns go by role and text, and repeated rows all stay. Long texts are kept whole,
     other columns are ignored, and no rows give no rows.
     """
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = turns.select(F.col("conv_id").cast("long"), "turn", role, text).repartition("conv_id")
-    ordered = ordered.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    return map_tuples(ordered, partial(_run_machine, template=template), _SEGMENTS)
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+    stretch = F.call_function("div", turn, F.lit(stretch_turns)).alias("stretch")
+    turns = turns.select(F.col("conv_id").cast("long"), stretch, turn.alias("turn"), role, text)
+    # An entry has no turn, so it sorts ahead of its stretch.
+    entered = turns.unionByName(_entries(turns, template), allowMissingColumns=True).repartition("conv_id", "stretch")
+    return map_tuples(entered.sortWithinPartitions(*turns.columns), partial(_run_machine, template=template), _SEGMENTS)
 
 
 def valid_segments(segments: DataFrame) -> DataFrame:
@@ -48,25 +58,56 @@ def read_back(segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` over each turn's role and text with a line feed after
     either, ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss mask, ``formatted_chars``
-    and the first ``fault``. Roles and turn borders are taken from the markers in the text alone.
+    and the first ``fault``. Roles and turn borders are taken from the markers in the text alone. A digest
+    cannot be split, so each conversation streams through one task, in constant memory.
     """
     ordered = segments.select("conv_id", "segment", "text", "loss", "fault").repartition("conv_id")
     return map_tuples(ordered.sortWithinPartitions("conv_id", "segment"), partial(_digest, template=template), _DIGESTS)
 
 
+def _entries(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For the stretches of conversations that have several: the state and turns before, and whether it is the last."""
+    spans = turns.groupBy(F.col("conv_id").alias("long_id")).agg((F.min("stretch") < F.max("stretch")).alias("long"))
+    roles = turns.drop("text").join(spans.where("long"), F.col("conv_id").eqNullSafe(F.col("long_id")), "left_semi")
+
+    def summarize(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, stretch), own in groupby(rows, itemgetter(0, 1)):
+            outcomes, size = {state: state for state in template.transitions}, 0
+            for size, (*_, role) in enumerate(own, 1):
+                outcomes = {start: template.after(state, role) or state for start, state in outcomes.items()}
+            yield conv_id, stretch, size, outcomes
+
+    def chain_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, own in groupby(rows, itemgetter(0)):
+            state, before = template.start, 0
+            for (_, stretch, size, outcomes), following in pairwise(chain(own, [None])):
+                yield conv_id, stretch, state, before, following is None
+                state, before = dict(outcomes).get(state, state), before + size
+
+    roles = roles.repartition("conv_id", "stretch").sortWithinPartitions(*roles.columns)
+    summaries = map_tuples(roles, summarize, "conv_id long, stretch long, size long, outcomes map<string, string>")
+    summaries = summaries.repartition("conv_id").sortWithinPartitions("conv_id", "stretch")
+    return map_tuples(summaries, chain_up, "conv_id long, stretch long, state string, before long, is_last boolean")
+
+
 def _run_machine(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[tuple]:
-    for conv_id, turns in groupby(rows, itemgetter(0)):
-        state, numbers = template.start, count()
-        if template.prefix:
-            yield conv_id, next(numbers), None, template.prefix, False, None
-        for (*_, role, text), following in pairwise(chain(turns, [None])):
-            allowed = template.transitions.get(state, {})
-            fault = None if role in allowed else f"role not allowed in state {state}"
-            state = allowed.get(role, state)
-            if not fault and following is None and state not in template.final:
+    for (conv_id, _), own in groupby(rows, itemgetter(0, 1)):
+        state, before, is_last = template.start, 0, True
+        for (_, _, turn, role, text, *entry), following in pairwise(chain(own, [None])):
+            if turn is None:
+                state, before, is_last = entry
+                continue
+            if before == 0:
+                yield conv_id, 0, None, template.prefix, False, None
+            reached = template.after(state, role)
+            fault = None if reached else f"role not allowed in state {state}"
+            state = reached or state
+            if reached and is_last and following is None and state not in template.final:
                 fault = f"ends in state {state}"
-            for piece, loss in template.segments(role, text):
-                yield conv_id, next(numbers), role, piece, loss, fault
+            segments = template.segments(role, text)
+            for number, (piece, loss) in enumerate(segments, 1 + before * len(segments)):
+                yield conv_id, number, role, piece, loss, fault
+            before += 1
 
 
 def _digest(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[tuple]:

@@ -58,6 +58,10 @@ class ChatTemplate:
         pairs = ((form.opening, form.closing) for form in (*self.roles.values(), self.other))
         return frozenset({self.name_end, self.prefix or self.name_end}.union(*pairs))
 
+    def after(self, state: str, role: str) -> str | None:
+        """The state that a turn of ``role`` leads to; None if the role is not allowed in ``state``."""
+        return self.transitions.get(state, {}).get(role)
+
     def escape(self, text: str, closing: str) -> str:
         """Double the backslashes, and put one after the first character of every marker in ``text``.
 

@@ -62,10 +62,11 @@ def test_only_the_answer_is_under_the_loss(spark):
     ]
 
 
-def test_the_machine_flags_what_breaks_the_order(spark):
+@pytest.mark.parametrize("stretch_turns", [4096, 2, 1])
+def test_the_machine_flags_what_breaks_the_order_wherever_a_conversation_is_cut(spark, stretch_turns):
     orders = ["system user assistant", "user user assistant", "assistant", "user assistant user", "user tool assistant"]
     turns = [(number, turn, role, "") for number, order in enumerate(orders) for turn, role in enumerate(order.split())]
-    segments = format_conversations(turns_of(spark, turns))
+    segments = format_conversations(turns_of(spark, turns), stretch_turns=stretch_turns)
     assert dict(rows(read_back(segments).select("conv_id", "fault"))) == {
         0: None,
         1: "role not allowed in state asked",
@@ -79,13 +80,13 @@ def test_the_machine_flags_what_breaks_the_order(spark):
 def test_odd_conversations_come_back_whole(spark):
     conversations = {
         None: [(0, "user", "no id")],
-        1: [(0, None, None), (1, "assistant", "b"), (1, "user", "a"), (1, "user", "a"), (None, "assistant", "[INST]\\")],
+        1: [(0, None, None), (1, "assistant", "b"), *[(1, "user", "a")] * 2, (None, "assistant", "[INST]\\")],
         2: [(0, "user", ""), (1, "assistant", "é😀</s>" * 50_000)],
         3: [(turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(12_000)],
     }
     turns = turns_of(spark, [(conv_id, *turn) for conv_id, own in conversations.items() for turn in own])
     found = {row["conv_id"]: row for row in records(read_back(format_conversations(turns)))}
-    assert found.keys() == conversations.keys()
+    assert found.keys() == conversations.keys() and found[3]["fault"] is None
     for conv_id, own in conversations.items():
         said = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)
         learned = "".join(text for _, role, text in own if role == "assistant")
