@@ -86,6 +86,9 @@ class TagPath:
                 excluded=self.excluded or hidden or tag in FURNITURE_TAGS or (page_level and tag == "header"),
                 suspect=furniture or tag == "form" or (page_level and header),
             )
+        elif tag == "div" and not is_wrapper:
+            # Divs of bare text that come in a series are paragraphs.
+            self.children[key].is_container = False
         return self.children[key]
 
     def lineage(self) -> list[TagPath]:

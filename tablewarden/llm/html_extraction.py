@@ -112,7 +112,8 @@ def _smoothed(scores: dict[TagPath, float]) -> dict[TagPath, float]:
                 own[container] = max(own[container], score)
     smoothed = {}
     for path, around in containers.items():
-        from_outside = max(own[container] * INWARD**steps for steps, container in enumerate(around))
+        # The page itself holds everything, so its score does not reach into its containers.
+        from_outside = max(own[container] * INWARD**steps for steps, container in enumerate(around[:-1] or around))
         # A title often stands just outside the container of its paragraphs.
         from_inside = nested[around[0]] * (INWARD if path.tag == "h1" else OUTWARD)
         is_menu = path.tag == "a" and path.parent.tag not in PROSE_TAGS

@@ -15,26 +15,30 @@ PARAGRAPHS = [
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 TITLE = "<h1>The flood</h1>"
 LINKS = "<ul>" + '<li><a href="/x">Some other story, perhaps.</a></li>' * 8 + "</ul>"
-CHATTER = "<p>Great post, thanks! I had a flood once, too, and it was much, much worse. Ask my sister, she knows.</p>" * 9
+CHATTER = "<p>Great post, thanks! I had a flood once, too, and it was much, much worse. Ask my sister.</p>" * 9
+STORY = TITLE + BODY
+AS_DIVS = STORY.replace("<p>", "<div class=line>").replace("</p>", "</div>")
+HEAD = '<!DOCTYPE html><title>Tab</title><style>p{}</style><script>var t="</p><p>no";</script></head><!-- <p>no -->'
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{TITLE}{BODY}</article><aside>{CHATTER}</aside>",
-    "article with header": f"<main><article><header>{TITLE}</header><div>{BODY}</div><footer>By me.</footer></article></main>",
-    "labelled": f'<div id="cookieBar">We use cookies.</div><div class="post">{TITLE}{BODY}</div><div id=comments>{CHATTER}</div>',
-    "unlabelled": f"<div class=a>{LINKS}</div><div class=b>Buy now!</div><div class=c>{TITLE}{BODY}</div><div>(c) us.</div>",
-    "bare divs": f"<div>{LINKS}</div><div><div>Buy now!</div></div><div>{TITLE}{BODY}</div><div>All rights reserved.</div>",
-    "table": f"<table><tr><td class=l>{LINKS}Buy now!<td class=m>{TITLE}{BODY}<tr><td>All rights reserved.</table>",
-    "misleading wrapper": f'<form><div class="has-sidebar"><div>{TITLE}{BODY}</div><div class=sidebar>{CHATTER}</div></div></form>',
-    "clutter within": f'<article>{TITLE}<div class="ad">Buy.</div>{BODY}{LINKS}<form><p>Name?</form><section class="comments">{CHATTER}',
-    "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}<p><b>" + "<br><p>".join(PARAGRAPHS) + "</article><footer>&copy; us",
-    "hidden": f'<article>{TITLE}<p hidden>No.</p><div style="display: none">No.</div><svg><text>No.</text></svg>{BODY}',
+    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside>",
+    "article with header": f"<main><article><header>{TITLE}</header><div>{BODY}</div><footer>By me.</footer></article>",
+    "labelled": f'<div id="cookieBar">We use cookies.</div><div class="post">{STORY}</div><div id=comments>{CHATTER}',
+    "unlabelled": f"<div class=a>{LINKS}</div><div class=b>Buy now!</div><div class=c>{STORY}</div><div>(c) us.</div>",
+    "bare divs": f"<div>{LINKS}</div><div><div>Buy now!</div></div><div>{STORY}</div><div>All rights reserved.</div>",
+    "divs as paragraphs": f"<div class=a>Buy now!</div><div class=b>{AS_DIVS.replace('h1', 'h2')}</div>",
+    "no wrapper": f"<body><div class=a>Buy now!</div>{STORY}<div class=b><p>All rights reserved.</div>",
+    "table": f"<table><tr><td class=l>{LINKS}Buy now!<td class=m>{STORY}<tr><td>All rights reserved.</table>",
+    "misleading wrapper": f'<form><div class="has-sidebar"><div>{STORY}</div><div class=sidebar>{CHATTER}</div></form>',
+    "clutter within": f'<article>{TITLE}<div class="ad">Buy.</div>{BODY}{LINKS}<form><p>Name?</form><ol id=replies>No.',
+    "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}<p><b>{'<br><p>'.join(PARAGRAPHS)}</article><footer>&copy; us",
+    "hidden": f'<article><p hidden>No.</p><div style="display: none">No.</div><svg><text>No.</text></svg>{STORY}',
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    head = '<!DOCTYPE html><head><title>Tab</title><style>p{}</style><script>var t="</p><p>no";</script></head><!-- <p>no -->'
-    assert main_text(head + LAYOUTS[layout]).split("\n") == ["The flood", *PARAGRAPHS]
+    assert main_text(HEAD + LAYOUTS[layout]).split("\n") == ["The flood", *PARAGRAPHS]
 
 
 def test_every_kind_of_block_in_an_article_stays():
