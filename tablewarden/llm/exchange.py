@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.llm.arrays import mix, run_heads, runs
-from tablewarden.llm.runtime import share_count
+from tablewarden.llm.runtime import Batches, map_batches, share_count, text_slices
 
 PARCELS = "bucket long, lane long, size long, records binary"
 CHUNK_RECORDS = 1 << 19
@@ -42,6 +42,20 @@ class Exchange:
     def sized_for(cls, spark: SparkSession, width: int, records: int) -> "Exchange":
         return cls(width, share_count(spark, records, BUCKET_RECORDS))
 
+    def send(
+        self,
+        texts: DataFrame,
+        records_of: Callable[[pa.RecordBatch], np.ndarray],
+        salted: Callable[[np.ndarray], np.ndarray],
+    ) -> DataFrame:
+        """The parcels of all texts' records, each chunk of which passes through ``salted``."""
+
+        def send_partition(batches: Batches) -> Batches:
+            return (self.pack(salted(chunk)) for chunk in _chunks(map(records_of, text_slices(batches))))
+
+        # In a fixed order, a task that has to be repeated forms the same chunks and salts the same records.
+        return map_batches(texts.sortWithinPartitions("doc_id"), send_partition, PARCELS)
+
     def pack(self, records: np.ndarray) -> pa.RecordBatch:
         """One chunk of records as rows of ``PARCELS``."""
         return self._pack(records, self._strides[0])
@@ -99,19 +113,6 @@ def stack(*fields: np.ndarray) -> np.ndarray:
     return np.stack([field.view(np.int64) for field in fields])
 
 
-def chunks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Small matrices of records, gathered into chunks that are worth packing."""
-    held, count = [], 0
-    for part in parts:
-        held.append(part)
-        count += part.shape[1]
-        if count >= CHUNK_RECORDS:
-            chunk, held, count = np.concatenate(held, axis=1), [], 0
-            yield chunk
-    if count:
-        yield np.concatenate(held, axis=1)
-
-
 def crowded(hashes: np.ndarray) -> np.ndarray:
     """The indexes of the hashes that occur more than ``CROWD`` times."""
     ordered = np.sort(hashes)
@@ -123,3 +124,16 @@ def repeated(records: np.ndarray) -> np.ndarray:
     """Of records sorted by hash, those that share it with another."""
     heads = run_heads(records[0])
     return records.compress(~(heads & np.append(heads[1:], True)), axis=1)
+
+
+def _chunks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Small matrices of records, gathered into chunks that are worth packing."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += part.shape[1]
+        if count >= CHUNK_RECORDS:
+            chunk, held, count = np.concatenate(held, axis=1), [], 0
+            yield chunk
+    if count:
+        yield np.concatenate(held, axis=1)

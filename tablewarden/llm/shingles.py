@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablewarden.llm.arrays import combine, mix, offsets, ranges, run_heads, runs, sum_parts
-from tablewarden.llm.exchange import PARCELS, Exchange, chunks, crowded, stack
-from tablewarden.llm.runtime import Batches, map_batches, settle, text_slices
+from tablewarden.llm.exchange import PARCELS, Exchange, crowded, stack
+from tablewarden.llm.runtime import settle
 from tablewarden.llm.texts import BYTES_PER_WORD, Texts, total_bytes
 from tablewarden.operators.graphs import connected_components
 from tablewarden.workspace import release
@@ -50,12 +50,7 @@ def candidate_blocks(texts: DataFrame, width: int, threshold: Fraction) -> DataF
     by_shingle = Exchange.sized_for(spark, 4, expected)
     by_document = Exchange.sized_for(spark, 6, expected)
     dropped_bits = max(0, 64 - SPARE_BITS - expected.bit_length())
-
-    def send_shingles(batches: Batches) -> Batches:
-        for chunk in chunks(_occurrences(batch, width, dropped_bits) for batch in text_slices(batches)):
-            yield by_shingle.pack(_salted(chunk))
-
-    occurrences = map_batches(texts, send_shingles, PARCELS)
+    occurrences = by_shingle.send(texts, partial(_occurrences, width=width, dropped_bits=dropped_bits), _salted)
     classes = by_shingle.deliver(occurrences, lambda records: by_document.pack(_shared_classes(records)), PARCELS)
     edges = settle(by_document.deliver(classes, partial(_prefix_edges, threshold=threshold), "a long, b long"))
     blocks = connected_components(edges)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm.arrays import combine, mix, ranges, run_heads, runs
-from tablewarden.llm.exchange import PARCELS, Exchange, chunks, crowded, repeated, stack
-from tablewarden.llm.runtime import Batches, arrow_column, map_batches, map_tuples, settle, share_count, text_slices
+from tablewarden.llm.exchange import PARCELS, Exchange, crowded, repeated, stack
+from tablewarden.llm.runtime import arrow_column, map_tuples, settle, share_count
 from tablewarden.llm.spans import SPANS, attach_spans, covered, in_input_order, merge_spans, span_lists
 from tablewarden.llm.suffix_automaton import SuffixAutomaton
 from tablewarden.llm.texts import BYTES_PER_WORD, Texts, identified_texts, total_bytes, utf8
@@ -74,12 +74,7 @@ def _leads(texts: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     """Stretches of documents, each with the shard in which its runs seem to occur earlier."""
     expected = total_bytes(texts) // BYTES_PER_WORD
     by_run, by_document = (Exchange.sized_for(texts.sparkSession, width, expected) for width in (3, 5))
-
-    def send_runs(batches: Batches) -> Batches:
-        for chunk in chunks(_runs_of(batch, min_words) for batch in text_slices(batches)):
-            yield by_run.pack(_salted(chunk))
-
-    parcels = map_batches(texts, send_runs, PARCELS)
+    parcels = by_run.send(texts, partial(_runs_of, min_words=min_words), _salted)
     echoes = by_run.deliver(parcels, lambda records: by_document.pack(_echoes(records)), PARCELS)
     return by_document.deliver(echoes, partial(_stretches, min_words=min_words, shard_words=shard_words), _LEADS)
 
