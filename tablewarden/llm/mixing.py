@@ -128,7 +128,8 @@ def plan_mix(
 
 def _document() -> Column:
     """What identifies a document, even among rows with a null or repeated id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("source", F.lit(0), "text").alias("digest"))
+    digest = F.xxhash64("source", F.lit(0), "text")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
 
 
 def _slice_count(documents: int) -> int:

@@ -41,7 +41,11 @@ def nearest_neighbours(
         raise ValueError("k must be positive and error_share not negative")
     is_not_zero = F.exists("embedding", lambda x: x != 0)
     join = BlockJoin.of(*(usable_vectors(rows).where(is_not_zero) for rows in (queries, candidates)), block_queries)
-    return join.top_k(Int8Tile.of, lambda part: HeapScan(Int8Tile.of(part), k, error_share), k, "double", F.asc("score"))
+
+    def scan(part: Vectors) -> HeapScan:
+        return HeapScan(Int8Tile.of(part), k, error_share)
+
+    return join.top_k(Int8Tile.of, scan, k, "double", F.asc("score"))
 
 
 class Int8Tile(NamedTuple):

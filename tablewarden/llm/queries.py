@@ -19,6 +19,9 @@ from tablewarden.llm.suffix_dedup import remove_repeated_bytes
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
+# Any run of white space other than a single space.
+_IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*| [\x20\x09-\x0D]+"
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -42,7 +45,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Cut runs of 20 words that occurred earlier, and give each document's loss and a digest of what stays."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
-    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*| [\x20\x09-\x0D]+", " "))
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _IRREGULAR_SPACE, " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 

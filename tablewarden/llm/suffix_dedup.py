@@ -83,7 +83,7 @@ def remove_repeated_bytes(docs: DataFrame, *, min_bytes: int = 200, anchor_limit
 
 
 def _search(pieces: DataFrame, window: int, anchor_bytes: int, anchor_limit: int) -> DataFrame:
-    """One round under one anchor length. Only segments whose anchor occurs twice travel with their bytes."""
+    """One pass under one anchor length. Only segments whose anchor occurs twice travel with their bytes."""
     spark = pieces.sparkSession
     segments = settle(map_batches(pieces, partial(_segments, window=window, anchor_bytes=anchor_bytes), _SEGMENTS))
     shared = settle(segments.groupBy("anchor").count().where(F.col("count") > 1))
@@ -181,7 +181,9 @@ def _search_bucket(bucket: pa.Table, window: int) -> pa.Table:
     return pa.concat_tables(findings)
 
 
-def _repeated_ranges(texts: Texts, leads: np.ndarray, anchors: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_ranges(
+    texts: Texts, leads: np.ndarray, anchors: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The range of each segment that matches cover. It is one range, as all of them hold the anchor."""
     first, last = texts.lengths.copy(), np.zeros(len(texts), np.int64)
     for segments, back, buckets in _left_maximal_suffixes(texts, leads, anchors):

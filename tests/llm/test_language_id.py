@@ -45,7 +45,7 @@ def textbook_bits(training, text, order):
 
 
 @settings(deadline=None)
-@given(st.text("ab é", min_size=1, max_size=40), st.lists(st.text("abc é", min_size=1, max_size=12), min_size=1, max_size=3))
+@given(st.text("ab é", min_size=1, max_size=40), st.lists(st.text("abc é", min_size=1, max_size=9), min_size=1))
 def test_code_lengths_equal_the_textbook_coder(training, texts):
     for order in (0, 2, 6):
         found = LanguageModel(order, {"x": tree_of(training, order)}).code_lengths(Texts(pa.array(texts)))
@@ -68,7 +68,7 @@ def test_held_out_documents_are_recognised_and_their_labels_are_never_read(spark
 
 
 def test_odd_rows(spark):
-    training = [("en", ENGLISH), ("en", ENGLISH), ("de", GERMAN), ("at", GERMAN), (None, "zzz"), ("xx", None), ("xx", "")]
+    training = [("en", ENGLISH)] * 2 + [("de", GERMAN), ("at", GERMAN), (None, "zzz"), ("xx", None), ("xx", "")]
     model = LanguageModel.fit(literal_rows(spark, [(*row, "clash") for row in training], LABELLED))
     assert list(model.trees) == ["at", "de", "en"]
     texts = [None, "", "12 + 3 😀", GERMAN, GERMAN + ENGLISH * 20_000, "the dog", "the dog", "完全に別の言語です"]

@@ -56,14 +56,14 @@ def test_blocks_are_permuted(size):
 
 def test_sources_meet_their_targets_with_whole_documents(spark):
     docs = corpus()
-    report = records(plan_mix(literal_rows(spark, docs + docs[:50], COLUMNS), rotating_weights, block_words=64).report())
-    assert Counter((row["doc_id"], row["size"]) for row in report) == {(d[0], len((d[2] or "").split())): 1 for d in docs}
+    mix = plan_mix(literal_rows(spark, docs + docs[:50], COLUMNS), rotating_weights, block_words=64)
+    report, counted = records(mix.report()), Counter((doc[0], len((doc[2] or "").split())) for doc in docs)
+    assert Counter((row["doc_id"], row["size"]) for row in report) == counted
     order = ["Z", "a", "é", "😀", None]
     sizes = [sum(row["size"] for row in report if row["source"] == source) for source in order]
     rest = sum(sizes) - 3 * sizes[2]
-    for source, size, target in zip(order, sizes, [rest / 4, rest / 2, 3 * sizes[2], 0, rest / 4 * 2]):
+    for source, size, target in zip(order, sizes, [rest / 5, rest * 2 / 5, 3 * sizes[2], 0, rest * 2 / 5]):
         own = [row for row in report if row["source"] == source]
-        target = target if source in ("é", "😀") else target * 4 / 5
         assert {(row["source_size"], round(row["target"], 6)) for row in own} == {(size, round(target, 6))}
         assert abs(sum(row["taken"] for row in own) - target) <= max(row["size"] for row in own) / 2 + 1
         repeats = {row["taken"] / row["size"] for row in own if row["size"]}

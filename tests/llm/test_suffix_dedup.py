@@ -30,7 +30,7 @@ def test_suffixes_come_out_sorted_with_their_common_prefixes(text, shallow_depth
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"min_bytes": 30, "anchor_limit": 5}], ids=["one round", "common anchors dealt anew"]
+    "options", [{}, {"min_bytes": 30, "anchor_limit": 5}], ids=["one pass", "common anchors dealt anew"]
 )
 def test_spans_equal_those_of_counting_every_window(spark, options):
     texts = corpora.tangled_corpus(3)

@@ -15,7 +15,8 @@ UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf
 
 
 def frame(spark, vectors):
-    return literal_rows(spark, [(*row, "clash") for row in vectors], "vec_id long, embedding array<double>, score string")
+    ddl = "vec_id long, embedding array<double>, score string"
+    return literal_rows(spark, [(*row, "clash") for row in vectors], ddl)
 
 
 def odd_vectors():
