@@ -137,9 +137,12 @@ class LogArchive:
         run_no = self._journal.last_number() + 1
         before = self._journal.read(run_no - 1) if run_no > 1 else {}
         seen, archived = before.get("seen_by_day", {}), before.get("archived_by_day", {})
-        digests = log.groupBy(self.entries.day).agg(fingerprint(F.xxhash64("seq"))).collect()
-        changed = {day: digest for day, digest in digests if seen.get(str(day)) != digest}
-        appended = self.entries.append_unseen(log.where(self.entries.day.isin(list(changed))), list(changed))
+        digests = log.groupBy(self.entries.day).agg(fingerprint(F.xxhash64("seq")), F.min("seq")).collect()
+        changed = {day: digest for day, digest, _ in digests if seen.get(str(day)) != digest}
+        # The position reaches the Parquet scan, so the images of the long-archived past are not read.
+        first_seq = min((seq for day, _, seq in digests if day in changed), default=None)
+        news = log.where((F.col("seq") >= F.lit(first_seq)) & self.entries.day.isin(list(changed)))
+        appended = self.entries.append_unseen(news, list(changed))
         archived |= {str(day): count for day, count in self.entries.count_by_day(changed).items()}
         summary = {"run_no": run_no, **asdict(appended), "archived_total": sum(archived.values())}
         seen |= {str(day): digest for day, digest in changed.items()}

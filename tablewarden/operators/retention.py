@@ -40,6 +40,12 @@ class RecoveryHistory:
             )
             self._archive.commit([entries], base=base.name)
 
+    def extend(self, log: DataFrame) -> None:
+        """Archive the entries for the base's tables that lie beyond its position and are not archived yet."""
+        base, entries = self.current()
+        news = entries_after(entries_for(log, *base.tables), base.log_position).join(entries, "seq", "left_anti")
+        self._archive.commit(append=[self._stage(distinct_entries(news))], base=base.name)
+
     def current(self) -> tuple[Backup, DataFrame]:
         """The base backup and the entries that lead on from it."""
         archive = self._archive.latest()

@@ -67,6 +67,15 @@ def restore_from_catalog(spark: SparkSession, catalog: str, *, output: str, time
     return census(row_count=restored.database())
 
 
+def keep_history(spark: SparkSession, data_dir: str, *, output: str, extracted_at: datetime) -> DataFrame:
+    """Begin a recovery history from an extract, or add the log's new entries to it, and count all that it holds."""
+    history, log = RecoveryHistory(Location(spark, output)), read_log(spark, data_dir)
+    history.begin(read_database(spark, data_dir, HOSPITAL), log, extracted_at)
+    history.extend(log)
+    base, entries = history.current()
+    return census(row_count=[*base.database(), Table(CHANGE_LOG, entries)])
+
+
 def expire_history(spark: SparkSession, history: str, *, now: datetime, days: int = 30) -> DataFrame:
     """Fold the entries of a recovery history that are older than ``days`` into its base, and describe that base."""
     kept = RecoveryHistory(Location(spark, history))

@@ -142,7 +142,8 @@ def test_a_catalog_uses_only_the_links_that_it_needs(spark, folder, store):
 
 def test_expiry_survives_a_stop_and_rewrites_only_the_day_that_it_cuts(spark, folder, store, monkeypatch):
     history, positions = RecoveryHistory(folder / "history"), [1, DAY, DAY + 1, 2 * DAY]
-    history.begin(owners(spark), inserts(spark, *positions), T0)
+    history.begin(owners(spark), inserts(spark, *positions[:2]), T0)
+    history.extend(inserts(spark, *positions))
     last_day = [file for file in history.current()[1].inputFiles() if "2025-06-04" in file]
     commit = TableStore.commit
 
