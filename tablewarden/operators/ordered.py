@@ -22,6 +22,7 @@ from tablewarden.session import task_count
 
 SLICES_PER_TASK = 8
 MAX_CUTS = 2**16 - 1
+DEEPEST_PLACE = 100_000
 
 _SLICE = "_slice"
 _SPLIT = "_split"
@@ -140,7 +141,10 @@ def page(rows: DataFrame, order: Sequence[Column], size: int, skip: int = 0) ->
     """The ``size`` rows after the first ``skip``, led by their ``place`` in the whole order.
 
     Every task keeps only its own best ``skip + size`` rows, so only that many are ever ranked together.
+    A page too deep for that is refused; filter by the last row of the page before instead of skipping.
     """
+    if skip + size > DEEPEST_PLACE:
+        raise ValueError(f"a page cannot reach beyond place {DEEPEST_PLACE}")
     head = rows.orderBy(*order).limit(skip + size)
     placed = head.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
     return placed.where(F.col("place") > skip)

@@ -116,24 +116,25 @@ def _in_chunks(contested: DataFrame, chunk_writes: int) -> DataFrame:
 
 def _settle(writes: DataFrame) -> DataFrame:
     """The refused batches, once every chunk was played from the holders that the verdicts before it imply."""
-    refused, assumed = _play_parts(writes.withColumn("held", F.lit(False))), None
+    refused = _play_parts(writes.withColumn("held", F.lit(False)))
+    assumed = materialize(writes.select(*_PIECE, "part", "row_id", "value").limit(0))
     spanning = writes.groupBy("component").agg((F.min("chunk") != F.max("chunk")).alias("spans")).where("spans")
     unsettled, spent = spanning, [writes]
     while True:
         writes = materialize(lookup(writes, unsettled.select("component").distinct(), ["component"], "left_semi"))
         release(*spent)
         if writes.isEmpty():
-            release(writes, *filter(None, [assumed]))
+            release(writes, assumed)
             return refused
         holders = materialize(_holders_at_start(writes, lookup(writes, refused, ["batch_id"], "left_anti")))
-        changed = holders if assumed is None else diff_bags(assumed, holders)
+        changed = diff_bags(assumed, holders)
         stale = materialize(lookup(writes, changed.select(*_PIECE).distinct(), _PIECE, "left_semi"))
         unsettled = stale.select(*_PIECE).distinct()
         # Holders lack a batch and a position; zeros keep those columns exact integers in pandas.
         held = {"held": F.lit(True), "batch_id": F.lit(0), "position": F.lit(0)}
         starts = lookup(holders, unsettled, _PIECE, "left_semi").withColumns(held)
         parts = union_all([starts, stale.withColumn("held", F.lit(False))])
-        spent = [writes, stale, refused, *filter(None, [assumed])]
+        spent = [writes, stale, refused, assumed]
         refused, assumed = _play_parts(parts, lookup(refused, unsettled, _PIECE, "left_anti")), holders
 
 

@@ -35,6 +35,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self.path.rpartition("/")[0] or ".")
 
+    @property
+    def uri(self) -> str:
+        """The path with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
