@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablewarden.llm import voronoi
 from tablewarden.llm.runtime import map_tuples, settle, share_count
 from tablewarden.operators.combine import lookup, union_all
+from tablewarden.operators.graphs import connected_components
 from tablewarden.workspace import release
 
 # A member weighs its shingles plus this much, which also bounds a region of very short documents.
@@ -65,6 +66,9 @@ class RegionJoin:
             small, dense, members = (_within(cells, regions.where(kind)) for kind in kinds)
             small_weight, dense_weight, weight = regions.agg(*map(_total_if, kinds)).first()
             found = [cells.select("doc_id", "label"), self._joined_in_tasks(small, small_weight)]
+            if dense_weight and self.transitive:
+                dense = self._merged_within_lanes(dense, dense_weight)
+                found.append(dense.select("doc_id", "label"))
             if dense_weight:
                 tiles = self._tiled(dense)
                 found.append(self._joined_in_tasks(tiles, tiles.agg(F.sum("weight")).first()[0]))
@@ -90,6 +94,14 @@ class RegionJoin:
         placed = map_tuples(ordered, partial(_place, threshold=self.threshold, transitive=self.transitive), _CELLS)
         return placed.withColumns({"parent": F.col("region"), "region": F.xxhash64("region", "cell")})
 
+    def _merged_within_lanes(self, members: DataFrame, weight: int) -> DataFrame:
+        """Relabel dense regions by the links inside random lanes, which in linear time leaves few outside the core."""
+        lane = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("total") / self.limit))
+        links = self._joined_in_tasks(members.withColumn("region", F.xxhash64("region", lane)), weight)
+        merged = connected_components(links.union(members.select("doc_id", "label")).toDF("a", "b"))
+        self.scratch.append(merged)
+        return lookup(members, merged, {"doc_id": "node"}).withColumn("label", F.col("component"))
+
     def _tiled(self, members: DataFrame) -> DataFrame:
         """Cut regions that pivots cannot split into slices, and make a region of each pair of slices.
 
@@ -102,7 +114,8 @@ class RegionJoin:
         in_core, draw = F.col("label") == F.col("core.label"), F.xxhash64("doc_id")
         own = F.when(in_core, loose_slices + F.pmod(draw, core_slices)).otherwise(F.pmod(draw, loose_slices))
         partners = F.sequence(F.lit(0), loose_slices + F.when(in_core, 0).otherwise(core_slices) - 1)
-        paired = lookup(members, cores, ["region"], "inner").withColumn("partner", F.explode(partners))
+        unsettled = lookup(members, cores, ["region"], "inner").where(loose_slices > 0)
+        paired = unsettled.withColumn("partner", F.explode(partners))
         return paired.withColumn("region", F.xxhash64("region", F.least(own, "partner"), F.greatest(own, "partner")))
 
     def _joined_in_tasks(self, members: DataFrame, weight: int | None) -> DataFrame:
