@@ -84,7 +84,7 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
         titled.update(lineage if path.tag == "h1" else ())
         wrappers.update(*(lineage[place:] for place, step in enumerate(lineage) if step.tag == "main"))
     unlabelled = sum(chars[path] for path, lineage in lineages.items() if not any(step.suspect for step in lineage))
-    wrappers.update(path for path in titled if below[path] > unlabelled)
+    wrappers.update(path for path in titled if path.tag == "article" or below[path] > unlabelled)
     dropped = {path for path in chars if any(step.suspect and step not in wrappers for step in lineages[path])}
     return [block for block in blocks if block.path not in dropped]
 

@@ -30,6 +30,7 @@ LAYOUTS = {
     "no wrapper": f"<body><div class=a>Buy now!</div>{STORY}<div class=b><p>All rights reserved.</div>",
     "table": f"<table><tr><td class=l>{LINKS}Buy now!<td class=m>{STORY}<tr><td>All rights reserved.</table>",
     "misleading wrapper": f'<form><div class="has-sidebar"><div>{STORY}</div><div class=sidebar>{CHATTER}</div></form>',
+    "tagged article": f'<div>{LINKS * 3}</div><article class="post tag-social">{STORY}</article>',
     "clutter within": f'<article>{TITLE}<div class="ad">Buy.</div>{BODY}{LINKS}<form><p>Name?</form><ol id=replies>No.',
     "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}<p><b>{'<br><p>'.join(PARAGRAPHS)}</article><footer>&copy; us",
     "hidden": f'<article><p hidden>No.</p><div style="display: none">No.</div><svg><text>No.</text></svg>{STORY}',
