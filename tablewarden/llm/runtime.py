@@ -112,5 +112,5 @@ def ship_library(spark: SparkSession) -> None:
     folder = shared_folder(spark).new_scratch_folder()
     target = folder / f"tablewarden-{folder.name}.zip"
     target.write_bytes(content.getvalue())
-    context.addPyFile(target.path)
+    context.addPyFile(target.uri)
     _supplied.add(context)
