@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +54,9 @@ def pack_documents(
 
     def pack(batches: Batches) -> Batches:
         encoder, packer = worker_encoder(definition.value), SumOfSquaresPacker(window, top_up)
-        next_id = TaskContext.get().partitionId() << 32
+        next_id = 0
         for batch in text_slices(batches, ENCODED_AT_ONCE):
+            next_id = max(next_id, batch["partition"][0].as_py() << 32)
             ids, bounds = encoder.encode(batch["text"])
             done = []
             for doc_id, start, stop in zip(batch["doc_id"].to_pylist(), bounds.tolist(), bounds[1:].tolist()):
@@ -66,7 +66,8 @@ def pack_documents(
             next_id += len(done)
         yield _as_batch(list(packer.finish()), next_id)
 
-    sequences = map_batches(docs.select(F.col("doc_id").cast("long"), utf8().alias("text")), pack, _SEQUENCES)
+    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"), F.spark_partition_id().alias("partition"))
+    sequences = map_batches(texts, pack, _SEQUENCES)
     padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(window - F.col("n_tokens"))
     return sequences.withColumn("padding", padding)
 

@@ -68,7 +68,7 @@ def test_sequences_hold_every_token_exactly_once(spark, top_up):
     texts, tokenizer = corpora.tangled_corpus(4), Tokenizer.from_file(default_tokenizer())
     ids = {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for doc_id, text in texts.items()}
     packed = pack_documents(corpora.documents(spark, texts), default_tokenizer(), top_up=top_up)
-    sequences, rebuilt = records(packed), {doc_id: {} for doc_id in texts}
+    sequences, rebuilt = records(packed.coalesce(1)), {doc_id: {} for doc_id in texts}
     for sequence in sequences:
         tokens, filled = np.frombuffer(sequence["tokens"], "<u4").tolist(), 0
         for piece in sequence["pieces"]:
