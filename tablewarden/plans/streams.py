@@ -35,7 +35,8 @@ def stream_closed_login_windows(
     lateness: timedelta = timedelta(hours=72),
 ) -> DataFrame:
     """Raise each failed-login alert once, when the watermark closes its window, so that state stays bounded."""
-    alerts = ClosedWindowAlerts(output_folder(spark, output, "login-alerts"), window, slide, threshold, lateness)
+    root = output_folder(spark, output, "login-alerts")
+    alerts = ClosedWindowAlerts(root, window=window, slide=slide, threshold=threshold, lateness=lateness)
     return backfill(alerts, read_table(spark, data_dir, LOGIN_LOG))
 
 

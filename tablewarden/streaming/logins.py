@@ -1,6 +1,7 @@
 """Failed-login alerts and streaks, kept up to date as attempts arrive."""
 
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,12 +111,15 @@ class FailedLoginAlerts(_WindowedAlerts):
 
 
 class ClosedWindowAlerts(_WindowedAlerts):
-    """Appends each alert once, when the watermark closes its window. This needs a ``lateness``.
+    """Appends each alert once, when the watermark closes its window.
 
     Spark then drops the window's state, and that of its attempts, so an endless stream needs only
     bounded state. An attempt that comes later than that changes nothing.
     """
 
+    def __init__(self, root: Location, *, lateness: timedelta, **windows: Any):
+        super().__init__(root, lateness=lateness, **windows)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._alerts_of(self._failures(stream))
 
