@@ -58,10 +58,11 @@ class Mix:
         """The rows of ``docs`` that the mix was planned on, once per copy, with one shard in each partition."""
         places = self.draws.groupBy("document").agg(F.collect_list(F.struct("shard", "position")).alias("places"))
         rows = docs.select(_document().alias("document"), F.struct("*").alias("row"))
-        repeat = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-        rows = rows.withColumn("repeat", repeat).where(F.col("repeat") == 1).join(places, "document")
-        copies = rows.select("row", F.inline("places")).repartitionById(self.shards, "shard")
-        return copies.sortWithinPartitions("position").select("row.*")
+        copies = rows.join(places.hint("shuffle_hash"), "document").select("document", "row", F.inline("places"))
+        # This window's sort is the local shuffle. It also brings the rows of a repeated document together.
+        place = Window.partitionBy("shard", "position", "document").orderBy("position")
+        numbered = copies.repartitionById(self.shards, "shard").withColumn("repeat", F.row_number().over(place))
+        return numbered.where(F.col("repeat") == 1).sortWithinPartitions("shard", "position").select("row.*")
 
 
 def plan_mix(
