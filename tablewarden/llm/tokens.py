@@ -1,5 +1,6 @@
 """Token ids for batches of texts, encoding each distinct word only once where that is exact."""
 
+import codecs
 import json
 import re
 import struct
@@ -12,13 +13,13 @@ from tokenizers import Tokenizer
 from tablewarden.llm.texts import Texts, binary_array, flat_bytes, is_space
 
 TOKEN = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
-LONGEST_REMEMBERED = 48
+REMEMBERED_BYTES = 32 << 20
 
 # Byte-level vocabularies spell the bytes that have no visible Latin-1 form as U+0100 onwards.
-_VISIBLE_BYTES = {byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 # Below this, all recent versions of Unicode agree on what is a letter.
-_END_OF_SETTLED_SCRIPTS = "\u0800"
+_END_OF_OLD_SCRIPTS = "\u0800"
 
 
 class Encoder:
@@ -30,34 +31,34 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._by_word = _splits_at_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, concatenated, and the bounds of each text's."""
         texts = Texts(column)
         cuts = _word_cuts(texts) if self._by_word else np.unique(texts.bounds)
-        words = binary_array(texts.data, cuts).dictionary_encode()
-        encoded = pa.array(self._encoded(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
-        ids, bounds = flat_bytes(encoded)
+        # The known words go first, so they keep their places in the dictionary and the new ones follow.
+        known = len(self._words)
+        words = pa.concat_arrays([self._words, binary_array(texts.data, cuts)]).dictionary_encode()
+        new_ids = pa.array(map(self._ids_of, words.dictionary[known:].to_pylist()), pa.binary())
+        self._words, self._ids = words.dictionary, pa.concat_arrays([self._ids, new_ids])
+        ids, bounds = flat_bytes(self._ids.take(words.indices[known:]))
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
         return ids.view(TOKEN), bounds[np.searchsorted(cuts, texts.bounds)] // TOKEN.itemsize
 
-    def _encoded(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        return [ids or self._learn(word) for word, ids in zip(words, map(self._known.get, words))]
+    def _forget(self) -> None:
+        self._words = self._ids = pa.array([], pa.binary())
 
-    def _learn(self, word: bytes) -> bytes:
+    def _ids_of(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        if self._by_word and text.removeprefix(" ").isalpha() and max(text) < _END_OF_SETTLED_SCRIPTS:
+        if self._by_word and text.removeprefix(" ").isalpha() and (text.isascii() or max(text) < _END_OF_OLD_SCRIPTS):
             # The splitter would leave a run of letters whole, and it costs more than the model itself.
-            spelled = word.decode("latin-1").translate(_VISIBLE_BYTES)
+            spelled, _ = codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)
             ids = [token.id for token in self._model.tokenize(spelled)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= LONGEST_REMEMBERED:
-            self._known[word] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
