@@ -16,7 +16,7 @@ from tablewarden.sources.literals import literal_rows
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
-SCORED_AT_ONCE = 2 << 20
+SCORED_AT_ONCE = 1 << 20
 
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
 

@@ -33,7 +33,12 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """Stream each partition's Arrow batches through ``function``."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        _return_spare_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_tuples(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -54,6 +59,7 @@ def arrow_column(
     ship_library(spark)
 
     def compute(*columns: pa.Array) -> pa.Array:
+        _return_spare_memory()
         parts = slices(columns[0], size)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
@@ -114,3 +120,8 @@ def ship_library(spark: SparkSession) -> None:
     target.write_bytes(content.getvalue())
     context.addPyFile(target.uri)
     _supplied.add(context)
+
+
+def _return_spare_memory() -> None:
+    """Arrow keeps what it has freed, where NumPy in the same reused worker cannot get at it."""
+    pa.default_memory_pool().release_unused()
