@@ -160,7 +160,9 @@ def test_expiry_survives_a_stop_and_rewrites_only_the_day_that_it_cuts(spark, fo
         history.expire(minute(3 * DAY), timedelta(days=2))
     base, kept = history.current()
     assert (column(base.rows("owners"), "id"), base.log_position, column(kept, "seq")) == ([1, DAY], DAY, positions[2:])
-    assert set(last_day) < set(kept.inputFiles()) and TableStore(folder / "history" / "archive").version_number() == 2
+    assert set(last_day) < set(kept.inputFiles())
+    # One version each for beginning, extending and expiring.
+    assert TableStore(folder / "history" / "archive").version_number() == 3
     assert column(history.recover(minute(3 * DAY), store).rows("owners"), "id") == positions
     with pytest.raises(RecoveryRefused):
         history.recover(minute(DAY - 1), store)
