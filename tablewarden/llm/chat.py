@@ -1,10 +1,11 @@
 """Formatting conversations for supervised training, and checking the result by reading it back."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
+from itertools import chain, groupby, pairwise, starmap
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,28 @@ from pyspark.sql import functions as F
 from tablewarden.llm.chat_template import INSTRUCTION_TEMPLATE, ChatTemplate
 from tablewarden.llm.runtime import map_tuples
 
+# A task holds back this much of a conversation to see whether all of it is there.
+HELD_CHARS = 1 << 20
+
 _LAST_TURN = 2**63 - 1
-_SEGMENTS = "conv_id long, segment long, role string, text string, loss boolean, fault string"
-_DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,"
-    " fault string"
+_SEGMENTS = "conv_id long, segment long, role string, text string, loss boolean, fault string, is_last boolean"
+_DIGEST = (
+    "digest struct<n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string,"
+    " formatted_chars: long, fault: string>"
 )
+_PARTS = f"conv_id long, segment long, text string, loss boolean, fault string, is_last boolean, {_DIGEST}"
+
+
+class _Part(NamedTuple):
+    """One segment of a conversation, or the ``digest`` of all."""
+
+    conv_id: int | None
+    segment: int | None = None
+    text: str | None = None
+    loss: bool | None = None
+    fault: str | None = None
+    is_last: bool | None = None
+    digest: dict | None = None
 
 
 def format_conversations(
@@ -25,10 +42,10 @@ def format_conversations(
 ) -> DataFrame:
     """Run each conversation (``conv_id``, ``turn``, ``role``, ``text``) through the template's state machine.
 
-    Returns ``conv_id``, ``segment`` from 0, ``role``, ``text``, ``loss`` and ``fault``. In ``segment`` order the
-    texts make up the formatted conversation. Nothing is dropped: a turn that the machine does not
-    allow has a ``fault`` and leaves the state as it is, and so has a last turn that does not finish the
-    conversation.
+    Returns ``conv_id``, ``segment`` from 0, ``role``, ``text``, ``loss``, ``fault`` and ``is_last``, which marks the
+    final segment. In ``segment`` order the texts make up the formatted conversation. Nothing is dropped:
+    a turn that the machine does not allow has a ``fault`` and leaves the state as it is, and so has a
+    last turn that does not finish the conversation.
 
     Turns are streamed from a sort, in stretches of ``stretch_turns`` turn numbers that any task can take.
     Where a conversation has several, the machine first runs over the roles of each from every state,
@@ -58,11 +75,17 @@ def read_back(segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` over each turn's role and text with a line feed after
     either, ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss mask, ``formatted_chars``
-    and the first ``fault``. Roles and turn borders are taken from the markers in the text alone. A digest
-    cannot be split, so each conversation streams through one task, in constant memory.
+    and the first ``fault``. Roles and turn borders are taken from the markers in the text alone.
+
+    The segments may lie anywhere. A conversation whose segments still follow one another, as formatting
+    leaves them, is digested on the spot, and only its digest is shuffled. A digest cannot be split, so
+    each other conversation is sorted and streams through one task, in constant memory.
     """
-    ordered = segments.select("conv_id", "segment", "text", "loss", "fault").repartition("conv_id")
-    return map_tuples(ordered.sortWithinPartitions("conv_id", "segment"), partial(_digest, template=template), _DIGESTS)
+    parts = segments.select("conv_id", "segment", "text", "loss", "fault", "is_last")
+    parts = map_tuples(parts, partial(_digest_whole, template=template), _PARTS)
+    parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    digests = map_tuples(parts, partial(_digest_rest, template=template), f"conv_id long, {_DIGEST}")
+    return digests.select("conv_id", "digest.*")
 
 
 def _entries(turns: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -98,33 +121,60 @@ def _run_machine(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[tupl
                 state, before, is_last = entry
                 continue
             if before == 0:
-                yield conv_id, 0, None, template.prefix, False, None
+                yield conv_id, 0, None, template.prefix, False, None, False
             reached = template.after(state, role)
             fault = None if reached else f"role not allowed in state {state}"
-            state = reached or state
-            if reached and is_last and following is None and state not in template.final:
+            state, ends = reached or state, is_last and following is None
+            if reached and ends and state not in template.final:
                 fault = f"ends in state {state}"
             segments = template.segments(role, text)
-            for number, (piece, loss) in enumerate(segments, 1 + before * len(segments)):
-                yield conv_id, number, role, piece, loss, fault
+            for place, (piece, loss) in enumerate(segments, 1):
+                yield conv_id, before * len(segments) + place, role, piece, loss, fault, ends and place == len(segments)
             before += 1
 
 
-def _digest(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[tuple]:
-    for conv_id, segments in groupby(rows, itemgetter(0)):
-        turns, masked = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        unread, first_fault = "", None
-        for *_, text, loss, fault in segments:
-            formatted_chars += len(text)
-            first_fault = first_fault or fault
-            if loss:
-                learned = template.unescape(text)
-                loss_chars += len(learned)
-                masked.update(learned.encode())
-            unread, done = unread + text, 0
-            for role, said, done in template.parse(unread):
-                n_turns += 1
-                turns.update(f"{role}\n{said}\n".encode())
-            unread = unread[done:]
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, masked.hexdigest(), formatted_chars, first_fault
+def _digest_whole(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[_Part]:
+    """Replace every conversation that arrives whole and in order by its digest, and pass all other segments on."""
+    for conv_id, parts in groupby(starmap(_Part, rows), attrgetter("conv_id")):
+        held, chars = [], 0
+        for expected, part in enumerate(parts):
+            held.append(part)
+            chars += len(part.text)
+            if part.segment != expected or chars > HELD_CHARS:
+                break
+        else:
+            if held[-1].is_last:
+                held = [_Part(conv_id, digest=_digest(held, template))]
+        yield from chain(held, parts)
+
+
+def _digest_rest(rows: Iterator[tuple], template: ChatTemplate) -> Iterator[tuple]:
+    for conv_id, parts in groupby(starmap(_Part, rows), attrgetter("conv_id")):
+        first = next(parts)
+        yield conv_id, first.digest or _digest(chain([first], parts), template)
+
+
+def _digest(segments: Iterable[_Part], template: ChatTemplate) -> dict:
+    turns, masked = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    unread, first_fault = "", None
+    for segment in segments:
+        formatted_chars += len(segment.text)
+        first_fault = first_fault or segment.fault
+        if segment.loss:
+            learned = template.unescape(segment.text)
+            loss_chars += len(learned)
+            masked.update(learned.encode())
+        unread, done = unread + segment.text, 0
+        for role, said, done in template.parse(unread):
+            n_turns += 1
+            turns.update(f"{role}\n{said}\n".encode())
+        unread = unread[done:]
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": masked.hexdigest(),
+        "formatted_chars": formatted_chars,
+        "fault": first_fault,
+    }

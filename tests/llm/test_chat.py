@@ -95,5 +95,17 @@ def test_odd_conversations_come_back_whole(spark):
         assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), sha256(learned.encode()).hexdigest())
 
 
+@pytest.mark.parametrize("stretch_turns", [4096, 3])
+def test_reading_back_does_not_depend_on_where_the_segments_lie(spark, stretch_turns):
+    turns = [(size, turn, ("user", "assistant")[turn % 2], f"<s>{turn}") for size in range(9) for turn in range(size)]
+    segments = format_conversations(turns_of(spark, turns), stretch_turns=stretch_turns)
+    assert dict(rows(segments.where("is_last").select("conv_id", "segment"))) == {n: 3 * n for n in range(1, 9)}
+    expected = sorted(rows(read_back(segments)))
+    assert [row[:2] for row in expected] == [(size, size) for size in range(1, 9)]
+    backwards = segments.orderBy("conv_id", "segment", ascending=False)
+    with_gaps = segments.repartitionById(2, segments.loss.cast("int")).sortWithinPartitions("conv_id", "segment")
+    assert sorted(rows(read_back(backwards))) == sorted(rows(read_back(with_gaps))) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(read_back(format_conversations(turns_of(spark, [])))) == []
