@@ -4,18 +4,22 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.vector_blocks import BLOCK_QUERIES, BlockJoin, Vectors, as_matrix, usable_vectors
+from tablewarden.llm.vector_blocks import BLOCK_BYTES, BlockJoin, Vectors, as_matrix, usable_vectors
 
 # Pivots are picked from this many rows per pivot. They affect the work done, never the result.
 SAMPLE_PER_PIVOT = 16
 # Candidates are scored in batches between two tests for stopping, which grow from the first size to the second.
 FIRST_BATCH, LAST_BATCH = 16, 256
+# Every query picks its own candidates. This many of their components are gathered at once, whatever the dimension.
+GATHERED_COMPONENTS = 1 << 18
 # Far above the relative rounding error of a bound in single precision.
 ROUNDING = 1e-5
 _NONE = np.iinfo(np.int64).min + 1
+# Stands for a component that 32 bits cannot hold. Its square alone is too large, so the search refuses it.
+_TOO_LARGE = -(2**31)
 
 
 def top_inner_products(
@@ -25,7 +29,7 @@ def top_inner_products(
     k: int = 5,
     scale: int = 256,
     pivots: int = 24,
-    block_queries: int = BLOCK_QUERIES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For each query, exactly the ``k`` candidates with the highest inner product, ties to the lower id.
 
@@ -36,6 +40,7 @@ def top_inner_products(
     Each candidate's distances to the pivots are tabled once. The largest gap between a query's and a
     candidate's distance to a pivot bounds their own distance from below, and so their product from
     above. Candidates are scored in order of that bound until it drops below the k-th best score.
+    A task holds about ``block_bytes`` of queries.
 
     Rows with a null id, a null vector or a null or non-finite component take no part. Shorter vectors
     are filled up with zeros. Rows that repeat an id count once, other columns are ignored, and
@@ -43,13 +48,19 @@ def top_inner_products(
     """
     if k < 1 or pivots < 1:
         raise ValueError("k and pivots must be positive")
-    fixed_point = F.transform("embedding", lambda x: F.floor(x * scale)).alias("embedding")
-    queries, candidates = (usable_vectors(rows).select("vec_id", fixed_point) for rows in (queries, candidates))
-    join = BlockJoin.of(queries, candidates, block_queries)
+    queries, candidates = (usable_vectors(rows).select("vec_id", _fixed_point(scale)) for rows in (queries, candidates))
+    join = BlockJoin.of(queries, candidates, k, block_bytes)
     sample = candidates.orderBy(F.xxhash64("vec_id")).limit(pivots * SAMPLE_PER_PIVOT).toArrow()
-    chosen = farthest_first(as_matrix(sample["embedding"].combine_chunks(), join.dimension), pivots)
+    chosen = farthest_first(as_matrix(sample["embedding"].combine_chunks(), join.dimension).astype(float), pivots)
     tabulate = partial(PivotTable.of, pivots=chosen)
-    return join.top_k(tabulate, lambda part: PivotScan(tabulate(part), k), k, "long", F.desc("score"))
+    return join.top_k(tabulate, lambda part: PivotScan(tabulate(part), k), "long", F.desc("score"))
+
+
+def _fixed_point(scale: int) -> Column:
+    def scaled(component: Column) -> Column:
+        return F.coalesce(F.floor(component.cast("double") * scale).try_cast("int"), F.lit(_TOO_LARGE))
+
+    return F.transform("embedding", scaled).alias("embedding")
 
 
 def farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
@@ -108,9 +119,17 @@ class PivotScan:
         reach = max(self.queries.distances.max(), tile.distances.max())
         return (squares - gaps**2) / 2 + ROUNDING * reach**2
 
+    def _products(self, active: np.ndarray, picks: np.ndarray, tile: PivotTable) -> np.ndarray:
+        """The exact product of each active query with each of its picks."""
+        products = np.empty(picks.shape, np.int64)
+        step = max(1, GATHERED_COMPONENTS // (picks.shape[1] * tile.matrix.shape[1]))
+        for part in (slice(start, start + step) for start in range(0, len(active), step)):
+            gathered = tile.matrix.take(picks[part], axis=0)
+            products[part] = (gathered @ self.queries.matrix[active[part], :, None])[..., 0]
+        return products
+
     def _score(self, active: np.ndarray, picks: np.ndarray, tile: PivotTable) -> None:
-        ids = tile.ids[picks]
-        scores = (tile.matrix.take(picks, axis=0) @ self.queries.matrix[active, :, None])[..., 0].astype(np.int64)
+        ids, scores = tile.ids[picks], self._products(active, picks, tile)
         scores[ids == self.queries.ids[active, None]] = _NONE
         self.scored += picks.size
         improved = scores.max(axis=1) >= self.scores[active, -1]

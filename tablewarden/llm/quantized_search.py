@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.llm.vector_blocks import BLOCK_QUERIES, BlockJoin, Vectors, usable_vectors
+from tablewarden.llm.vector_blocks import BLOCK_BYTES, BlockJoin, Vectors, usable_vectors
 
 LEVELS = 127
 # Up to this dimension, single-precision BLAS multiplies int8 matrices without rounding.
@@ -22,7 +22,7 @@ def nearest_neighbours(
     *,
     k: int = 10,
     error_share: float = 1.0,
-    block_queries: int = BLOCK_QUERIES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For each query, the ``k`` candidates at the smallest Euclidean distance, ties to the lower id.
 
@@ -32,6 +32,7 @@ def nearest_neighbours(
     Tiles of int8 products give every distance to within the two vectors' quantisation errors. Pairs
     that may still be among the best are recomputed in floats and merged into a heap per query. An
     ``error_share`` of 1 allows for the whole error and misses nothing; less recomputes fewer pairs.
+    A task holds about ``block_bytes`` of queries.
 
     Rows with a null id, a null, empty or zero vector, or a null or non-finite component take no part.
     Shorter vectors are filled up with zeros. Rows that repeat an id count once, other columns are
@@ -40,12 +41,12 @@ def nearest_neighbours(
     if k < 1 or error_share < 0:
         raise ValueError("k must be positive and error_share not negative")
     is_not_zero = F.exists("embedding", lambda x: x != 0)
-    join = BlockJoin.of(*(usable_vectors(rows).where(is_not_zero) for rows in (queries, candidates)), block_queries)
+    queries, candidates = (usable_vectors(rows).where(is_not_zero) for rows in (queries, candidates))
 
     def scan(part: Vectors) -> HeapScan:
         return HeapScan(Int8Tile.of(part), k, error_share)
 
-    return join.top_k(Int8Tile.of, scan, k, "double", F.asc("score"))
+    return BlockJoin.of(queries, candidates, k, block_bytes).top_k(Int8Tile.of, scan, "double", F.asc("score"))
 
 
 class Int8Tile(NamedTuple):

@@ -3,6 +3,9 @@
 Queries are dealt into blocks and candidates into stripes. A task holds one block, streams one stripe
 past it a tile at a time, and keeps only each query's best so far. Nothing is broadcast, and no pair
 that is not among a stripe's best ever becomes a row.
+
+Every candidate is shuffled once per block. So a block is as large as a task's memory allows, and
+vectors travel in the precision that they are stored in and are widened a tile at a time.
 """
 
 import math
@@ -17,11 +20,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tablewarden.llm.arrays import run_heads, runs
 from tablewarden.llm.runtime import Batches, map_batches
 
-BLOCK_QUERIES = 16_384
+BLOCK_BYTES = 128 << 20
+# What a running search keeps per component of a query, and per candidate among its best so far.
+BYTES_PER_COMPONENT, BYTES_PER_RESULT = 10, 128
 STRIPE_ROWS = 262_144
 TILE_ROWS = 4_096
 TILE_QUERIES = 256
@@ -34,6 +40,12 @@ class Vectors(NamedTuple):
     def part(self, start: int, count: int) -> "Vectors":
         return Vectors(self.ids[start : start + count], self.matrix[start : start + count])
 
+    def tiles(self, size: int) -> Iterator["Vectors"]:
+        """Consecutive parts of ``size`` vectors, in double precision."""
+        for start in range(0, len(self.ids), size):
+            ids, matrix = self.part(start, size)
+            yield Vectors(ids, matrix.astype(np.float64))
+
 
 class Scan(Protocol):
     """The running search of a few queries."""
@@ -45,8 +57,13 @@ class Scan(Protocol):
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` as doubles, without null ids, null vectors and null or non-finite components."""
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """``vec_id`` and ``embedding``, without null ids, null vectors and null or non-finite components.
+
+    Components in single precision stay so, and all others become doubles.
+    """
+    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").alias("embedding"))
+    if getattr(vectors.schema["embedding"].dataType, "elementType", None) != FloatType():
+        vectors = vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
     # Spark orders NaN above infinity, and a null component makes the test null.
     return vectors.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < math.inf))
 
@@ -64,20 +81,24 @@ class BlockJoin:
     """Queries and candidates (``vec_id``, ``embedding``), measured and ready to be paired up."""
 
     rows: DataFrame
+    k: int
     dimension: int
     blocks: int
     stripes: int
 
     @classmethod
-    def of(cls, queries: DataFrame, candidates: DataFrame, block_queries: int = BLOCK_QUERIES) -> "BlockJoin":
+    def of(cls, queries: DataFrame, candidates: DataFrame, k: int, block_bytes: int = BLOCK_BYTES) -> "BlockJoin":
+        """Cut the queries into blocks that take about ``block_bytes`` each, with their ``k`` best candidates."""
         rows = queries.withColumn("is_candidate", F.lit(0)).union(candidates.withColumn("is_candidate", F.lit(1)))
         total, streamed, dimension = rows.agg(F.count("*"), F.sum("is_candidate"), F.max(F.size("embedding"))).first()
-        blocks = max(1, math.ceil((total - (streamed or 0)) / block_queries))
+        streamed, dimension = streamed or 0, dimension or 1
+        block_queries = max(1, block_bytes // (dimension * BYTES_PER_COMPONENT + k * BYTES_PER_RESULT))
+        blocks = max(1, math.ceil((total - streamed) / block_queries))
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        return cls(rows, dimension or 1, blocks, math.ceil(max(cores / blocks, (streamed or 0) / STRIPE_ROWS)))
+        return cls(rows, k, dimension, blocks, math.ceil(max(cores / blocks, streamed / STRIPE_ROWS)))
 
     def top_k(
-        self, prepare: Callable[[Vectors], object], scan: Callable[[Vectors], Scan], k: int, kind: str, order: Column
+        self, prepare: Callable[[Vectors], object], scan: Callable[[Vectors], Scan], kind: str, order: Column
     ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` (of type ``kind``) of the first ``k`` by ``order``.
 
@@ -90,8 +111,7 @@ class BlockJoin:
             for _, parts in groupby(_parts(batches, dimension), itemgetter(0)):
                 scans.clear()
                 for _, is_candidate, vectors in parts:
-                    size = TILE_ROWS if is_candidate else TILE_QUERIES
-                    for part in (vectors.part(start, size) for start in range(0, len(vectors.ids), size)):
+                    for part in vectors.tiles(TILE_ROWS if is_candidate else TILE_QUERIES):
                         if not is_candidate:
                             scans.append(scan(part))
                         elif scans:
@@ -102,7 +122,7 @@ class BlockJoin:
 
         found = map_batches(self._paired(), search, f"query_id long, vec_id long, score {kind}")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
 
     def _paired(self) -> DataFrame:
         """Every block followed by every stripe, under one ``pairing`` number each."""

@@ -1,21 +1,23 @@
 """Both vector searches against scoring every pair."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tablewarden.llm.pivot_search import PivotScan, PivotTable, farthest_first, top_inner_products
 from tablewarden.llm.quantized_search import HeapScan, Int8Tile, nearest_neighbours
-from tablewarden.llm.vector_blocks import Vectors
+from tablewarden.llm.vector_blocks import BlockJoin, Vectors, usable_vectors
 from tablewarden.sources.literals import literal_rows
 from tests.helpers import executed_plan, rows
 
 UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf, 1.0]), (None, [1.0] * 8)]
 
 
-def frame(spark, vectors):
-    ddl = "vec_id long, embedding array<double>, score string"
+def frame(spark, vectors, component="double"):
+    ddl = f"vec_id long, embedding array<{component}>, score string"
     return literal_rows(spark, [(*row, "clash") for row in vectors], ddl)
 
 
@@ -37,7 +39,7 @@ def best(vectors, k, measure):
 def test_inner_products_are_exactly_the_best(spark):
     vectors = odd_vectors()
     table = frame(spark, [*vectors.items(), *list(vectors.items())[:40], *UNUSABLE])
-    found = top_inner_products(table.where("vec_id % 10 = 0"), table, block_queries=15)
+    found = top_inner_products(table.where("vec_id % 10 = 0"), table, block_bytes=10_000)
     expected = best(vectors, 5, lambda a, b: -int(np.floor(256 * a) @ np.floor(256 * b)))
     assert sorted(rows(found)) == [(*row, -value) for *row, value in expected]
     assert "Cartesian" not in executed_plan(found) and "Broadcast" not in executed_plan(found)
@@ -46,7 +48,7 @@ def test_inner_products_are_exactly_the_best(spark):
 def test_neighbours_have_full_recall_and_exact_distances(spark):
     vectors = odd_vectors()
     table = frame(spark, [*vectors.items(), *list(vectors.items())[:40], *UNUSABLE])
-    found = nearest_neighbours(table.where("vec_id % 10 = 0"), table, block_queries=15)
+    found = nearest_neighbours(table.where("vec_id % 10 = 0"), table, block_bytes=20_000)
     expected = best({vec_id: vector for vec_id, vector in vectors.items() if any(vector)}, 10, math.dist)
     assert sorted(rows(found)) == [(*row, pytest.approx(value, abs=1e-8)) for *row, value in expected]
 
@@ -58,6 +60,34 @@ def test_few_candidates_are_all_returned_and_none_give_no_rows(spark, search):
     assert rows(search(pair, nothing)) == rows(search(nothing, nothing)) == []
 
 
+@pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
+def test_single_precision_is_shuffled_as_it_is_and_scored_as_doubles(spark, search):
+    singles = frame(spark, [*odd_vectors().items(), *UNUSABLE], "float")
+    doubles = singles.selectExpr("vec_id", "cast(embedding as array<double>) as embedding")
+    assert dict(usable_vectors(singles).dtypes)["embedding"] == "array<float>"
+    expected = sorted(rows(search(doubles, doubles)))
+    assert sorted(rows(search(singles, singles))) == sorted(rows(search(doubles, singles))) == expected
+
+
+def test_blocks_hold_fewer_queries_as_vectors_or_results_grow(spark):
+    def blocks(dimension, k):
+        vectors = usable_vectors(frame(spark, [(vec_id, [1.0] * dimension) for vec_id in range(40)]))
+        return BlockJoin.of(vectors, vectors, k, block_bytes=30_000).blocks
+
+    assert (blocks(8, 5), blocks(236, 5), blocks(8, 100)) == (1, 4, 20)
+
+
+def test_scoring_long_vectors_takes_little_memory():
+    matrix = np.random.default_rng(3).integers(-20, 20, (600, 1024))
+    vectors, pivots = Vectors(np.arange(600), matrix), farthest_first(matrix[:50], 4)
+    scan, tile = PivotScan(PivotTable.of(vectors.part(0, 256), pivots), 5), PivotTable.of(vectors, pivots)
+    tracemalloc.start()
+    scan.visit(tile)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 << 20
+
+
 def test_pivots_eliminate_most_candidates_of_clustered_vectors():
     rng = np.random.default_rng(1)
     matrix = (rng.normal(0, 100, (20, 16))[rng.integers(20, size=6000)] + rng.normal(0, 3, (6000, 16))).astype(np.int64)
@@ -83,6 +113,13 @@ def test_error_bounds_hold_and_leave_few_pairs_to_recompute():
     assert scan.recomputed < 0.02 * distances.size
 
 
+def test_components_beyond_32_bits_are_refused_and_those_just_below_are_exact(spark):
+    large = frame(spark, [(1, [2.0**23 - 1]), (2, [1 - 2.0**23])])
+    assert {row[3] for row in rows(top_inner_products(large, large))} == {-((2**31 - 256) ** 2)}
+    with pytest.raises(PythonException, match="62 bits"):
+        top_inner_products(large, frame(spark, [(3, [2.0**24])])).collect()
+
+
 def test_products_that_would_overflow_are_refused():
     with pytest.raises(ValueError, match="62 bits"):
         PivotTable.of(Vectors(np.arange(1), np.array([[2**40]])), np.zeros((1, 1)))
