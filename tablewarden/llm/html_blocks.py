@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 # Elements that start a block. All others flow within the text around them.
@@ -15,6 +17,9 @@ TEXT_BLOCKS = frozenset(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup legend li ol p pre"
     " section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Inline elements that have neither content nor an end tag.
+VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 # Elements whose content is code, a control or a fallback, and is skipped up to their end tag.
 UNSHOWN = frozenset(
     "audio button canvas iframe noembed noframes noscript object script select style svg template textarea title"
@@ -32,14 +37,17 @@ IMPLIED_ENDS = {
 # Tags, and words in a class, id or role, by which pages label what surrounds their article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist"
-    " comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr login masthead"
-    " menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond"
-    " search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
+    " comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus"
+    " foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination paywall popup"
+    " promo recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored"
+    " subscribe toolbar topbar trending widget".split()
 )
 # Browsers, too, stop nesting at some depth. Deeper elements join their parent; no text is lost.
 MAX_DEPTH = 256
 LINK_SHARE = 0.6
+# The longest line that is taken for the name and date above a reader's post.
+BYLINE_CHARS = 60
 
 _BREAKS = CONTAINERS | TEXT_BLOCKS | {"br", "hr"}
 _TAG = re.compile(
@@ -53,11 +61,13 @@ _TAG = re.compile(
 _END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in UNSHOWN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as has-sidebar or tag-social say what an element holds or is about, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{1,8}|(?<=0))\d*")
 
 
-@dataclass(eq=False, slots=True)
+@dataclass(eq=False)
 class TagPath:
     """A root-to-element path of tags with their labels. Elements on equal paths share one."""
 
@@ -65,32 +75,34 @@ class TagPath:
     tag: str = ""
     # A container groups blocks. Paragraphs, lists and tables of data only belong to theirs.
     is_container: bool = True
-    in_article: bool = False
+    # A post is one of a series of elements that each open with a byline, as readers' comments do.
+    in_post: bool = False
     # What the markup rules out for certain, and what a label or a form only suggests.
     excluded: bool = False
     suspect: bool = False
-    children: dict[tuple[str, str, bool], TagPath] = field(default_factory=dict)
-
-    def child(self, tag: str, attributes: str = "", inner_blocks: int = 0) -> TagPath:
-        """Unlabelled wrappers cannot be told apart by name, so each of them starts a path of its own."""
-        label, hidden, furniture, header = _read_attributes(attributes)
-        is_wrapper = tag in CONTAINERS and inner_blocks > 0 or tag == "td" and inner_blocks > 1
-        key = (tag, label, is_wrapper)
-        if key not in self.children or (is_wrapper and not label):
-            page_level = not self.in_article
+    # A header outside any article. Its title may name the site or the story.
+    is_masthead: bool = False
+    children: dict[tuple, TagPath] = field(default_factory=dict)
+
+    def child(self, markup: _Markup, is_container: bool = False, is_post: bool = False) -> TagPath:
+        """Unlabelled containers cannot be told apart by name, so each of them starts a path of its own."""
+        key = (markup, is_container, is_post)
+        if key not in self.children or (is_container and not markup.label and not is_post):
+            is_masthead = markup.header and not self.article
+            # An article inside another is how HTML marks a comment on it.
+            is_nested = markup.tag == "article" and self.article is not None and self.article.tag == "article"
             self.children[key] = TagPath(
                 self,
-                tag,
-                is_container=is_wrapper or tag in CONTAINERS,
-                in_article=self.in_article or tag in ("article", "main"),
-                excluded=self.excluded or hidden or tag in FURNITURE_TAGS or (page_level and tag == "header"),
-                suspect=furniture or tag == "form" or (page_level and header),
+                markup.tag,
+                is_container,
+                in_post=self.in_post or is_post,
+                excluded=self.excluded or markup.hidden or markup.tag in FURNITURE_TAGS,
+                suspect=markup.furniture or is_masthead or is_nested,
+                is_masthead=is_masthead,
             )
-        elif tag == "div" and not is_wrapper:
-            # Divs of bare text that come in a series are paragraphs.
-            self.children[key].is_container = False
         return self.children[key]
 
+    @cached_property
     def lineage(self) -> list[TagPath]:
         """This path and all its prefixes, longest first."""
         paths = [self]
@@ -98,6 +110,16 @@ class TagPath:
             paths.append(paths[-1].parent)
         return paths
 
+    @cached_property
+    def containers(self) -> list[TagPath]:
+        """The containers on this path, from the innermost to the page itself."""
+        return [step for step in self.lineage if step.is_container]
+
+    @cached_property
+    def article(self) -> TagPath | None:
+        """The innermost element on this path that is marked as an article or as the page's main part."""
+        return next((step for step in self.lineage if step.tag in ("article", "main")), None)
+
 
 class Block(NamedTuple):
     """A block's text. If that is mostly the text of links, its path ends in ``a``."""
@@ -106,27 +128,38 @@ class Block(NamedTuple):
     text: str
 
 
-@dataclass(eq=False, slots=True)
+class _Markup(NamedTuple):
+    """What a start tag says of its element. ``label`` holds its classes."""
+
+    tag: str
+    label: str = ""
+    identifier: str = ""
+    hidden: bool = False
+    furniture: bool = False
+    header: bool = False
+
+
+_LINK = _Markup("a")
+_INLINE_FURNITURE = _Markup("span", furniture=True)
+
+
+@dataclass(eq=False)
 class _Element:
+    """A block-level element. Its cached properties are to be asked once the whole page is read."""
+
     parent: _Element | None = None
     tag: str = ""
     attributes: str = ""
     depth: int = 0
-    inner_blocks: int = 0
-    known_path: TagPath | None = None
-
-    @property
-    def path(self) -> TagPath:
-        """To be asked once the page is read, as it depends on what the element turned out to hold."""
-        if not self.known_path:
-            self.known_path = self.parent.path.child(self.tag, self.attributes, self.inner_blocks)
-        return self.known_path
+    # The children that hold text, and the first block anywhere within, with the element that it is in.
+    children: list[_Element] = field(default_factory=list)
+    opening: tuple[_Element, str] | None = None
+    has_several_blocks: bool = False
 
     def after_start(self, tag: str, attributes: str) -> _Element:
         parent = self
         while parent.tag == "p" or parent.tag in IMPLIED_ENDS.get(tag, ()):
             parent = parent.parent
-        parent.inner_blocks += 1
         return _Element(parent, tag, attributes, parent.depth + 1) if parent.depth < MAX_DEPTH else parent
 
     def after_end(self, tag: str) -> _Element:
@@ -136,29 +169,107 @@ class _Element:
             element = element.parent
         return element.parent if element else self
 
+    def note_block(self, text: str) -> None:
+        element = self
+        while element.parent and not element.has_several_blocks:
+            if element.opening:
+                element.has_several_blocks = True
+            else:
+                element.opening = self, text
+                element.parent.children.append(element)
+            element = element.parent
+
+    @cached_property
+    def path(self) -> TagPath:
+        if not self.parent:
+            return TagPath()
+        is_post = self._opens_with_byline and self._shape in self.parent._series
+        return self.parent.path.child(_read_markup(self.tag, self.attributes), self._is_container, is_post)
+
+    @property
+    def _is_container(self) -> bool:
+        """A section with a heading continues the text around it, and so do wrappers of one block in a series."""
+        groups = self.tag in CONTAINERS or (self.tag == "section" and self.opening[0].tag not in HEADINGS)
+        if self.has_several_blocks:
+            return groups or self.tag == "td"
+        return groups and self.parent.has_several_blocks and self._shape not in self.parent._series
+
+    @property
+    def _opens_with_byline(self) -> bool:
+        if not self.has_several_blocks or self.tag not in ("article", "div", "li", "section"):
+            return False
+        first, text = self.opening
+        is_byline = len(text) <= BYLINE_CHARS and text[-1] not in ".!?" and first.tag not in ("h1", "h2", "h3")
+        return is_byline and any(child.tag in ("div", "p") for child in self.children)
+
+    @cached_property
+    def _shape(self) -> tuple:
+        first, label = self.opening[0], _read_markup(self.tag, self.attributes).label
+        return self.tag, label, first.tag, first.depth, self.has_several_blocks, self._opens_with_byline
+
+    @cached_property
+    def _series(self) -> set[tuple]:
+        """The shapes of two children in a row, or of three in all."""
+        shapes = [child._shape for child in self.children]
+        in_a_row = {shape for shape, following in pairwise(shapes) if shape == following}
+        return in_a_row | {shape for shape, count in Counter(shapes).items() if count > 2}
+
+
+@dataclass(slots=True)
+class _Line:
+    """The text of the block being read, and how much of it lies in links or in inline furniture."""
+
+    in_link: bool = False
+    pieces: list[str] = field(default_factory=list)
+    link_chars: int = 0
+    only_furniture: bool = True
+    # The outermost open inline element that is hidden or furniture, and how many of its tag are open.
+    marked: _Markup | None = None
+    nesting: int = 0
+
+    def add_text(self, piece: str) -> None:
+        if self.marked and self.marked.hidden:
+            return
+        self.pieces.append(_decoded(piece) if "&" in piece else piece)
+        self.link_chars += len(self.pieces[-1].strip()) if self.in_link else 0
+        self.only_furniture = self.only_furniture and (self.marked is not None or self.pieces[-1].isspace())
+
+    def add_tag(self, closing: str, tag: str, attributes: str) -> None:
+        if tag == "a":
+            self.in_link = not closing and "href" in attributes.lower()
+        if self.marked:
+            self.nesting += (-1 if closing else 1) * (tag == self.marked.tag)
+            self.marked = self.marked if self.nesting else None
+        elif attributes and not closing and tag not in VOID and tag not in ("html", "body"):
+            markup = _read_markup(tag, attributes)
+            if markup.hidden or markup.furniture:
+                self.marked, self.nesting = markup, 1
+
+    def leaf(self, text: str) -> _Markup | None:
+        """The inline element in which the block's path ends, if one kind holds its text."""
+        if self.link_chars > LINK_SHARE * len(text):
+            return _LINK._replace(furniture=self.only_furniture)
+        return _INLINE_FURNITURE if self.only_furniture else None
+
 
 def text_blocks(page: str) -> list[Block]:
     """The page's non-empty blocks in order, decoded and with white space collapsed."""
-    found: list[tuple[_Element, str, int]] = []
-    element, pieces, in_link, link_chars = _Element(known_path=TagPath()), [], False, 0
+    found: list[tuple[_Element, _Markup | None, str]] = []
+    element, line = _Element(has_several_blocks=True), _Line()
     for piece, closing, tag, attributes in _shown_tags(page):
         if piece:
-            pieces.append(_decoded(piece) if "&" in piece else piece)
-            link_chars += len(pieces[-1].strip()) if in_link else 0
-        if tag == "a":
-            in_link = not closing and "href" in attributes.lower()
-        elif tag in _BREAKS:
-            if text := " ".join("".join(pieces).split()):
-                found.append((element, text, link_chars))
-            pieces, link_chars = [], 0
-            if tag not in ("br", "hr"):
-                element = element.after_end(tag) if closing else element.after_start(tag, attributes)
-                # A link that is never closed must not swallow the rest of the page.
-                in_link = in_link and not (closing and (tag in CONTAINERS or tag in ("p", "li")))
-    return [
-        Block(element.path.child("a") if link_chars > LINK_SHARE * len(text) else element.path, text)
-        for element, text, link_chars in found
-    ]
+            line.add_text(piece)
+        if tag not in _BREAKS and not _is_custom_furniture(tag):
+            line.add_tag(closing, tag, attributes)
+            continue
+        if text := " ".join("".join(line.pieces).split()):
+            element.note_block(text)
+            found.append((element, line.leaf(text), text))
+        if tag not in ("br", "hr"):
+            element = element.after_end(tag) if closing else element.after_start(tag, attributes)
+        # A link that is never closed must not swallow the rest of the page.
+        line = _Line(line.in_link and not (closing and (tag in CONTAINERS or tag in ("p", "li"))))
+    return [Block(element.path.child(leaf) if leaf else element.path, text) for element, leaf, text in found]
 
 
 def _shown_tags(page: str) -> Iterator[tuple[str, str, str, str]]:
@@ -184,11 +295,22 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", text) if "&#" in text else text)
 
 
+def _is_custom_furniture(tag: str) -> bool:
+    """Whether this is a custom element, such as ``cookie-banner``, whose name is its label."""
+    return "-" in tag and not FURNITURE_WORDS.isdisjoint(tag.split("-"))
+
+
 @lru_cache(maxsize=4096)
-def _read_attributes(attributes: str) -> tuple[str, bool, bool, bool]:
-    """The words of class, id and role, and whether the element is hidden, furniture or some header."""
+def _read_markup(tag: str, attributes: str) -> _Markup:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    words = {word.lower() for name in ("class", "id", "role") for word in _LABEL_WORD.findall(values.get(name, ""))}
+    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    words = {word.lower() for word in _LABEL_WORD.findall(names)}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    label = " ".join(sorted(words)) + ("!" if hidden else "")
-    return label, bool(hidden), not words.isdisjoint(FURNITURE_WORDS), "header" in words
+    return _Markup(
+        tag=values["role"] if tag in ("div", "section") and values.get("role") in ("article", "main") else tag,
+        label=" ".join(sorted(values.get("class", "").split())),
+        identifier=values.get("id", ""),
+        hidden=bool(hidden),
+        furniture=tag == "form" or _is_custom_furniture(tag) or not words.isdisjoint(FURNITURE_WORDS),
+        header=tag == "header" or "header" in words,
+    )

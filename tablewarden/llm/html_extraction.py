@@ -6,22 +6,28 @@ menus, notices and the like spread little of either over many.
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from tablewarden.llm.html_blocks import Block, TagPath, text_blocks
+from tablewarden.llm.html_blocks import HEADINGS, Block, TagPath, text_blocks
 from tablewarden.llm.runtime import arrow_column
 from tablewarden.llm.texts import utf8
 
 # Smoothing: the share of a score that reaches the next container inwards, and outwards.
 INWARD, OUTWARD = 0.8, 0.3
-# Fusion: the weight of a path per container between it and the best path, and outside a marked article.
+# Fusion: the weight of a path per container between it and its title or the best path.
 NEARNESS = 0.75
-OUTSIDE_ARTICLE = 0.1
+# Fusion: the weight per paragraph between a title and the path, beyond one that may be a summary.
+LATENESS = 0.6
+# Fusion: the weight of a path with no title before it, in no marked article, and in a post or beside the story.
+UNTITLED, UNMARKED, ASIDE = 0.4, 0.25, 0.1
+# The fewest characters of a paragraph, and the fewest links of a menu.
+PARAGRAPH_CHARS, MENU_LINKS = 60, 3
 # Blocks that belong to an article even when they are one link. Other links make up menus.
-PROSE_TAGS = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p".split())
+PROSE_TAGS = HEADINGS | {"blockquote", "figcaption", "p"}
 
 _PUNCTUATION = regex.compile(r"\p{Terminal_Punctuation}")
 
@@ -32,7 +38,9 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.4) -> DataFrame:
     Text length and punctuation are summed per tag path, turned into ratios, fused into one score and
     smoothed over neighbouring paths. The blocks of every path that reaches ``threshold`` times the
     best score are kept, whole and in page order, with references decoded and white space collapsed.
-    Markup that declares a menu, footer, advert, comment or the like rules its paths out.
+    Markup that declares a menu, footer, advert, comment or the like rules its paths out. Without such
+    markup, the story is what shares a container with the title and the best path; a series of signed
+    posts after its last paragraph counts as readers' comments. Of equally good paths the first wins.
 
     Null or empty ``html``, or a page without an article, gives empty text. Broken markup is read as
     far as it goes, and long pages whole. Every row stands alone, repeated or not. A column ``text``
@@ -46,21 +54,47 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.4) -> DataFrame:
 
 
 def main_text(page: str, threshold: float = 0.4) -> str:
-    blocks = _without_furniture(text_blocks(page))
-    totals: dict[TagPath, _Totals] = defaultdict(_Totals)
-    for block in blocks:
-        totals[block.path].add(block.text)
-    scores = _smoothed(_fused(totals)) if totals else {}
-    return "\n".join(block.text for block in blocks if scores[block.path] >= threshold)
+    blocks = text_blocks(page)
+    totals = _path_totals(blocks)
+    evidence = {path: total.evidence * _weight(path, total.lead_in) for path, total in totals.items()}
+    if not any(evidence.values()):
+        return ""
+    best = max(evidence, key=evidence.get)
+    story = _Story.around(best, totals[best])
+    scores = _smoothed_in_story(_smoothed_in_containers(_fused(evidence, story)), story, totals)
+    kept = {path for path, score in scores.items() if score >= threshold and not _is_menu(path)}
+    kept -= _orphaned_headings(kept, {block.path for block in blocks})
+    return "\n".join(block.text for block in blocks if block.path in kept)
+
+
+class _LeadIn(NamedTuple):
+    """The last ``h1`` before a block, its place among the blocks, and what came between the two."""
+
+    title: TagPath | None = None
+    place: int = 0
+    in_masthead: bool = False
+    paragraphs: int = 0
+    headings: int = 0
+    leading_links: int = 0
+
+    @property
+    def has_menu(self) -> bool:
+        return self.leading_links >= MENU_LINKS
 
 
 @dataclass(slots=True)
 class _Totals:
+    """The sums over one path's blocks, the places of its first and last, and what led up to the first."""
+
+    lead_in: _LeadIn
+    first: int
+    last: int = 0
     blocks: int = 0
     chars: int = 0
     marks: int = 1
 
-    def add(self, text: str) -> None:
+    def add(self, place: int, text: str) -> None:
+        self.last = place
         self.blocks += 1
         self.chars += len(text)
         self.marks += len(_PUNCTUATION.findall(text))
@@ -71,59 +105,137 @@ class _Totals:
         return (self.chars * self.marks * (self.chars / self.blocks) * (self.marks / self.blocks)) ** 0.25
 
 
-def _without_furniture(blocks: list[Block]) -> list[Block]:
-    """Drop what the markup rules out. A label is disbelieved on a wrapper of the page's main part."""
-    blocks = [block for block in blocks if not block.path.excluded]
+class _Story(NamedTuple):
+    """The best path, its title and the element that holds the article, if known, and the places they span."""
+
+    best: TagPath
+    title: TagPath | None
+    body: TagPath | None
+    places: range
+
+    @classmethod
+    def around(cls, best: TagPath, total: _Totals) -> "_Story":
+        lead_in, title = total.lead_in, total.lead_in.title
+        body = best.article if best.article and best.article.tag == "article" else None
+        shared = title and next(container for container in title.containers if container in best.containers)
+        if not title or _names_the_site(lead_in, shared):
+            return cls(best, None, body, range(total.first, total.last))
+        if not body and shared.parent and (shared is best.containers[0] or not lead_in.has_menu):
+            body = shared
+        return cls(best, title, body, range(total.first if lead_in.has_menu else lead_in.place, total.last))
+
+
+def _names_the_site(lead_in: _LeadIn, shared: TagPath) -> bool:
+    """Whether a title stands too far from the text to be its own. ``shared`` is the container of both."""
+    at_page_level = not shared.parent
+    if lead_in.in_masthead:
+        return lead_in.has_menu or lead_in.headings > 0 or at_page_level
+    stands_apart = shared is not lead_in.title.containers[0]
+    return stands_apart and (lead_in.has_menu or (lead_in.headings > 0 and at_page_level))
+
+
+def _path_totals(blocks: list[Block]) -> dict[TagPath, _Totals]:
+    """The totals of every path that the markup does not rule out."""
+    furniture, totals, lead_in = _furniture(blocks), {}, _LeadIn()
+    for place, (path, text) in enumerate(blocks):
+        if path.tag == "h1" and all(step.is_masthead for step in furniture[path]):
+            lead_in = _LeadIn(path, place, in_masthead=bool(furniture[path]))
+        if path.tag == "a" and not lead_in.paragraphs:
+            lead_in = lead_in._replace(leading_links=lead_in.leading_links + 1)
+        if furniture[path]:
+            continue
+        totals.setdefault(path, _Totals(lead_in, place)).add(place, text)
+        if path.tag in HEADINGS:
+            lead_in = lead_in._replace(headings=lead_in.headings + (path.tag != "h1"))
+        elif path.tag != "a" and len(text) >= PARAGRAPH_CHARS:
+            lead_in = lead_in._replace(paragraphs=lead_in.paragraphs + 1)
+    return totals
+
+
+def _furniture(blocks: list[Block]) -> dict[TagPath, list[TagPath]]:
+    """The steps of each path that rule it out. A label is disbelieved on a wrapper of the page's main part."""
     chars = Counter()
     for block in blocks:
         chars[block.path] += len(block.text)
-    lineages = {path: path.lineage() for path in chars}
+    shown = [path for path in chars if not path.excluded]
     below, titled, wrappers = Counter(), set(), set()
-    for path, lineage in lineages.items():
-        below.update(dict.fromkeys(lineage, chars[path]))
-        titled.update(lineage if path.tag == "h1" else ())
-        wrappers.update(*(lineage[place:] for place, step in enumerate(lineage) if step.tag == "main"))
-    unlabelled = sum(chars[path] for path, lineage in lineages.items() if not any(step.suspect for step in lineage))
-    wrappers.update(path for path in titled if path.tag == "article" or below[path] > unlabelled)
-    dropped = {path for path in chars if any(step.suspect and step not in wrappers for step in lineages[path])}
-    return [block for block in blocks if block.path not in dropped]
-
-
-def _fused(totals: dict[TagPath, _Totals]) -> dict[TagPath, float]:
-    """Each path's own evidence, weighted by where it lies, as a share of the best."""
-    titles = [_containers(path) for path in totals if path.tag == "h1"]
-    evidence = {}
-    for path, total in totals.items():
-        weight = 0.0 if path.tag == "a" else 1.0 if path.in_article else OUTSIDE_ARTICLE
-        evidence[path] = weight * total.evidence * (NEARNESS ** _steps(titles[-1], path) if titles else 1)
-    best = max(evidence, key=evidence.get)
-    around, top = _containers(best), evidence[best] or 1.0
-    return {path: value / top * NEARNESS ** _steps(around, path) for path, value in evidence.items()}
-
-
-def _smoothed(scores: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Spread scores over the tree of containers, so that headings and short lines follow their article."""
-    containers = {path: _containers(path) for path in scores}
+    for path in shown:
+        below.update(dict.fromkeys(path.lineage, chars[path]))
+        titled.update(path.lineage if path.tag == "h1" else ())
+        wrappers.update(*(step.lineage for step in path.lineage if step.tag == "main"))
+    unlabelled = [path for path in shown if not any(step.suspect for step in path.lineage)]
+    other_text = sum(chars[path] for path in unlabelled if path.tag != "a" and path.tag not in HEADINGS)
+    wrappers.update(path for path in titled if path.tag != "header" and below[path] > other_text)
+    wrappers.update(path for path in below if path.tag == "article" and (path in titled or not other_text))
+    return {
+        path: [step for step in path.lineage if step.excluded or (step.suspect and step not in wrappers)]
+        for path in chars
+    }
+
+
+def _weight(path: TagPath, lead_in: _LeadIn) -> float:
+    """How likely a path is to be the article's by its position alone."""
+    if path.tag == "a":
+        return 0.0
+    title, weight = lead_in.title, ASIDE if path.in_post else 1.0
+    if title and title.article:
+        weight *= 1.0 if title.article in path.lineage else ASIDE
+    elif not path.article:
+        weight *= UNMARKED
+    if not title:
+        return weight * UNTITLED
+    passed = 0 if lead_in.in_masthead or lead_in.has_menu else max(0, lead_in.paragraphs - 1)
+    return weight * max(ASIDE, NEARNESS ** _steps(title, path) * LATENESS**passed)
+
+
+def _fused(evidence: dict[TagPath, float], story: _Story) -> dict[TagPath, float]:
+    """Each path's evidence as a share of the best, weighted by how near to that it lies."""
+    top, bounds = evidence[story.best], story.best.article or story.body or story.best.lineage[-1]
+    return {
+        path: value / top * NEARNESS ** _steps(story.best, path) * (1.0 if bounds in path.lineage else ASIDE)
+        for path, value in evidence.items()
+    }
+
+
+def _smoothed_in_containers(scores: dict[TagPath, float]) -> dict[TagPath, float]:
+    """Spread scores over the tree of containers, so that headings and short lines follow their paragraphs."""
     own, nested = defaultdict(float), defaultdict(float)
     for path, score in scores.items():
-        for steps, container in enumerate(containers[path]):
+        own[path.containers[0]] = max(own[path.containers[0]], score)
+        for container in path.containers:
             nested[container] = max(nested[container], score)
-            if steps == 0 or container.tag == "article":
-                own[container] = max(own[container], score)
     smoothed = {}
-    for path, around in containers.items():
-        # The page itself holds everything, so its score does not reach into its containers.
-        from_outside = max(own[container] * INWARD**steps for steps, container in enumerate(around[:-1] or around))
-        # A title often stands just outside the container of its paragraphs.
-        from_inside = nested[around[0]] * (INWARD if path.tag == "h1" else OUTWARD)
-        is_menu = path.tag == "a" and path.parent.tag not in PROSE_TAGS
-        smoothed[path] = 0.0 if is_menu else max(from_outside, from_inside)
+    for path in scores:
+        # The page itself holds everything, so its score does not reach into its containers. None reaches into a post.
+        around = path.containers[: 1 if path.in_post else -1] or path.containers
+        from_outside = max(own[container] * INWARD**steps for steps, container in enumerate(around))
+        smoothed[path] = max(from_outside, nested[around[0]] * OUTWARD)
     return smoothed
 
 
-def _containers(path: TagPath) -> list[TagPath]:
-    return [step for step in path.lineage() if step.is_container]
+def _smoothed_in_story(
+    scores: dict[TagPath, float], story: _Story, totals: dict[TagPath, _Totals]
+) -> dict[TagPath, float]:
+    """Spread the best score to its title, the paths that it encloses in page order, and the rest of its body."""
+    inside = [
+        path
+        for path, total in totals.items()
+        if total.first in story.places or (story.body in path.lineage and not path.in_post)
+    ]
+    return scores | {path: max(scores.get(path, 0.0), INWARD) for path in (story.title, *inside) if path}
+
+
+def _orphaned_headings(kept: set[TagPath], paths: set[TagPath]) -> set[TagPath]:
+    """The subheadings of elements whose other blocks all went, such as the one above a list of comments."""
+    subheadings = {path for path in kept if path.tag in HEADINGS and path.tag != "h1"}
+    emptied = {step for path in paths - kept for step in path.lineage}
+    emptied -= {step for path in kept - subheadings for step in path.lineage}
+    return {path for path in subheadings if path.parent in emptied}
+
+
+def _is_menu(path: TagPath) -> bool:
+    return path.tag == "a" and path.parent.tag not in PROSE_TAGS
 
 
-def _steps(containers: list[TagPath], path: TagPath) -> int:
-    return len(set(containers).symmetric_difference(_containers(path)))
+def _steps(one: TagPath, other: TagPath) -> int:
+    return len(set(one.containers).symmetric_difference(other.containers))

@@ -1,7 +1,10 @@
 """Main-text extraction on made-up pages of several layouts."""
 
+import random
+
 import pytest
 
+from tablewarden.llm.html_blocks import text_blocks
 from tablewarden.llm.html_extraction import extract_main_text, main_text
 from tablewarden.sources.literals import literal_rows
 from tests.helpers import executed_plan, rows
@@ -15,7 +18,13 @@ PARAGRAPHS = [
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 TITLE = "<h1>The flood</h1>"
 LINKS = "<ul>" + '<li><a href="/x">Some other story, perhaps.</a></li>' * 8 + "</ul>"
-CHATTER = "<p>Great post, thanks! I had a flood once, too, and it was much, much worse. Ask my sister.</p>" * 9
+REMARK = "Great post, thanks! I had a flood once, too, and it was much, much worse. Ask my sister."
+CHATTER = f"<p>{REMARK}</p>" * 9
+POSTS = f"<div class=c3><b>Ann</b><p>{REMARK * 3}</p></div>" * 30
+LISTED_POSTS = "<h3>Thoughts</h3><ol>" + f"<li><div>Ann</div><p>{REMARK}</p></li>" * 9 + "</ol>"
+INNER_ARTICLES = "<h2>Thoughts</h2>" + f"<article><p>{REMARK}</p></article>" * 3
+WRAPPED = BODY.replace("<p>", "<div><div><p>").replace("</p>", "</p></div></div>")
+HALVES = ["".join(f"<p>{paragraph}</p>" for paragraph in half) for half in (PARAGRAPHS[:2], PARAGRAPHS[2:])]
 STORY = TITLE + BODY
 AS_DIVS = STORY.replace("<p>", "<div class=line>").replace("</p>", "</div>")
 HEAD = '<!DOCTYPE html><title>Tab</title><style>p{}</style><script>var t="</p><p>no";</script></head><!-- <p>no -->'
@@ -34,6 +43,28 @@ LAYOUTS = {
     "clutter within": f'<article>{TITLE}<div class="ad">Buy.</div>{BODY}{LINKS}<form><p>Name?</form><ol id=replies>No.',
     "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}<p><b>{'<br><p>'.join(PARAGRAPHS)}</article><footer>&copy; us",
     "hidden": f'<article><p hidden>No.</p><div style="display: none">No.</div><svg><text>No.</text></svg>{STORY}',
+    "hidden inline": "<article>" + STORY.replace("Short.", "Short.<span hidden>No <span>no</span> no.</span>"),
+    "inline adverts": f"<article>{TITLE}<span class=ad>Buy now, please.</span>{BODY}<ins class=adsbygoogle>Buy.</ins>",
+    "custom elements": f"<article>{TITLE}<cookie-banner><p>We use cookies.</cookie-banner>{BODY}<amp-ad>Buy.</amp-ad>",
+    "articles in the article": f"<article>{STORY}<section>{INNER_ARTICLES}</section></article>",
+    "articles after the article": f"<main><article>{STORY}</article><section>{INNER_ARTICLES}</section></main>",
+    "articles after an unmarked story": f"<div>{STORY}</div><div>{INNER_ARTICLES}</div>",
+    "section after the article": f"<main><article>{STORY}</article><section><h2>Thoughts</h2>{CHATTER}</section>",
+    "main by role": f"<div role=main>{STORY}</div><div>{CHATTER}</div>",
+    "long unlabelled comments": f"<div><div class=c1>{STORY}</div><div class=c2>{POSTS}</div></div>",
+    "unlabelled comments within": f"<div class=c1>{STORY}<div class=c2><h3>Thoughts</h3>{POSTS}</div></div>",
+    "unlabelled list of comments": f"<div class=c1>{STORY}</div><div class=c2>{LISTED_POSTS}</div>",
+    "unlabelled sidebar": f"<div><div class=c1>{STORY}</div><div class=c2><h3>About</h3><p>{REMARK * 2}</div></div>",
+    "unlabelled notice": f"<div class=c id=a1><p>{REMARK * 2}</div><div class=c id=a2>{STORY}</div>",
+    "sections": f"<section>{LINKS}</section><section><p>Buy!</section><section>{STORY}</section><section><p>(c) us.",
+    "wrapped paragraphs": f"<div>{LINKS}</div><div>{TITLE}{WRAPPED}</div><div>(c) us.</div>",
+    "split by an advert": f"<div>{TITLE}<div>{HALVES[0]}</div><div class=ad>Buy.</div><div>{HALVES[1]}</div></div>",
+    "title in its own wrapper": f"<div><div class=c1>{TITLE}</div><div class=c2>{BODY}</div></div><div>(c) us.</div>",
+    "header of an unmarked story": f"<div class=post><header>{TITLE}</header><div>{BODY}</div></div><div>(c) us.</div>",
+    "labelled header": f"<div><div class=post-header>{TITLE}</div><div class=post-body>{BODY}</div></div><p>(c) us.",
+    "site names as titles": f"<div><h1>Site</h1>{LINKS}</div><div>{STORY}</div><div><h1>Site</h1>(c) us.</div>",
+    "site name above a lesser title": f"<div><header><h1>Site</h1></header><div>{STORY.replace('h1', 'h2')}</div><p>Us",
+    "lines in a cell": f"<table><tr><td>{LINKS}<td>{TITLE}{'<br><br>'.join(PARAGRAPHS)}<tr><td>All rights reserved.",
 }
 
 
@@ -47,6 +78,36 @@ def test_every_kind_of_block_in_an_article_stays():
     assert main_text(f"<div class=text>{BODY}{blocks}</div>").split("\n")[4:] == ["Sub", "one", "two", "q", "c", "x y"]
 
 
+def test_labelled_words_within_a_sentence_stay():
+    page = '<p>See <a href=x class=related>this</a> and <span class="notice">that</span>, <img hidden>then go.</p>'
+    assert main_text(page) == "See this and that, then go."
+
+
+def test_lists_and_tables_that_end_an_article_are_not_taken_for_comments():
+    ending = "<h2>End</h2><ul>" + "<li>Step<p>Do it.</p><ul><li>how</ul>" * 3 + "</ul><table>" + "<tr><td>a<td>b" * 3
+    found = main_text(f"<div>{STORY}{ending}</table></div><div>(c) us.</div>").split("\n")
+    assert found[5:] == ["End", *["Step", "Do it.", "how"] * 3, *["a", "b"] * 3]
+
+
+def test_a_page_with_only_a_masthead_and_a_menu_has_no_article():
+    assert main_text(f"<header><h1>Site</h1><p>All the news, every day.</p></header>{LINKS}") == ""
+
+
+def test_random_tag_soup_gives_some_of_its_blocks_in_order():
+    tags = "a article div form h1 h2 header li main my-ad nav p section span table td".split()
+    labels = ["", "", " class=ad", " class=c1", " hidden", " href=x", " role=main"]
+    parts = [f"<{tag}{label}>" for tag in tags for label in labels] + [f"</{tag}>" for tag in tags] * 5
+    rng = random.Random(1)
+    for _ in range(2000):
+        page = "".join(rng.choices(parts + ["Ann", "<br>", *PARAGRAPHS] * 15, k=40))
+        blocks = (block.text for block in text_blocks(page))
+        assert all(line in blocks for line in main_text(page).splitlines())
+
+
+def test_text_at_the_greatest_depth_stays():
+    assert main_text("<div>" * 5000 + STORY).split("\n") == ["The flood", *PARAGRAPHS]
+
+
 def test_references_are_decoded_once_and_inline_markup_splits_nothing():
     page = '<p title="a>b"> 1 < 2 &amp;lt;\n &#x1F600;&#0065;&eacute; un<b>bro</b>ken <a href=x>link</a>. </p>'
     assert main_text(page) == "1 < 2 &lt; 😀Aé unbroken link."
