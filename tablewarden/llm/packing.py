@@ -20,7 +20,7 @@ from tablewarden.llm.runtime import Batches, map_batches, text_slices
 from tablewarden.llm.texts import utf8
 from tablewarden.llm.tokens import TOKEN, worker_encoder
 
-ENCODED_AT_ONCE = 4 << 20
+ENCODED_AT_ONCE = 2 << 20
 # A packer finishes its windows when it has this many open per fill level, which bounds its memory.
 OPEN_PER_LEVEL = 8
 

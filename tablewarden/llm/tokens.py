@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tablewarden.llm.texts import Texts, binary_array, flat_bytes, is_space
 
 TOKEN = np.dtype("<u4")
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 8 << 20
 
 # Byte-level vocabularies spell the bytes that have no visible Latin-1 form as U+0100 onwards.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -31,7 +31,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._by_word = _splits_at_spaces(json.loads(definition))
-        self._forget()
+        self._words = self._ids = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, concatenated, and the bounds of each text's."""
@@ -43,12 +44,21 @@ class Encoder:
         new_ids = pa.array(map(self._ids_of, words.dictionary[known:].to_pylist()), pa.binary())
         self._words, self._ids = words.dictionary, pa.concat_arrays([self._ids, new_ids])
         ids, bounds = flat_bytes(self._ids.take(words.indices[known:]))
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+        uses = np.bincount(words.indices[known:].to_numpy(), minlength=len(self._words))
+        uses[:known] += self._uses
+        self._uses = uses
+        if self._remembered_bytes() > REMEMBERED_BYTES:
+            self._forget_rare_words()
         return ids.view(TOKEN), bounds[np.searchsorted(cuts, texts.bounds)] // TOKEN.itemsize
 
-    def _forget(self) -> None:
-        self._words = self._ids = pa.array([], pa.binary())
+    def _remembered_bytes(self) -> int:
+        return self._words.nbytes + self._ids.nbytes
+
+    def _forget_rare_words(self) -> None:
+        """Halve all counts, dropping the words that reach zero, until half of the memory is free."""
+        while len(self._words) and self._remembered_bytes() > REMEMBERED_BYTES // 2:
+            kept = np.flatnonzero(self._uses > 1)
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] // 2
 
     def _ids_of(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")

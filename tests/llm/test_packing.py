@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tablewarden.llm import tokens
 from tablewarden.llm.packing import Piece, SumOfSquaresPacker, pack_documents, piece_checksums
 from tablewarden.llm.queries import default_tokenizer
 from tablewarden.llm.tokens import Encoder
@@ -37,6 +38,17 @@ def test_ids_equal_those_of_encoding_each_text_whole(name):
     check()
 
 
+def test_a_full_memory_keeps_frequent_words_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
+    encoder, tokenizer = Encoder(Path(default_tokenizer()).read_text("utf-8")), Tokenizer.from_file(default_tokenizer())
+    encoded, ids_of = Counter(), encoder._ids_of
+    monkeypatch.setattr(encoder, "_ids_of", lambda word: encoded.update([word]) or ids_of(word))
+    for batch in [*range(20), 0]:
+        text = "".join(f" the rare{batch}x{number}" for number in range(40))
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert (encoded[b" the"], encoded[b" rare0x0"]) == (1, 2)
+
+
 def test_each_placement_minimises_the_sum_of_squares():
     rng, packer = random.Random(0), SumOfSquaresPacker(16, top_up=False)
 
