@@ -11,9 +11,9 @@ from tablewarden.concurrency import run_together
 from tablewarden.errors import VerificationFailed
 from tablewarden.functions.hashing import fingerprint, row_hash
 from tablewarden.operators.census import census
-from tablewarden.operators.combine import union_all
+from tablewarden.operators.combine import lookup, union_all
 from tablewarden.operators.diff import diff_bags, row_hashes
-from tablewarden.operators.validation import CHECK, breaks_any, orphans, row_rules
+from tablewarden.operators.validation import CHECK, breaks_any, row_rules
 from tablewarden.schema import Database, Table
 from tablewarden.sources.backups import Backup
 from tablewarden.sources.files import Location
@@ -27,6 +27,8 @@ FAIL = "fail"
 KEY_BUCKETS = 1 << 16
 
 Result = TypeVar("Result")
+# The row count and fingerprint of tables, by name.
+Digests = dict[str, tuple[int, str]]
 
 
 def check_integrity(root: Location, tables: Iterable[StoredTable]) -> DataFrame:
@@ -104,36 +106,25 @@ def check_restored(
     differ. ``foreign_keys`` and ``domains`` name columns, as ``table.column``, in which the copy must have
     no orphan and no value outside its check. Each view must give as many rows on the copy as on the source.
     """
-    expected, actual = [], []
+    rules = [*(("orphans", target) for target in foreign_keys), *(("domain", target) for target in domains)]
 
-    def compare(check: str, target: str, wanted: DataFrame | None, found: DataFrame) -> None:
-        actual.append(Table.of(f"{check} {target}", found))
-        if wanted is not None:
-            expected.append(Table.of(f"{check} {target}", wanted))
-
-    keys = {f"{key.table}.{key.column}": key for key in restored.foreign_keys}
-    for target in foreign_keys:
-        compare("orphans", target, None, orphans(restored, keys[target], include_null=True).rows)
-    for target in domains:
-        name, column = target.split(".")
-        rules = row_rules(restored[name].spec, [CHECK], [column])
-        compare("domain", target, None, restored[name].rows.where(breaks_any(rules)))
-    for name, view in (views or {}).items():
-        compare("view", name, view(source), view(restored))
-
-    def digests_of_source() -> dict[str, tuple[int, str]]:
+    def digests_of_source() -> Digests:
         if measured is None:
-            return _digests(source)
+            return _examine(source)[0]
         return {name: (table.stats["row_count"], table.stats["fingerprint"]) for name, table in measured.items()}
 
-    wanted, found, counts = run_together(
+    def views_over(db: Database) -> list[Table]:
+        return [Table.of(name, view(db)) for name, view in views.items()]
+
+    wanted, (found, faults), view_sizes = run_together(
         source.spark,
         digests_of_source,
-        partial(_digests, restored),
-        lambda: census(expected=expected, actual=actual).collect() if actual else [],
+        partial(_examine, restored, rules),
+        lambda: census(expected=views_over(source), actual=views_over(restored)).collect() if views else [],
     )
     checks = [("tables", "backup", len(source), len(restored))]
-    checks += [(*row.table_name.split(" ", 1), row.expected or 0, row.actual) for row in counts]
+    checks += [(*rule, 0, count) for rule, count in zip(rules, faults)]
+    checks += [("view", row.table_name, row.expected, row.actual) for row in view_sizes]
     checks += [("row_count", name, wanted[name][0], found[name][0]) for name in restored.names]
     for table in source:
         copy = restored[table.name] if table.name in restored else table.where(F.lit(False))
@@ -143,10 +134,35 @@ def check_restored(
     return report.withColumn("status", F.when(F.col("expected") == F.col("actual"), PASS).otherwise(FAIL))
 
 
-def _digests(db: Database) -> dict[str, tuple[int, str]]:
-    """Each table's row count and fingerprint."""
-    measured = row_hashes(db).groupBy("table_name").agg(F.count(F.lit(1)), fingerprint(F.col("row_hash"))).collect()
-    return dict.fromkeys(db.names, (0, "0")) | {name: (count, digest) for name, count, digest in measured}
+def _examine(db: Database, rules: Sequence[tuple[str, str]] = ()) -> tuple[Digests, list[int]]:
+    """From one pass over each table: its row count and fingerprint, and how many rows break each rule."""
+    flags = [f"fault_{number}" for number in range(len(rules))]
+    by_table = {name: {} for name in db.names}
+    for flag, (check, target) in zip(flags, rules):
+        name, column = target.split(".")
+        by_table[name][flag] = check, column
+    flagged = union_all(_flagged_hashes(db, table, by_table[table.name]) for table in db)
+    measures = F.count(F.lit(1)), fingerprint(F.col("row_hash")), *(F.count_if(flag).alias(flag) for flag in flags)
+    measured = flagged.groupBy("table_name").agg(*measures).collect()
+    digests = dict.fromkeys(db.names, (0, "0")) | {name: (count, digest) for name, count, digest, *_ in measured}
+    return digests, [sum(row[flag] for row in measured) for flag in flags]
+
+
+def _flagged_hashes(db: Database, table: Table, rules: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """``table_name`` and ``row_hash`` of each row, and per rule a flag that is true where the row breaks it."""
+    tested = [
+        (F.col(column) if check == "orphans" else breaks_any(row_rules(table.spec, [CHECK], [column]))).alias(flag)
+        for flag, (check, column) in rules.items()
+    ]
+    rows = table.rows.select(F.lit(table.name).alias("table_name"), row_hash(table.spec).alias("row_hash"), *tested)
+    parents = {key.column: key.parent for key in db.foreign_keys if key.table == table.name}
+    for flag, (check, column) in rules.items():
+        if check == "orphans":
+            parent = db[parents[column]]
+            # A damaged copy may repeat a parent's key, which must not repeat the rows that are being counted.
+            known = parent.rows.select(F.col(parent.key).alias(flag)).distinct().withColumn("known", F.lit(True))
+            rows = lookup(rows, known, [flag]).withColumn(flag, F.col("known").isNull()).drop("known")
+    return rows
 
 
 def _unmatched_rows(source: Table, copy: Table) -> int:

@@ -29,7 +29,7 @@ from tablewarden.schema.hospital import APPOINTMENTS, PATIENTS
 from tablewarden.sources.backups import list_backups, take_backup
 from tablewarden.sources.extracts import read_database, read_log
 from tablewarden.sources.journal import Journal
-from tests.helpers import OWNERS, T0, bag, column, entry, log_of, minute, pet_shop, rows, table
+from tests.helpers import MEALS, OWNERS, T0, bag, column, entry, log_of, minute, pet_shop, rows, table
 
 
 @pytest.fixture
@@ -171,6 +171,20 @@ def test_a_changed_value_fails_the_content_check_though_counts_agree(spark):
     assert rows(check_restored(source, copy).where("status = 'fail'")) == [("content", "owners", 0, 2, "fail")]
 
 
+def test_orphans_and_domains_are_counted_with_the_rows_even_if_a_parent_key_repeats(spark):
+    owners = table(spark, OWNERS, [(1, "a@x"), (1, "b@x")])
+    meals = table(spark, MEALS, [(100, 10, 0), (100, 10, 0), (101, 12, None), (102, 99, 5)], has_copies=True)
+    db = pet_shop(spark).with_tables(owners, meals)
+    report = check_restored(db, db, foreign_keys=["pets.owner_id", "meals.pet_id"], domains=["meals.grams"])
+    assert sorted(rows(report.where("status = 'fail' OR target = 'pets'"))) == [
+        ("content", "pets", 0, 0, "pass"),
+        ("domain", "meals.grams", 0, 2, "fail"),
+        ("orphans", "meals.pet_id", 0, 1, "fail"),
+        ("orphans", "pets.owner_id", 0, 2, "fail"),
+        ("row_count", "pets", 4, 4, "pass"),
+    ]
+
+
 def test_a_scheduled_backup_resumes_and_rewrites_only_what_failed_its_check(spark, log, folder):
     db = pet_shop(spark)
     assert run_scheduled_backup(db, log, folder, "night", minute(2), max_tables=2) is None
