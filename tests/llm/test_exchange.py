@@ -4,10 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tablewarden.llm import runtime
 from tablewarden.llm.arrays import mix
 from tablewarden.llm.exchange import CROWD, PARCELS, Exchange, crowded, stack
+from tablewarden.llm.jaccard_join import jaccard_components
 from tablewarden.llm.runtime import map_batches
-from tests.helpers import rows
+from tablewarden.llm.substring_dedup import remove_repeated_passages
+from tests.helpers import executed_plan, rows
+from tests.llm import corpora
 
 
 @pytest.mark.parametrize("fan_out", [1024, 3], ids=["one shuffle", "three shuffles"])
@@ -32,3 +36,36 @@ def test_every_record_arrives_once_and_with_all_that_share_its_hash(spark, fan_o
 def test_only_hashes_beyond_the_crowd_limit_are_salted():
     hashes = np.array([5] * CROWD + [7] * (CROWD + 1) + [9])
     assert list(hashes[crowded(hashes)]) == [7] * (CROWD + 1)
+
+
+@pytest.fixture
+def shuffles_on_disk(monkeypatch):
+    """Make a small corpus too large for one shuffle, and list how many shuffles of parcels each job keeps at once."""
+    sizes, counts, materialize = [], [], runtime.materialize
+
+    def sized_for(spark, width, records):
+        sizes.append(records)
+        return Exchange(width, round(9 * records / sizes[0]), fan_out=3)
+
+    def counted(frame):
+        counts.append(executed_plan(frame).count("FlatMapGroupsInArrow"))
+        return materialize(frame)
+
+    monkeypatch.setattr(Exchange, "sized_for", sized_for)
+    monkeypatch.setattr(runtime, "materialize", counted)
+    return counts
+
+
+def test_shingles_of_a_large_corpus_are_counted_a_share_at_a_time(spark, shuffles_on_disk):
+    texts = corpora.tangled_corpus(1)
+    found = jaccard_components(corpora.documents(spark, texts)).select("doc_id", "component_id")
+    sets = {doc_id: corpora.shingles_of(text) for doc_id, text in texts.items()}
+    assert dict(rows(found)) == corpora.jaccard_components(sets, 75)
+    assert list(filter(None, shuffles_on_disk)) == [1, 1, 1, 2, 2, 2]
+
+
+def test_word_runs_of_a_large_corpus_are_matched_a_share_at_a_time(spark, shuffles_on_disk):
+    texts = corpora.tangled_corpus(2)
+    found = remove_repeated_passages(corpora.documents(spark, texts)).select("doc_id", "text")
+    assert {doc_id: corpora.words_of(text) for doc_id, text in rows(found)} == corpora.kept_words(texts, 20)
+    assert list(filter(None, shuffles_on_disk)) == [1, 1, 1, 2, 2, 2]
