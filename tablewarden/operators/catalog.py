@@ -1,6 +1,6 @@
 """A folder of full, differential and incremental backups that knows which of them a restore needs."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tablewarden.operators.replay import apply_changes, is_delete
 from tablewarden.schema import Database, Table
 from tablewarden.schema.change_log import ROW
 from tablewarden.sources.backups import Backup, BackupWriter
+from tablewarden.sources.buckets import bucket_count
 from tablewarden.sources.files import Location
 from tablewarden.sources.journal import Journal
 from tablewarden.sources.literals import literal_rows
@@ -52,7 +53,8 @@ class BackupCatalog:
         """Back up ``db``, the state at ``taken_at``. Asking again for the same kind and time does nothing.
 
         A differential holds the rows that differ from the last full backup, and an incremental those
-        that differ from the state at the previous backup of any kind.
+        that differ from the state at the previous backup of any kind. A full backup is stored in buckets
+        of each table's key, so that neither these comparisons nor a restore have to shuffle it.
         """
         if kind not in KINDS:
             raise ValueError(f"the kind must be one of {KINDS}")
@@ -68,7 +70,7 @@ class BackupCatalog:
 
         writer, parent_no = BackupWriter(self.root, taken_at, kind), None if kind == "full" else parents[-1].backup_no
         if parent_no is None:
-            tables = writer.copy_all(db.distinct())
+            tables = writer.copy_all(map(_with_buckets, db.distinct()))
         else:
             chain = self._chain(parent_no)
             tables = while_verifying(
@@ -109,6 +111,10 @@ class BackupCatalog:
         return dict(reversed(chain.items()))
 
 
+def _with_buckets(table: Table) -> Table:
+    return replace(table, buckets=table.buckets or bucket_count(table.rows))
+
+
 def _state(chain: dict[int, Backup]) -> tuple[Database, Table]:
     """The tables at the end of a chain and the origins of their rows. Its changes are reduced once, like a log."""
     (_, full), *later = chain.items()

@@ -5,15 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tablewarden.operators.catalog import BackupCatalog
 from tablewarden.operators.combine import lookup
+from tablewarden.operators.diff import diff_tables
 from tablewarden.operators.protection import spread_for_hashing
+from tablewarden.operators.replay import apply_changes
 from tablewarden.operators.screening import screen_writes
 from tablewarden.plans import access, attacks, audit, directories, hospital_reports, logins, quality
+from tablewarden.schema import Database
 from tablewarden.schema.hospital import HOSPITAL
 from tablewarden.session import task_count
+from tablewarden.sources.backups import Backup
 from tablewarden.sources.extracts import read_log
 from tablewarden.workspace import materialize
-from tests.helpers import executed_plan, rows
+from tests.helpers import OWNERS, T0, entry, executed_plan, log_of, rows, table
 
 
 @pytest.fixture
@@ -76,3 +81,14 @@ def test_screening_many_tables_reads_the_log_once_without_a_shuffle(spark, odd_d
 def test_the_latest_rows_are_cut_within_each_task_of_a_single_scan(spark, odd_dir):
     plan = executed_plan(logins.latest_logins(spark, odd_dir))
     assert plan.count("FileScan") == 1 and re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_states_built_on_a_catalogs_full_backup_are_compared_by_shuffling_only_their_changes(spark, folder):
+    owners = table(spark, OWNERS, [(number, f"{number}@x") for number in range(100)])
+    root = folder / "it's a catalog"
+    full = Backup.open(root / BackupCatalog(root).take(Database([owners]), "full", T0).name).table("owners")
+    old = apply_changes(full, log_of(spark, [entry(1, "UPDATE", 5, {"email": None})]))
+    new = apply_changes(full, log_of(spark, [entry(2, "DELETE", 6), entry(3, "INSERT", 100, {"email": "n@x"})]))
+    differences = diff_tables(old, new).select("row_id", "operation")
+    assert "ENSURE_REQUIREMENTS" not in executed_plan(differences)
+    assert sorted(rows(differences)) == [(5, "UPDATE"), (6, "DELETE"), (100, "INSERT")]
