@@ -9,6 +9,7 @@ import pytest
 
 from tablewarden.llm import voronoi
 from tablewarden.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
+from tablewarden.llm.region_join import MEMBER_WEIGHT, RegionJoin
 from tests.helpers import bag, rows
 from tests.llm import corpora
 
@@ -65,6 +66,23 @@ def test_no_link_between_different_texts_is_lost(spark):
     assert sorted(rows(pairs)) == sorted(pair for pair in linked if pair[0] < pair[1])
 
 
+def test_a_block_that_pivots_cannot_split_is_not_shuffled_in_all_its_tiles_at_once(spark, monkeypatch):
+    rng, weights, join = random.Random(0), [], RegionJoin._joined_in_tasks
+    texts = {doc_id: " ".join(f"w{word}" for word in rng.sample(range(300), 40)) for doc_id in range(200)}
+    texts |= {200 + doc_id: texts[doc_id] for doc_id in range(40)}
+
+    def weighed(self, members, weight):
+        weights.append(weight or 0)
+        return join(self, members, weight)
+
+    monkeypatch.setattr(RegionJoin, "_joined_in_tasks", weighed)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    block = len(texts) * (40 + MEMBER_WEIGHT)
+    found = jaccard_components(corpora.documents(spark, texts), shingle_words=1, region_shingles=block // 4)
+    assert sorted(rows(found)) == expected_rows(texts, width=1)
+    assert max(weights) <= 2 * block < sum(weights) / 2
+
+
 def test_the_threshold_itself_links_and_links_chain(spark):
     texts = {1: "a b c", 2: "a b c d", 3: "B C D", 4: "a b x y", 5: "é", 6: "É"}
     found = jaccard_components(corpora.documents(spark, texts), shingle_words=1)
