@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tablewarden.schema import TableSpec
 from tablewarden.sources.files import Location
+from tablewarden.sources.literals import empty_table
 
 BUCKET_ROWS = 250_000
 COMPRESSION = "zstd"
@@ -32,6 +33,9 @@ def write_buckets(rows: DataFrame, folder: Location, spec: TableSpec, buckets: i
     """Write the columns of ``spec`` into a new folder. Rows dealt by their key give one file per bucket."""
     with _as_table(folder, spec, buckets) as name:
         rows.write.insertInto(name)
+    if not folder.children():
+        # Empty buckets get no file, and a table without any could not be told from one whose files are lost.
+        empty_table(folder.spark, spec).rows.write.parquet(folder.path, mode="append", compression=COMPRESSION)
 
 
 def read_buckets(folder: Location, spec: TableSpec, buckets: int) -> DataFrame:
