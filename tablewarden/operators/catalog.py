@@ -73,9 +73,12 @@ class BackupCatalog:
             tables = writer.copy_all(map(_with_buckets, db.distinct()))
         else:
             chain = self._chain(parent_no)
-            tables = while_verifying(
-                lambda: writer.copy_all([differences_between(_state(chain)[0], db)]), [*chain.values()]
-            )
+
+            def copied(*links: Backup) -> list[StoredTable]:
+                before, _ = _state(dict(zip(chain, links)))
+                return writer.copy_all([differences_between(before, db)])
+
+            tables = while_verifying(copied, [*chain.values()])
         backup = writer.finish(tables, parent_no=parent_no)
         entry = CatalogEntry(len(earlier) + 1, kind, time, parent_no, backup.name, backup.backup_id)
         self._journal.append(asdict(entry), after=len(earlier))
@@ -92,8 +95,8 @@ class BackupCatalog:
             raise RecoveryRefused(f"{self.root} holds no backup from {target} or before")
         chain = self._chain(reached[-1].backup_no)
 
-        def staged() -> list[StoredTable]:
-            db, origins = _state(chain)
+        def staged(*links: Backup) -> list[StoredTable]:
+            db, origins = _state(dict(zip(chain, links)))
             return store.stage_all([*db, origins])
 
         tables = while_verifying(staged, [*chain.values()])

@@ -1,6 +1,6 @@
 """Checking stored backups against their manifests, and restored tables against their sources."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 from typing import TypeVar
 
@@ -15,7 +15,7 @@ from tablewarden.operators.combine import lookup, union_all
 from tablewarden.operators.diff import diff_bags, row_hashes
 from tablewarden.operators.validation import CHECK, breaks_any, row_rules
 from tablewarden.schema import Database, Table
-from tablewarden.sources.backups import Backup
+from tablewarden.sources.backups import Backup, MeasuredBackup
 from tablewarden.sources.files import Location
 from tablewarden.sources.literals import literal_rows
 from tablewarden.sources.store import StoredTable
@@ -31,18 +31,19 @@ Result = TypeVar("Result")
 Digests = dict[str, tuple[int, str]]
 
 
-def check_integrity(root: Location, tables: Iterable[StoredTable]) -> DataFrame:
+def check_integrity(root: Location, tables: Iterable[StoredTable], verified: Collection[str] = ()) -> DataFrame:
     """Read backed-up tables in full and compare them with what was measured when they were written.
 
     One row per table: ``manifest_rows``, ``found_rows`` and a ``verdict``, which is ``missing``,
     ``count_mismatch``, ``content_mismatch`` or ``ok``. Row order and file layout do not matter. The
     rows of an unreadable file count as lost, so one damaged table does not stop the other checks.
+    The ``verified`` tables, which the caller has just read and found as recorded, are not read again.
     """
     expected, hashed = [], [literal_rows(root.spark, [], "table_name string, row_hash bigint")]
     for table in tables:
         folders = [(root / folder).path for folder in table.folders if (root / folder).children()]
         expected.append((table.spec.name, table.stats["row_count"], table.stats["fingerprint"], bool(folders)))
-        if folders:
+        if folders and table.spec.name not in verified:
             rows = root.spark.read.schema(table.spec.ddl).option("ignoreCorruptFiles", True).parquet(*folders)
             hashed.append(rows.select(F.lit(table.spec.name), row_hash(table.spec)).toDF("table_name", "row_hash"))
 
@@ -54,7 +55,8 @@ def check_integrity(root: Location, tables: Iterable[StoredTable]) -> DataFrame:
     recorded = literal_rows(
         root.spark, expected, "table_name string, manifest_rows bigint, manifest_print string, has_files boolean"
     )
-    found_rows = F.when(F.col("has_files"), F.coalesce("rows", F.lit(0)))
+    verified_rows = F.when(F.col("table_name").isin(list(verified)), F.col("manifest_rows"))
+    found_rows = F.when(F.col("has_files"), F.coalesce("rows", verified_rows, F.lit(0)))
     verdict = (
         F.when(found_rows.isNull(), "missing")
         .when(found_rows != F.col("manifest_rows"), "count_mismatch")
@@ -67,27 +69,37 @@ def check_integrity(root: Location, tables: Iterable[StoredTable]) -> DataFrame:
     )
 
 
-def damaged_tables(root: Location, tables: Iterable[StoredTable]) -> dict[str, str]:
+def damaged_tables(root: Location, tables: Iterable[StoredTable], verified: Collection[str] = ()) -> dict[str, str]:
     """The verdicts of :func:`check_integrity` other than ``ok``, by table name."""
-    damaged = check_integrity(root, tables).where(F.col("verdict") != OK)
+    damaged = check_integrity(root, tables, verified).where(F.col("verdict") != OK)
     return {row.table_name: row.verdict for row in damaged.collect()}
 
 
-def require_intact(backup: Backup, *names: str) -> None:
+def require_intact(backup: Backup, *names: str, verified: Collection[str] = ()) -> None:
     """Fail unless the named tables of the backup, or all, still have their recorded counts and fingerprints."""
     tables = [table for name, table in backup.tables.items() if name in names or not names]
-    if damaged := damaged_tables(backup.root, tables):
+    if damaged := damaged_tables(backup.root, tables, verified):
         raise VerificationFailed(f"{backup.name} is damaged: {damaged}")
 
 
-def while_verifying(work: Callable[[], Result], backups: Sequence[Backup], *names: str) -> Result:
+def while_verifying(work: Callable[..., Result], backups: Sequence[Backup], *names: str) -> Result:
     """The result of ``work``, which reads the backups but publishes nothing, provided that they are intact.
 
+    ``work`` gets the backups as its arguments, and must run a job on every table that it opens through them.
+    That job measures the rows, so only a table that it left out or found changed takes a pass of its own.
     ``names`` narrows the check of the first backup. Damage is reported ahead of any error that it caused.
     """
-    first, *others = backups
-    checks = [partial(require_intact, first, *names), *(partial(require_intact, other) for other in others)]
-    return run_together(first.root.spark, *checks, work)[-1]
+    measured = [MeasuredBackup.of(backup) for backup in backups]
+    scopes = [names, *(() for _ in backups[1:])]
+    try:
+        result = work(*measured)
+    except Exception:
+        for backup, scope in zip(backups, scopes):
+            require_intact(backup, *scope)
+        raise
+    for backup, scope in zip(measured, scopes):
+        require_intact(backup, *scope, verified=backup.found_intact())
+    return result
 
 
 def check_restored(

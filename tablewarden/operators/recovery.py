@@ -42,7 +42,7 @@ def stage_recovery(base: Backup, entries: DataFrame, store: TableStore, *names:
     A base that no longer has its recorded counts and fingerprints is refused.
     """
 
-    def replayed() -> list[StoredTable]:
+    def replayed(base: Backup) -> list[StoredTable]:
         db = base.database(*names)
         changes = NetChanges(entries_to_replay(base, entries), db.names)
         return store.stage_all([*changes.applied_to(db), changes.unusable()])
@@ -153,7 +153,7 @@ class RestorePoints:
         for position in positions:
             _require_not_behind(base, position)
         entries = entries_to_replay(base, log)
-        counts = while_verifying(lambda: row_counts_at(base.database(), entries, positions), [base])
+        counts = while_verifying(lambda base: row_counts_at(base.database(), entries, positions), [base])
         for (name, time), position, counted in zip(times.items(), positions, counts):
             self._journal.append(asdict(RestorePoint(name, naive_utc(time).isoformat(), position, counted)))
 

@@ -78,7 +78,7 @@ def restore_with_differential(full: Backup, differential: Backup, store: TableSt
     _require_base(full, differential)
     covers = differential.notes["covers"]
 
-    def merged() -> list[StoredTable]:
+    def merged(full: Backup, differential: Backup) -> list[StoredTable]:
         changes = differential.rows(DIFFERENCES)
         return store.stage_all(apply_changes(table, changes) for table in full.database(*covers))
 

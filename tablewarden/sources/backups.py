@@ -14,10 +14,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewarden.concurrency import map_together
@@ -84,6 +87,33 @@ class Backup(Manifest):
         )
 
 
+@dataclass(frozen=True)
+class MeasuredBackup(Backup):
+    """A backup whose tables are counted and fingerprinted by the very job that reads them."""
+
+    _reads: list[tuple[str, Observation]] = field(default_factory=list)
+
+    @classmethod
+    def of(cls, backup: Backup) -> MeasuredBackup:
+        return cls(backup.root, backup.tables, backup.notes, backup.views)
+
+    def table(self, name: str) -> Table:
+        table, observation = super().table(name), Observation()
+        self._reads.append((name, observation))
+        measures = (value.alias(measure) for measure, value in content_measures(table.spec).items())
+        return table.with_rows(table.rows.observe(observation, *measures))
+
+    def found_intact(self) -> set[str]:
+        """The tables that were read just as recorded. This waits for a job on every table that was opened."""
+        intact = set()
+        for name, observation in self._reads:
+            # Spark has no measures for a read that it dropped from the plan, as it may for an empty table.
+            with suppress(Py4JJavaError):
+                if observation.get == self.tables[name].stats:
+                    intact.add(name)
+        return intact
+
+
 class BackupWriter:
     """A backup in the making. Without a ``name`` it gets a new folder named after its time."""
 

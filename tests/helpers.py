@@ -2,7 +2,9 @@
 
 import json
 import os
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -107,6 +109,27 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark):
+    """A counter that holds, once the block has ended, how many rows its jobs have read and shuffled."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Of the stages that it skipped, Spark may have kept no record.
+        if context.statusTracker().getStageInfo(number):
+            stage = scheduler.statusStore().lastStageAttempt(number)
+            work.update(
+                read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), fetched=stage.shuffleReadRecords()
+            )
+
+
 def _plain_type(field):
     return "timestamp with zone" if getattr(field.type, "tz", None) else str(field.type)
 
