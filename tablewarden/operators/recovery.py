@@ -19,21 +19,26 @@ from tablewarden.operators.replay import (
     entries_after,
     entries_for,
     entries_through,
+    is_usable,
     last_position,
     log_digest,
     positions_at,
+    replay,
     row_counts_at,
     whole_batches_through,
 )
 from tablewarden.operators.taint import trace_taint
 from tablewarden.operators.validation import missing_parents
-from tablewarden.schema import Table
-from tablewarden.schema.change_log import CHANGE_LOG
+from tablewarden.schema import Database, Table
+from tablewarden.schema.change_log import CHANGE_LOG, ROW
 from tablewarden.sources.backups import Backup
 from tablewarden.sources.files import Location
 from tablewarden.sources.journal import Journal
+from tablewarden.sources.literals import empty_table
 from tablewarden.sources.store import Manifest, StoredTable, TableStore
-from tablewarden.workspace import release
+from tablewarden.workspace import materialize, release
+
+TAINTED_ENTRIES = CHANGE_LOG.renamed("tainted_entries")
 
 
 def stage_recovery(base: Backup, entries: DataFrame, store: TableStore, *names: str) -> list[StoredTable]:
@@ -121,13 +126,32 @@ def recover_without(base: Backup, log: DataFrame, writer: str, store: TableStore
     (*tables, skipped), set_aside = run_together(
         store.spark,
         lambda: stage_recovery(base, lookup(log, tainted, ["batch_id"], "left_anti"), store),
-        lambda: store.stage(Table(CHANGE_LOG.renamed("tainted_entries"), distinct_entries(spoiled))),
+        lambda: store.stage(Table(TAINTED_ENTRIES, distinct_entries(spoiled))),
     )
     release(tainted)
     orphans = store.stage(Table.of("orphans", missing_parents(store.open_all(tables))))
     return store.commit([*tables, skipped, set_aside, orphans], views=base.views, restored_from=base.backup_id)
 
 
+def tainted_rows(repaired: Database, tainted_entries: DataFrame) -> tuple[Database, Database]:
+    """The rows that usable tainted entries wrote: as the whole log leaves them, and as they are in ``repaired``.
+
+    No other row can differ between the two. Every write that follows a tainted one to its row is tainted
+    too, so these entries alone give the first state, without the base backup or the rest of the log.
+    """
+    spark, keys = repaired.spark, tainted_entries.where(is_usable()).select(*ROW).distinct()
+    live, written = run_together(
+        spark,
+        lambda: replay(Database(empty_table(spark, table.spec) for table in repaired), tainted_entries),
+        lambda: materialize(keys, partition_by="table_name"),
+    )
+
+    def narrowed(table: Table) -> Table:
+        return table.with_rows(lookup(table.rows, entries_for(written, table.name), {table.key: "row_id"}, "left_semi"))
+
+    return live, Database(map(narrowed, repaired))
+
+
 @dataclass(frozen=True)
 class RestorePoint:
     """A named log position, and how many rows each table had there."""

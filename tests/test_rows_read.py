@@ -1,16 +1,23 @@
 """How often jobs read and shuffle their rows, and that saving a pass loses no odd row and no check."""
 
+import json
+from collections import Counter
+
 import pytest
 
 from tablewarden.errors import VerificationFailed
 from tablewarden.operators.catalog import BackupCatalog
 from tablewarden.operators.integrity import while_verifying
+from tablewarden.plans.recoveries import recover_without_tainted_batches
 from tablewarden.schema import Database
+from tablewarden.schema.change_log import CHANGE_LOG
+from tablewarden.schema.hospital import HOSPITAL
 from tablewarden.sources.backups import Backup, take_backup
-from tests.helpers import OWNERS, PETS, T0, bag, minute, table, work_done
+from tests.helpers import OWNERS, PETS, T0, bag, entry, minute, rows, table, work_done
 from tests.test_backup_safety import change_a_value, empty, lose, owners, spoil
 
 MANY = 1000
+RESTORED = (1, "restored", "old")
 
 
 def cut_short(path):
@@ -55,3 +62,54 @@ def test_a_table_that_the_work_did_not_read_in_full_is_still_verified(spark, fol
     spoil(backup, change_a_value)
     with pytest.raises(VerificationFailed, match="content_mismatch"):
         while_verifying(work, [backup])
+
+
+def bed_write(seq, operation, row_id, label=None, **details):
+    return entry(seq, operation, row_id, {"label": label}, table_name="beds", **details)
+
+
+def repairs_of_beds(spark, folder, labels, entries):
+    """The repairs to an extract that has only beds, as id, repair and label, and the work of listing them."""
+    records = {"beds": [(number, None, label, None) for number, label in labels], CHANGE_LOG.name: entries}
+    for spec in (*HOSPITAL, CHANGE_LOG):
+        table(spark, spec, records.get(spec.name, [])).rows.write.parquet((folder / f"{spec.name}.parquet").path)
+    report = recover_without_tainted_batches(spark, folder.path, writer="bad")
+    with work_done(spark) as listing:
+        found = rows(report)
+    return Counter((key, repair, image and json.loads(image)["label"]) for _, key, repair, image in found), listing
+
+
+def test_repairs_are_listed_by_comparing_only_the_rows_of_tainted_entries(spark, folder):
+    entries = [
+        bed_write(1, "UPDATE", 1, "clean"),
+        bed_write(2, "UPDATE", 1, "junk", by="bad"),
+        *[bed_write(3, "DELETE", 2, by="bad")] * 2,
+        bed_write(4, "INSERT", MANY, "junk", by="bad"),
+        bed_write(5, "UPDATE", 3, "junk", by="bad"),
+        bed_write(6, "UPDATE", 3, "old"),
+        bed_write(7, "UPDATE", 4, None, batch=6),
+        # The cut-off image is made up for the test.
+        entry(8, "UPDATE", 5, "{", table_name="beds", by="bad"),
+        bed_write(9, "DELETE", MANY + 1, by="bad"),
+        bed_write(10, "UPDATE", 6, "clean"),
+    ]
+    found, listing = repairs_of_beds(spark, folder, [(number, "old") for number in range(MANY)], entries)
+    expected = [(1, "reverted", "clean"), (2, "restored", "old"), (4, "reverted", "old"), (MANY, "removed", None)]
+    assert found == Counter(expected)
+    assert listing["read"] < 1.1 * MANY and listing["shuffled"] < 0.1 * MANY
+
+
+@pytest.mark.parametrize(
+    "labels, later, expected",
+    [
+        ([(None, "a")], [], [(None, "removed", None), (None, "restored", "a"), RESTORED]),
+        ([(2, "a"), (2, "b")], [], [(2, "reverted", "a"), (2, "reverted", "b"), RESTORED]),
+        ([], [bed_write(2, "INSERT", None)], [(None, "removed", None), (None, "restored", None), RESTORED]),
+        ([], [(2, None, *bed_write(2, "INSERT", 1, "new")[2:])], []),
+        ([], [bed_write(1, "INSERT", 2, by="bad")], [(2, "removed", None), RESTORED]),
+    ],
+    ids=["null id", "repeated id", "entry without a row", "entry without a batch", "shared seq"],
+)
+def test_repairs_are_listed_from_whole_tables_if_keys_are_null_or_repeated(spark, folder, labels, later, expected):
+    found, _ = repairs_of_beds(spark, folder, [(1, "old"), *labels], [bed_write(1, "DELETE", 1, by="bad"), *later])
+    assert found == Counter(expected)
