stream_audit: fill the audit table and the quarantine in one pass

Symptom: Each micro-batch was scanned, checked for repeats, sampled and written twice, once for the audit table and once for the quarantine.
Evidence: On the large input the query took 35 stages, 22 scans (9 of the cached batch) and 175 tasks, and read 376 MB from files and cache.
Fix: Every entry is marked with its destination, and one append drops the repeats and writes the daily folders of both tables.
Effect: at 1 GB of input CPU 1164 -> 980 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 2.75 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4838 -> 3230 s, shuffle 2.60 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 29.51 -> 14.12 GB, longest task 78 -> 45 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1249 -> 998 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 2.75 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,6 +9,8 @@ already holds. So a run can be repeated after a stop at any point, an entry may
 and no other state has to be kept. One writer at a time is assumed.
 """
 
+from __future__ import annotations
+
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -24,6 +26,7 @@ from tablewarden.sources.literals import empty_table
 from tablewarden.sources.store import COMPRESSION
 
 DAY = "log_day"
+DIVERTED = "diverted"
 
 
 @dataclass(frozen=True)
@@ -60,31 +63,43 @@ class DailyLog:
         """The number of entries held for these days, which Parquet answers from its footers."""
         return dict(self.read(days).groupBy(DAY).count().collect()) if days else {}
 
-    def append_unseen(self, entries: DataFrame, days: Collection[date] | None = None) -> Appended:
-        """Add the entries that are not here yet, each once. Giving all their ``days`` saves a pass over them."""
+    def append_unseen(
+        self, entries: DataFrame, days: Collection[date] | None = None, *, divert_to: DailyLog | None = None
+    ) -> Appended:
+        """Add the entries that are not here yet, each once. Giving all their ``days`` saves a pass over them.
+
+        ``divert_to`` is a log with at least the same columns, which gets the entries whose ``diverted`` is true
+        instead. Both logs then share one pass, and the files of both have the columns of that one.
+        """
         days = self.days_of(entries) if days is None else days
         if not days:
             return Appended()
-        key = self.spec.key
-        dated = entries.select(*self.spec.column_names, self.day.alias(DAY))
+        key, columns, route = self.spec.key, self.spec.column_names, []
         # Copies share their day, so only these folders can hold one.
-        unseen = dated.join(self.read(days).select(key), key, "left_anti")
+        held = self.read(days).select(key)
+        if divert_to:
+            columns, route = divert_to.spec.column_names, [DIVERTED]
+            held = held.withColumn(DIVERTED, F.lit(False)).union(divert_to.read(days).select(key, F.lit(True)))
+        unseen = entries.select(*columns, self.day.alias(DAY), *route).join(held, [key, *route], "left_anti")
         # With a range each, tasks write about one file apiece, and a filter on the position skips files.
-        return self._write(unseen.repartitionByRange(DAY, key).dropDuplicates([DAY, key]))
+        return self._write(unseen.repartitionByRange(DAY, *route, key).dropDuplicates([DAY, *route, key]), divert_to)
 
-    def _write(self, entries: DataFrame) -> Appended:
+    def _write(self, entries: DataFrame, divert_to: DailyLog | None) -> Appended:
         """Write aside, then move each day into place.
 
         Appending in place could also publish task output that a crashed run left behind.
         """
         run, key = uuid.uuid4().hex, self.spec.key
+        folders = [DAY, DIVERTED] if divert_to else [DAY]
         written = Observation()
         counted = entries.observe(
             written, F.count(key).alias("copied"), F.min(key).alias("first_seq"), F.max(key).alias("last_seq")
         )
         with self.root.new_draft_folder() as draft:
-            in_order = counted.sortWithinPartitions(DAY, key)
-            in_order.write.parquet(draft.path, partitionBy=DAY, compression=COMPRESSION)
+            in_order = counted.sortWithinPartitions(*folders, key)
+            in_order.write.parquet(draft.path, partitionBy=folders, compression=COMPRESSION)
             for day in draft.children():
-                day.move_to(self.root / day.name / f"run={run}")
+                for part in day.children() if divert_to else [day]:
+                    log = divert_to if part.name == f"{DIVERTED}=true" else self
+                    part.move_to(log.root / day.name / f"run={run}")
         return Appended(**written.get)

@@ -11,7 +11,7 @@ from tablewarden.operators.screening import UNUSABLE, screen_writes
 from tablewarden.schema import ColumnSpec, Table, TableSpec
 from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.schema.spec import text_column
-from tablewarden.sources.daily_log import DailyLog
+from tablewarden.sources.daily_log import DIVERTED, DailyLog
 from tablewarden.sources.files import Location
 from tablewarden.sources.store import TableStore
 from tablewarden.streaming.job import StreamJob
@@ -58,17 +58,14 @@ class AuditStream(StreamJob):
         return redact_entries(screened, self.specs, "cleaned_data")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        logged = F.col("verdict") == LOGGED
-        batch.persist()
+        refused = F.col("verdict") != LOGGED
+        image = F.when(refused, F.col("new_data")).otherwise(F.col("cleaned_data"))
+        only_if_refused = {name: F.when(refused, F.col(name)) for name in ("cleaned_data", "verdict")}
+        entries = batch.withColumns({"new_data": image, **only_if_refused, DIVERTED: refused}).persist()
         try:
-            days, cleaned = self.audit.days_of(batch), batch.withColumn("new_data", F.col("cleaned_data"))
-            run_together(
-                batch.sparkSession,
-                lambda: self.audit.append_unseen(cleaned.where(logged), days),
-                lambda: self.quarantine.append_unseen(batch.where(~logged), days),
-            )
+            self.audit.append_unseen(entries, divert_to=self.quarantine)
         finally:
-            batch.unpersist()
+            entries.unpersist()
 
     def result(self) -> DataFrame:
         """Every entry so far, with its ``verdict`` and ``cleaned_data``."""

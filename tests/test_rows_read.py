@@ -13,7 +13,8 @@ from tablewarden.schema import Database
 from tablewarden.schema.change_log import CHANGE_LOG
 from tablewarden.schema.hospital import HOSPITAL
 from tablewarden.sources.backups import Backup, take_backup
-from tests.helpers import OWNERS, PETS, T0, bag, entry, minute, rows, table, work_done
+from tablewarden.streaming.change_log import AuditStream
+from tests.helpers import OWNERS, PETS, T0, bag, entry, log_of, minute, rows, table, work_done
 from tests.test_backup_safety import change_a_value, empty, lose, owners, spoil
 
 MANY = 1000
@@ -113,3 +114,28 @@ def test_repairs_are_listed_by_comparing_only_the_rows_of_tainted_entries(spark,
 def test_repairs_are_listed_from_whole_tables_if_keys_are_null_or_repeated(spark, folder, labels, later, expected):
     found, _ = repairs_of_beds(spark, folder, [(1, "old"), *labels], [bed_write(1, "DELETE", 1, by="bad"), *later])
     assert found == Counter(expected)
+
+
+def audit(job, entries):
+    job.absorb(job.prepare(log_of(job.root.spark, entries)), 0)
+
+
+def test_audit_and_quarantine_are_filled_by_one_write_per_batch(folder):
+    job = AuditStream(folder, (OWNERS,))
+    audit(job, [entry(1, "INSERT", 1, {"email": "a@x"}), entry(2, "INSERT", 2, {})])
+    logged, refused = ([file.split("/")[-2] for file in log.read().inputFiles()] for log in (job.audit, job.quarantine))
+    assert len(logged) == 1 and logged == refused
+
+
+def test_audit_and_quarantine_each_drop_only_their_own_repeats(folder):
+    job = AuditStream(folder, (OWNERS,))
+    good, bad = entry(1, "DELETE", 1), entry(9000, "INSERT", 2, {"email": None})
+    without_position = (None, *good[1:])
+    audit(job, [])
+    audit(job, [good, good, bad, bad, without_position, without_position])
+    audit(job, [good, bad, without_position, entry(1, "UPDATE", 1), entry(9000, "DELETE", None)])
+    assert bag(job.audit.read().select("seq", "new_data")) == {(1, None): 1, (9000, None): 1, (None, None): 2}
+    assert sorted(rows(job.quarantine.read().select("seq", "verdict", "problems", "new_data", "cleaned_data"))) == [
+        (1, "unusable", "unusable", None, None),
+        (9000, "invalid", "not_null:email", '{"email":null}', '{"id":2,"email":null}'),
+    ]
